@@ -1,0 +1,61 @@
+"""Small Markov chains, one per row, with the matrix held as an array of rows of doubles."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def transition_matrix(counts: Column) -> Column:
+    """Turn counts of observed moves into chances. A state without observed moves stays where it is."""
+
+    def chances(row: Column, origin: Column) -> Column:
+        return F.transform(
+            row,
+            lambda count, goal: F.coalesce(F.try_divide(count, _sum(row)), (goal == origin).cast("double")),
+        )
+
+    return F.transform(counts, chances)
+
+
+def trajectory(start: Column, matrix: Column, steps: int) -> Column:
+    """The expected occupancy of the states after each of 1 to ``steps`` moves from ``start``."""
+
+    def advance(now: Column) -> Column:
+        return F.transform(
+            now, lambda _, goal: _sum(F.zip_with(now, matrix, lambda held, row: held * row[goal]))
+        )
+
+    with_start = F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)),
+        F.array(start).cast("array<array<double>>"),
+        lambda path, _: F.array_append(path, advance(F.element_at(path, -1))),
+    )
+    return F.slice(with_start, 2, steps)
+
+
+def hitting_probabilities(matrix: Column, target: int) -> Column:
+    """For each state, the chance of ever reaching state number ``target``, with no limit on moves.
+
+    The other states are eliminated one by one: moves into a state are handed on to wherever it
+    leads. This gives the limit itself, and as nothing is subtracted, an unreachable target gives
+    exactly 0.
+    """
+
+    def eliminate(current: Column, state: Column) -> Column:
+        leaving = F.transform(current[state], lambda chance, goal: F.when(goal == state, 0.0).otherwise(chance))
+        onward = F.transform(leaving, lambda chance: F.coalesce(F.try_divide(chance, _sum(leaving)), F.lit(0.0)))
+
+        def bypass(row: Column) -> Column:
+            direct = F.transform(row, lambda chance, goal: F.when(goal == state, 0.0).otherwise(chance))
+            return F.zip_with(direct, onward, lambda chance, handed_on: chance + row[state] * handed_on)
+
+        return F.transform(current, bypass)
+
+    others = F.array_remove(F.sequence(F.lit(0), F.size(matrix) - 1), target)
+    reduced = F.aggregate(others, matrix.cast("array<array<double>>"), eliminate)
+    return F.transform(
+        reduced, lambda row, state: F.when(state == target, 1.0).otherwise(F.least(row[target], F.lit(1.0)))
+    )
