@@ -9,10 +9,10 @@ class Location:
     """A path on a local, HDFS or object-store file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        context = spark.sparkContext
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)

@@ -19,6 +19,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_end_after(day: Column | str, months: Column | int) -> Column:
+    """The last day of the month that lies so many months after the day's own."""
+    return F.last_day(F.add_months(day, months))
+
+
 def month_number(day: Column | str) -> Column:
     """A running number of the day's month, such that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day)

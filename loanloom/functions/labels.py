@@ -38,9 +38,14 @@ def officer_type(type_id: Column, config: ReportConfig) -> Column:
     )
 
 
+def is_classified(type_id: Column, config: ReportConfig) -> Column:
+    """Whether a reserve class is one of the worst; false without a class."""
+    return is_true(type_id.isin(*config.classified_reserve_types))
+
+
 def reserve_category(type_id: Column, config: ReportConfig) -> Column:
     """``classified`` for the worst reserve classes; else, also without a class, ``unclassified``."""
-    return F.when(type_id.isin(*config.classified_reserve_types), "classified").otherwise("unclassified")
+    return F.when(is_classified(type_id, config), "classified").otherwise("unclassified")
 
 
 def days_unknown(overdue_days: Column) -> Column:

@@ -8,16 +8,20 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def transition_matrix(counts: Column) -> Column:
-    """Turn counts of observed moves into chances. A state without observed moves stays where it is."""
+def _chances(moves: Column, origin: Column) -> Column:
+    """The moves out of a state, scaled to add up to 1. A state without moves stays where it is."""
+    return F.transform(
+        moves, lambda move, goal: F.coalesce(F.try_divide(move, _sum(moves)), (goal == origin).cast("double"))
+    )
+
+
+def _without(moves: Column, state: Column) -> Column:
+    return F.transform(moves, lambda move, goal: F.when(goal == state, 0.0).otherwise(move))
 
-    def chances(row: Column, origin: Column) -> Column:
-        return F.transform(
-            row,
-            lambda count, goal: F.coalesce(F.try_divide(count, _sum(row)), (goal == origin).cast("double")),
-        )
 
-    return F.transform(counts, chances)
+def transition_matrix(counts: Column) -> Column:
+    """Turn counts of observed moves into chances. A state without observed moves stays where it is."""
+    return F.transform(counts, _chances)
 
 
 def trajectory(start: Column, matrix: Column, steps: int) -> Column:
@@ -45,12 +49,10 @@ def hitting_probabilities(matrix: Column, target: int) -> Column:
     """
 
     def eliminate(current: Column, state: Column) -> Column:
-        leaving = F.transform(current[state], lambda chance, goal: F.when(goal == state, 0.0).otherwise(chance))
-        onward = F.transform(leaving, lambda chance: F.coalesce(F.try_divide(chance, _sum(leaving)), F.lit(0.0)))
+        onward = _chances(_without(current[state], state), state)
 
         def bypass(row: Column) -> Column:
-            direct = F.transform(row, lambda chance, goal: F.when(goal == state, 0.0).otherwise(chance))
-            return F.zip_with(direct, onward, lambda chance, handed_on: chance + row[state] * handed_on)
+            return F.zip_with(_without(row, state), onward, lambda direct, later: direct + row[state] * later)
 
         return F.transform(current, bypass)
 

@@ -1,5 +1,7 @@
 """Sums and ratios with the conventions of every report: exact money, unrounded shares."""
 
+from datetime import date
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -26,7 +28,7 @@ def positive_part(value: Column) -> Column:
     return F.greatest(value, F.lit(0))
 
 
-def clamp(value: Column, lowest: Column | int, highest: Column | int) -> Column:
+def clamp(value: Column, lowest: Column | int | date, highest: Column | int | date) -> Column:
     """The value kept between two bounds; null becomes the lower one."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
@@ -52,9 +54,24 @@ def share_within(measure: str, *group: str) -> Column:
     return ratio(measure, F.sum(measure).over(Window.partitionBy(*group)))
 
 
+def running_total(measure: Column | str, along: str, *group: Column | str) -> Column:
+    """The group's sum up to and including the row. Meant for report rows, of which a group has few."""
+    return F.sum(measure).over(Window.partitionBy(*group).orderBy(along))
+
+
+def is_active() -> Column:
+    """Whether principal is owed. Only such credits count towards the portfolio."""
+    return F.col("principal_balance") > 0
+
+
+def overdue_beyond(days: int) -> Column:
+    """Whether the credit is overdue by more than so many days; null if that is not known."""
+    return F.col("overdue_days") > days
+
+
 def balance_at_risk(level: str) -> Column:
     """Aggregate: the principal of the credits at risk at a level of ``PAR_DAYS``."""
-    return total("principal_balance", where=F.col("overdue_days") > PAR_DAYS[level])
+    return total("principal_balance", where=overdue_beyond(PAR_DAYS[level]))
 
 
 def book_size() -> list[Column]:
@@ -68,5 +85,5 @@ def par_balances() -> list[Column]:
 
 
 def par_shares() -> list[Column]:
-    """Aggregates ``par1``, ``par30`` and ``par90``: the shares of principal at risk."""
-    return [ratio(balance_at_risk(level), total("principal_balance")).alias(level) for level in PAR_DAYS]
+    """``par1``, ``par30`` and ``par90``: the ``par_balances`` of a report row as shares of its principal."""
+    return [ratio(f"{level}_balance", "principal_balance").alias(level) for level in PAR_DAYS]

@@ -20,10 +20,10 @@ _CYCLE_PASSES = 48
 def trace_roots(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     """Follow ``node`` to ``parent`` links to their end, adding up ``weights`` on the way.
 
-    ``links`` has one row for each node that has a parent. Returns ``node``, ``root`` and the sums.
+    ``links`` has one row for each node that has a parent. Returns these two columns, ``root`` and the sums.
     """
     paths = materialize(
-        links.select("node", F.col("parent").alias("root"), *weights, F.lit(False).alias("_done"))
+        links.select("node", "parent", F.col("parent").alias("root"), *weights, F.lit(False).alias("_done"))
     )
     for _ in range(_CYCLE_PASSES):
         unfinished = paths.where(~F.col("_done"))
@@ -32,6 +32,7 @@ def trace_roots(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
         onward = paths.select(F.struct("root", *weights, "_done").alias("_onward"), F.col("node").alias("root"))
         extended = lookup(unfinished, onward, ["root"]).select(
             "node",
+            "parent",
             F.coalesce("_onward.root", "root").alias("root"),
             *[(F.col(name) + or_zero(f"_onward.{name}")).alias(name) for name in weights],
             F.coalesce("_onward._done", F.lit(True)).alias("_done"),
@@ -50,13 +51,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hooks = []
     remaining = materialize(_distinct_edges(edges))
     while not remaining.isEmpty():
-        roots = trace_roots(remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
+        lowest_neighbours = remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+        roots = trace_roots(lowest_neighbours).drop("parent")
         hooks.append(roots)
         remaining = materialize(_distinct_edges(_relabel(_relabel(remaining, "a", roots), "b", roots)))
     if not hooks:
         return remaining.toDF("node", "component")
     if len(hooks) > 1:
-        hooks = [trace_roots(union_all(hooks).withColumnRenamed("root", "parent"))]
+        hooks = [trace_roots(union_all(hooks).withColumnRenamed("root", "parent")).drop("parent")]
     return hooks[0].withColumnRenamed("root", "component")
 
 

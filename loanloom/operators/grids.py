@@ -24,6 +24,11 @@ def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(name) for name in measures])
 
 
+def each_with(rows: DataFrame, group: Sequence[str], name: str, values: Column) -> DataFrame:
+    """Every group that occurs in ``rows``, once for each element of a short array such as a calendar."""
+    return rows.select(*group).distinct().withColumn(name, F.explode(values))
+
+
 def fill_steps(rows: DataFrame, group: Sequence[str], step: str, last: Column | None = None) -> DataFrame:
     """Give each group a row for every ``step`` from 0 to ``last`` (default: its highest step).
 

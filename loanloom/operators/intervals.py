@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import date_array, months_since
+from loanloom.functions.dates import date_array, month_start, months_since
 from loanloom.functions.ranges import contains, overlaps, parse_range
 
 
@@ -39,7 +39,9 @@ def at_month_ends(intervals: DataFrame, month_ends: Sequence[date]) -> DataFrame
     first = F.greatest(months_since("valid_from", earliest), F.lit(0))
     beyond = F.least(months_since("valid_to", earliest), F.lit(len(month_ends)))
     held = F.slice(date_array(month_ends), first + 1, F.greatest(beyond - first, F.lit(0)))
-    return intervals.where(overlaps(earliest, latest)).withColumn("month_end", F.explode(held))
+    outlasts_its_month = F.coalesce(F.last_day("valid_from") < F.col("valid_to"), F.lit(True))
+    candidates = intervals.where(overlaps(earliest, latest) & outlasts_its_month)
+    return candidates.withColumn("month_end", F.explode(held))
 
 
 def clip(intervals: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -51,6 +53,15 @@ def clip(intervals: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return intervals.withColumns(bounds).where(F.col("valid_from") < F.col("valid_to"))
 
 
+def split_by_month(intervals: DataFrame, name: str) -> DataFrame:
+    """Cut closed, non-empty ranges at every turn of the month, and add the month's first day."""
+    turns = months_since(F.date_sub("valid_to", 1), "valid_from")
+    pieces = intervals.withColumn(name, F.explode(F.sequence(F.lit(0), turns)))
+    return pieces.withColumn(name, F.add_months(month_start("valid_from"), F.col(name))).withColumns(
+        {"valid_from": F.greatest("valid_from", name), "valid_to": F.least("valid_to", F.add_months(name, 1))}
+    )
+
+
 def each_day(intervals: DataFrame, name: str) -> DataFrame:
     """Repeat each row for every day of its range, which must be closed on both sides and not empty."""
     day_numbers = F.sequence(F.unix_date("valid_from"), F.unix_date("valid_to") - 1)
@@ -104,7 +115,7 @@ def flag_start_within(
     """
     starts = intervals.select(F.col(key).alias("_start_key"), F.col("valid_from").alias("_start")).distinct()
     hits = starts.where(
-        (F.col("_start_key") == F.col(key).outer())
-        & F.datediff("_start", F.col(day).outer()).between(*offsets)
+        (F.col("_start_key") == F.col(f"_asking.{key}").outer())
+        & F.datediff("_start", F.col(f"_asking.{day}").outer()).between(*offsets)
     )
-    return rows.withColumn(name, hits.exists())
+    return rows.alias("_asking").withColumn(name, hits.exists())

@@ -7,33 +7,17 @@ from pyspark.sql import functions as F
 
 
 def pick_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str] | None = None
-) -> DataFrame:
-    """Keep the keys and ``values`` (default: all columns) of each key's highest row by ``order``.
-
-    Null orders below everything, so a row with a value beats a row without.
-    """
-    return _pick(rows, keys, F.max_by(_packed(rows, keys, values), F.struct(*order)))
-
-
-def pick_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep the keys and ``values`` (default: all columns) of each key's lowest row by ``order``.
+    """Keep the keys and ``values`` (default: all columns) of each key's highest row by ``order``.
 
-    Null orders above everything, so here too a row with a value beats a row without.
+    Null orders below everything, so a row with a value beats a row without. Works on streams too.
     """
-    return _pick(rows, keys, F.min_by(_packed(rows, keys, values), nulls_last(*order)))
-
-
-def nulls_last(*columns: str) -> Column:
-    """A struct that compares like the columns in turn, but with null as the highest value."""
-    return F.struct(*[part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), name)])
-
-
-def _packed(rows: DataFrame, keys: Sequence[str], values: Sequence[str] | None) -> Column:
-    return F.struct(*[name for name in values or rows.columns if name not in keys])
+    kept = [name for name in values or rows.columns if name not in keys]
+    winner = F.max(F.struct(*order, *[name for name in kept if name not in order]))
+    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, *[f"_winner.{name}" for name in kept])
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+def nulls_last(first: str, *others: str) -> Column:
+    """A struct of the columns that compares like them in turn, with null as the first one's highest value."""
+    return F.struct(F.isnull(first).alias("_missing"), first, *others)

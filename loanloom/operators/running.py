@@ -21,35 +21,47 @@ def with_preceding(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the rows of the same group that come strictly before each row.
+    """Add ``<name>_before``: a sum or maximum over the group's rows that come strictly before each row.
 
-    ``order`` must not tie within a group. For a group's first row, sums are 0 and maxima null.
-    The rows are computed and stored when this is called, because the block bounds come from a
-    sample and must not differ between the two passes or after a retry.
+    Each sum also gets ``<name>_total``, over the whole group. ``order`` must not tie within a group.
+    For a group's first row, sums are 0 and maxima null. The rows are computed and stored when this
+    is called, because the block bounds come from a sample and must not differ between the two passes
+    or after a retry.
     """
     maxima = maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
     blocks = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
+    in_block = Window.partitionBy(*group, "_block")
+    earlier = in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    added = {}
+    for name, value in sums.items():
+        added[f"{name}_before"] = or_zero(f"{name}_before") + or_zero(F.sum(value).over(earlier))
+        added[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(value).over(in_block))
+    for name, value in maxima.items():
+        added[f"{name}_before"] = F.greatest(f"{name}_before", F.max(value).over(earlier))
 
-    # Only the first group of a block can have begun earlier, so at most one row per block is broadcast.
-    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*group, "_block")
-        .agg(*[combine(value).alias(f"_{name}") for name, (combine, value) in measures.items()])
-        .withColumns(
-            {f"_{name}": combine(f"_{name}").over(earlier_blocks) for name, (combine, _) in measures.items()}
-        )
-        .withColumn("_continued", F.count("*").over(earlier_blocks) > 0)
-        .where("_continued")
-    )
+    carried = F.broadcast(_carried_over(blocks, group, sums, maxima))
+    joined = join_null_safe(blocks, carried, [*group, "_block"], "left")
+    return joined.withColumns(added).select(*rows.columns, *added)
 
-    earlier_rows = (
-        Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    in_block = {name: combine(value).over(earlier_rows) for name, (combine, value) in measures.items()}
-    return join_null_safe(blocks, F.broadcast(carried), [*group, "_block"], "left").select(
-        *rows.columns,
-        *[(or_zero(f"_{name}") + or_zero(in_block[name])).alias(name) for name in sums],
-        *[F.greatest(f"_{name}", in_block[name]).alias(name) for name in maxima],
+
+def _carried_over(
+    blocks: DataFrame, group: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column]
+) -> DataFrame:
+    """What a group brings into a block from its other blocks.
+
+    Only a block's first and last group can lie in others too, so there are at most two rows per block.
+    """
+    all_blocks = Window.partitionBy(*group)
+    earlier = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = blocks.groupBy(*group, "_block").agg(
+        *[F.sum(value).alias(f"_{name}") for name, value in sums.items()],
+        *[F.max(value).alias(f"_{name}") for name, value in maxima.items()],
     )
+    return per_block.select(
+        *group,
+        "_block",
+        (F.count("*").over(all_blocks) > 1).alias("_is_split"),
+        *[F.sum(f"_{name}").over(earlier).alias(f"{name}_before") for name in sums],
+        *[F.sum(f"_{name}").over(all_blocks).alias(f"{name}_total") for name in sums],
+        *[F.max(f"_{name}").over(earlier).alias(f"{name}_before") for name in maxima],
+    ).where("_is_split")

@@ -110,6 +110,30 @@ def merge_equal_runs(timeline: DataFrame, key: str, values: Sequence[str]) -> Da
     )
 
 
+def overlay(intervals: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
+    """Cut ``intervals`` wherever their key's ``timeline`` changes, and add its columns, or nulls."""
+    in_order = Window.partitionBy(key).orderBy("_start")
+    values = F.struct(*timeline.drop(key, "valid_from", "valid_to").columns)
+    neighbours = timeline.select(key, *_day_numbers(), values.alias("_values")).withColumns(
+        {
+            "_gap_start": F.lag("_end", default=_ALWAYS).over(in_order),
+            "_tail_end": F.when(F.lead("_start").over(in_order).isNull(), _NEVER),
+        }
+    )
+    # With its gaps as rows of their own the timeline covers all time, so the join loses no day.
+    pieces = F.expr("stack(3, _gap_start, _start, null, _start, _end, _values, _end, _tail_end, null)")
+    complete = neighbours.select(F.col(key).alias("_key"), pieces.alias("_from", "_to", "_values"))
+
+    shared = {"_start": F.greatest("_start", "_from"), "_end": F.least("_end", "_to")}
+    own_columns = intervals.drop("valid_from", "valid_to").columns
+    return (
+        intervals.select(*own_columns, *_day_numbers())
+        .join(complete.where("_from < _to"), [F.col(key) == F.col("_key"), shared["_start"] < shared["_end"]], "left")
+        .withColumns(shared)
+        .select(*own_columns, *_date_bounds("_start", "_end"), "_values.*")
+    )
+
+
 def uncovered(expected: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """The stretches of each key's one ``expected`` range that none of its ``intervals`` covers."""
     covers = (

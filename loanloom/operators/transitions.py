@@ -4,11 +4,12 @@ The input has one row per key and ``month_end``, so a window holds one row per m
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.dates import months_since
+from loanloom.functions.dates import month_end_after, months_since
 
 
 def _neighbour(key: str, value: Column, offset: int) -> Column:
@@ -23,12 +24,12 @@ def with_previous_month(rows: DataFrame, key: str, values: Sequence[str]) -> Dat
     return rows.withColumns({f"previous_{name}": _neighbour(key, F.col(name), -1) for name in values})
 
 
-def month_pairs(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def month_pairs(rows: DataFrame, key: str, values: Sequence[str], month_ends: Sequence[date]) -> DataFrame:
     """Put ``values`` of the month before and of this month side by side, entries and exits included.
 
     They become the structs ``before`` and ``now``. ``before`` is null in the month in which a key
     appears, and an extra row with a null ``now`` marks the month in which it is gone. The other
-    columns are kept.
+    columns are kept. Only pairs that end on one of the consecutive ``month_ends`` are returned.
     """
     present = F.struct(*values)
     linked = rows.withColumns(
@@ -39,10 +40,10 @@ def month_pairs(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     )
     stay = F.struct("month_end", F.col("_before").alias("before"), present.alias("now"))
     leave = F.struct(
-        F.last_day(F.date_add("month_end", 1)).alias("month_end"),
+        month_end_after("month_end", 1).alias("month_end"),
         present.alias("before"),
         F.lit(None).alias("now"),
     )
     pairs = F.when(F.col("_leaves"), F.array(stay, leave)).otherwise(F.array(stay))
     kept = [name for name in rows.columns if name not in ("month_end", *values)]
-    return linked.select(*kept, F.inline(pairs))
+    return linked.select(*kept, F.inline(pairs)).where(F.col("month_end").between(month_ends[0], month_ends[-1]))

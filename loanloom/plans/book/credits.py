@@ -1,12 +1,17 @@
 """Which credits are reported on, and whether they went to a new or a repeat client."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.config import ReportConfig
 from loanloom.functions.dates import in_period, month_start
 from loanloom.functions.labels import yes_no
-from loanloom.operators.picks import pick_first
+from loanloom.operators.picks import nulls_last
+
+
+def issue_order() -> Column:
+    """Sorts a customer's credits: by ``disb_date``, undated ones last, then by ``credit_hub_id``."""
+    return nulls_last("disb_date", "credit_hub_id")
 
 
 def eligible_credits(credits: DataFrame, config: ReportConfig) -> DataFrame:
@@ -24,8 +29,8 @@ def credits_with_status(credits: DataFrame, config: ReportConfig) -> DataFrame:
     their own unique key, so a customer with very many credits is never gathered in one task.
     """
     eligible = eligible_credits(credits, config)
-    firsts = pick_first(eligible, ["customer_hub_id"], ["disb_date", "credit_hub_id"], ["credit_hub_id"])
-    new = firsts.select("credit_hub_id", F.lit("new").alias("client_status"))
+    firsts = eligible.groupBy("customer_hub_id").agg(F.min(issue_order()).alias("first"))
+    new = firsts.select("first.credit_hub_id", F.lit("new").alias("client_status"))
     return eligible.join(new, "credit_hub_id", "left").fillna({"client_status": "repeat"})
 
 
@@ -37,3 +42,8 @@ def issued_in_period(credits: DataFrame, config: ReportConfig) -> DataFrame:
             "closed_same_day": yes_no(F.col("close_date") == F.col("disb_date")),
         }
     )
+
+
+def new_lending(credits: DataFrame, config: ReportConfig) -> DataFrame:
+    """The eligible credits issued in the period, for reports that can spare the cost of the client status."""
+    return issued_in_period(eligible_credits(credits, config), config)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.config import ReportConfig
 from loanloom.functions.labels import delinquency_bucket
+from loanloom.functions.measures import is_active
 from loanloom.plans.book.credits import credits_with_status, eligible_credits
 from loanloom.plans.book.states import month_end_states
 from loanloom.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def active_book(
     tables: Warehouse, config: ReportConfig, *extras: str, month_ends: Sequence[date] | None = None
 ) -> DataFrame:
     """The rows of ``month_end_book`` on which principal is owed."""
-    return month_end_book(tables, config, *extras, month_ends=month_ends).where(F.col("principal_balance") > 0)
+    return month_end_book(tables, config, *extras, month_ends=month_ends).where(is_active())
 
 
 def current_book(tables: Warehouse, config: ReportConfig, *extras: str) -> DataFrame:

@@ -1,15 +1,25 @@
-"""Who is in charge of a credit on a given day."""
+"""Who is in charge of a credit on a given day.
 
+Of the assignments that cover the day, the one that started last is in charge, then the one with the
+lowest user and the lowest type code, nulls last.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.config import ReportConfig
 from loanloom.functions.labels import officer_type
 from loanloom.functions.ranges import overlaps
+from loanloom.operators.intervals import at_month_ends
 from loanloom.operators.joins import lookup
-from loanloom.operators.timelines import resolve_overlaps
+from loanloom.operators.picks import pick_last
+from loanloom.operators.timelines import merge_equal_runs, resolve_overlaps
+
+_OFFICER = ["user_hub_id", "officer_type_id"]
+_TIE_BREAK = ["user_precedence", "type_precedence"]
 
 
 def officer_spells(
@@ -17,28 +27,49 @@ def officer_spells(
 ) -> DataFrame:
     """``user_hub_id`` and ``officer_type`` for each stretch of days that one assignment is in charge.
 
-    Of the assignments that cover a day, the one that started last is in charge, then the lowest user
-    and the lowest type code, nulls last. Stretches never overlap and end before ``valid_to``.
-    With ``needed``, only assignments that touch these days are read, and only these days are right.
+    Stretches never overlap and end before ``valid_to``. With ``needed``, only assignments that touch
+    these days are read, and only these days are right.
     """
-    assignments = officer_history.where(F.col("start_date").isNotNull()).select(
-        F.col("hub_id").alias("credit_hub_id"),
-        F.col("start_date").alias("valid_from"),
-        F.date_add("end_date", 1).alias("valid_to"),
-        "user_hub_id",
-        "officer_type_id",
-    )
+    assignments = _assignments(officer_history)
     if needed:
         assignments = assignments.where(overlaps(F.lit(needed[0]), F.lit(needed[1])))
-    officer = ["user_hub_id", "officer_type_id"]
-    lowest_wins = [F.bitwise_not(name).alias(name) for name in officer]
-    spells = resolve_overlaps(assignments, "credit_hub_id", lowest_wins, officer)
-    return spells.withColumn("officer_type", officer_type(F.col("officer_type_id"), config)).drop(
-        "officer_type_id"
-    )
+    return _typed(resolve_overlaps(assignments, "credit_hub_id", _TIE_BREAK, _OFFICER), config)
+
+
+def officer_tenures(officer_history: DataFrame, config: ReportConfig) -> DataFrame:
+    """The ``officer_spells``, fused wherever the same person carries on in the same role."""
+    spells = officer_spells(officer_history, config)
+    return merge_equal_runs(spells, "credit_hub_id", ["user_hub_id", "officer_type"])
+
+
+def month_end_officers(officer_history: DataFrame, config: ReportConfig, month_ends: Sequence[date]) -> DataFrame:
+    """``user_hub_id`` and ``officer_type`` for each credit and month end on which someone is in charge."""
+    candidates = at_month_ends(_assignments(officer_history), month_ends)
+    in_charge = pick_last(candidates, ["credit_hub_id", "month_end"], ["valid_from", *_TIE_BREAK], _OFFICER)
+    return _typed(in_charge, config)
+
+
+def in_collection() -> Column:
+    """Whether the officer is a collector or a lawyer."""
+    return F.col("officer_type").isin("collector", "lawyer")
 
 
 def with_officer_name(rows: DataFrame, bank_users: DataFrame) -> DataFrame:
     """Add the ``officer_name`` of each row's ``user_hub_id``; null if the user is unknown."""
     names = bank_users.select(F.col("hub_id").alias("user_hub_id"), F.col("fullname").alias("officer_name"))
     return lookup(rows, names.where(F.col("user_hub_id").isNotNull()), ["user_hub_id"])
+
+
+def _assignments(officer_history: DataFrame) -> DataFrame:
+    # Flipping the bits reverses the order of integers without overflow and leaves null at the bottom.
+    return officer_history.where(F.col("start_date").isNotNull()).select(
+        F.col("hub_id").alias("credit_hub_id"),
+        F.col("start_date").alias("valid_from"),
+        F.date_add("end_date", 1).alias("valid_to"),
+        *_OFFICER,
+        *[F.bitwise_not(code).alias(name) for code, name in zip(_OFFICER, _TIE_BREAK)],
+    )
+
+
+def _typed(officers: DataFrame, config: ReportConfig) -> DataFrame:
+    return officers.withColumn("officer_type", officer_type(F.col("officer_type_id"), config)).drop("officer_type_id")

@@ -17,23 +17,27 @@ def whole_reserve() -> Column:
     return or_zero("reserve_summ_n") + or_zero("percents_reserve_summn")
 
 
+def monthly_reserves(
+    reserves: DataFrame, days: tuple[date, date], *measures: Column, by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Aggregate ``measures`` over the report rows dated in ``days``, per credit, ``month_end`` and ``by``.
+
+    A row dated short of its month's end belongs to that month.
+    """
+    dated = reserves.where(F.col("end_month").between(*days))
+    return dated.groupBy("credit_hub_id", F.last_day("end_month").alias("month_end"), *by).agg(*measures)
+
+
 def credit_month_reserves(
     tables: Warehouse,
     config: ReportConfig,
     *measures: Column,
     by: Sequence[Column | str] = (),
-    month_ends: Sequence[date] | None = None,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Aggregate ``measures`` per eligible credit, ``month_end`` and ``by``, and add the credit's columns.
+    """The ``monthly_reserves`` of eligible credits, by default in the period, with the credit's columns.
 
-    Takes the report rows dated in the period, or else in the months of ``month_ends``. A row dated
-    short of its month's end belongs to that month. Aggregating first keeps a credit with very many
-    rows out of the join. The credit's own ``credit_id`` is left out, as the report has its own.
+    Aggregating first keeps a credit with very many rows out of the join.
     """
-    days = (month_ends[0].replace(day=1), month_ends[-1]) if month_ends else (config.first_day, config.last_day)
-    return (
-        tables.reserves.where(F.col("end_month").between(*days))
-        .groupBy("credit_hub_id", F.last_day("end_month").alias("month_end"), *by)
-        .agg(*measures)
-        .join(eligible_credits(tables.credits, config).drop("credit_id"), "credit_hub_id")
-    )
+    months = monthly_reserves(tables.reserves, days or (config.first_day, config.last_day), *measures, by=by)
+    return months.join(eligible_credits(tables.credits, config), "credit_hub_id")

@@ -44,9 +44,15 @@ def state_starts(states: DataFrame, values: Sequence[str]) -> DataFrame:
     return pick_last(dated, ["credit_hub_id", "valid_from"], CORRECTION_ORDER, values)
 
 
-def readings(states: DataFrame) -> DataFrame:
-    """A credit's ``principal_balance`` and ``overdue_days`` on each state start that tells the days."""
-    return state_starts(states, ["principal_balance", "overdue_days"]).where(F.col("overdue_days").isNotNull())
+def readings(states: DataFrame, *extras: str) -> DataFrame:
+    """``principal_balance``, ``overdue_days`` and ``extras`` on each state start that tells the days."""
+    starts = state_starts(states, ["principal_balance", "overdue_days", *extras])
+    return starts.where(F.col("overdue_days").isNotNull())
+
+
+def balance_readings(states: DataFrame, last_day: date) -> DataFrame:
+    """The readings up to a day that also tell the principal."""
+    return readings(states).where(F.col("principal_balance").isNotNull() & (F.col("valid_from") <= last_day))
 
 
 def month_end_states(

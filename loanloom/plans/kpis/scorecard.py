@@ -1,0 +1,79 @@
+"""All key risk measures of a branch or an office, side by side."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.dates import date_array
+from loanloom.functions.measures import book_size, is_active, par_balances, par_shares, ratio, total
+from loanloom.operators.grids import each_with, side_by_side
+from loanloom.operators.picks import pick_last
+from loanloom.plans.book.credits import eligible_credits, new_lending
+from loanloom.plans.book.reserves import credit_month_reserves, whole_reserve
+from loanloom.plans.book.states import STATE_ORDER
+from loanloom.plans.marts.first_payment_default import with_fpd
+from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
+from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+
+
+def branch_monthly_scorecard(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """Issuance, volume, PAR, first payment default, reserves and roll rate per branch and month.
+
+    Every branch has a row for every month, so a quiet one shows zeros instead of disappearing.
+    ``roll_in_rate`` is the share of credits without overdue principal that have some a month later.
+    """
+    return monthly_figures(open_warehouse(spark, source), config, "branch_id").select(
+        "month_end",
+        "branch_id",
+        "issued_amount",
+        "credit_count",
+        "principal_balance",
+        *par_shares(),
+        ratio("fpd_count", "scheduled_count").alias("fpd_rate"),
+        "reserve_total",
+        ratio("rolled_in_count", "performing_count").alias("roll_in_rate"),
+    )
+
+
+def monthly_figures(tables: Warehouse, config: ReportConfig, unit: str) -> DataFrame:
+    """The counts and sums behind the measures, for every month and every value of a column of the credits."""
+    cell = ["month_end", unit]
+    credits = eligible_credits(tables.credits, config).select("credit_hub_id", unit)
+    calendar = each_with(credits, [unit], "month_end", date_array(config.month_ends)).withColumn("listed", F.lit(1))
+
+    lending = (
+        with_fpd(new_lending(tables.credits, config), tables, config)
+        .groupBy(F.last_day("disb_date").alias("month_end"), unit)
+        .agg(
+            F.count("*").alias("issued_count"),
+            total("disbursed_amount").alias("issued_amount"),
+            F.count_if(F.col("closed_same_day") == "yes").alias("same_day_count"),
+            F.count("fpd").alias("scheduled_count"),
+            F.count_if(F.col("fpd") == "yes").alias("fpd_count"),
+        )
+    )
+    reserves = (
+        credit_month_reserves(tables, config, F.sum(whole_reserve()).alias("reserve"))
+        .groupBy(*cell)
+        .agg(total("reserve").alias("reserve_total"))
+    )
+
+    # The book follows credits by key and the roll rate by number; one shuffle of the states serves both.
+    month_ends = numbered_month_ends(tables.credit_states, config, "overdue_days").join(credits, "credit_hub_id")
+    book = (
+        pick_last(month_ends, ["credit_hub_id", *cell], STATE_ORDER, ["principal_balance", "overdue_days"])
+        .where(is_active())
+        .groupBy(*cell)
+        .agg(*book_size(), *par_balances())
+    )
+    performing = config.buckets[0]
+    rolls = (
+        bucket_moves(month_ends, config, carried=[unit])
+        .where(F.col("previous_bucket") == performing)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("performing_count"),
+            F.count_if(F.col("current_bucket") != performing).alias("rolled_in_count"),
+        )
+    )
+    return side_by_side(cell, calendar, lending, reserves, book, rolls).where(F.col("listed") > 0).drop("listed")

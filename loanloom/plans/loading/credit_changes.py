@@ -16,6 +16,8 @@ from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target, targ
 from loanloom.sources.schemas import CREDITS
 from loanloom.sources.warehouse import Source, open_warehouse
 
+VERSION_ORDER = ("changed_at", "last_change_id")
+
 
 def has_known_op() -> Column:
     """Whether a change is an insert, an update or a delete."""
@@ -34,7 +36,7 @@ def change_versions(changes: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The deciding version of each credit."""
-    return pick_last(versions, ["credit_hub_id"], ["changed_at", "last_change_id"])
+    return pick_last(versions, ["credit_hub_id"], VERSION_ORDER)
 
 
 def apply_versions(credits: DataFrame, newest: DataFrame) -> DataFrame:
@@ -79,6 +81,5 @@ def credit_changes_merge(spark: SparkSession, source: Source, target: Target = N
         partial(stored_credits, tables.credits, folder),
         partial(quarantine.overwrite, tables.credit_changes.where(~has_known_op())),
     )
-    incoming = newest_versions(change_versions(tables.credit_changes))
-    table.upsert(newest_versions(table.with_stored(incoming)))
+    table.merge(newest_versions(change_versions(tables.credit_changes)), VERSION_ORDER)
     return table.read().drop("changed_at")

@@ -19,13 +19,11 @@ from loanloom.plans.loading.credit_changes import (
 )
 from loanloom.plans.marts.issued_credits import ISSUED_CREDITS
 from loanloom.plans.marts.mart import REPORT_MONTH
-from loanloom.plans.marts.portfolio_snapshots import PORTFOLIO_SNAPSHOTS, snapshot_rows
+from loanloom.plans.marts.portfolio_snapshots import PORTFOLIO_SNAPSHOTS, SNAPSHOT_KEY, snapshot_rows
 from loanloom.scratch import materialize
 from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
-_SNAPSHOT_KEY = ["credit_id", "snapshot_date"]
-
 
 def _old_and_new(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key with its row in both versions of a table, as structs that are null where it has none."""
@@ -100,7 +98,7 @@ def portfolio_snapshots_refresh(
     _take_in_new_states(mart, tables, config)
     same = F.col("old").eqNullSafe(F.col("new"))
     return (
-        _old_and_new(before, mart.read(), _SNAPSHOT_KEY)
+        _old_and_new(before, mart.read(), SNAPSHOT_KEY)
         .groupBy(month_start("snapshot_date").alias("snapshot_month"))
         .agg(
             F.count_if(F.isnull("old")).alias("inserted_rows"),
@@ -122,6 +120,6 @@ def _take_in_new_states(mart: StoredTable, tables: Warehouse, config: ReportConf
     if newest is None:
         return
     fresh = PORTFOLIO_SNAPSHOTS.as_stored(snapshot_rows(tables, config, arrived))
-    kept = mart.read().where(F.col(REPORT_MONTH).isin(months)).join(fresh, _SNAPSHOT_KEY, "left_anti")
+    kept = mart.read().where(F.col(REPORT_MONTH).isin(months)).join(fresh, SNAPSHOT_KEY, "left_anti")
     loaded_before = newest + timedelta(microseconds=1)
     mart.replace_partitions(fresh.unionByName(kept), months, loaded_before=loaded_before.isoformat())

@@ -54,7 +54,8 @@ def state_export_merge(spark: SparkSession, source: Source, target: Target = Non
             history.overwrite(tables.credit_states.distinct().withColumns(untouched))
 
     (accepted, _), _ = run_together(spark, partial(load_lines, tables.state_export, folder), store_history)
-    known = tables.credit_states.select("state_id", F.lit("updated").alias("merge_action")).distinct()
+    from_warehouse = history.matching(accepted).where(F.col("merge_action") != "inserted")
+    known = from_warehouse.select("state_id", F.lit("updated").alias("merge_action"))
     deciding = pick_last(accepted.drop("file_name"), ["state_id"], ["exported_at", "line_id"])
     history.upsert(
         deciding.join(known, "state_id", "left").select(

@@ -23,15 +23,21 @@ def flag_missed(payments: DataFrame, due_date: str, states: DataFrame, config: R
     return flag_start_within(payments, postings, "credit_hub_id", due_date, config.missed_payment_days, "missed")
 
 
+def with_fpd(credits: DataFrame, tables: Warehouse, config: ReportConfig) -> DataFrame:
+    """Add ``first_pay_date`` and ``fpd`` (``yes`` or ``no``); both are null without a schedule."""
+    schedules = first_payments(tables.payment_schedule).withColumn("scheduled", F.lit(True))
+    dated = credits.join(schedules, "credit_hub_id", "left")
+    flagged = flag_missed(dated, "first_pay_date", tables.credit_states, config)
+    return flagged.withColumn("fpd", F.when(F.col("scheduled"), yes_no(F.col("missed")))).drop("scheduled", "missed")
+
+
 def fpd_rows(tables: Warehouse, config: ReportConfig, issued: DataFrame | None = None) -> DataFrame:
     """Those of the ``issued`` credits that have a schedule, with ``first_pay_date`` and ``fpd``.
 
     By default they are the credits of the issued-credits mart.
     """
     credits = issued_rows(tables, config) if issued is None else issued
-    scheduled = credits.join(first_payments(tables.payment_schedule), "credit_hub_id")
-    flagged = flag_missed(scheduled, "first_pay_date", tables.credit_states, config)
-    return flagged.withColumn("fpd", yes_no(F.col("missed"))).drop("missed")
+    return with_fpd(credits, tables, config).where(F.col("fpd").isNotNull())
 
 
 FIRST_PAYMENT_DEFAULT = Mart(

@@ -13,12 +13,14 @@ from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
-def reserve_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
-    """The period's reserve report rows of eligible credits, each with its credit and category."""
+def reserve_rows(tables: Warehouse, config: ReportConfig, credits: DataFrame | None = None) -> DataFrame:
+    """The period's reserve report rows of the given ``credits``, with all their columns and a category.
+
+    By default they are all eligible credits, whenever issued.
+    """
+    if credits is None:
+        credits = credits_with_status(tables.credits, config).drop("credit_id")
     reported = tables.reserves.where(in_period("end_month", config) & F.col("credit_hub_id").isNotNull())
-    credits = credits_with_status(tables.credits, config).select(
-        "credit_hub_id", "customer_id", "product_id", "disb_date", "client_status", "branch_id", "office_id"
-    )
     return (
         lookup(reported, credits, ["credit_hub_id"], "inner")
         .withColumn("reserve_category", reserve_category(F.col("reserve_type_id"), config))

@@ -40,9 +40,9 @@ class Mart:
         """The mart's stored table in a target folder."""
         return StoredTable(spark, f"{folder}/{self.name}", partition_by=REPORT_MONTH)
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """Rows in the layout of the stored table."""
-        return rows.select(*self.columns, month_start(self.dated_by).alias(REPORT_MONTH))
+    def as_stored(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """Rows in the layout of the stored table, with any ``extras`` that its upkeep needs."""
+        return rows.select(*self.columns, *extras, month_start(self.dated_by).alias(REPORT_MONTH))
 
     def write(self, tables: Warehouse, config: ReportConfig, folder: str, **notes: Any) -> DataFrame:
         """Build the mart, replace its stored table, and return the rows as written."""

@@ -14,10 +14,12 @@ from loanloom.plans.marts.mart import Mart
 from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
+SNAPSHOT_KEY = ["credit_id", "snapshot_date"]
 
-def snapshot_states(states: DataFrame, config: ReportConfig) -> DataFrame:
-    """Balances and arrears per credit and ``snapshot_date``: each state start in the period."""
-    values = ["principal_balance", "interest_balance", "overdue_days"]
+
+def snapshot_states(states: DataFrame, config: ReportConfig, *extras: str) -> DataFrame:
+    """Balances, arrears and ``extras`` per credit and ``snapshot_date``: each state start in the period."""
+    values = ["principal_balance", "interest_balance", "overdue_days", *extras]
     starts = state_starts(states.where(in_period("valid_from", config)), values)
     return starts.withColumnRenamed("valid_from", "snapshot_date")
 

@@ -1,5 +1,7 @@
 """The roll-rate mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,13 @@ from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
-def numbered_month_ends(states: DataFrame, config: ReportConfig) -> DataFrame:
+def numbered_month_ends(states: DataFrame, config: ReportConfig, *extras: str) -> DataFrame:
     """The winning state for each credit, business number (``credit_id``) and month end."""
-    values = ["principal_balance", "overdue_mainsumm_days", *STATE_ORDER]
+    values = ["principal_balance", "overdue_mainsumm_days", *STATE_ORDER, *extras]
     return month_end_states(states, config.book_month_ends, values, keys=["credit_hub_id", "credit_id"])
 
 
-def bucket_moves(month_ends: DataFrame, config: ReportConfig, carried: tuple[str, ...] = ()) -> DataFrame:
+def bucket_moves(month_ends: DataFrame, config: ReportConfig, carried: Sequence[str] = ()) -> DataFrame:
     """Turn eligible credits' ``numbered_month_ends`` into one move per ``credit_id`` and month.
 
     Nothing stops two credits from being posted under one number, so their states compete once more.
@@ -44,7 +46,7 @@ def roll_rate_rows(tables: Warehouse, config: ReportConfig, credits: DataFrame |
             "credit_hub_id", "product_id", "branch_id", "office_id", "client_status"
         )
     month_ends = numbered_month_ends(tables.credit_states, config).join(credits, "credit_hub_id")
-    return bucket_moves(month_ends, config, carried=tuple(credits.drop("credit_hub_id").columns))
+    return bucket_moves(month_ends, config, carried=credits.drop("credit_hub_id").columns)
 
 
 ROLL_RATE = Mart(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
-from loanloom.functions.dates import months_since, steps
+from loanloom.functions.dates import month_end_after, months_since, steps
+from loanloom.functions.measures import overdue_beyond
 from loanloom.plans.book.states import month_end_states
 from loanloom.plans.marts.issued_credits import issued_rows
 from loanloom.plans.marts.mart import Mart
@@ -12,33 +13,37 @@ from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
+def cohort_states(states: DataFrame, config: ReportConfig) -> DataFrame:
+    """The winning state of each ``state_credit`` and ``state_month_end``, among those begun in the period.
+
+    A state that starts before its credit's issue does not count. That test can wait for the join
+    with the credit: the winner is the latest to start, so if it starts too early, all others do.
+    """
+    recent = states.where(F.col("valid_from") >= config.first_day)
+    winners = month_end_states(recent, config.month_ends, ["valid_from", "principal_balance", "overdue_days"])
+    return winners.withColumnsRenamed({"credit_hub_id": "state_credit", "month_end": "state_month_end"})
+
+
 def vintage_rows(tables: Warehouse, config: ReportConfig, issued: DataFrame | None = None) -> DataFrame:
     """Each of the ``issued`` credits at every month end from its issue to the end of the period.
 
-    By default they are the credits of the issued-credits mart. States that start before the issue
-    are ignored. That test can wait until the winning state is known: it is the latest to start, so
-    if it starts too early, all others do.
+    By default they are the credits of the issued-credits mart.
     """
     credits = issued_rows(tables, config) if issued is None else issued
     oldest = months_since(F.lit(config.closing_month_end), "disb_date")
     months_on_book = credits.withColumn("mob", F.explode(steps(F.lit(0), oldest))).withColumn(
-        "month_end", F.last_day(F.add_months("disb_date", F.col("mob")))
+        "month_end", month_end_after("disb_date", F.col("mob"))
     )
-    states = month_end_states(
-        tables.credit_states.where(F.col("valid_from") >= config.first_day),
-        config.month_ends,
-        ["valid_from", "principal_balance", "overdue_days"],
-    ).toDF("state_credit", "state_month_end", "valid_from", "principal_balance_eom", "overdue_days_eom")
     own_state = (
         (F.col("credit_hub_id") == F.col("state_credit"))
         & (F.col("month_end") == F.col("state_month_end"))
         & (F.col("valid_from") >= F.col("disb_date"))
     )
-    overdue_balance = F.when(F.col("overdue_days_eom") > 0, F.col("principal_balance_eom")).otherwise(0)
-    return (
-        months_on_book.join(states, own_state, "left")
-        .drop("state_credit", "state_month_end", "valid_from")
-        .withColumn("overdue_balance_eom", overdue_balance)
+    return months_on_book.join(cohort_states(tables.credit_states, config), own_state, "left").select(
+        *months_on_book.columns,
+        F.col("principal_balance").alias("principal_balance_eom"),
+        F.col("overdue_days").alias("overdue_days_eom"),
+        F.when(overdue_beyond(0), F.col("principal_balance")).otherwise(0).alias("overdue_balance_eom"),
     )
 
 

@@ -3,13 +3,127 @@
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
-from loanloom.functions.measures import or_zero
+from loanloom.functions.labels import is_true
+from loanloom.operators.grids import side_by_side, union_all
 from loanloom.operators.joins import lookup
+from loanloom.scratch import materialize
 from loanloom.sinks.tables import StoredTable, Target, target_folder
-from loanloom.sources.schemas import MART_SOURCES, SCHEMAS
+from loanloom.sources.schemas import MART_SOURCES
 from loanloom.sources.validation import check_schemas
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+
+# The column by which each checked table names its credit.
+CREDIT_KEYS = {
+    "credits": "credit_hub_id",
+    "credit_states": "credit_hub_id",
+    "officer_history": "hub_id",
+    "payment_schedule": "hub_id",
+    "reserves": "credit_hub_id",
+}
+
+_LINK_CHECKS = {"unknown_credit": "not in_credits", "repeated_row": "copies > 1"}
+
+# When a row fails each check. Conditions may use the row, its copies and its credit's suspect links.
+CHECKS = {
+    "credits": {
+        "missing_value": "customer_hub_id is null or product_id is null or disb_date is null"
+        " or disbursed_summ_lcy is null",
+        "bad_dates": "close_date < disb_date",
+        "no_states": "not in_credit_states",
+        "no_schedule": "not in_payment_schedule",
+    },
+    "credit_states": {
+        "missing_value": "valid_from is null or som_balance is null or overdue_days is null"
+        " or overdue_mainsumm_days is null",
+        "bad_dates": "valid_to <= valid_from",
+        "negative_value": "som_balance < 0 or overdue_days < 0 or overdue_mainsumm_days < 0",
+        **_LINK_CHECKS,
+    },
+    "officer_history": {
+        "missing_value": "user_hub_id is null or start_date is null",
+        "bad_dates": "end_date < start_date",
+        "unknown_user": "user_hub_id is not null and is_user is null",
+        **_LINK_CHECKS,
+    },
+    "payment_schedule": {"missing_value": "pay_date is null", "bad_dates": "pay_date < issued_on", **_LINK_CHECKS},
+    "reserves": {
+        "bad_dates": "end_month != last_day(end_month)",
+        "negative_value": "reserve_summ_n < 0 or percents_reserve_summn < 0",
+        **_LINK_CHECKS,
+    },
+}
+
+
+def source_quality_report(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Count the rows of each table that have missing values, bad dates, broken links or repeats.
+
+    A wrong schema fails the job. Failing rows are written to ``quarantine/<table>``, once each, with
+    their ``copies`` and ``failed_checks``. The report is counted from there, and a row's first copy
+    is not a repeat.
+    """
+    tables, folder = open_warehouse(spark, source), target_folder(spark, target)
+    check_schemas(tables, MART_SOURCES)
+    suspects = materialize(_suspect_links(tables))
+    counts = run_together(spark, *[partial(_check_table, tables, name, suspects, folder) for name in CHECKS])
+    report = side_by_side(["table_name", "check_name"], *counts)
+    return StoredTable(spark, f"{folder}/source_quality_report").overwrite(report)
+
+
+def _suspect_links(tables: Warehouse) -> DataFrame:
+    """The credit keys that some table lacks or whose schedule starts too early.
+
+    One narrow pass over all tables finds them; rows then meet only these instead of all credits.
+    """
+    dates = {"credits": ["disb_date"], "payment_schedule": ["pay_date"]}
+    mentions = [
+        tables.table(name).select(F.col(key).alias("credit"), F.lit(True).alias(f"in_{name}"), *dates.get(name, []))
+        for name, key in CREDIT_KEYS.items()
+    ]
+    return (
+        union_all(mentions)
+        .groupBy("credit")
+        .agg(
+            *[is_true(F.max(flag)).alias(flag) for flag in ("in_credits", "in_credit_states", "in_payment_schedule")],
+            F.max("disb_date").alias("issued_on"),
+            F.min("pay_date").alias("first_due"),
+        )
+        .where("not (in_credits and in_credit_states and in_payment_schedule) or first_due < issued_on")
+    )
+
+
+def _check_table(tables: Warehouse, name: str, suspects: DataFrame, folder: str) -> DataFrame:
+    """Quarantine the table's failing rows, and return its counts of checked and of failed rows."""
+    rows = tables.table(name)
+    quarantine = StoredTable(tables.spark, f"{folder}/quarantine/{name}")
+    failed = quarantine.overwrite(_failing_rows(tables, name, suspects)).select(
+        "copies", F.explode("failed_checks").alias("check_name")
+    )
+    counts = [
+        rows.agg(F.count("*").alias("checked_rows")).withColumn("check_name", F.explode(F.lit(list(CHECKS[name])))),
+        failed.select("check_name", _failed_copies().alias("failed_rows")),
+    ]
+    return union_all(counts).withColumn("table_name", F.lit(name))
+
+
+def _failing_rows(tables: Warehouse, name: str, suspects: DataFrame) -> DataFrame:
+    table = tables.table(name)
+    rows = lookup(table.withColumn("credit", F.col(CREDIT_KEYS[name])), suspects, ["credit"])
+    if "unknown_user" in CHECKS[name]:
+        users = tables.bank_users.select(F.col("hub_id").alias("user_hub_id"), F.lit(True).alias("is_user"))
+        rows = lookup(rows, users.distinct(), ["user_hub_id"])
+    conditions = {check: F.expr(condition) for check, condition in CHECKS[name].items()}
+    failed = F.array_compact(F.array(*[F.when(fails, check) for check, fails in conditions.items()]))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .where(reduce(or_, conditions.values()))
+        .select(*table.columns, "copies", failed.alias("failed_checks"))
+    )
+
+
+def _failed_copies() -> Column:
+    return F.col("copies") - (F.col("check_name") == "repeated_row").cast("int")

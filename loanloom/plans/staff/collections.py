@@ -1,0 +1,89 @@
+"""The hand-over of arrears to collectors and lawyers, and what they achieve."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.dates import in_period, month_start
+from loanloom.functions.labels import is_true
+from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, positive_part, ratio, total
+from loanloom.operators.intervals import join_as_of
+from loanloom.plans.book.credits import eligible_credits
+from loanloom.plans.book.episodes import eligible_episodes
+from loanloom.plans.book.officers import in_collection, officer_spells, officer_tenures
+from loanloom.plans.book.states import balance_readings
+from loanloom.sources.warehouse import Source, open_warehouse
+
+
+def collection_effectiveness(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """The principal recovered and the credits cured while each collector or lawyer was in charge.
+
+    A case is a tenure that began in the period on a credit that was overdue. It is assessed on the
+    day after the tenure, or at the end of the period if that comes first.
+    """
+    tables = open_warehouse(spark, source)
+    assessment_day = F.least("valid_to", F.lit(config.last_day))
+    case = ["credit_hub_id", "opened_on", "officer_type", "user_hub_id"]
+    key_days = (
+        officer_tenures(tables.officer_history, config)
+        .where(in_collection() & in_period("valid_from", config))
+        .join(eligible_credits(tables.credits, config), "credit_hub_id")
+        .withColumnRenamed("valid_from", "opened_on")
+        .select(*case, F.posexplode(F.array("opened_on", assessment_day)).alias("moment", "day"))
+    )
+
+    def on_both_days(figure: str) -> list[Column]:
+        return [
+            F.max(F.when(F.col("moment") == moment, F.col(figure))).alias(f"{name}_{figure}")
+            for moment, name in enumerate(("opening", "final"))
+        ]
+
+    history = balance_readings(tables.credit_states, config.last_day)
+    return (
+        join_as_of(key_days, history, "credit_hub_id", "day", "valid_from")
+        .groupBy(*case)
+        .agg(*on_both_days("principal_balance"), *on_both_days("overdue_days"))
+        .where((F.col("opening_principal_balance") > 0) & (F.col("opening_overdue_days") > 0))
+        .withColumn("fall", positive_part(F.col("opening_principal_balance") - F.col("final_principal_balance")))
+        .groupBy("officer_type", "user_hub_id")
+        .agg(
+            F.count("*").alias("case_count"),
+            F.count_if(F.col("final_overdue_days") <= 0).alias("cured_count"),
+            total("opening_principal_balance").alias("opening_balance"),
+            total("fall").alias("recovered"),
+        )
+        .withColumn("recovery_rate", ratio("recovered", "opening_balance"))
+    )
+
+
+def escalation_delay(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """How often and how quickly branches hand arrears that pass 30 days to a collector or lawyer.
+
+    The delay runs from the first day of the arrears. ``unescalated_balance`` is the principal that
+    stayed with the credit specialist, or with nobody, for as long as the arrears lasted.
+    """
+    tables = open_warehouse(spark, source)
+    serious = eligible_episodes(tables, config).where(
+        in_period("start_date", config) & (F.col("peak_overdue_days") > SERIOUS_ARREARS_DAYS)
+    )
+    spells = officer_spells(tables.officer_history, config).where(in_collection())
+    shares_a_day = [
+        F.col("credit_hub_id") == F.col("collected_credit"),
+        ~is_true(F.col("valid_from") >= F.col("end_date")),
+        ~is_true(F.col("valid_to") <= F.col("start_date")),
+    ]
+    handed_over = F.min("valid_from")
+    delay = F.when(handed_over.isNotNull(), positive_part(F.datediff(handed_over, "start_date")))
+    return (
+        serious.join(spells.withColumnRenamed("credit_hub_id", "collected_credit"), shares_a_day, "left")
+        .groupBy("credit_hub_id", "start_date", "branch_id", "opening_principal_balance")
+        .agg(delay.alias("delay"))
+        .groupBy(month_start("start_date").alias("start_month"), "branch_id")
+        .agg(
+            F.count("*").alias("episode_count"),
+            F.count("delay").alias("escalated_count"),
+            F.avg("delay").alias("mean_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+            total("opening_principal_balance", where=F.isnull("delay")).alias("unescalated_balance"),
+        )
+    )

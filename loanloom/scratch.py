@@ -40,10 +40,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions inside the block; lost partitions are recomputed."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep the frames' rows for all actions inside the block that need them; lost partitions are recomputed."""
+    for rows in frames:
+        rows.persist()
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for rows in frames:
+            rows.unpersist()

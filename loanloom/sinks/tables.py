@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from loanloom.files import Location
 from loanloom.operators.joins import join_null_safe
 from loanloom.operators.picks import pick_last
-from loanloom.scratch import new_folder
+from loanloom.scratch import materialize, new_folder
 
 Target = str | os.PathLike | None
 
@@ -45,12 +45,15 @@ class _Version:
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    ``partition_by`` names a non-null date column that divides the files. Every change accepts
-    ``notes``, such as how far loading has got; they take effect together with the rows.
+    ``partition_by`` names a non-null date column that divides the files; turn ``rebalance`` off if the
+    rows will come arranged by it already. Every change accepts ``notes``, such as how far loading has
+    got; they take effect together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
-        self.spark, self.path, self.partition_by = spark, path, partition_by
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True
+    ) -> None:
+        self.spark, self.path, self.partition_by, self.rebalance = spark, path, partition_by, rebalance
         self._versions = Location(spark, f"{path}/_versions")
         newest = self._versions.last_name("*.json")
         self._version = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
@@ -86,16 +89,21 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[date], **notes: Any) -> None:
         """Replace the named partitions by ``rows``; the files of the others stay as they are."""
-        replaced = tuple(f"/{self.partition_by}={value}" for value in partitions)
-        self._commit(rows, [folder for folder in self.folders if not folder.endswith(replaced)], notes)
+        self._commit(rows, self._folders_except(self._folders_of(partitions)), notes)
+
+    def _folders_of(self, partitions: Iterable[date]) -> list[str]:
+        endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+    def _folders_except(self, left_out: Sequence[str]) -> list[str]:
+        return [folder for folder in self.folders if folder not in left_out]
 
-    def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> list[str]:
+    def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
         number = self.version + 1
         written = self._write(rows, f"{_WRITE}=v{number:010d}-{uuid.uuid4().hex}")
         version = _Version(number, rows.schema.jsonValue(), [*kept, *written], {**self.notes, **notes})
         self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version), indent=1))
         self._version = version
-        return written
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         path = f"{self.path}/data/{folder}"
@@ -103,7 +111,8 @@ class StoredTable:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing splits a large partition over many tasks and keeps small ones from being scattered.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        arranged.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Location(self.spark, path).names(f"{self.partition_by}=*")]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -117,11 +126,12 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per ``key``, whose upserts cost what they change, not what it holds.
+    """A table with one row per ``key``, whose upserts write what they change, not what it holds.
 
-    An upsert adds a small layer of files that readers lay over the older rows. When ``max_layers``
-    have piled up they are folded into one. A row whose optional ``is_deleted`` column is true hides
-    its key from readers but stays stored, so that a late, older change can be told from a new one.
+    An upsert adds a layer of files that readers lay over the older rows. A partition on which more
+    than ``max_layers`` have piled up is rewritten as one; a key must always fall in the same partition.
+    A row whose optional ``is_deleted`` column is true hides its key from readers but stays stored, so
+    that a late, older change can be told from a new one.
     """
 
     def __init__(
@@ -136,35 +146,48 @@ class KeyedTable(StoredTable):
         self.key, self.max_layers = list(key), max_layers
 
     def read(self) -> DataFrame:
-        rows = self.read_with_deleted()
+        rows = self._newest_rows(self.folders)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
-    def read_with_deleted(self) -> DataFrame:
-        oldest, *layers = self._layers() or [[]]
-        base = self._read(oldest)
-        if not layers:
-            return base.drop(_WRITE)
-        changed = self._read([folder for layer in layers for folder in layer])
-        newest = changed if len(layers) == 1 else pick_last(changed, self.key, [_WRITE])
-        untouched = join_null_safe(base, changed.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest).drop(_WRITE)
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as written."""
-        written = self._read(self._commit(rows, self.folders, notes)).drop(_WRITE)
-        if len(self._layers()) > self.max_layers:
-            self._commit(self.read_with_deleted(), [], {})
-        return written
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same keys, to decide what to upsert."""
-        if not self.exists:
-            return rows
-        stored = join_null_safe(self.read_with_deleted(), rows.select(*self.key), self.key, "left_semi")
-        return rows.unionByName(stored)
-
-    def _layers(self) -> list[list[str]]:
-        by_write: dict[str, list[str]] = {}
-        for folder in self.folders:
-            by_write.setdefault(folder.partition("/")[0], []).append(folder)
-        return list(by_write.values())
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, deleted ones included, that share their key or the columns ``on`` with ``rows``.
+
+        A search by key opens only the partitions that occur in ``rows``.
+        """
+        folders = self.folders
+        if self.partition_by and not on:
+            folders = self._folders_of(row[0] for row in rows.select(self.partition_by).distinct().collect())
+        on = on or self.key
+        return join_null_safe(self._newest_rows(folders), rows.select(*on), on, "left_semi")
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Insert or replace ``rows``, which hold each key once."""
+        self._commit(rows, self.folders, notes)
+        crowded = [folder for pile in _piles(self.folders) if len(pile) > self.max_layers for folder in pile]
+        if crowded:
+            self._commit(self._newest_rows(crowded), self._folders_except(crowded), {})
+
+    def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Like ``upsert``, but a stored row stays if it is higher by ``order`` than the new one."""
+        if self.exists:
+            arrived = materialize(rows)
+            rows = pick_last(arrived.unionByName(self.matching(arrived)), self.key, order).select(*rows.columns)
+        self.upsert(rows)
+
+    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
+        piles = _piles(folders)
+        rows = self._read([pile[0] for pile in piles])
+        layers = [folder for pile in piles for folder in pile[1:]]
+        if layers:
+            changed = self._read(layers)
+            untouched = join_null_safe(rows, changed.select(*self.key), self.key, "left_anti")
+            rows = untouched.unionByName(pick_last(changed, self.key, [_WRITE]))
+        return rows.drop(_WRITE)
+
+
+def _piles(folders: Sequence[str]) -> list[list[str]]:
+    """The folders of each partition, oldest first."""
+    by_partition: dict[str, list[str]] = {}
+    for folder in folders:
+        by_partition.setdefault(folder.partition("/")[2], []).append(folder)
+    return list(by_partition.values())

@@ -1,0 +1,126 @@
+"""Dashboard measures kept current without being recomputed.
+
+Each job stores the rows behind its totals. A batch looks up the stored rows that it touches, takes
+what they contributed out of the totals and puts in what their successors do. The totals are written
+before the rows, so that a batch which is run again after a stop still finds what it replaces.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.measures import PAR_DAYS, par_shares, total
+from loanloom.functions.ranges import overlaps
+from loanloom.plans.book.credits import credits_with_status, eligible_credits
+from loanloom.plans.book.states import STATE_ORDER, month_end_states
+from loanloom.plans.kpis.measures import at_risk, roll_counts
+from loanloom.plans.loading.credit_changes import (
+    VERSION_ORDER,
+    apply_versions,
+    change_versions,
+    credits_in_reach,
+    has_known_op,
+    newest_versions,
+    stored_credits,
+)
+from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
+from loanloom.scratch import materialize
+from loanloom.sinks.tables import KeyedTable, StoredTable, Target, target_folder
+from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+from loanloom.streaming.runner import (
+    CATCH_UP,
+    SETUP_BATCH,
+    Pace,
+    before_and_after,
+    has_taken,
+    keep_current,
+    revise_totals,
+)
+
+
+def stream_month_end_par(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep month-end volume and PAR per branch current as late states and corrections replace earlier ones."""
+    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_month_end_par"
+    totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "branch_id"]
+    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_hub_id", "month_end"], partition_by="month_end")
+    branches = eligible_credits(tables.credits, config).select("credit_hub_id", "branch_id")
+
+    def contribution(book: DataFrame) -> DataFrame:
+        return at_risk(book, by=["branch_id"]).drop(*PAR_DAYS)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        arrived = month_end_states(batch, config.book_month_ends, [*STATE_ORDER, "principal_balance", "overdue_days"])
+        before, after = before_and_after(in_force, arrived.join(branches, "credit_hub_id"), STATE_ORDER)
+        revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
+        in_force.upsert(after)
+
+    sums = keep_current(totals, _states_in_reach(tables, config, pace), take_in, pace)
+    return sums.select(*cell, "credit_count", "principal_balance", *par_shares())
+
+
+def stream_roll_rate_matrix(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the roll-rate matrix current.
+
+    A state that takes over a month end changes the move into that month and the move out of it, so
+    all moves of the credits in a batch are worked out anew.
+    """
+    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_roll_rate_matrix"
+    totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "previous_bucket", "current_bucket"]
+    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_hub_id", "credit_id", "month_end"])
+    eligible = eligible_credits(tables.credits, config).select("credit_hub_id")
+
+    def contribution(month_ends: DataFrame) -> DataFrame:
+        return roll_counts(bucket_moves(month_ends, config))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        arrived = numbered_month_ends(batch, config).join(eligible, "credit_hub_id")
+        before, after = before_and_after(in_force, arrived, STATE_ORDER, within=["credit_id"])
+        revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
+        in_force.upsert(after)
+
+    return keep_current(totals, _states_in_reach(tables, config, pace), take_in, pace)
+
+
+def stream_daily_issuance(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep issuance per day, branch and client status current, starting from the credits table.
+
+    A change can also flip the status of the same customer's other credits, so these are counted anew
+    with it. Changes with an unknown ``op`` are quarantined, and an old one never undoes a newer one.
+    """
+    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_daily_issuance"
+    totals, cell = StoredTable(spark, f"{folder}/totals"), ["disb_date", "branch_id", "client_status"]
+    quarantine = StoredTable(spark, f"{folder}/quarantine")
+    current = stored_credits(tables.credits, folder)
+
+    def contribution(credits: DataFrame) -> DataFrame:
+        return (
+            credits_with_status(credits, config)
+            .where(F.col("disb_date").isNotNull())
+            .groupBy(*cell)
+            .agg(F.count("*").alias("credit_count"), total("disbursed_amount").alias("disbursed_amount"))
+        )
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        if not has_taken(quarantine, batch_id):
+            quarantine.append(batch.where(~has_known_op()), batch=batch_id)
+        _, versions = before_and_after(current, newest_versions(change_versions(batch)), VERSION_ORDER)
+        versions = materialize(versions)
+        before = materialize(credits_in_reach(current.read(), versions))
+        after = apply_versions(before, versions)
+        revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
+        current.upsert(versions)
+
+    revise_totals(totals, SETUP_BATCH, cell, added=contribution(current.read()))
+    return keep_current(totals, tables.stream("credit_changes", pace.files_per_batch), take_in, pace)
+
+
+def _states_in_reach(tables: Warehouse, config: ReportConfig, pace: Pace) -> DataFrame:
+    """Filters inside a micro-batch cannot reach the scan, so the dates are narrowed on the stream itself."""
+    states = tables.stream("credit_states", pace.files_per_batch)
+    return states.where(overlaps(F.lit(config.opening_month_end), F.lit(config.closing_month_end)))
