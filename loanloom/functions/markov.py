@@ -40,6 +40,19 @@ def trajectory(start: Column, matrix: Column, steps: int) -> Column:
     return F.slice(with_start, 2, steps)
 
 
+def hitting_probabilities_within(matrix: Column, target: int, steps: int) -> Column:
+    """For each state, the chance of reaching state number ``target`` in at most ``steps`` moves."""
+
+    def allow_another(known: Column, _: Column) -> Column:
+        def from_state(row: Column, state: Column) -> Column:
+            return F.when(state == target, 1.0).otherwise(_sum(F.zip_with(row, known, lambda move, rest: move * rest)))
+
+        return F.transform(matrix, from_state)
+
+    there_already = F.transform(matrix, lambda _, state: (state == target).cast("double")).cast("array<double>")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), there_already, allow_another)
+
+
 def hitting_probabilities(matrix: Column, target: int) -> Column:
     """For each state, the chance of ever reaching state number ``target``, with no limit on moves.
 

@@ -1,10 +1,17 @@
-"""Clean-up of hand-typed text."""
+"""Clean-up of hand-typed and exported text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def one_spelling(text: Column | str) -> Column:
     """Lower case with single spaces, so that variants of a phrase group together; null if blank."""
     tidy = F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
     return F.nullif(tidy, F.lit(""))
+
+
+def parse_as(text: Column, kind: DataType | str) -> Column:
+    """The text as a value of the given type; null if it is blank or no such value."""
+    # A failed cast costs an exception inside Spark, so the common blank is kept away from it.
+    return F.when(text != "", text.try_cast(kind))

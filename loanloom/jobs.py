@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.plans.arrears.defaults import annual_default_rate, default_recovery_curve, default_survival_curve
 from loanloom.plans.arrears.episodes import cure_and_relapse, delinquency_episodes
-from loanloom.plans.arrears.flows import bucket_flows_with_exits, bucket_forecast, lifetime_default_probability
+from loanloom.plans.arrears.flows import bucket_flows_with_exits, roll_rate_backtest
+from loanloom.plans.arrears.forecasts import bucket_forecast, lifetime_default_probability
 from loanloom.plans.borrowers.exposure import borrower_concentration, cross_default_exposure, largest_exposures
 from loanloom.plans.borrowers.history import customer_credit_sequence, repeat_borrowing_cohorts
 from loanloom.plans.borrowers.identity import borrower_identity_groups
@@ -24,6 +25,7 @@ from loanloom.plans.kpis.reports import (
     vintage_curve,
 )
 from loanloom.plans.kpis.scorecard import branch_monthly_scorecard
+from loanloom.plans.kpis.trends import lagged_portfolio_at_risk, par_change_attribution
 from loanloom.plans.loading.credit_changes import credit_changes_merge
 from loanloom.plans.loading.month_close import month_close_restatement
 from loanloom.plans.loading.refresh import issued_credits_refresh, portfolio_snapshots_refresh
@@ -48,11 +50,11 @@ from loanloom.plans.portfolio.daily import daily_credit_snapshots, daily_portfol
 from loanloom.plans.portfolio.estimates import approx_active_borrowers, approx_balance_quantiles, par_bootstrap_error
 from loanloom.plans.portfolio.month_ends import bucket_distribution, month_end_portfolio, portfolio_movement
 from loanloom.plans.quality.source_checks import source_quality_report
-from loanloom.plans.quality.state_history import state_coverage_gaps, state_timeline
-from loanloom.plans.reserves.adequacy import reserve_coverage, reserve_reconciliation
+from loanloom.plans.quality.state_history import overdue_counter_breaks, state_coverage_gaps, state_timeline
+from loanloom.plans.reserves.adequacy import expected_credit_loss, reserve_coverage, reserve_reconciliation
 from loanloom.plans.reserves.changes import reserve_class_migration, reserve_movement, reserve_reason_breakdown
 from loanloom.plans.schedules.repayments import maturity_ladder, schedule_arrears, schedule_profile
-from loanloom.plans.staff.caseloads import officer_portfolio_ranking, officer_timeline
+from loanloom.plans.staff.caseloads import officer_portfolio_ranking, officer_timeline, unattended_arrears
 from loanloom.plans.staff.collections import collection_effectiveness, escalation_delay
 from loanloom.streaming.alerts import stream_delinquency_alerts, stream_fpd_alerts
 from loanloom.streaming.feeds import stream_export_intake, stream_load_monitor
@@ -87,6 +89,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         source_quality_report,
         state_coverage_gaps,
         state_timeline,
+        overdue_counter_breaks,
     ),
     "Dashboard measures": (
         dashboard_kpi_cube,
@@ -98,6 +101,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         roll_rate_matrix,
         vintage_curve,
         issuance_summary,
+        lagged_portfolio_at_risk,
+        par_change_attribution,
     ),
     "Portfolio": (
         month_end_portfolio,
@@ -135,6 +140,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         default_recovery_curve,
         bucket_forecast,
         lifetime_default_probability,
+        roll_rate_backtest,
     ),
     "Reserves": (
         reserve_reconciliation,
@@ -142,12 +148,14 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         reserve_movement,
         reserve_class_migration,
         reserve_reason_breakdown,
+        expected_credit_loss,
     ),
     "Staff": (
         officer_timeline,
         officer_portfolio_ranking,
         collection_effectiveness,
         escalation_delay,
+        unattended_arrears,
     ),
     "Borrowers": (
         customer_credit_sequence,

@@ -20,17 +20,13 @@ _CYCLE_PASSES = 48
 def trace_roots(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
     """Follow ``node`` to ``parent`` links to their end, adding up ``weights`` on the way.
 
-    ``links`` has one row for each node that has a parent. Returns these two columns, ``root`` and the sums.
+    ``links`` has one row for each node that has a parent, and should be cheap to read more than once.
+    Returns these two columns, ``root`` and the sums.
     """
-    paths = materialize(
-        links.select("node", "parent", F.col("parent").alias("root"), *weights, F.lit(False).alias("_done"))
-    )
+    paths = links.select("node", "parent", F.col("parent").alias("root"), *weights, F.lit(False).alias("_done"))
     for _ in range(_CYCLE_PASSES):
-        unfinished = paths.where(~F.col("_done"))
-        if unfinished.isEmpty():
-            return paths.drop("_done")
         onward = paths.select(F.struct("root", *weights, "_done").alias("_onward"), F.col("node").alias("root"))
-        extended = lookup(unfinished, onward, ["root"]).select(
+        extended = lookup(paths.where(~F.col("_done")), onward, ["root"]).select(
             "node",
             "parent",
             F.coalesce("_onward.root", "root").alias("root"),
@@ -38,6 +34,8 @@ def trace_roots(links: DataFrame, weights: Sequence[str] = ()) -> DataFrame:
             F.coalesce("_onward._done", F.lit(True)).alias("_done"),
         )
         paths = materialize(paths.where("_done").unionByName(extended))
+        if paths.where(~F.col("_done")).isEmpty():
+            return paths.drop("_done")
     raise ValueError("the links form a cycle")
 
 

@@ -44,8 +44,9 @@ def lookup(
 
     hot_keys = F.broadcast(_hot_keys(facts, on, rows_per_task))
     salts = F.coalesce("_salts", F.lit(1))
-    # The input partition separates even exact copies, and a retried task salts its rows the same way.
-    salted = join_null_safe(facts, hot_keys, on, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # The input partition separates even exact copies. Nothing is random, so a retried task salts alike.
+    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    salted = join_null_safe(facts, hot_keys, on, "left").withColumn("_salt", F.pmod(spread, salts).cast("int"))
     repeated = join_null_safe(dimension, hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -6,6 +6,7 @@ group is ever gathered.
 """
 
 import math
+from bisect import bisect
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.measures import or_zero, ratio
 
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))
-_ORIGINAL = 0
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(8)))
+# The count that each value of a random byte stands for.
+_TIMES_DRAWN = [bisect(_POISSON_CDF, (value + 0.5) / 256) for value in range(256)]
+# One 64-bit hash has a byte for each of eight resamples.
+_PER_HASH = 8
 
 
 def bootstrap_share(
@@ -26,28 +30,45 @@ def bootstrap_share(
     The draws are a hash of each row's ``key``. With whole-numbered amounts, which add up exactly, the
     result is therefore the same on every run, under any partitioning and after any retry.
     """
-    is_original = F.col("_resample") == _ORIGINAL
-    drawn = (
-        rows.select(*group, key, amount.alias("_amount"), counted.alias("_counted"))
-        .withColumn("_resample", F.explode(F.sequence(F.lit(_ORIGINAL), F.lit(resamples))))
-        .withColumn("_draw", F.xxhash64(key, "_resample"))
-        .withColumn("_amount", F.col("_amount") * F.when(is_original, 1).otherwise(_times_drawn(F.col("_draw"))))
+    counts = f"array({', '.join(map(str, _TIMES_DRAWN))})"
+    drawn = {
+        f"_drawn_{byte}": F.expr(f"sum(_amount * {counts}[int(shiftright(_hash, {8 * byte}) & 255)])")
+        for byte in range(_PER_HASH)
+    }
+    sums = (
+        rows.select(*group, key, amount.alias("_amount"), counted.cast("int").alias("_counted"))
+        .withColumn("_batch", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(resamples / _PER_HASH)))))
+        .withColumn("_hash", F.xxhash64(key, "_batch"))
+        .groupBy(*group, "_batch", "_counted")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.sum("_amount").alias("_all"),
+            *[weighted.alias(name) for name, weighted in drawn.items()],
+        )
     )
-    shares = drawn.groupBy(*group, "_resample").agg(
-        F.count("*").alias("row_count"),
-        ratio(F.sum(F.col("_amount") * F.col("_counted").cast("int")), F.sum("_amount")).alias("share"),
+
+    def share_of(name: str) -> Column:
+        return ratio(F.sum(F.col(name) * F.col("_counted")), F.sum(name))
+
+    shares = sums.groupBy(*group, "_batch").agg(
+        F.sum("_rows").alias("row_count"),
+        share_of("_all").alias("share"),
+        F.array(*map(share_of, drawn)).alias("_shares"),
     )
-    # Sums of decimals, unlike those of doubles, do not depend on the order of the rows.
-    resampled = F.when(~is_original, F.col("share").cast("decimal(13,12)"))
-    count, first_moment = F.count(resampled), F.sum(resampled).cast("double")
-    squared_deviations = F.sum(resampled * resampled).cast("double") - ratio(first_moment * first_moment, count)
-    return shares.groupBy(*group).agg(
-        F.max("row_count").alias("row_count"),
-        F.max(F.when(is_original, F.col("share"))).alias("share"),
-        or_zero(F.sqrt(ratio(F.greatest(squared_deviations, F.lit(0.0)), count - 1))).alias("standard_error"),
+    return (
+        shares.withColumn("_resampled", F.explode("_shares"))
+        .groupBy(*group)
+        .agg(
+            F.max("row_count").alias("row_count"),
+            F.max("share").alias("share"),
+            _repeatable_deviation(F.col("_resampled")).alias("standard_error"),
+        )
     )
 
 
-def _times_drawn(draw: Column) -> Column:
-    """Turn a uniform 64-bit integer into a Poisson(1) count."""
-    return sum((draw >= int((chance - 0.5) * 2**64)).cast("int") for chance in _POISSON_CDF)
+def _repeatable_deviation(share: Column) -> Column:
+    """Aggregate: like ``stddev``, but from decimal sums, which do not depend on the order of the rows."""
+    exact = share.cast("decimal(13,12)")
+    count, plain_sum = F.count(exact), F.sum(exact).cast("double")
+    squared_deviations = F.sum(exact * exact).cast("double") - ratio(plain_sum * plain_sum, count)
+    return or_zero(F.sqrt(ratio(F.greatest(squared_deviations, F.lit(0.0)), F.greatest(count - 1, F.lit(0)))))

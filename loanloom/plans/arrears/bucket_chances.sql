@@ -9,5 +9,7 @@ WITH moves AS (
     GROUP BY product_id, origin, goal
 )
 SELECT product_id, origin, coalesce(goal, origin) AS goal, coalesce(chance, 1) AS chance
-FROM (SELECT DISTINCT product_id, unnest(['0', '1-30', '31-60', '61-90', '90+', 'exit']) AS origin FROM eligible_credits)
+FROM (
+    SELECT DISTINCT product_id, unnest(['0', '1-30', '31-60', '61-90', '90+', 'exit']) AS origin FROM eligible_credits
+)
 LEFT JOIN moves USING (product_id, origin)

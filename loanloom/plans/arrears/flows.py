@@ -1,11 +1,10 @@
-"""Complete flows between delinquency buckets, and what they imply if they go on as observed."""
+"""Complete flows between delinquency buckets, and how well the past ones foretell the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
-from loanloom.functions.markov import hitting_probabilities, trajectory, transition_matrix
-from loanloom.functions.measures import or_zero, total
+from loanloom.functions.measures import or_zero, ratio, total
 from loanloom.operators.transitions import month_pairs
 from loanloom.plans.book.month_ends import active_book
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -35,68 +34,44 @@ def bucket_flows_with_exits(spark: SparkSession, source: Source, config: ReportC
     )
 
 
-def bucket_forecast(
-    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, months: int = 12
-) -> DataFrame:
-    """Project each product's current credits over the buckets and ``exit``, month by month.
+def roll_rate_backtest(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """Forecast each month's buckets per product from the earlier months' moves, and compare with what happened.
 
-    Credits move by the product's observed monthly chances and no new ones join, so this is the
-    workload that the existing book alone will bring to collections.
+    It tells how far ``bucket_forecast`` can be trusted: a ``forecast_error`` that keeps its sign means
+    that the product's roll rates are drifting. Credits that enter in a month are on neither side.
     """
-    held = F.transform("current", lambda state: or_zero(state["credit_count"]).cast("double"))
-    return (
-        _product_chains(spark, source, config)
-        .where(F.array_max(held) > 0)
-        .select("product_id", F.posexplode(trajectory(held, F.col("matrix"), months)).alias("step", "expected"))
-        .select(
-            "product_id",
-            (F.col("step") + 1).alias("months_ahead"),
-            F.explode(F.map_from_arrays(F.lit(_states(config)), "expected")).alias(
-                "forecast_state", "expected_credits"
-            ),
+    goals = F.explode(F.lit(chain_states(config)))
+    moves = (
+        bucket_flows_with_exits(spark, source, config)
+        .where(F.col("from_state") != "entry")
+        .withColumn("forecast_state", goals)
+        .groupBy("month_end", "product_id", "from_state", "forecast_state")
+        .agg(
+            F.sum("credit_count").alias("starting"),
+            or_zero(F.sum(F.when(chain_goal(config) == F.col("forecast_state"), F.col("credit_count")))).alias("moved"),
         )
     )
-
-
-def lifetime_default_probability(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
-    """The chance that a current credit ever reaches the worst bucket, and the principal this puts at risk.
-
-    It follows from the product's observed monthly chances, with no limit on the number of months.
-    """
-    chances = hitting_probabilities(F.col("matrix"), target=len(config.buckets) - 1)
-    per_state = F.arrays_zip(F.lit(_states(config)), "current", chances)
+    earlier = (
+        Window.partitionBy("product_id", "from_state", "forecast_state")
+        .orderBy("month_end")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    stays = (F.col("from_state") == F.col("forecast_state")).cast("double")
+    chance = F.coalesce(ratio(F.sum("moved").over(earlier), F.sum("starting").over(earlier)), stays)
     return (
-        _product_chains(spark, source, config)
-        .select("product_id", F.inline(per_state).alias("bucket", "current", "default_probability"))
-        .where(F.col("current.credit_count") > 0)
-        .select("product_id", "bucket", "current.*", "default_probability")
-        .withColumn("expected_default_balance", F.col("default_probability") * F.col("principal_balance"))
+        moves.withColumn("expected", F.col("starting") * chance)
+        .where(F.col("month_end") > config.month_ends[0])
+        .groupBy("month_end", "product_id", "forecast_state")
+        .agg(F.sum("expected").alias("expected_credits"), F.sum("moved").alias("actual_credits"))
+        .withColumn("forecast_error", F.col("actual_credits") - F.col("expected_credits"))
     )
 
 
-def _states(config: ReportConfig) -> list[str]:
+def chain_states(config: ReportConfig) -> list[str]:
+    """Where a forecast can put a credit: in a bucket, or off the book."""
     return [*config.buckets, "exit"]
 
 
-def _product_chains(spark: SparkSession, source: Source, config: ReportConfig) -> DataFrame:
-    """One row per product: its ``matrix`` of monthly chances and its ``current`` book, both by state."""
-    on_book = F.col("to_state").isin(config.buckets)
-    is_current = on_book & (F.col("month_end") == config.closing_month_end)
-    arrivals = [F.sum(F.when(F.col("from_state") == state, F.col("credit_count"))) for state in _states(config)]
-    by_goal = (
-        bucket_flows_with_exits(spark, source, config)
-        .groupBy("product_id", F.when(on_book, F.col("to_state")).otherwise("exit").alias("goal"))
-        .agg(
-            F.array(*arrivals).alias("arrivals"),
-            F.struct(
-                F.sum(F.when(is_current, F.col("credit_count"))).alias("credit_count"),
-                total("closing_balance", where=is_current).alias("principal_balance"),
-            ).alias("current"),
-        )
-        .groupBy("product_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("goal", F.struct("arrivals", "current")))).alias("goals"))
-    )
-    states = F.lit(_states(config))
-    goals = F.transform(states, lambda state: F.try_element_at("goals", state))
-    counts = F.transform(states, lambda _, origin: F.transform(goals, lambda goal: or_zero(goal["arrivals"][origin])))
-    return by_goal.select("product_id", transition_matrix(counts).alias("matrix"), goals["current"].alias("current"))
+def chain_goal(config: ReportConfig) -> Column:
+    """A flow's ``to_state`` as one of the ``chain_states``."""
+    return F.when(F.col("to_state").isin(config.buckets), F.col("to_state")).otherwise("exit")

@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT this.credit_hub_id AS member, other.credit_hub_id AS neighbour
     FROM eligible_credits AS this
-    JOIN eligible_credits AS other ON other.customer_hub_id = this.customer_hub_id OR other.customer_id = this.customer_id
+    JOIN eligible_credits AS other
+        ON other.customer_hub_id = this.customer_hub_id OR other.customer_id = this.customer_id
 ),
 reached AS (
     SELECT credit_hub_id, credit_hub_id AS member FROM eligible_credits

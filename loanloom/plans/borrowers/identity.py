@@ -27,8 +27,9 @@ def borrower_identity_groups(spark: SparkSession, source: Source, config: Report
         .groupBy(*_IDS)
         .agg(F.min("credit_hub_id").alias("node"), F.count("*").alias("credits"), F.min(issue_order()).alias("first"))
     )
-    labelled = registrations.join(connected_components(_shared_ids(registrations)), "node", "left").withColumn(
-        "group_id", F.coalesce("component", "node")
+    components = connected_components(_shared_ids(registrations))
+    labelled = materialize(
+        registrations.join(components, "node", "left").withColumn("group_id", F.coalesce("component", "node"))
     )
     groups = labelled.groupBy("group_id").agg(
         F.sum("credits").alias("group_size"), F.min("first")["credit_hub_id"].alias("first_credit")
@@ -48,4 +49,5 @@ def _shared_ids(registrations: DataFrame) -> DataFrame:
     """An edge from each registration to the lowest one with the same id: a star per id, not all pairs."""
     ids = registrations.unpivot("node", _IDS, "kind", "id").where(F.col("id").isNotNull())
     centres = ids.groupBy("kind", "id").agg(F.min("node").alias("b"), F.count("*").alias("holders"))
-    return lookup(ids, centres.where(F.col("holders") > 1), ["kind", "id"], "inner").select(F.col("node").alias("a"), "b")
+    shared = lookup(ids, centres.where(F.col("holders") > 1), ["kind", "id"], "inner")
+    return shared.select(F.col("node").alias("a"), "b")

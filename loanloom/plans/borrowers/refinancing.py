@@ -37,7 +37,7 @@ def refinancing_chains(spark: SparkSession, source: Source, config: ReportConfig
         F.datediff("disb_date", "predecessor_issued").alias("days"),
         F.col("closed_in_arrears").cast("int").alias("rollovers"),
     )
-    chains = trace_roots(links, weights=["links", "days", "rollovers"])
+    chains = trace_roots(materialize(links), weights=["links", "days", "rollovers"])
     return credits.join(chains, F.col("credit_hub_id") == F.col("node"), "left").select(
         "credit_hub_id",
         F.col("parent").alias("predecessor_hub_id"),

@@ -11,7 +11,7 @@ from loanloom.plans.book.month_ends import month_end_book
 from loanloom.plans.kpis import measures
 from loanloom.plans.marts.first_payment_default import fpd_rows
 from loanloom.plans.marts.issued_credits import issued_rows
-from loanloom.plans.marts.loan_loss_reserves import reserve_rows
+from loanloom.plans.marts.loan_loss_reserves import describe_reserves
 from loanloom.plans.marts.roll_rate import roll_rate_rows
 from loanloom.plans.marts.vintage import vintage_rows
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -52,7 +52,8 @@ def reserve_totals(spark: SparkSession, source: Source, config: ReportConfig = D
     """Loan-loss reserves per month, branch and category; repeated report rows count each time."""
     tables = open_warehouse(spark, source)
     branches = eligible_credits(tables.credits, config).select("credit_hub_id", "branch_id")
-    return measures.reserve_sums(reserve_rows(tables, config, branches), by=["branch_id"])
+    amounts = tables.reserves.drop("reserve_type_name", "reserve_reason")
+    return measures.reserve_sums(describe_reserves(amounts, branches, config), by=["branch_id"])
 
 
 def roll_rate_matrix(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:

@@ -10,6 +10,8 @@ from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import in_period, month_start, wall_clock
 from loanloom.functions.labels import is_true
 from loanloom.functions.measures import total
+from loanloom.functions.ranges import holds_any_day
+from loanloom.operators.grids import side_by_side
 from loanloom.plans.book.credits import credits_with_status, issued_in_period
 from loanloom.plans.loading.credit_changes import (
     apply_versions,
@@ -19,16 +21,22 @@ from loanloom.plans.loading.credit_changes import (
 )
 from loanloom.plans.marts.issued_credits import ISSUED_CREDITS
 from loanloom.plans.marts.mart import REPORT_MONTH
-from loanloom.plans.marts.portfolio_snapshots import PORTFOLIO_SNAPSHOTS, SNAPSHOT_KEY, snapshot_rows
-from loanloom.scratch import materialize
-from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target, target_folder
-from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+from loanloom.plans.marts.portfolio_snapshots import (
+    PORTFOLIO_SNAPSHOTS,
+    SNAPSHOT_KEY,
+    describe_snapshots,
+    period_officers,
+    snapshot_states,
+)
+from loanloom.scratch import cached, materialize
+from loanloom.sinks.tables import DELETED, KeyedTable, Target, target_folder
+from loanloom.sources.warehouse import Source, open_warehouse
 
 
-def _old_and_new(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def _old_and_new(before: DataFrame, after: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Each key with its row in both versions of a table, as structs that are null where it has none."""
     values = F.struct(*[name for name in before.columns if name not in key])
-    return before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, "full")
+    return before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, how)
 
 
 def _issued_by_hub_id(credits: DataFrame, config: ReportConfig) -> DataFrame:
@@ -56,7 +64,7 @@ def issued_credits_refresh(
     in_reach = materialize(apply_versions(credits_in_reach(tables.credits, versions), newest_versions(versions)))
     revisited = in_reach.select("credit_hub_id").union(changed.select("credit_hub_id"))
     before = mart.read().join(revisited, "credit_hub_id", "left_semi")
-    compared = _old_and_new(before, _issued_by_hub_id(in_reach, config), ["credit_hub_id"])
+    compared = _old_and_new(before, _issued_by_hub_id(in_reach, config), ["credit_hub_id"], "full")
     differences = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
 
     if not differences.isEmpty():
@@ -88,38 +96,46 @@ def portfolio_snapshots_refresh(
     """
     tables = open_warehouse(spark, source)
     mart = PORTFOLIO_SNAPSHOTS.table(spark, target_folder(spark, target))
-    if "loaded_before" not in mart.notes:
-        cutoff = first_load_before or datetime.combine(config.last_day.replace(day=1), time())
-        early = tables.credit_states.where(F.col("loaded_at") < wall_clock(cutoff))
-        rows = PORTFOLIO_SNAPSHOTS.as_stored(snapshot_rows(tables, config, early))
-        mart.overwrite(rows, loaded_before=cutoff.isoformat())
-
+    credits, officers = credits_with_status(tables.credits, config), period_officers(tables, config)
+
+    def mart_rows(states: DataFrame) -> DataFrame:
+        return PORTFOLIO_SNAPSHOTS.as_stored(describe_snapshots(snapshot_states(states, config), credits, officers))
+
+    with cached(credits, officers):
+        if "loaded_before" not in mart.notes:
+            cutoff = first_load_before or datetime.combine(config.last_day.replace(day=1), time())
+            early = tables.credit_states.where(F.col("loaded_at") < wall_clock(cutoff))
+            mart.overwrite(mart_rows(early), loaded_before=cutoff.isoformat())
+        mark = datetime.fromisoformat(mart.notes["loaded_before"])
+        arrived = tables.credit_states.where(F.col("loaded_at") >= wall_clock(mark))
+        # A new state was loaded after every stored one, so it wins its day without a look at the old states.
+        fresh = materialize(mart_rows(arrived))
+
+    start_month = F.when(in_period("valid_from", config) & holds_any_day(), month_start("valid_from"))
+    newest, months = arrived.agg(F.max("loaded_at"), F.collect_set(start_month)).first()
     before = mart.read()
-    _take_in_new_states(mart, tables, config)
-    same = F.col("old").eqNullSafe(F.col("new"))
-    return (
-        _old_and_new(before, mart.read(), SNAPSHOT_KEY)
-        .groupBy(month_start("snapshot_date").alias("snapshot_month"))
-        .agg(
-            F.count_if(F.isnull("old")).alias("inserted_rows"),
-            F.count_if(F.isnotnull("old") & ~same).alias("updated_rows"),
-            F.count_if(same).alias("unchanged_rows"),
-            total("old.principal_balance").alias("principal_before"),
-            total("new.principal_balance").alias("principal_after"),
-        )
+    touched = before.where(F.col(REPORT_MONTH).isin(months))
+    if newest is not None:
+        rows = fresh.unionByName(touched.join(fresh, SNAPSHOT_KEY, "left_anti"))
+        mart.replace_partitions(rows, months, loaded_before=(newest + timedelta(microseconds=1)).isoformat())
+    return _monthly_changes(before, mart.read(), _old_and_new(touched, fresh, SNAPSHOT_KEY, "right"))
+
+
+def _monthly_changes(before: DataFrame, after: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """Only the ``rewritten`` rows are compared one by one; the two whole versions are merely summed."""
+    changes = rewritten.groupBy(f"new.{REPORT_MONTH}").agg(
+        F.count_if(F.isnull("old")).alias("inserted_rows"),
+        F.count_if(F.col("old") != F.col("new")).alias("updated_rows"),
+    )
+    old_totals = before.groupBy(REPORT_MONTH).agg(total("principal_balance").alias("principal_before"))
+    new_totals = after.groupBy(REPORT_MONTH).agg(
+        F.count("*").alias("rows"), total("principal_balance").alias("principal_after")
+    )
+    return side_by_side([REPORT_MONTH], changes, old_totals, new_totals).select(
+        F.col(REPORT_MONTH).alias("snapshot_month"),
+        "inserted_rows",
+        "updated_rows",
+        (F.col("rows") - F.col("inserted_rows") - F.col("updated_rows")).alias("unchanged_rows"),
+        "principal_before",
+        "principal_after",
     )
-
-
-def _take_in_new_states(mart: StoredTable, tables: Warehouse, config: ReportConfig) -> None:
-    """A new state was loaded after every stored one, so it wins its day without a look at the old states."""
-    mark = datetime.fromisoformat(mart.notes["loaded_before"])
-    arrived = tables.credit_states.where(F.col("loaded_at") >= wall_clock(mark))
-    newest, months = arrived.agg(
-        F.max("loaded_at"), F.collect_set(F.when(in_period("valid_from", config), month_start("valid_from")))
-    ).first()
-    if newest is None:
-        return
-    fresh = PORTFOLIO_SNAPSHOTS.as_stored(snapshot_rows(tables, config, arrived))
-    kept = mart.read().where(F.col(REPORT_MONTH).isin(months)).join(fresh, SNAPSHOT_KEY, "left_anti")
-    loaded_before = newest + timedelta(microseconds=1)
-    mart.replace_partitions(fresh.unionByName(kept), months, loaded_before=loaded_before.isoformat())

@@ -13,14 +13,9 @@ from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
-def reserve_rows(tables: Warehouse, config: ReportConfig, credits: DataFrame | None = None) -> DataFrame:
-    """The period's reserve report rows of the given ``credits``, with all their columns and a category.
-
-    By default they are all eligible credits, whenever issued.
-    """
-    if credits is None:
-        credits = credits_with_status(tables.credits, config).drop("credit_id")
-    reported = tables.reserves.where(in_period("end_month", config) & F.col("credit_hub_id").isNotNull())
+def describe_reserves(reserves: DataFrame, credits: DataFrame, config: ReportConfig) -> DataFrame:
+    """The period's reserve report rows of the given credits, with the credits' columns and a category."""
+    reported = reserves.where(in_period("end_month", config) & F.col("credit_hub_id").isNotNull())
     return (
         lookup(reported, credits, ["credit_hub_id"], "inner")
         .withColumn("reserve_category", reserve_category(F.col("reserve_type_id"), config))
@@ -28,6 +23,11 @@ def reserve_rows(tables: Warehouse, config: ReportConfig, credits: DataFrame | N
     )
 
 
+def reserve_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
+    """The described report rows of all eligible credits, whenever issued."""
+    return describe_reserves(tables.reserves, credits_with_status(tables.credits, config).drop("credit_id"), config)
+
+
 LOAN_LOSS_RESERVES = Mart(
     name="loan_loss_reserves",
     rows=reserve_rows,

@@ -39,9 +39,9 @@ def describe_snapshots(snapshots: DataFrame, credits: DataFrame, officers: DataF
     )
 
 
-def snapshot_rows(tables: Warehouse, config: ReportConfig, states: DataFrame | None = None) -> DataFrame:
-    """The mart's rows for the given states, by default all of the warehouse's."""
-    snapshots = snapshot_states(tables.credit_states if states is None else states, config)
+def snapshot_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
+    """The described snapshots of all the warehouse's states."""
+    snapshots = snapshot_states(tables.credit_states, config)
     credits = credits_with_status(tables.credits, config)
     return describe_snapshots(snapshots, credits, period_officers(tables, config))
 

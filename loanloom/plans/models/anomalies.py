@@ -10,6 +10,8 @@ from loanloom.sources.warehouse import Source, open_warehouse
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_DEVIATION = 1.4826
+# A rate is judged as if it also covered this many average credits.
+STEADYING_CREDITS = 20
 
 
 def office_anomaly_scores(
@@ -43,15 +45,18 @@ def office_anomaly_scores(
 def score_anomalies(values: DataFrame, is_count: Column) -> DataFrame:
     """Score the ``value`` of each ``month_end``, ``office_id`` and ``measure``: a count or a rate.
 
-    Values are first put on a scale on which chance varies them equally at any level. The spread is
-    then never taken to be less than chance, so one default among three credits raises no alarm.
-    Medians keep an anomaly from hiding itself. A window holds one row per month or per office.
+    Rates that rest on few credits are drawn towards the average, and values are put on a scale on
+    which chance varies them equally at any level. The spread is never taken to be less than chance,
+    so one default among two credits raises no alarm. Medians keep an anomaly from hiding itself.
+    No window holds more than one row per office and month.
     """
-    value = F.col("value")
+    value, credits, whole_bank = F.col("value"), F.col("credit_count"), Window.partitionBy("measure")
+    average = ratio(F.sum(value * credits).over(whole_bank), F.sum(credits).over(whole_bank))
+    steadied = (value * credits + average * STEADYING_CREDITS) / (credits + STEADYING_CREDITS)
     scored = values.withColumns(
         {
-            "_level": F.when(is_count, F.sqrt(value)).otherwise(F.asin(F.sqrt(clamp(value, 0, 1)))),
-            "_chance": F.when(is_count, 0.5).otherwise(F.try_divide(F.lit(0.5), F.sqrt("credit_count"))),
+            "_level": F.when(is_count, F.sqrt(value)).otherwise(F.asin(F.sqrt(clamp(steadied, 0, 1)))),
+            "_chance": F.when(is_count, 0.5).otherwise(0.5 / F.sqrt(credits + STEADYING_CREDITS)),
         }
     )
     for name, shared in {"own": "office_id", "peer": "month_end"}.items():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.config import DEFAULTS, ReportConfig, end_of_month
+from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import month_number, months_since
 from loanloom.functions.labels import is_true
 from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, is_active, or_zero, overdue_beyond, ratio
@@ -39,11 +39,11 @@ def early_warning_model(
         .when(months_ago >= oldest_test + WARNING_MONTHS, "train")
     )
     serious = is_true(overdue_beyond(SERIOUS_ARREARS_DAYS))
-    months_ahead = Window.partitionBy("credit_hub_id").orderBy(month_number("month_end")).rangeBetween(1, WARNING_MONTHS)
+    by_month = Window.partitionBy("credit_hub_id").orderBy(month_number("month_end"))
     book = month_end_states(tables.credit_states, config.book_month_ends, ["principal_balance", "overdue_days"])
     performing = (
         join_as_of(book, _arrears_so_far(tables.credit_states), "credit_hub_id", "month_end", "month_end")
-        .withColumn("goes_bad", F.max(serious).over(months_ahead))
+        .withColumn("goes_bad", F.max(serious).over(by_month.rangeBetween(1, WARNING_MONTHS)))
         .where(is_active() & ~serious & data_split.isNotNull())
         .join(eligible_credits(tables.credits, config), "credit_hub_id")
     )

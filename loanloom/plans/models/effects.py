@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from loanloom.config import DEFAULTS, ReportConfig, end_of_month
 from loanloom.functions.dates import month_start, months_since
 from loanloom.functions.labels import is_true
-from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, is_active, overdue_beyond, ratio
+from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, overdue_beyond, ratio
 from loanloom.learning.scorecard import Scorecard
-from loanloom.operators.transitions import with_previous_month
-from loanloom.plans.book.month_ends import month_end_book
+from loanloom.operators.transitions import month_pairs
+from loanloom.plans.book.month_ends import active_book
 from loanloom.scratch import materialize
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -30,21 +30,20 @@ def vintage_age_period_cohort(
     times for credits of every age. See ``split_effects`` for how to read them.
     """
     month_ends = [end_of_month(config.last_day, -back) for back in reversed(range(history_months))]
-    serious = is_true(is_active() & overdue_beyond(SERIOUS_ARREARS_DAYS))
     book = (
-        month_end_book(open_warehouse(spark, source), config, month_ends=month_ends)
+        active_book(open_warehouse(spark, source), config, month_ends=month_ends)
         .where(F.col("disb_date").between(month_ends[0].replace(day=1), F.col("month_end")))
-        .withColumn("performing", is_active() & ~serious)
+        .withColumn("serious", is_true(overdue_beyond(SERIOUS_ARREARS_DAYS)))
     )
     return split_effects(
-        with_previous_month(book, "credit_hub_id", ["performing"])
-        .where("previous_performing")
+        month_pairs(book, "credit_hub_id", ["serious"], month_ends)
+        .where(~F.col("before.serious"))
         .groupBy(
             month_start("disb_date").alias("disb_month"),
             months_since("month_end", "disb_date").alias("mob"),
             "month_end",
         )
-        .agg(F.count("*").alias("at_risk_count"), F.count_if(serious).alias("new_arrears_count"))
+        .agg(F.count("*").alias("at_risk_count"), F.count_if("now.serious").alias("new_arrears_count"))
     )
 
 

@@ -56,18 +56,12 @@ def _customer_records(tables: Warehouse) -> DataFrame:
 
     Arrears are dated no earlier than their own credit's issue, so a credit never sees its own states.
     """
-    per_credit = (
+    firsts = {f"passed_{days}": F.min(F.when(overdue_beyond(days), F.col("valid_from"))) for days in RECORD_LEVELS}
+    return (
         arrears_postings(tables.credit_states)
         .groupBy("credit_hub_id")
-        .agg(*[F.min(F.when(overdue_beyond(days), F.col("valid_from"))).alias(f"passed_{days}") for days in RECORD_LEVELS])
-    )
-    return (
-        per_credit.join(tables.credits.dropna(subset=["customer_hub_id", "disb_date"]), "credit_hub_id")
+        .agg(*[day.alias(name) for name, day in firsts.items()])
+        .join(tables.credits.dropna(subset=["customer_hub_id", "disb_date"]), "credit_hub_id")
         .groupBy("customer_hub_id")
-        .agg(
-            *[
-                F.min(F.when(F.col(day).isNotNull(), F.greatest(day, "disb_date"))).alias(day)
-                for day in per_credit.drop("credit_hub_id").columns
-            ]
-        )
+        .agg(*[F.min(F.when(F.isnotnull(name), F.greatest(name, "disb_date"))).alias(name) for name in firsts])
     )

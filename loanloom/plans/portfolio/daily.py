@@ -1,23 +1,20 @@
 """The book on every calendar day. All joins and shuffles work on date ranges; days come last."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import month_start
-from loanloom.functions.measures import is_active, par_balances, ratio, running_total, total
-from loanloom.functions.ranges import overlaps
+from loanloom.functions.measures import par_balances, ratio, running_total, total
 from loanloom.operators.grids import each_with, side_by_side
-from loanloom.operators.intervals import clip, each_day, split_by_month
+from loanloom.operators.intervals import each_day, split_by_month
 from loanloom.operators.timelines import overlay
 from loanloom.plans.book.credits import eligible_credits
+from loanloom.plans.book.days import active_stretches
 from loanloom.plans.book.officers import officer_spells, with_officer_name
-from loanloom.plans.book.states import states_in_force, with_report_names
 from loanloom.plans.marts.mart import REPORT_MONTH
 from loanloom.sinks.tables import StoredTable, Target, target_folder
-from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+from loanloom.sources.warehouse import Source, open_warehouse
 
 
 def daily_credit_snapshots(
@@ -29,7 +26,7 @@ def daily_credit_snapshots(
     """
     tables = open_warehouse(spark, source)
     figures = ["principal_balance", "interest_balance", "overdue_days"]
-    stretches = _active_stretches(tables, config, figures).select("credit_hub_id", "valid_from", "valid_to", *figures)
+    stretches = active_stretches(tables, config, figures).select("credit_hub_id", "valid_from", "valid_to", *figures)
     officers = officer_spells(tables.officer_history, config, needed=(config.first_day, config.last_day))
     pieces = split_by_month(overlay(stretches, officers, "credit_hub_id"), REPORT_MONTH)
     named = with_officer_name(pieces, tables.bank_users).hint("rebalance", REPORT_MONTH)
@@ -50,7 +47,7 @@ def daily_portfolio(spark: SparkSession, source: Source, config: ReportConfig =
     tables, cell = open_warehouse(spark, source), ["snapshot_date", "branch_id"]
     edges = F.expr("stack(2, valid_from, 1, principal_balance, valid_to, -1, -principal_balance)")
     changes = (
-        _active_stretches(tables, config, ["principal_balance", "overdue_days"])
+        active_stretches(tables, config, ["principal_balance", "overdue_days"])
         .select("branch_id", "overdue_days", edges.alias("snapshot_date", "credits", "principal_balance"))
         .groupBy(*cell)
         .agg(
@@ -69,11 +66,3 @@ def daily_portfolio(spark: SparkSession, source: Source, config: ReportConfig =
         .select(*cell, *levels)
         .withColumn("month_to_date_average", average)
     )
-
-
-def _active_stretches(tables: Warehouse, config: ReportConfig, figures: Sequence[str]) -> DataFrame:
-    """The stretches of the period on which an eligible credit owes principal, with the credit's columns."""
-    in_reach = tables.credit_states.where(overlaps(F.lit(config.first_day), F.lit(config.last_day)))
-    owing = states_in_force(with_report_names(in_reach), figures).where(is_active())
-    credits = eligible_credits(tables.credits, config)
-    return clip(owing, config.first_day, config.last_day).join(credits, "credit_hub_id")

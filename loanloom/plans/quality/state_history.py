@@ -1,12 +1,14 @@
-"""The state history made readable, and the holes in it."""
+"""The state history made readable, and the holes and breaks in it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
-from loanloom.functions.dates import months_since
+from loanloom.functions.dates import in_period, months_since
+from loanloom.functions.measures import SERIOUS_ARREARS_DAYS
 from loanloom.operators.timelines import merge_equal_runs, uncovered
-from loanloom.plans.book.states import states_in_force
+from loanloom.plans.book.credits import eligible_credits
+from loanloom.plans.book.states import readings, states_in_force
 from loanloom.sources.warehouse import Source, open_warehouse
 
 
@@ -39,3 +41,39 @@ def state_coverage_gaps(spark: SparkSession, source: Source, config: ReportConfi
         F.datediff("valid_to", "valid_from").alias("gap_days"),
         months_since("valid_to", "valid_from").alias("month_ends_missed"),
     )
+
+
+def overdue_counter_breaks(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """List the states in the period whose overdue days cannot follow from the credit's previous state.
+
+    Every risk measure trusts this counter. It was ``reset`` if it fell from over 30 days although
+    neither principal nor interest did, which is how bad debt is re-aged. It ``jumped`` to over 30 days
+    if it rose by more than the days that passed, so the arrears were missing from earlier reports.
+    """
+    tables = open_warehouse(spark, source)
+    figures = ["valid_from", "overdue_days", "principal_balance", "interest_balance"]
+    previous = F.lag(F.struct(*figures)).over(Window.partitionBy("credit_hub_id").orderBy("valid_from"))
+    days, days_before = F.col("overdue_days").cast("long"), F.col("previous.overdue_days")
+    nothing_paid = (F.col("principal_balance") >= F.col("previous.principal_balance")) & (
+        F.col("interest_balance") >= F.col("previous.interest_balance")
+    )
+    too_fast = days - days_before > F.datediff("valid_from", "previous.valid_from")
+    finding = F.when((days_before > SERIOUS_ARREARS_DAYS) & (days < days_before) & nothing_paid, "reset").when(
+        (days > SERIOUS_ARREARS_DAYS) & too_fast, "jumped"
+    )
+    return (
+        readings(tables.credit_states.where(F.col("valid_from") <= config.last_day), "interest_balance")
+        .withColumn("previous", previous)
+        .where(in_period("valid_from", config) & finding.isNotNull())
+        .join(eligible_credits(tables.credits, config), "credit_hub_id")
+        .select(
+            "credit_hub_id",
+            "branch_id",
+            finding.alias("finding"),
+            F.col("previous.valid_from").alias("previous_date"),
+            days_before.alias("previous_overdue_days"),
+            F.col("valid_from").alias("break_date"),
+            "overdue_days",
+            "principal_balance",
+        )
+    )

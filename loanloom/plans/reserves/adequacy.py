@@ -1,5 +1,7 @@
 """The reserves against the book that they are meant to cover."""
 
+from bisect import bisect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.labels import is_classified
 from loanloom.functions.measures import (
     DEFAULT_DAYS,
+    SERIOUS_ARREARS_DAYS,
     book_size,
     is_active,
     overdue_beyond,
@@ -15,8 +18,9 @@ from loanloom.functions.measures import (
     total,
 )
 from loanloom.operators.grids import side_by_side
+from loanloom.plans.arrears.forecasts import default_chances
 from loanloom.plans.book.credits import eligible_credits
-from loanloom.plans.book.month_ends import active_book
+from loanloom.plans.book.month_ends import active_book, current_book
 from loanloom.plans.book.reserves import credit_month_reserves, monthly_reserves
 from loanloom.plans.book.states import month_end_states
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -79,3 +83,42 @@ def reserve_reconciliation(spark: SparkSession, source: Source, config: ReportCo
         .where(F.col("finding").isNotNull())
         .join(eligible_credits(tables.credits, config).select("credit_hub_id"), "credit_hub_id")
     )
+
+
+def expected_credit_loss(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, loss_given_default: float = 0.45
+) -> DataFrame:
+    """Test the current book's reserves against the loss that its own roll rates imply, per product and bucket.
+
+    Stages follow IFRS 9: up to 30 days overdue, the chance of default within twelve months counts;
+    beyond, the lifetime chance; the worst bucket is in default. A positive ``shortfall`` is expected
+    loss that is not reserved. ``default_recovery_curve`` suggests a value for ``loss_given_default``.
+    """
+    tables, today = open_warehouse(spark, source), config.closing_month_end
+    last_month = (today.replace(day=1), today)
+    reserved = monthly_reserves(tables.reserves, last_month, F.sum("reserve_summ_n").alias("reserve"))
+    booked = (
+        current_book(tables, config, "bucket")
+        .join(reserved, "credit_hub_id", "left")
+        .groupBy("product_id", "bucket")
+        .agg(total("reserve").alias("reserve_principal"))
+    )
+    performing = config.buckets[: 1 + bisect(config.bucket_edges, SERIOUS_ARREARS_DAYS)]
+    stage = F.when(F.col("bucket").isin(performing), 1).when(F.col("bucket") == config.buckets[-1], 3).otherwise(2)
+    chance = F.when(stage == 1, F.col("within_a_year")).otherwise(F.col("ever"))
+    loss = chance * loss_given_default * F.col("principal_balance")
+    return (
+        default_chances(tables, config)
+        .join(booked, ["product_id", "bucket"])
+        .select(
+            "product_id",
+            "bucket",
+            stage.alias("stage"),
+            "credit_count",
+            "principal_balance",
+            chance.alias("default_probability"),
+            loss.alias("expected_loss"),
+            "reserve_principal",
+            (loss - F.col("reserve_principal")).alias("shortfall"),
+        )
+    )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
-from loanloom.functions.measures import balance_at_risk, book_size, is_active, ratio
+from loanloom.functions.measures import balance_at_risk, book_size, is_active, overdue_beyond, ratio
+from loanloom.operators.timelines import merge_equal_runs, overlay
 from loanloom.plans.book.credits import eligible_credits
-from loanloom.plans.book.officers import month_end_officers, officer_tenures, with_officer_name
+from loanloom.plans.book.days import active_stretches
+from loanloom.plans.book.officers import month_end_officers, officer_spells, officer_tenures, with_officer_name
 from loanloom.plans.book.states import month_end_states
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -54,3 +56,22 @@ def officer_portfolio_ranking(spark: SparkSession, source: Source, config: Repor
         ratio("par30_balance", "principal_balance").alias("par30"),
         F.rank().over(among_peers).alias("risk_rank"),
     )
+
+
+def unattended_arrears(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
+    """List the runs of days in the period on which an active, overdue credit had nobody in charge.
+
+    Nobody calls such a borrower, and no officer's figures show the arrears. An assignment without a
+    user counts as none. Both dates are inclusive.
+    """
+    tables, bounds = open_warehouse(spark, source), ["credit_hub_id", "valid_from", "valid_to"]
+    overdue = active_stretches(tables, config, ["principal_balance", "overdue_days"]).where(overdue_beyond(0))
+    officers = officer_spells(tables.officer_history, config, needed=(config.first_day, config.last_day))
+    unattended = overlay(overdue.select(*bounds, "branch_id"), officers, "credit_hub_id").where(F.isnull("user_hub_id"))
+    return merge_equal_runs(unattended, "credit_hub_id", ["branch_id"]).select(
+        "credit_hub_id",
+        "branch_id",
+        F.col("valid_from").alias("start_date"),
+        F.date_sub("valid_to", 1).alias("end_date"),
+        F.datediff("valid_to", "valid_from").alias("unattended_days"),
+    )

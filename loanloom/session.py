@@ -8,12 +8,25 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share much of their generated code, which is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Added on a single machine, where tables are small and short tasks should still use every core.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "4m",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join skips both sorts if every partition of its smaller side is measured to be under this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task can write a year's months side by side, without sorting its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streams keep state for every credit, which outgrows the heap on a large book.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,9 +35,15 @@ SQL_SETTINGS = {
 }
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL such as ``local[8]`` runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("loanloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_single_machine(master) else {}
+    builder = SparkSession.builder.appName("loanloom").config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for name, value in SQL_SETTINGS.items():

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.files import Location
-from loanloom.operators.joins import join_null_safe
 from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, new_folder
 
@@ -34,10 +33,17 @@ def target_folder(spark: SparkSession, target: Target) -> str:
     return new_folder(spark, "output") if target is None else os.fspath(target).rstrip("/")
 
 
+def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The current rows of any table that a job has stored."""
+    table = StoredTable(spark, os.fspath(path))
+    return (KeyedTable(spark, table.path, table.key) if table.key else table).read()
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -57,6 +63,7 @@ class StoredTable:
         self._versions = Location(spark, f"{path}/_versions")
         newest = self._versions.last_name("*.json")
         self._version = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
+        self.key = self._version.key
 
     @property
     def version(self) -> int:
@@ -101,7 +108,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
         number = self.version + 1
         written = self._write(rows, f"{_WRITE}=v{number:010d}-{uuid.uuid4().hex}")
-        version = _Version(number, rows.schema.jsonValue(), [*kept, *written], {**self.notes, **notes})
+        version = _Version(number, rows.schema.jsonValue(), self.key, [*kept, *written], {**self.notes, **notes})
         self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version), indent=1))
         self._version = version
 
@@ -126,7 +133,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per ``key``, whose upserts write what they change, not what it holds.
+    """A table with one row per non-null ``key``, whose upserts write what they change, not what it holds.
 
     An upsert adds a layer of files that readers lay over the older rows. A partition on which more
     than ``max_layers`` have piled up is rewritten as one; a key must always fall in the same partition.
@@ -154,11 +161,10 @@ class KeyedTable(StoredTable):
 
         A search by key opens only the partitions that occur in ``rows``.
         """
-        folders = self.folders
+        folders, columns = self.folders, list(on or self.key)
         if self.partition_by and not on:
             folders = self._folders_of(row[0] for row in rows.select(self.partition_by).distinct().collect())
-        on = on or self.key
-        return join_null_safe(self._newest_rows(folders), rows.select(*on), on, "left_semi")
+        return self._newest_rows(folders).join(rows.select(*columns).distinct(), columns, "left_semi")
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace ``rows``, which hold each key once."""
@@ -180,7 +186,7 @@ class KeyedTable(StoredTable):
         layers = [folder for pile in piles for folder in pile[1:]]
         if layers:
             changed = self._read(layers)
-            untouched = join_null_safe(rows, changed.select(*self.key), self.key, "left_anti")
+            untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
             rows = untouched.unionByName(pick_last(changed, self.key, [_WRITE]))
         return rows.drop(_WRITE)
 

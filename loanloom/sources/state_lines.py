@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.ranges import parse_range
+from loanloom.functions.text import parse_as
 from loanloom.sources.schemas import CREDIT_STATES
 
 _ID = "[0-9]{1,18}"
@@ -48,7 +49,7 @@ def parse_state_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_range.empty"), "empty")
         .otherwise("ok")
     )
-    values = {name: text[name].try_cast(CREDIT_STATES[name].dataType) for name in FIELDS if name in STATE_COLUMNS}
+    values = {name: parse_as(text[name], CREDIT_STATES[name].dataType) for name in FIELDS if name in STATE_COLUMNS}
     values |= {bound: F.col("_range")[bound] for bound in ("valid_from", "valid_to")}
 
     parsed = _computed_once(lines, "_fields", F.split("raw_line", ";"))
