@@ -50,6 +50,9 @@ class Location:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was created by another writer")
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 

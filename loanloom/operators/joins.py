@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 100_000
+# A key with more rows than this is hot, and gets one salt for every so many.
+ROWS_PER_SALT = 2_000
 # Size bound of the broadcast list of hot keys. Any other key holds under 1/10,000 of the rows,
 # and is joined whole in the ordinary way.
 HOT_KEY_LIMIT = 10_000
@@ -19,10 +19,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def fits_broadcast(rows: DataFrame, byte_limit: int | None = None) -> bool:
+    """Whether Spark's size estimate is within the limit, by default ``spark.sql.autoBroadcastJoinThreshold``."""
+    if byte_limit is None:
+        byte_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= byte_limit
 
 
 def lookup(
@@ -30,7 +31,8 @@ def lookup(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    rows_per_task: int = ROWS_PER_TASK,
+    sized_like: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per key; null keys match each other.
 
@@ -38,11 +40,14 @@ def lookup(
     counted, their rows are salted, and their dimension rows are repeated once per salt. Adaptive
     execution cannot do this for us, as it splits a skewed join only if both sides come straight
     from a shuffle. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Spark takes the size of a join to be the product of its sides. If the dimension comes out of one,
+    pass as ``sized_like`` the table whose rows it is made of, and that table's size is checked instead.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         return join_null_safe(facts, F.broadcast(dimension), on, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, on, rows_per_task))
+    hot_keys = F.broadcast(_hot_keys(facts, on, rows_per_salt))
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition separates even exact copies. Nothing is random, so a retried task salts alike.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
@@ -53,13 +58,13 @@ def lookup(
     return join_null_safe(salted.drop("_salts"), repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str], rows_per_task: int) -> DataFrame:
+def _hot_keys(facts: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         facts.groupBy(*on)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_task)
+        .where(F.col("_rows") > rows_per_salt)
         .orderBy(F.desc("_rows"), *on)
         .limit(HOT_KEY_LIMIT)
-        .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(tasks)).cast("int").alias("_salts"))
+        .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(tasks)).cast("int").alias("_salts"))
     )

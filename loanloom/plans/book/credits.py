@@ -21,17 +21,22 @@ def eligible_credits(credits: DataFrame, config: ReportConfig) -> DataFrame:
     return eligible.withColumnRenamed("disbursed_summ_lcy", "disbursed_amount")
 
 
-def credits_with_status(credits: DataFrame, config: ReportConfig) -> DataFrame:
-    """Eligible credits with ``client_status``: ``new`` for a customer's first one, else ``repeat``.
+def with_client_status(rows: DataFrame, credits: DataFrame, config: ReportConfig) -> DataFrame:
+    """Add ``client_status`` to rows of eligible credits: ``new`` for a customer's first one, else ``repeat``.
 
-    Pass the customers' whole history and filter by date afterwards, or old clients will look new.
-    Credits without a customer count as those of one customer. The first credits are joined back by
-    their own unique key, so a customer with very many credits is never gathered in one task.
+    ``credits`` must be the customers' whole history, or old clients will look new. Credits without a
+    customer count as those of one customer. The first credits are joined by their own unique key, so
+    a customer with very many credits is never gathered in one task.
     """
-    eligible = eligible_credits(credits, config)
-    firsts = eligible.groupBy("customer_hub_id").agg(F.min(issue_order()).alias("first"))
+    firsts = eligible_credits(credits, config).groupBy("customer_hub_id").agg(F.min(issue_order()).alias("first"))
     new = firsts.select("first.credit_hub_id", F.lit("new").alias("client_status"))
-    return eligible.join(new, "credit_hub_id", "left").fillna({"client_status": "repeat"})
+    status = F.coalesce("client_status", F.lit("repeat"))
+    return rows.join(new, "credit_hub_id", "left").withColumn("client_status", status)
+
+
+def credits_with_status(credits: DataFrame, config: ReportConfig) -> DataFrame:
+    """All eligible credits with their ``client_status``. Filter by date afterwards, never before."""
+    return with_client_status(eligible_credits(credits, config), credits, config)
 
 
 def issued_in_period(credits: DataFrame, config: ReportConfig) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.config import ReportConfig
 from loanloom.functions.labels import delinquency_bucket
 from loanloom.functions.measures import is_active
-from loanloom.plans.book.credits import credits_with_status, eligible_credits
+from loanloom.plans.book.credits import eligible_credits, with_client_status
 from loanloom.plans.book.states import month_end_states
 from loanloom.sources.warehouse import Warehouse
 
@@ -30,8 +30,8 @@ def month_end_book(
     states = month_end_states(tables.credit_states, month_ends or config.book_month_ends, values)
     if "bucket" in extras:
         states = states.withColumn("bucket", delinquency_bucket(F.col("overdue_mainsumm_days"), config))
-    prepare = credits_with_status if "client_status" in extras else eligible_credits
-    return states.join(prepare(tables.credits, config), "credit_hub_id")
+    book = states.join(eligible_credits(tables.credits, config), "credit_hub_id")
+    return with_client_status(book, tables.credits, config) if "client_status" in extras else book
 
 
 def active_book(

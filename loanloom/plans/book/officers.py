@@ -14,10 +14,13 @@ from loanloom.config import ReportConfig
 from loanloom.functions.labels import officer_type
 from loanloom.functions.ranges import overlaps
 from loanloom.operators.intervals import at_month_ends
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import fits_broadcast, lookup
 from loanloom.operators.picks import pick_last
 from loanloom.operators.timelines import merge_equal_runs, resolve_overlaps
 
+# The staff list does not grow with the book, so up to this size it is broadcast in any session.
+STAFF_LIST_BYTES = 8 * 2**20
+
 _OFFICER = ["user_hub_id", "officer_type_id"]
 _TIE_BREAK = ["user_precedence", "type_precedence"]
 
@@ -57,7 +60,9 @@ def in_collection() -> Column:
 def with_officer_name(rows: DataFrame, bank_users: DataFrame) -> DataFrame:
     """Add the ``officer_name`` of each row's ``user_hub_id``; null if the user is unknown."""
     names = bank_users.select(F.col("hub_id").alias("user_hub_id"), F.col("fullname").alias("officer_name"))
-    return lookup(rows, names.where(F.col("user_hub_id").isNotNull()), ["user_hub_id"])
+    if fits_broadcast(names, STAFF_LIST_BYTES):
+        return rows.join(F.broadcast(names), "user_hub_id", "left")
+    return lookup(rows, names, ["user_hub_id"])
 
 
 def _assignments(officer_history: DataFrame) -> DataFrame:

@@ -55,15 +55,10 @@ def balance_readings(states: DataFrame, last_day: date) -> DataFrame:
     return readings(states).where(F.col("principal_balance").isNotNull() & (F.col("valid_from") <= last_day))
 
 
-def month_end_states(
-    states: DataFrame,
-    month_ends: Sequence[date],
-    values: Sequence[str],
-    keys: Sequence[str] = ("credit_hub_id",),
-) -> DataFrame:
+def month_end_states(states: DataFrame, month_ends: Sequence[date], values: Sequence[str]) -> DataFrame:
     """``values`` of the state in force for each credit and month end that has one."""
     candidates = at_month_ends(with_report_names(states), month_ends)
-    return pick_last(candidates, [*keys, "month_end"], STATE_ORDER, values)
+    return pick_last(candidates, ["credit_hub_id", "month_end"], STATE_ORDER, values)
 
 
 def states_in_force(states: DataFrame, values: Sequence[str]) -> DataFrame:

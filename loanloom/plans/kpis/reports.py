@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.measures import or_zero
+from loanloom.operators.joins import lookup
 from loanloom.operators.transitions import with_previous_month
 from loanloom.plans.book.credits import eligible_credits, new_lending
 from loanloom.plans.book.month_ends import month_end_book
 from loanloom.plans.kpis import measures
 from loanloom.plans.marts.first_payment_default import fpd_rows
 from loanloom.plans.marts.issued_credits import issued_rows
-from loanloom.plans.marts.loan_loss_reserves import describe_reserves
-from loanloom.plans.marts.roll_rate import roll_rate_rows
+from loanloom.plans.marts.loan_loss_reserves import reported_reserves
+from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
 from loanloom.plans.marts.vintage import vintage_rows
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -52,8 +53,8 @@ def reserve_totals(spark: SparkSession, source: Source, config: ReportConfig = D
     """Loan-loss reserves per month, branch and category; repeated report rows count each time."""
     tables = open_warehouse(spark, source)
     branches = eligible_credits(tables.credits, config).select("credit_hub_id", "branch_id")
-    amounts = tables.reserves.drop("reserve_type_name", "reserve_reason")
-    return measures.reserve_sums(describe_reserves(amounts, branches, config), by=["branch_id"])
+    amounts = reported_reserves(tables.reserves, config).drop("reserve_type_name", "reserve_reason")
+    return measures.reserve_sums(lookup(amounts, branches, ["credit_hub_id"], "inner"), by=["branch_id"])
 
 
 def roll_rate_matrix(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
@@ -62,8 +63,7 @@ def roll_rate_matrix(spark: SparkSession, source: Source, config: ReportConfig =
     It shows how much of each bucket cures, stays or worsens. Credits that left the book are not in it.
     """
     tables = open_warehouse(spark, source)
-    eligible = eligible_credits(tables.credits, config).select("credit_hub_id")
-    return measures.roll_matrix(roll_rate_rows(tables, config, eligible))
+    return measures.roll_matrix(bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config), config))
 
 
 def vintage_curve(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:

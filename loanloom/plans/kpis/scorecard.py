@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import date_array
-from loanloom.functions.measures import book_size, is_active, par_balances, par_shares, ratio, total
+from loanloom.functions.measures import book_size, par_balances, par_shares, ratio, total
 from loanloom.operators.grids import each_with, side_by_side
-from loanloom.operators.picks import pick_last
 from loanloom.plans.book.credits import eligible_credits, new_lending
+from loanloom.plans.book.month_ends import active_book
 from loanloom.plans.book.reserves import credit_month_reserves, whole_reserve
-from loanloom.plans.book.states import STATE_ORDER
 from loanloom.plans.marts.first_payment_default import with_fpd
 from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
@@ -38,9 +37,8 @@ def branch_monthly_scorecard(spark: SparkSession, source: Source, config: Report
 def monthly_figures(tables: Warehouse, config: ReportConfig, unit: str) -> DataFrame:
     """The counts and sums behind the measures, for every month and every value of a column of the credits."""
     cell = ["month_end", unit]
-    credits = eligible_credits(tables.credits, config).select("credit_hub_id", unit)
-    calendar = each_with(credits, [unit], "month_end", date_array(config.month_ends)).withColumn("listed", F.lit(1))
-
+    credits = eligible_credits(tables.credits, config)
+    calendar = each_with(credits, [unit], "month_end", date_array(config.month_ends))
     lending = (
         with_fpd(new_lending(tables.credits, config), tables, config)
         .groupBy(F.last_day("disb_date").alias("month_end"), unit)
@@ -57,18 +55,10 @@ def monthly_figures(tables: Warehouse, config: ReportConfig, unit: str) -> DataF
         .groupBy(*cell)
         .agg(total("reserve").alias("reserve_total"))
     )
-
-    # The book follows credits by key and the roll rate by number; one shuffle of the states serves both.
-    month_ends = numbered_month_ends(tables.credit_states, config, "overdue_days").join(credits, "credit_hub_id")
-    book = (
-        pick_last(month_ends, ["credit_hub_id", *cell], STATE_ORDER, ["principal_balance", "overdue_days"])
-        .where(is_active())
-        .groupBy(*cell)
-        .agg(*book_size(), *par_balances())
-    )
+    book = active_book(tables, config, month_ends=config.month_ends).groupBy(*cell).agg(*book_size(), *par_balances())
     performing = config.buckets[0]
     rolls = (
-        bucket_moves(month_ends, config, carried=[unit])
+        bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config, unit), config)
         .where(F.col("previous_bucket") == performing)
         .groupBy(*cell)
         .agg(
@@ -76,4 +66,4 @@ def monthly_figures(tables: Warehouse, config: ReportConfig, unit: str) -> DataF
             F.count_if(F.col("current_bucket") != performing).alias("rolled_in_count"),
         )
     )
-    return side_by_side(cell, calendar, lending, reserves, book, rolls).where(F.col("listed") > 0).drop("listed")
+    return side_by_side(cell, calendar, lending, reserves, book, rolls)

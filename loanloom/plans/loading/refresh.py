@@ -23,7 +23,6 @@ from loanloom.plans.marts.issued_credits import ISSUED_CREDITS
 from loanloom.plans.marts.mart import REPORT_MONTH
 from loanloom.plans.marts.portfolio_snapshots import (
     PORTFOLIO_SNAPSHOTS,
-    SNAPSHOT_KEY,
     describe_snapshots,
     period_officers,
     snapshot_states,
@@ -32,6 +31,8 @@ from loanloom.scratch import cached, materialize
 from loanloom.sinks.tables import DELETED, KeyedTable, Target, target_folder
 from loanloom.sources.warehouse import Source, open_warehouse
 
+_SNAPSHOT_KEY = ["credit_id", "snapshot_date"]
+
 
 def _old_and_new(before: DataFrame, after: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Each key with its row in both versions of a table, as structs that are null where it has none."""
@@ -116,9 +117,9 @@ def portfolio_snapshots_refresh(
     before = mart.read()
     touched = before.where(F.col(REPORT_MONTH).isin(months))
     if newest is not None:
-        rows = fresh.unionByName(touched.join(fresh, SNAPSHOT_KEY, "left_anti"))
+        rows = fresh.unionByName(touched.join(fresh, _SNAPSHOT_KEY, "left_anti"))
         mart.replace_partitions(rows, months, loaded_before=(newest + timedelta(microseconds=1)).isoformat())
-    return _monthly_changes(before, mart.read(), _old_and_new(touched, fresh, SNAPSHOT_KEY, "right"))
+    return _monthly_changes(before, mart.read(), _old_and_new(touched, fresh, _SNAPSHOT_KEY, "right"))
 
 
 def _monthly_changes(before: DataFrame, after: DataFrame, rewritten: DataFrame) -> DataFrame:

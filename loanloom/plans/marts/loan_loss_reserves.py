@@ -13,19 +13,20 @@ from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
-def describe_reserves(reserves: DataFrame, credits: DataFrame, config: ReportConfig) -> DataFrame:
-    """The period's reserve report rows of the given credits, with the credits' columns and a category."""
-    reported = reserves.where(in_period("end_month", config) & F.col("credit_hub_id").isNotNull())
+def reported_reserves(reserves: DataFrame, config: ReportConfig) -> DataFrame:
+    """The period's reserve report rows that name a credit, with their category and the mart's column names."""
     return (
-        lookup(reported, credits, ["credit_hub_id"], "inner")
+        reserves.where(in_period("end_month", config) & F.col("credit_hub_id").isNotNull())
         .withColumn("reserve_category", reserve_category(F.col("reserve_type_id"), config))
         .withColumnsRenamed({"reserve_summ_n": "reserve_principal", "percents_reserve_summn": "reserve_interest"})
     )
 
 
 def reserve_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
-    """The described report rows of all eligible credits, whenever issued."""
-    return describe_reserves(tables.reserves, credits_with_status(tables.credits, config).drop("credit_id"), config)
+    """The reported reserves of all eligible credits, whenever issued, with the credit's columns."""
+    credits = credits_with_status(tables.credits, config).drop("credit_id")
+    reported = reported_reserves(tables.reserves, config)
+    return lookup(reported, credits, ["credit_hub_id"], "inner", sized_like=tables.credits)
 
 
 LOAN_LOSS_RESERVES = Mart(

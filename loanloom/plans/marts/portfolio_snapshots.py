@@ -7,15 +7,13 @@ from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import in_period
 from loanloom.functions.labels import repayment_flag
 from loanloom.operators.intervals import join_in_force
-from loanloom.plans.book.credits import credits_with_status
+from loanloom.plans.book.credits import eligible_credits, with_client_status
 from loanloom.plans.book.officers import officer_spells, with_officer_name
 from loanloom.plans.book.states import state_starts
 from loanloom.plans.marts.mart import Mart
 from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
-SNAPSHOT_KEY = ["credit_id", "snapshot_date"]
-
 
 def snapshot_states(states: DataFrame, config: ReportConfig, *extras: str) -> DataFrame:
     """Balances, arrears and ``extras`` per credit and ``snapshot_date``: each state start in the period."""
@@ -42,8 +40,8 @@ def describe_snapshots(snapshots: DataFrame, credits: DataFrame, officers: DataF
 def snapshot_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
     """The described snapshots of all the warehouse's states."""
     snapshots = snapshot_states(tables.credit_states, config)
-    credits = credits_with_status(tables.credits, config)
-    return describe_snapshots(snapshots, credits, period_officers(tables, config))
+    rows = describe_snapshots(snapshots, eligible_credits(tables.credits, config), period_officers(tables, config))
+    return with_client_status(rows, tables.credits, config)
 
 
 PORTFOLIO_SNAPSHOTS = Mart(

@@ -1,37 +1,41 @@
 """The roll-rate mart."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.labels import delinquency_bucket
+from loanloom.operators.intervals import at_month_ends
+from loanloom.operators.joins import lookup
 from loanloom.operators.picks import pick_last
 from loanloom.operators.transitions import with_previous_month
-from loanloom.plans.book.credits import credits_with_status
-from loanloom.plans.book.states import STATE_ORDER, month_end_states
+from loanloom.plans.book.credits import credits_with_status, eligible_credits
+from loanloom.plans.book.states import STATE_ORDER, with_report_names
 from loanloom.plans.marts.mart import Mart
 from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
-def numbered_month_ends(states: DataFrame, config: ReportConfig, *extras: str) -> DataFrame:
-    """The winning state for each credit, business number (``credit_id``) and month end."""
-    values = ["principal_balance", "overdue_mainsumm_days", *STATE_ORDER, *extras]
-    return month_end_states(states, config.book_month_ends, values, keys=["credit_hub_id", "credit_id"])
-
-
-def bucket_moves(month_ends: DataFrame, config: ReportConfig, carried: Sequence[str] = ()) -> DataFrame:
-    """Turn eligible credits' ``numbered_month_ends`` into one move per ``credit_id`` and month.
+def numbered_month_ends(states: DataFrame, credits: DataFrame, config: ReportConfig, *described_by: str) -> DataFrame:
+    """The winning state of eligible credits for each business number (``credit_id``) and month end.
 
-    Nothing stops two credits from being posted under one number, so their states compete once more.
-    ``carried`` names further columns to keep from the current month's row.
+    The number is the one on the state. Nothing stops a credit from having many numbers, or many credits
+    from sharing one, so states meet their credits in a salted join and compete afterwards.
+    ``described_by`` names the columns to add from the winner's credit, and may include ``client_status``.
     """
-    values = ["principal_balance", "overdue_mainsumm_days", *carried]
-    buckets = pick_last(month_ends, ["credit_id", "month_end"], STATE_ORDER, values).withColumn(
-        "bucket", delinquency_bucket(F.col("overdue_mainsumm_days"), config)
+    figures = ["principal_balance", "overdue_mainsumm_days", *STATE_ORDER]
+    candidates = at_month_ends(with_report_names(states), config.book_month_ends).select(
+        "credit_hub_id", "credit_id", "month_end", *figures
     )
+    prepare = credits_with_status if "client_status" in described_by else eligible_credits
+    eligible = prepare(credits, config).select("credit_hub_id", *described_by)
+    described = lookup(candidates, eligible, ["credit_hub_id"], "inner", sized_like=credits)
+    return pick_last(described, ["credit_id", "month_end"], STATE_ORDER, [*figures, *described_by])
+
+
+def bucket_moves(month_ends: DataFrame, config: ReportConfig) -> DataFrame:
+    """Those of the ``numbered_month_ends`` that follow another, with ``previous_bucket`` and ``current_bucket``."""
+    buckets = month_ends.withColumn("bucket", delinquency_bucket(F.col("overdue_mainsumm_days"), config))
     return (
         with_previous_month(buckets, "credit_id", ["bucket"])
         .where(F.col("previous_bucket").isNotNull())
@@ -39,14 +43,10 @@ def bucket_moves(month_ends: DataFrame, config: ReportConfig, carried: Sequence[
     )
 
 
-def roll_rate_rows(tables: Warehouse, config: ReportConfig, credits: DataFrame | None = None) -> DataFrame:
-    """The moves of the given ``credits``, with all their columns; by default the mart's own."""
-    if credits is None:
-        credits = credits_with_status(tables.credits, config).select(
-            "credit_hub_id", "product_id", "branch_id", "office_id", "client_status"
-        )
-    month_ends = numbered_month_ends(tables.credit_states, config).join(credits, "credit_hub_id")
-    return bucket_moves(month_ends, config, carried=credits.drop("credit_hub_id").columns)
+def roll_rate_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
+    """The moves of all eligible credits, each described by the credit of its current state."""
+    described_by = ("product_id", "branch_id", "office_id", "client_status")
+    return bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config, *described_by), config)
 
 
 ROLL_RATE = Mart(

@@ -13,7 +13,7 @@ from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.days import active_stretches
 from loanloom.plans.book.officers import officer_spells, with_officer_name
 from loanloom.plans.marts.mart import REPORT_MONTH
-from loanloom.sinks.tables import StoredTable, Target, target_folder
+from loanloom.sinks.tables import StoredTable, Target, arrange_for_writing, target_folder
 from loanloom.sources.warehouse import Source, open_warehouse
 
 
@@ -29,12 +29,12 @@ def daily_credit_snapshots(
     stretches = active_stretches(tables, config, figures).select("credit_hub_id", "valid_from", "valid_to", *figures)
     officers = officer_spells(tables.officer_history, config, needed=(config.first_day, config.last_day))
     pieces = split_by_month(overlay(stretches, officers, "credit_hub_id"), REPORT_MONTH)
-    named = with_officer_name(pieces, tables.bank_users).hint("rebalance", REPORT_MONTH)
+    named = with_officer_name(arrange_for_writing(pieces, REPORT_MONTH), tables.bank_users)
     days = each_day(named, "snapshot_date").select(
         "credit_hub_id", "snapshot_date", *figures, "user_hub_id", "officer_name", "officer_type", REPORT_MONTH
     )
     path = f"{target_folder(spark, target)}/daily_credit_snapshots"
-    return StoredTable(spark, path, partition_by=REPORT_MONTH, rebalance=False).overwrite(days).drop(REPORT_MONTH)
+    return StoredTable(spark, path, partition_by=REPORT_MONTH, arranged=True).overwrite(days).drop(REPORT_MONTH)
 
 
 def daily_portfolio(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.files import Location
 from loanloom.session import is_single_machine
 
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
@@ -38,9 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _own_steps.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` has created inside it, and no others."""
+    token = _own_steps.set(made_here := [])
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for path in made_here:
+            Location(spark, path).remove()
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep the frames' rows for all actions inside the block that need them; lost partitions are recomputed."""

@@ -26,6 +26,7 @@ Target = str | os.PathLike | None
 
 DELETED = "is_deleted"
 _WRITE = "write_id"
+_SLICES_PER_PARTITION = 4
 
 
 def target_folder(spark: SparkSession, target: Target) -> str:
@@ -39,6 +40,12 @@ def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     return (KeyedTable(spark, table.path, table.key) if table.key else table).read()
 
 
+def arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each partition into a few even slices, which Spark splits further until they are file-sized."""
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES_PER_PARTITION))
+    return sliced.hint("rebalance", partition_by, "_slice").drop("_slice")
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -51,15 +58,13 @@ class _Version:
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    ``partition_by`` names a non-null date column that divides the files; turn ``rebalance`` off if the
-    rows will come arranged by it already. Every change accepts ``notes``, such as how far loading has
-    got; they take effect together with the rows.
+    ``partition_by`` names a non-null date column that divides the files; set ``arranged`` if the rows
+    will have been through ``arrange_for_writing`` already. Every change accepts ``notes``, such as how
+    far loading has got; they take effect together with the rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True
-    ) -> None:
-        self.spark, self.path, self.partition_by, self.rebalance = spark, path, partition_by, rebalance
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, arranged: bool = False) -> None:
+        self.spark, self.path, self.partition_by, self.arranged = spark, path, partition_by, arranged
         self._versions = Location(spark, f"{path}/_versions")
         newest = self._versions.last_name("*.json")
         self._version = _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
@@ -117,8 +122,7 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing splits a large partition over many tasks and keeps small ones from being scattered.
-        arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        arranged = rows if self.arranged else arrange_for_writing(rows, self.partition_by)
         arranged.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Location(self.spark, path).names(f"{self.partition_by}=*")]
 

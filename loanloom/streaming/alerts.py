@@ -24,13 +24,10 @@ def stream_fpd_alerts(
     The time from ``first_overdue_date`` to ``known_on`` is how long the bank was blind to it.
     """
     tables = open_warehouse(spark, source)
-    alerts = KeyedTable(spark, f"{target_folder(spark, target)}/fpd_alerts", key=["credit_id"])
-    credit = ["credit_id", "branch_id", "first_pay_date"]
-    watched = (
-        new_lending(tables.credits, config)
-        .join(first_payments(tables.payment_schedule), "credit_hub_id")
-        .select("credit_hub_id", *credit)
-    )
+    alerts = KeyedTable(spark, f"{target_folder(spark, target)}/fpd_alerts", key=["credit_hub_id"])
+    credit = ["credit_hub_id", "credit_id", "branch_id", "first_pay_date"]
+    scheduled = new_lending(tables.credits, config).join(first_payments(tables.payment_schedule), "credit_hub_id")
+    watched = scheduled.select(*credit)
 
     def earliest(hits: DataFrame) -> DataFrame:
         return hits.groupBy(*credit).agg(*[F.min(day).alias(day) for day in ("first_overdue_date", "known_on")])
@@ -47,9 +44,10 @@ def stream_fpd_alerts(
             raised = earliest(raised.unionByName(alerts.matching(raised)))
         alerts.upsert(raised)
 
-    postings = arrears_postings(tables.stream("credit_states", pace.files_per_batch))
+    arrivals = tables.stream("credit_states", pace.files_per_batch)
+    postings = arrears_postings(arrivals).select("credit_hub_id", "valid_from", "loaded_at")
     with cached(watched):
-        return keep_current(alerts, postings.select("credit_hub_id", "valid_from", "loaded_at"), take_in, pace)
+        return keep_current(alerts, postings, take_in, pace).drop("credit_hub_id")
 
 
 def stream_delinquency_alerts(

@@ -11,7 +11,6 @@ from loanloom.plans.book.states import CORRECTION_ORDER, STATE_ORDER
 from loanloom.plans.marts.mart import REPORT_MONTH
 from loanloom.plans.marts.portfolio_snapshots import (
     PORTFOLIO_SNAPSHOTS,
-    SNAPSHOT_KEY,
     describe_snapshots,
     period_officers,
     snapshot_states,
@@ -53,13 +52,14 @@ def stream_portfolio_snapshots(
     """
     tables = open_warehouse(spark, source)
     path = f"{target_folder(spark, target)}/live_portfolio_snapshots"
-    mart = KeyedTable(spark, path, key=SNAPSHOT_KEY, partition_by=REPORT_MONTH)
-    states = tables.stream("credit_states", pace.files_per_batch).where(in_period("valid_from", config))
+    mart = KeyedTable(spark, path, key=["credit_hub_id", "snapshot_date"], partition_by=REPORT_MONTH)
+    arrivals = tables.stream("credit_states", pace.files_per_batch)
+    states = arrivals.where(in_period("valid_from", config)).drop("credit_id", "overdue_mainsumm_days")
     credits, officers = credits_with_status(tables.credits, config), period_officers(tables, config)
 
     def take_in(batch: DataFrame, _: int) -> None:
         snapshots = describe_snapshots(snapshot_states(batch, config, *CORRECTION_ORDER), credits, officers)
-        mart.merge(PORTFOLIO_SNAPSHOTS.as_stored(snapshots, *CORRECTION_ORDER), CORRECTION_ORDER)
+        mart.merge(PORTFOLIO_SNAPSHOTS.as_stored(snapshots, "credit_hub_id", *CORRECTION_ORDER), CORRECTION_ORDER)
 
     with cached(credits, officers):
-        return keep_current(mart, states.drop("credit_id"), take_in, pace).select(*PORTFOLIO_SNAPSHOTS.columns)
+        return keep_current(mart, states, take_in, pace).select(*PORTFOLIO_SNAPSHOTS.columns)

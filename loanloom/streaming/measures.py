@@ -53,11 +53,11 @@ def stream_month_end_par(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         arrived = month_end_states(batch, config.book_month_ends, [*STATE_ORDER, "principal_balance", "overdue_days"])
         before, after = before_and_after(in_force, arrived.join(branches, "credit_hub_id"), STATE_ORDER)
-        revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
+        revise_totals(totals, batch_id, cell, contribution(after), contribution(before), derived=par_shares())
         in_force.upsert(after)
 
-    sums = keep_current(totals, _states_in_reach(tables, config, pace), take_in, pace)
-    return sums.select(*cell, "credit_count", "principal_balance", *par_shares())
+    stored = keep_current(totals, _states_in_reach(tables, config, pace, "overdue_days"), take_in, pace)
+    return stored.select(*cell, "credit_count", "principal_balance", *PAR_DAYS)
 
 
 def stream_roll_rate_matrix(
@@ -70,19 +70,19 @@ def stream_roll_rate_matrix(
     """
     tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_roll_rate_matrix"
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "previous_bucket", "current_bucket"]
-    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_hub_id", "credit_id", "month_end"])
-    eligible = eligible_credits(tables.credits, config).select("credit_hub_id")
+    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_id", "month_end"])
 
     def contribution(month_ends: DataFrame) -> DataFrame:
         return roll_counts(bucket_moves(month_ends, config))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        arrived = numbered_month_ends(batch, config).join(eligible, "credit_hub_id")
+        arrived = numbered_month_ends(batch, tables.credits, config)
         before, after = before_and_after(in_force, arrived, STATE_ORDER, within=["credit_id"])
         revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
         in_force.upsert(after)
 
-    return keep_current(totals, _states_in_reach(tables, config, pace), take_in, pace)
+    states = _states_in_reach(tables, config, pace, "credit_id", "overdue_mainsumm_days")
+    return keep_current(totals, states, take_in, pace)
 
 
 def stream_daily_issuance(
@@ -120,7 +120,10 @@ def stream_daily_issuance(
     return keep_current(totals, tables.stream("credit_changes", pace.files_per_batch), take_in, pace)
 
 
-def _states_in_reach(tables: Warehouse, config: ReportConfig, pace: Pace) -> DataFrame:
-    """Filters inside a micro-batch cannot reach the scan, so the dates are narrowed on the stream itself."""
-    states = tables.stream("credit_states", pace.files_per_batch)
-    return states.where(overlaps(F.lit(config.opening_month_end), F.lit(config.closing_month_end)))
+def _states_in_reach(tables: Warehouse, config: ReportConfig, pace: Pace, *extras: str) -> DataFrame:
+    """Nothing done to a micro-batch reaches the scan, so rows and columns are narrowed on the stream itself."""
+    return (
+        tables.stream("credit_states", pace.files_per_batch)
+        .where(overlaps(F.lit(config.opening_month_end), F.lit(config.closing_month_end)))
+        .select("credit_hub_id", *STATE_ORDER, "valid_to", "som_balance", *extras)
+    )

@@ -7,14 +7,14 @@ mind that. Appends and sums do, so their tables record the last batch together w
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.functions.measures import or_zero
 from loanloom.operators.grids import union_all
 from loanloom.operators.picks import pick_last
-from loanloom.scratch import materialize
+from loanloom.scratch import materialize, temporary_steps
 from loanloom.sinks.tables import KeyedTable, StoredTable
 
 # The number of a batch that sets up a table before the stream's own batches, which count from 0.
@@ -55,9 +55,14 @@ def keep_current(
 
     The checkpoint lies in the table's folder, so the two are kept, moved and dropped together.
     """
-    run_writer(stream.writeStream.outputMode("update").foreachBatch(take_in), f"{table.path}/_checkpoint", pace)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(table.spark):
+            take_in(batch, batch_id)
+
+    run_writer(stream.writeStream.outputMode("update").foreachBatch(handle), f"{table.path}/_checkpoint", pace)
     if not table.exists:
-        take_in(table.spark.createDataFrame([], stream.schema), SETUP_BATCH)
+        handle(table.spark.createDataFrame([], stream.schema), SETUP_BATCH)
     return table.read()
 
 
@@ -87,11 +92,13 @@ def revise_totals(
     added: DataFrame,
     removed: DataFrame | None = None,
     maxima: Sequence[str] = (),
+    derived: Sequence[Column] = (),
 ) -> None:
     """Add a batch's sums to a small table of totals and take out those that it replaces, exactly once.
 
     The first measure is a count, and a row for which it falls to 0 is dropped. The measures named in
-    ``maxima`` keep their highest value instead of being summed.
+    ``maxima`` keep their highest value instead of being summed. ``derived`` columns, such as ratios,
+    are worked out from the new totals and stored with them.
     """
     if has_taken(totals, batch_id):
         return
@@ -102,4 +109,5 @@ def revise_totals(
     if totals.exists:
         parts.append(totals.read())
     combined = [(F.max(name) if name in maxima else or_zero(F.sum(name))).alias(name) for name in measures]
-    totals.overwrite(union_all(parts).groupBy(*keys).agg(*combined).where(F.col(measures[0]) > 0), batch=batch_id)
+    revised = union_all(parts).groupBy(*keys).agg(*combined).where(F.col(measures[0]) > 0)
+    totals.overwrite(revised.select("*", *derived), batch=batch_id)

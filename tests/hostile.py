@@ -18,7 +18,7 @@ AMOUNTS = ["0", "-50.25", "0.01", "500", "1000", "1000", "1000", "99999.99", "10
 OVERDUE_DAYS = [-1, 0, 0, 0, 0, 0, 1, 30, 31, 60, 61, 90, 91, 400]
 TEXTS = [
     "", " ", "new", "Ёлкина  Анна", " ёлкина\tанна ", "ЁЛКИНА\r\nАННА",
-    'Залог: "склад"; тел.\n2', "залог :", ":", "a\\",
+    'Залог: "склад"; тел.\n2', "залог :", ":", "a\\", "one\rtwo", "#1", '"', "null",
 ]
 RANGE_TEXTS = [
     "empty", "EMPTY", "", "(,)", "[,]", "[-infinity,infinity]", "[infinity,)", "(,-infinity)", "[2026-08-01,)",

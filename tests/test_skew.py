@@ -1,6 +1,8 @@
 """The operators that split hot keys: their results stay whole, and their work is really spread."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.graphs import connected_components, trace_roots
 from loanloom.operators.joins import join_null_safe, lookup
 from loanloom.operators.running import with_preceding
-from loanloom.scratch import materialize
+from loanloom.scratch import materialize, temporary_steps
 from tests.compare import assert_same_rows, tuples
 
 
@@ -29,12 +31,12 @@ def largest_task_share(rows):
 def test_a_salted_lookup_equals_the_plain_join(spark, lopsided, cluster_plans, how):
     facts = lopsided.union(lopsided)
     names = spark.createDataFrame([(key, f"name {key}") for key in [None, *range(50)]], "key long, name string")
-    assert_same_rows(lookup(facts, names, ["key"], how, rows_per_task=100), join_null_safe(facts, names, ["key"], how))
+    assert_same_rows(lookup(facts, names, ["key"], how, rows_per_salt=100), join_null_safe(facts, names, ["key"], how))
 
 
 def test_a_salted_lookup_spreads_a_hot_key_that_comes_from_one_file(spark, lopsided, cluster_plans):
     names = spark.range(100).selectExpr("id AS key", "-id AS name")
-    assert largest_task_share(lookup(lopsided, names, ["key"], rows_per_task=100)) < 0.3
+    assert largest_task_share(lookup(lopsided, names, ["key"], rows_per_salt=100)) < 0.3
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
@@ -66,6 +68,12 @@ def test_components_are_labelled_with_their_lowest_node(spark):
     assert tuples(connected_components(edges)) == expected
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(10)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_intermediate_results_lie_in_the_shared_folder_and_only_temporary_ones_are_removed(spark):
+    def stored_step():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    earlier = stored_step()
+    with temporary_steps(spark):
+        temporary = stored_step()
+    assert earlier.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert earlier.exists() and not temporary.exists()
