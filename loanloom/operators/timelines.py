@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanloom.operators.picks import pick_last
+
 # Day numbers that stand for open bounds.
 _ALWAYS, _NEVER = -(2**31), 2**31 - 1
 
@@ -32,9 +34,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def resolve_overlaps(
-    intervals: DataFrame, key: str, tie_break: Sequence[Column | str], values: Sequence[str]
-) -> DataFrame:
+def resolve_overlaps(intervals: DataFrame, key: str, tie_break: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Give each day to the range that started last, and among those to the highest ``tie_break``.
 
     An older, longer range comes back into force when a newer one ends. Returns ``key``,
@@ -42,8 +42,8 @@ def resolve_overlaps(
     """
     # Each range has its turn from its own start to the next start. If it ends before its turn does,
     # older ranges fill the rest; only those that outlive their direct successor can still be there.
-    in_order = Window.partitionBy(key).orderBy("_start", "_rank")
-    this = F.struct("_end", "_values")
+    in_order = Window.partitionBy(key).orderBy("_start", *tie_break)
+    this = F.struct(F.col("_end").alias("_until"), *values)
     turns = (
         _contenders(intervals, key, tie_break, values)
         .withColumns(
@@ -54,35 +54,28 @@ def resolve_overlaps(
         )
         .withColumn("_waiting", F.collect_list(F.when(F.col("_outlives"), this)).over(_earlier(in_order)))
     )
-    still_running = F.filter("_waiting", lambda older: older["_end"] > F.col("_end"))
-    queue = F.when(
-        F.col("_end") < F.col("_turn_end"), F.concat(F.array(this), F.reverse(still_running))
-    ).otherwise(F.array(this))
-    claims = turns.select(
-        key, F.col("_start").alias("_turn"), "_turn_end", F.posexplode(queue).alias("_place", "_claim")
-    ).select(key, "_turn", "_place", F.least("_claim._end", "_turn_end").alias("_end"), "_claim._values")
-
-    # A claim starts where the claims ahead of it leave off.
-    ahead = _earlier(Window.partitionBy(key).orderBy("_turn", "_place"))
+    claimants = F.when(F.col("_end") < F.col("_turn_end"), F.array_append("_waiting", this)).otherwise(F.array(this))
+    claims = (
+        turns.select(key, "_start", "_end", "_turn_end", F.posexplode(claimants).alias("_strength", "_claim"))
+        .where(F.col("_claim._until") >= F.col("_end"))
+        .select(key, "_start", "_strength", F.least("_claim._until", "_turn_end").alias("_to"), "_claim.*")
+    )
+
+    # Within a turn, a claim starts where the stronger ones leave off.
+    stronger = _earlier(Window.partitionBy(key).orderBy("_start", F.desc("_strength")))
     return (
-        claims.withColumn("_start", F.greatest("_turn", F.max("_end").over(ahead)))
-        .where(F.col("_start") < F.col("_end"))
-        .select(key, *_date_bounds("_start", "_end"), "_values.*")
+        claims.withColumn("_from", F.greatest("_start", F.max("_to").over(stronger)))
+        .where(F.col("_from") < F.col("_to"))
+        .select(key, *_date_bounds("_from", "_to"), *values)
     )
 
 
-def _contenders(
-    intervals: DataFrame, key: str, tie_break: Sequence[Column | str], values: Sequence[str]
-) -> DataFrame:
-    """The ranges that no better range with the same start covers entirely."""
-    ranked = F.struct(F.struct(*tie_break).alias("_rank"), F.struct(*values).alias("_values"))
-    better = _earlier(Window.partitionBy(key, "_start").orderBy(F.desc("_rank")))
+def _contenders(intervals: DataFrame, key: str, tie_break: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ranges that no better range with the same start covers entirely, partitioned by ``key``."""
+    ranges = intervals.select(key, *_day_numbers(), *tie_break, *values).where(F.col("_start") < F.col("_end"))
+    better = _earlier(Window.partitionBy(key, "_start").orderBy(*map(F.desc, tie_break)))
     return (
-        intervals.select(key, *_day_numbers(), ranked.alias("_ranked"))
-        .where(F.col("_start") < F.col("_end"))
-        .groupBy(key, "_start", "_end")
-        .agg(F.max("_ranked").alias("_ranked"))
-        .select(key, "_start", "_end", "_ranked.*")
+        pick_last(ranges, [key, "_start", "_end"], tie_break)
         .repartition(key)
         .withColumn("_covered_to", F.max("_end").over(better))
         .where(F.isnull("_covered_to") | (F.col("_covered_to") < F.col("_end")))
@@ -124,12 +117,12 @@ def overlay(intervals: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
     pieces = F.expr("stack(3, _gap_start, _start, null, _start, _end, _values, _end, _tail_end, null)")
     complete = neighbours.select(F.col(key).alias("_key"), pieces.alias("_from", "_to", "_values"))
 
-    shared = {"_start": F.greatest("_start", "_from"), "_end": F.least("_end", "_to")}
+    shared_start, shared_end = F.greatest("_start", "_from"), F.least("_end", "_to")
     own_columns = intervals.drop("valid_from", "valid_to").columns
     return (
         intervals.select(*own_columns, *_day_numbers())
-        .join(complete.where("_from < _to"), [F.col(key) == F.col("_key"), shared["_start"] < shared["_end"]], "left")
-        .withColumns(shared)
+        .join(complete.where("_from < _to"), [F.col(key) == F.col("_key"), shared_start < shared_end], "left")
+        .withColumns({"_start": shared_start, "_end": shared_end})
         .select(*own_columns, *_date_bounds("_start", "_end"), "_values.*")
     )
 
@@ -147,9 +140,7 @@ def uncovered(expected: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
         F.struct(F.lit(_ALWAYS).alias("_start"), F.col("_start").alias("_end")),
         F.struct(F.col("_end").alias("_start"), F.lit(_NEVER).alias("_end")),
     )
-    margins = expected.select(key, *_day_numbers()).select(
-        key, F.inline(outside), F.lit(True).alias("_expected")
-    )
+    margins = expected.select(key, *_day_numbers()).select(key, F.inline(outside), F.lit(True).alias("_expected"))
     before = _earlier(Window.partitionBy(key).orderBy("_start"))
     return (
         covers.unionByName(margins)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.labels import is_true
-from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, clamp, overdue_beyond
+from loanloom.functions.measures import MONEY_TOTAL, SERIOUS_ARREARS_DAYS, clamp, overdue_beyond
 from loanloom.operators.resampling import bootstrap_share
 from loanloom.plans.book.month_ends import active_book
 from loanloom.sinks.tables import StoredTable, Target, target_folder
+from loanloom.sources.schemas import MONEY
 from loanloom.sources.warehouse import Source, open_warehouse
 
 # 2^14 registers per sketch give a standard error of about 0.8%.
@@ -57,9 +58,11 @@ def approx_balance_quantiles(spark: SparkSession, source: Source, config: Report
 
     It shows whether arrears sit in many small credits or a few large ones. Counts and extremes are exact.
     """
+    # The sketch holds doubles, which can come back a little beyond the largest amounts.
+    widened = F.col("principal_balance").cast(MONEY_TOTAL)
 
     def quantile(place: int) -> Column:
-        return clamp(F.col("quantiles")[place], F.col("min_balance"), F.col("max_balance"))
+        return clamp(F.col("quantiles")[place], F.col("min_balance"), F.col("max_balance")).cast(MONEY)
 
     return (
         active_book(open_warehouse(spark, source), config, "bucket")
@@ -67,7 +70,7 @@ def approx_balance_quantiles(spark: SparkSession, source: Source, config: Report
         .agg(
             F.count("*").alias("credit_count"),
             F.min("principal_balance").alias("min_balance"),
-            F.percentile_approx("principal_balance", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.percentile_approx(widened, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
             F.max("principal_balance").alias("max_balance"),
         )
         .withColumns({name: quantile(place) for place, name in enumerate(QUANTILES)})

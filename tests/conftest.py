@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -33,24 +34,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change a session setting for the length of one test."""
-    originals = {}
+def configure(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Change a session's setting for the length of one test."""
+    with ExitStack() as undo:
 
-    def change(name: str, value: str) -> None:
-        originals.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
+        def change(name: str, value: str, session: SparkSession = spark) -> None:
+            undo.callback(session.conf.set, name, session.conf.get(name))
+            session.conf.set(name, value)
 
-    yield change
-    for name, value in originals.items():
-        spark.conf.set(name, value)
+        yield change
 
 
-@pytest.fixture
-def cluster_plans(configure: Callable[[str, str], None]) -> None:
-    """Plan as for large tables: nothing is small enough to broadcast, and partitions stay apart."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that plans as for large tables: nothing is small enough to broadcast, and partitions stay apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Sketches, resampling and Markov chains, against exact figures worked out the slow way."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from loanloom.config import DEFAULTS
 from loanloom.functions.markov import hitting_probabilities, transition_matrix
 from loanloom.plans.arrears.flows import chain_states
 from tests.compare import run_plain_sql, tuples
+from tests.rows import credit, state
 
 STATES = chain_states(DEFAULTS)
 WORST = STATES.index("90+")
@@ -67,6 +70,12 @@ def test_balance_quantiles_have_nearly_the_right_rank(spark, source, book):
             assert (balances <= float(value)).sum() >= (share - 0.002) * len(balances) - 1
 
 
+def test_quantiles_of_the_largest_possible_balance_are_that_balance(spark, warehouse):
+    largest = Decimal("9999999999999999.99")
+    source = warehouse(credits=[credit(1)], credit_states=[state(1, "2026-06-01", som_balance=largest)])
+    assert set(jobs.approx_balance_quantiles(spark, source).first()[3:]) == {largest}
+
+
 def test_the_bootstrap_agrees_with_drawing_credits_with_replacement(spark, source, book):
     groups, random = book.groupby(["month_end", "branch_id"]), np.random.default_rng(0)
     found = jobs.par_bootstrap_error(spark, source).fillna(-1, "branch_id").collect()

@@ -1,10 +1,13 @@
 """What must hold for all jobs: the right rows, a plan that scales, and no trouble with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanloom.jobs import JOBS
 from loanloom.plain_sql import has_plain_sql
 from tests.compare import assert_same_rows, run_plain_sql
+from tests.rows import write_warehouse
 
 EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
 
@@ -12,22 +15,55 @@ EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
 FIXED_ROW_COUNTS = {"bucket_distribution": 65, "source_quality_report": 22}
 
 
+def run_selected_jobs(request, spark, source):
+    """Each job's future result and rows. Several run at a time, as on small tables one leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark, source)
+        return result, result.toArrow()
+
+    names = {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return run_selected_jobs(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_hostile(request, cluster, hostile):
+    return run_selected_jobs(request, cluster, hostile)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_warehouse(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_matches_plain_sql_on_the_sample(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample), run_plain_sql(name, sample))
+def test_matches_plain_sql_on_the_sample(on_sample, sample, name):
+    _, rows = on_sample[name].result()
+    assert_same_rows(rows, run_plain_sql(name, sample))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_matches_plain_sql_on_hostile_rows_with_a_plan_that_scales(spark, hostile, cluster_plans, capsys, name):
-    result, expected = JOBS[name](spark, hostile), run_plain_sql(name, hostile)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_matches_plain_sql_on_hostile_rows(on_hostile, hostile, name):
+    _, rows = on_hostile[name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_plain_sql(name, hostile))
+
 
+@pytest.mark.parametrize("name", JOBS)
+def test_the_result_needs_no_join_of_all_pairs_and_no_python_worker(on_hostile, capsys, name):
+    result, _ = on_hostile[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, warehouse, name):
-    assert len(JOBS[name](spark, warehouse()).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_runs_on_empty_tables(on_nothing, name):
+    _, rows = on_nothing[name].result()
+    assert rows.num_rows == FIXED_ROW_COUNTS.get(name, 0)

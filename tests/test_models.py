@@ -12,6 +12,7 @@ from loanloom import jobs, read_table
 from loanloom.config import DEFAULTS, end_of_month
 from loanloom.learning.clustering import assign_segments
 from loanloom.learning.scorecard import Scorecard
+from loanloom.plans.models.anomalies import STEADYING_CREDITS
 from loanloom.plans.models.effects import split_effects
 from loanloom.plans.models.segments import TRAITS
 from tests.compare import run_plain_sql, tuples
@@ -225,3 +226,19 @@ def test_only_a_departure_from_both_history_and_peers_is_an_anomaly(spark, wareh
     assert tuples(scores.where(F.col("is_anomaly")), "month_end", "office_id", "measure", "value") == [
         ("2026-02-28", 2, "same_day_rate", 0.5)
     ]
+
+
+def test_anomaly_scores_equal_those_worked_out_row_by_row(spark, hostile):
+    found = jobs.office_anomaly_scores(spark, hostile).where("measure = 'fpd_rate'").toPandas()
+    found = found.set_index(["office_id", "month_end"]).sort_index()
+
+    mart = run_plain_sql("first_payment_default", hostile).to_pandas()
+    defaults = (mart.fpd == "yes").groupby([mart.office_id, mart.disb_date.map(end_of_month)])
+    credits = defaults.size() + STEADYING_CREDITS
+    average = defaults.sum().sum() / defaults.size().sum()
+    level = np.arcsin(np.sqrt((defaults.sum() + STEADYING_CREDITS * average) / credits))
+    np.testing.assert_allclose(found.value, defaults.mean())
+    for shared, score in enumerate([found.own_score, found.peer_score]):
+        off = level - level.groupby(level=shared).transform("median")
+        spread = np.maximum(1.4826 * off.abs().groupby(level=shared).transform("median"), 0.5 / np.sqrt(credits))
+        np.testing.assert_allclose(score, off / spread, atol=1e-12)

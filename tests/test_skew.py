@@ -16,10 +16,10 @@ from tests.compare import assert_same_rows, tuples
 
 
 @pytest.fixture
-def lopsided(spark):
+def lopsided(cluster):
     """Half of the rows have key 0 and a quarter have none."""
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 4 == 1, F.col("id") % 97)
-    return spark.range(4000, numPartitions=1).select("id", key.alias("key"), F.expr("nullif(id % 7, 3) AS value"))
+    return cluster.range(4000, numPartitions=1).select("id", key.alias("key"), F.expr("nullif(id % 7, 3) AS value"))
 
 
 def largest_task_share(rows):
@@ -28,20 +28,20 @@ def largest_task_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, lopsided, cluster_plans, how):
+def test_a_salted_lookup_equals_the_plain_join(cluster, lopsided, how):
     facts = lopsided.union(lopsided)
-    names = spark.createDataFrame([(key, f"name {key}") for key in [None, *range(50)]], "key long, name string")
+    names = cluster.createDataFrame([(key, f"name {key}") for key in [None, *range(50)]], "key long, name string")
     assert_same_rows(lookup(facts, names, ["key"], how, rows_per_salt=100), join_null_safe(facts, names, ["key"], how))
 
 
-def test_a_salted_lookup_spreads_a_hot_key_that_comes_from_one_file(spark, lopsided, cluster_plans):
-    names = spark.range(100).selectExpr("id AS key", "-id AS name")
+def test_a_salted_lookup_spreads_a_hot_key_that_comes_from_one_file(cluster, lopsided):
+    names = cluster.range(100).selectExpr("id AS key", "-id AS name")
     assert largest_task_share(lookup(lopsided, names, ["key"], rows_per_salt=100)) < 0.3
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
-def test_running_aggregates_equal_a_plain_window(lopsided, cluster_plans, configure, partitions):
-    configure("spark.sql.shuffle.partitions", partitions)
+def test_running_aggregates_equal_a_plain_window(cluster, lopsided, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions, cluster)
     value, group = F.col("value"), Window.partitionBy("key")
     earlier = group.orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     expected = lopsided.select(
