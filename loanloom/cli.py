@@ -16,14 +16,19 @@ from loanloom.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for subject, jobs in SUBJECTS.items():
             print(subject, *[f"  {job.__name__:30} {summary(job)}" for job in jobs], sep="\n")
     elif options.command == "describe":
         print(inspect.getdoc(JOBS[options.job]))
     else:
-        result = _run(build_session(options.master), options)
+        try:
+            config = ReportConfig(options.first_day, options.last_day, tuple(options.exclude_products))
+        except ValueError as fault:
+            parser.error(str(fault))
+        result = _run(build_session(options.master), config, options)
         if options.show:
             result.show(options.show)
 
@@ -33,10 +38,10 @@ def summary(job: Job) -> str:
     return job.__doc__.partition("\n")[0].replace("``", "`")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, config: ReportConfig, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     offered = {
-        "config": ReportConfig(options.first_day, options.last_day, tuple(options.exclude_products)),
+        "config": config,
         "target": options.target,
         "pace": Pace(options.files_per_batch, options.poll_every),
         "run_id": options.run_id,

@@ -14,6 +14,7 @@ from loanloom.plans.borrowers.identity import borrower_identity_groups
 from loanloom.plans.borrowers.refinancing import refinancing_chains
 from loanloom.plans.delivery.dashboard import dashboard_export_ru, issued_credits_ru
 from loanloom.plans.delivery.publish import publish_all_marts
+from loanloom.plans.kpis.branches import branch_monthly_scorecard
 from loanloom.plans.kpis.cube import dashboard_kpi_cube
 from loanloom.plans.kpis.reports import (
     fpd_rate,
@@ -24,7 +25,6 @@ from loanloom.plans.kpis.reports import (
     roll_rate_matrix,
     vintage_curve,
 )
-from loanloom.plans.kpis.scorecard import branch_monthly_scorecard
 from loanloom.plans.kpis.trends import lagged_portfolio_at_risk, par_change_attribution
 from loanloom.plans.loading.credit_changes import credit_changes_merge
 from loanloom.plans.loading.month_close import month_close_restatement
@@ -55,11 +55,11 @@ from loanloom.plans.reserves.adequacy import expected_credit_loss, reserve_cover
 from loanloom.plans.reserves.changes import reserve_class_migration, reserve_movement, reserve_reason_breakdown
 from loanloom.plans.schedules.repayments import maturity_ladder, schedule_arrears, schedule_profile
 from loanloom.plans.staff.caseloads import officer_portfolio_ranking, officer_timeline, unattended_arrears
-from loanloom.plans.staff.collections import collection_effectiveness, escalation_delay
+from loanloom.plans.staff.collectors import collection_effectiveness, escalation_delay
 from loanloom.streaming.alerts import stream_delinquency_alerts, stream_fpd_alerts
 from loanloom.streaming.feeds import stream_export_intake, stream_load_monitor
 from loanloom.streaming.marts import stream_current_state, stream_portfolio_snapshots
-from loanloom.streaming.measures import stream_daily_issuance, stream_month_end_par, stream_roll_rate_matrix
+from loanloom.streaming.totals import stream_daily_issuance, stream_month_end_par, stream_roll_rate_matrix
 
 Job = Callable[..., DataFrame]
 

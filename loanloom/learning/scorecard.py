@@ -1,9 +1,11 @@
 """Scorecards: logistic regression on binned features, kept as a table of points that people can read."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.measures import or_zero
-from loanloom.scratch import cached
+from loanloom.scratch import cached, materialize
 from loanloom.sinks.tables import StoredTable
 
 # Spark's solver takes this many coefficients. Rarer bins score 0, like those not seen in training.
@@ -40,63 +42,66 @@ class Scorecard:
 
     features: tuple[str, ...]
     base_points: float
-    bins: DataFrame
+    bins: pa.Table
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], prior_spread: float) -> "Scorecard":
         """Learn from rows that each hold the features and a number of ``cases`` and of ``events`` among them.
 
         ``prior_spread`` is the size of points to be expected before any data is seen. It draws a bin
-        with few cases towards 0, and matters less the more data there is.
+        with few cases towards 0, and matters less the more data there is. The rows are read once:
+        those with the same bins are added up, and the solver's passes go over the sums.
         """
-        binned = rows.select(F.array(*map(_bin, features)).alias("bins"), "cases", "events")
-        counts = (
-            binned.select(F.explode(F.array_append("bins", _ALL_ROWS)).alias("bin"), "cases", "events")
+        sums = [F.sum(name).alias(name) for name in ("cases", "events")]
+        binned = materialize(rows.groupBy(*features).agg(*sums)).withColumn("bins", F.array(*map(_bin, features)))
+        largest_first = (
+            binned.withColumn("bin", F.explode(F.array_append("bins", _ALL_ROWS)))
             .groupBy("bin")
-            .agg(F.sum("cases").alias("cases"), F.sum("events").alias("events"))
+            .agg(*sums)
             .orderBy(F.desc("cases"), "bin")
             .limit(MAX_BINS + 1)
             .toArrow()
         )
-        bins = counts.slice(1)
-        cases, events = (sum(counts[name][:1].to_pylist()) for name in ("cases", "events"))
+        all_rows, bins = largest_first[:1], largest_first[1:]
+        cases, events = (sum(all_rows[name].to_pylist()) for name in ("cases", "events"))
         if 0 < events < cases:
             # The solver sets the penalty against the rows' total variance.
             penalty = 1 / (prior_spread**2 * events * (1 - events / cases))
             base_points, points = _regress(binned, bins["bin"].to_pylist(), penalty)
         else:
-            base_points, points = math.log((events + 0.5) / (cases - events + 0.5)), [0.0] * len(bins)
-        table = bins.append_column("points", pa.array([round(point, POINT_DECIMALS) for point in points], "float64"))
-        return cls(tuple(features), round(base_points, POINT_DECIMALS), rows.sparkSession.createDataFrame(table))
+            base_points, points = math.log((events + 0.5) / (cases - events + 0.5)), np.zeros(len(bins))
+        with_points = bins.append_column("points", pa.array(points.round(POINT_DECIMALS)))
+        return cls(tuple(features), round(base_points, POINT_DECIMALS), with_points)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
         table = StoredTable(spark, path)
-        bins = table.read()
+        bins = table.read().toArrow()
         return cls(tuple(table.notes["features"]), table.notes["base_points"], bins)
 
-    def save(self, path: str) -> None:
-        table = StoredTable(self.bins.sparkSession, path)
-        table.overwrite(self.bins.coalesce(1), features=self.features, base_points=self.base_points)
+    def save(self, spark: SparkSession, path: str) -> None:
+        bins = spark.createDataFrame(self.bins).coalesce(1)
+        StoredTable(spark, path).overwrite(bins, features=self.features, base_points=self.base_points)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the event's ``probability``, and ``<feature>_points`` to explain it."""
-        points = F.broadcast(self.bins.select("bin", "points"))
-        for name in self.features:
-            rows = rows.join(points.toDF("_bin", f"{name}_points"), _bin(name) == F.col("_bin"), "left").drop("_bin")
-        parts = {f"{name}_points": or_zero(f"{name}_points") for name in self.features}
-        log_odds = sum(parts.values(), F.lit(self.base_points))
-        return rows.withColumns({**parts, "probability": 1 / (1 + F.exp(-log_odds))})
+        parts = {f"{name}_points": self._points(name) for name in self.features}
+        log_odds = sum(map(F.col, parts), F.lit(self.base_points))
+        return rows.withColumns(parts).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+    def _points(self, feature: str) -> Column:
+        own = {row["bin"]: row["points"] for row in self.bins.to_pylist() if row["bin"].partition(": ")[0] == feature}
+        return or_zero(F.try_element_at(F.from_json(F.lit(json.dumps(own)), "map<string,double>"), _bin(feature)))
 
 
 def _bin(feature: str) -> Column:
     return F.concat_ws(": ", F.lit(feature), F.col(feature).cast("string"))
 
 
-def _regress(binned: DataFrame, bins: list[str], penalty: float) -> tuple[float, list[float]]:
+def _regress(binned: DataFrame, bins: list[str], penalty: float) -> tuple[float, np.ndarray]:
     encoder = CountVectorizerModel.from_vocabulary(bins, inputCol="bins", outputCol="features")
     vectors = encoder.transform(binned).select("features", (F.col("events") / F.col("cases")).alias("label"), "cases")
     regression = GeneralizedLinearRegression(family="binomial", weightCol="cases", regParam=penalty, tol=1e-3)
     with cached(vectors):
         model = regression.fit(vectors)
-    return model.intercept, model.coefficients.toArray().tolist()
+    return model.intercept, model.coefficients.toArray()

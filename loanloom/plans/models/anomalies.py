@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.measures import clamp, ratio
-from loanloom.plans.kpis.scorecard import monthly_figures
+from loanloom.plans.kpis.branches import monthly_figures
 from loanloom.sources.warehouse import Source, open_warehouse
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.

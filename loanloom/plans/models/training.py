@@ -51,7 +51,7 @@ def train_and_score(
         )
     )
     training = examples.where(F.col("data_split") == "train").withColumns({"cases": F.lit(1), "events": F.col("label")})
-    Scorecard.fit(training, list(features), PRIOR_SPREAD).save(f"{folder}/model")
+    Scorecard.fit(training, list(features), PRIOR_SPREAD).save(spark, f"{folder}/model")
 
     scored = Scorecard.load(spark, f"{folder}/model").score(examples)
     scores = StoredTable(spark, f"{folder}/scores").overwrite(

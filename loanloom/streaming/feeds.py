@@ -1,11 +1,8 @@
 """Taking in the warehouse's feeds and watching their health."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import run_together
 from loanloom.functions.dates import month_start, months_since
 from loanloom.functions.measures import total
 from loanloom.operators.grids import union_all
@@ -13,7 +10,7 @@ from loanloom.scratch import materialize
 from loanloom.sinks.tables import KeyedTable, StoredTable, Target, target_folder
 from loanloom.sources.state_lines import accepted_lines, all_lines, parse_state_lines, rejected_lines
 from loanloom.sources.warehouse import Source, open_warehouse
-from loanloom.streaming.runner import CATCH_UP, Pace, keep_current, revise_totals, run_writer
+from loanloom.streaming.runner import CATCH_UP, Pace, keep_current, revise_totals, run_writers
 
 # A state is late if it is loaded more than this many days after it starts.
 LATE_AFTER_DAYS = 3
@@ -31,17 +28,11 @@ def stream_export_intake(
     """
     parsed = parse_state_lines(open_warehouse(spark, source).stream("state_export", pace.files_per_batch))
     folder = target_folder(spark, target)
+    outputs = {f"{folder}/intake_lines": accepted_lines(parsed), f"{folder}/intake_quarantine": rejected_lines(parsed)}
+    writers = {path: lines.writeStream.format("parquet").option("path", path) for path, lines in outputs.items()}
+    run_writers(writers, pace)
 
-    def append_to(name: str, lines: DataFrame) -> DataFrame:
-        path = f"{folder}/{name}"
-        run_writer(lines.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
-        return spark.read.schema(lines.schema).parquet(path)
-
-    accepted, rejected = run_together(
-        spark,
-        partial(append_to, "intake_lines", accepted_lines(parsed)),
-        partial(append_to, "intake_quarantine", rejected_lines(parsed)),
-    )
+    accepted, rejected = (spark.read.schema(lines.schema).parquet(path) for path, lines in outputs.items())
     return (
         all_lines(accepted, rejected)
         .groupBy("file_name", "line_status")

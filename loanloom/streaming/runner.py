@@ -4,7 +4,7 @@ After a stop Spark hands over the unfinished micro-batch again, under the same n
 mind that. Appends and sums do, so their tables record the last batch together with its rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,29 +38,33 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_writer(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    """Start a stream and wait for its end; an interrupted caller does not leave it running."""
+def run_writers(writers: Mapping[str, DataStreamWriter], pace: Pace) -> None:
+    """Run the stream for each table folder to its end. A failure or an interruption stops them all.
+
+    The checkpoint lies in the table's folder, so the two are kept, moved and dropped together.
+    """
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    running = []
     try:
-        query.awaitTermination()
+        for folder, writer in writers.items():
+            running.append(writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in running:
+            query.stop()
 
 
 def keep_current(
     table: StoredTable, stream: DataFrame, take_in: Callable[[DataFrame, int], None], pace: Pace
 ) -> DataFrame:
-    """Hand each micro-batch and its number to ``take_in``, which updates ``table``; return the table.
-
-    The checkpoint lies in the table's folder, so the two are kept, moved and dropped together.
-    """
+    """Hand each micro-batch and its number to ``take_in``, which updates ``table``; return the table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(table.spark):
             take_in(batch, batch_id)
 
-    run_writer(stream.writeStream.outputMode("update").foreachBatch(handle), f"{table.path}/_checkpoint", pace)
+    run_writers({table.path: stream.writeStream.outputMode("update").foreachBatch(handle)}, pace)
     if not table.exists:
         handle(table.spark.createDataFrame([], stream.schema), SETUP_BATCH)
     return table.read()

@@ -63,7 +63,7 @@ def stream_month_end_par(
 def stream_roll_rate_matrix(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the roll-rate matrix current.
+    """Keep the roll-rate matrix current as late states and corrections replace earlier ones.
 
     A state that takes over a month end changes the move into that month and the move out of it, so
     all moves of the credits in a batch are worked out anew.

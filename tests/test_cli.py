@@ -22,9 +22,10 @@ def test_a_job_is_described_by_its_documentation(capsys):
     assert "months on book" in capsys.readouterr().out
 
 
-def test_an_unknown_job_is_refused():
+@pytest.mark.parametrize("arguments", [["no_such_job"], ["vintage", "--first-day", "2030-01-01"]])
+def test_an_unknown_job_or_a_reversed_period_is_refused(arguments):
     with pytest.raises(SystemExit):
-        main(["run", "no_such_job", "--source", "anywhere"])
+        main(["run", *arguments, "--source", "anywhere"])
 
 
 @pytest.mark.parametrize("job", ["issued_credits", "issuance_summary"])

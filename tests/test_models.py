@@ -121,7 +121,7 @@ def test_scores_do_not_change_when_later_states_become_known(spark, sample, tmp_
 def test_a_scorecard_recovers_known_odds_and_survives_saving(spark, target):
     rows = [("a", 10**6, 500_000), ("b", 10**6, 100_000), (None, 10**6, 10_000)]
     fitted = Scorecard.fit(spark.createDataFrame(rows, "kind string, cases long, events long"), ["kind"], 1.0)
-    fitted.save(str(target))
+    fitted.save(spark, str(target))
     unscored = spark.createDataFrame([("a",), ("b",), (None,), ("unseen",)], "kind string")
     found = dict(tuples(Scorecard.load(spark, str(target)).score(unscored), "kind", "probability"))
     assert found.pop("unseen") == pytest.approx(1 / (1 + math.exp(-fitted.base_points)))
