@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and gets one salt for every so many.
@@ -26,6 +26,14 @@ def fits_broadcast(rows: DataFrame, byte_limit: int | None = None) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= byte_limit
 
 
+def salt(rows: DataFrame, count: Column) -> Column:
+    """A number below ``count`` that spreads the rows evenly.
+
+    The input partition separates even exact copies. Nothing is random, so a retried task salts alike.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), count).cast("int")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -49,9 +57,7 @@ def lookup(
 
     hot_keys = F.broadcast(_hot_keys(facts, on, rows_per_salt))
     salts = F.coalesce("_salts", F.lit(1))
-    # The input partition separates even exact copies. Nothing is random, so a retried task salts alike.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    salted = join_null_safe(facts, hot_keys, on, "left").withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    salted = join_null_safe(facts, hot_keys, on, "left").withColumn("_salt", salt(facts, salts))
     repeated = join_null_safe(dimension, hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

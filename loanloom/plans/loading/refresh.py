@@ -1,4 +1,7 @@
-"""Bringing stored marts up to date without rebuilding them."""
+"""Bringing stored marts up to date without rebuilding them.
+
+A mart remembers the settings that it was built with, and is built anew if they change.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
@@ -57,8 +60,9 @@ def issued_credits_refresh(
     """
     tables, folder = open_warehouse(spark, source), target_folder(spark, target)
     mart = KeyedTable(spark, f"{folder}/issued_credits_current", key=["credit_hub_id"])
-    if not mart.exists:
-        mart.overwrite(_issued_by_hub_id(tables.credits, config).withColumn(DELETED, F.lit(False)))
+    settings = repr(config)
+    if mart.notes.get("settings") != settings:
+        mart.overwrite(_issued_by_hub_id(tables.credits, config).withColumn(DELETED, F.lit(False)), settings=settings)
 
     versions = change_versions(tables.credit_changes)
     changed = versions.select("credit_hub_id", F.lit(True).alias("directly_changed")).distinct()
@@ -69,7 +73,7 @@ def issued_credits_refresh(
     differences = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
 
     if not differences.isEmpty():
-        mart.upsert(differences.select("credit_hub_id", "new.*", F.isnull("new").alias(DELETED)))
+        mart.upsert(differences.select("credit_hub_id", "new.*", F.isnull("new").alias(DELETED)), settings=settings)
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return differences.join(changed, "credit_hub_id", "left").select(
         "credit_hub_id",
@@ -93,9 +97,10 @@ def portfolio_snapshots_refresh(
 
     The mart records up to when states have been taken in. If it has no such record yet, it is first
     built from the states loaded before ``first_load_before``, by default the start of the period's
-    last month. Only months in which a new state starts are rewritten.
+    last month. Only months in which a new state starts are rewritten. Stored rows keep the credit and
+    officer that they were written with; changes to those take a rebuild with ``portfolio_snapshots``.
     """
-    tables = open_warehouse(spark, source)
+    tables, settings = open_warehouse(spark, source), repr(config)
     mart = PORTFOLIO_SNAPSHOTS.table(spark, target_folder(spark, target))
     credits, officers = credits_with_status(tables.credits, config), period_officers(tables, config)
 
@@ -103,10 +108,10 @@ def portfolio_snapshots_refresh(
         return PORTFOLIO_SNAPSHOTS.as_stored(describe_snapshots(snapshot_states(states, config), credits, officers))
 
     with cached(credits, officers):
-        if "loaded_before" not in mart.notes:
+        if mart.notes.get("settings") != settings:
             cutoff = first_load_before or datetime.combine(config.last_day.replace(day=1), time())
             early = tables.credit_states.where(F.col("loaded_at") < wall_clock(cutoff))
-            mart.overwrite(mart_rows(early), loaded_before=cutoff.isoformat())
+            mart.overwrite(mart_rows(early), settings=settings, loaded_before=cutoff.isoformat())
         mark = datetime.fromisoformat(mart.notes["loaded_before"])
         arrived = tables.credit_states.where(F.col("loaded_at") >= wall_clock(mark))
         # A new state was loaded after every stored one, so it wins its day without a look at the old states.
@@ -118,7 +123,8 @@ def portfolio_snapshots_refresh(
     touched = before.where(F.col(REPORT_MONTH).isin(months))
     if newest is not None:
         rows = fresh.unionByName(touched.join(fresh, _SNAPSHOT_KEY, "left_anti"))
-        mart.replace_partitions(rows, months, loaded_before=(newest + timedelta(microseconds=1)).isoformat())
+        next_mark = newest + timedelta(microseconds=1)
+        mart.replace_partitions(rows, months, settings=settings, loaded_before=next_mark.isoformat())
     return _monthly_changes(before, mart.read(), _old_and_new(touched, fresh, _SNAPSHOT_KEY, "right"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.files import Location
+from loanloom.operators.joins import salt
 from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, new_folder
 
@@ -42,7 +43,7 @@ def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
 
 def arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather each partition into a few even slices, which Spark splits further until they are file-sized."""
-    sliced = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), _SLICES_PER_PARTITION))
+    sliced = rows.withColumn("_slice", salt(rows, F.lit(_SLICES_PER_PARTITION)))
     return sliced.hint("rebalance", partition_by, "_slice").drop("_slice")
 
 
@@ -59,8 +60,8 @@ class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
     ``partition_by`` names a non-null date column that divides the files; set ``arranged`` if the rows
-    will have been through ``arrange_for_writing`` already. Every change accepts ``notes``, such as how
-    far loading has got; they take effect together with the rows.
+    will have been through ``arrange_for_writing`` already. A change may bring ``notes``, such as how
+    far loading has got; they take effect together with its rows and last until the next change.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, arranged: bool = False) -> None:
@@ -113,7 +114,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
         number = self.version + 1
         written = self._write(rows, f"{_WRITE}=v{number:010d}-{uuid.uuid4().hex}")
-        version = _Version(number, rows.schema.jsonValue(), self.key, [*kept, *written], {**self.notes, **notes})
+        version = _Version(number, rows.schema.jsonValue(), self.key, [*kept, *written], notes)
         self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version), indent=1))
         self._version = version
 
@@ -172,10 +173,10 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace ``rows``, which hold each key once."""
-        self._commit(rows, self.folders, notes)
+        self.append(rows, **notes)
         crowded = [folder for pile in _piles(self.folders) if len(pile) > self.max_layers for folder in pile]
         if crowded:
-            self._commit(self._newest_rows(crowded), self._folders_except(crowded), {})
+            self._commit(self._newest_rows(crowded), self._folders_except(crowded), notes)
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Like ``upsert``, but a stored row stays if it is higher by ``order`` than the new one."""

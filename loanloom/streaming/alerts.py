@@ -11,9 +11,9 @@ from loanloom.plans.book.officers import officer_spells
 from loanloom.plans.book.payments import first_payments
 from loanloom.plans.book.states import CORRECTION_ORDER, arrears_postings, with_report_names
 from loanloom.scratch import cached, materialize
-from loanloom.sinks.tables import KeyedTable, Target, target_folder
+from loanloom.sinks.tables import KeyedTable, Target
 from loanloom.sources.warehouse import Source, open_warehouse
-from loanloom.streaming.runner import CATCH_UP, Pace, keep_current
+from loanloom.streaming.runner import CATCH_UP, Pace, keep_current, stream_folder
 
 
 def stream_fpd_alerts(
@@ -24,7 +24,7 @@ def stream_fpd_alerts(
     The time from ``first_overdue_date`` to ``known_on`` is how long the bank was blind to it.
     """
     tables = open_warehouse(spark, source)
-    alerts = KeyedTable(spark, f"{target_folder(spark, target)}/fpd_alerts", key=["credit_hub_id"])
+    alerts = KeyedTable(spark, stream_folder(spark, target, "fpd_alerts", config), key=["credit_hub_id"])
     credit = ["credit_hub_id", "credit_id", "branch_id", "first_pay_date"]
     scheduled = new_lending(tables.credits, config).join(first_payments(tables.payment_schedule), "credit_hub_id")
     watched = scheduled.select(*credit)
@@ -58,7 +58,7 @@ def stream_delinquency_alerts(
     A late state can move an alert back to an earlier day, and with it to that day's officer.
     """
     tables, key = open_warehouse(spark, source), ["credit_hub_id", "threshold_days"]
-    alerts = KeyedTable(spark, f"{target_folder(spark, target)}/delinquency_alerts", key=key)
+    alerts = KeyedTable(spark, stream_folder(spark, target, "delinquency_alerts", config), key=key)
     passes = (
         with_report_names(arrears_postings(tables.stream("credit_states", pace.files_per_batch)))
         .withColumn("threshold_days", F.explode(F.lit(list(config.bucket_edges))))

@@ -18,7 +18,7 @@ from loanloom.plans.marts.portfolio_snapshots import (
 from loanloom.scratch import cached
 from loanloom.sinks.tables import KeyedTable, Target, target_folder
 from loanloom.sources.warehouse import Source, open_warehouse
-from loanloom.streaming.runner import CATCH_UP, Pace, keep_current
+from loanloom.streaming.runner import CATCH_UP, Pace, keep_current, stream_folder
 
 
 def stream_current_state(
@@ -51,7 +51,7 @@ def stream_portfolio_snapshots(
     A batch reads and writes only the months in which its states start.
     """
     tables = open_warehouse(spark, source)
-    path = f"{target_folder(spark, target)}/live_portfolio_snapshots"
+    path = stream_folder(spark, target, "live_portfolio_snapshots", config)
     mart = KeyedTable(spark, path, key=["credit_hub_id", "snapshot_date"], partition_by=REPORT_MONTH)
     arrivals = tables.stream("credit_states", pace.files_per_batch)
     states = arrivals.where(in_period("valid_from", config)).drop("credit_id", "overdue_mainsumm_days")

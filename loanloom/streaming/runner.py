@@ -7,19 +7,23 @@ mind that. Appends and sums do, so their tables record the last batch together w
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loanloom.config import ReportConfig
+from loanloom.files import Location
 from loanloom.functions.measures import or_zero
 from loanloom.operators.grids import union_all
 from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, temporary_steps
-from loanloom.sinks.tables import KeyedTable, StoredTable
+from loanloom.sinks.tables import KeyedTable, StoredTable, Target, target_folder
 
 # The number of a batch that sets up a table before the stream's own batches, which count from 0.
 SETUP_BATCH = -1
 
+_SETTINGS = "_settings"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,6 +42,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_folder(spark: SparkSession, target: Target, name: str, config: ReportConfig) -> str:
+    """A stream's folder in ``target``. It cannot go on under other settings, as its past rows never come again."""
+    folder = f"{target_folder(spark, target)}/{name}"
+    files = Location(spark, folder)
+    if not files.names(_SETTINGS):
+        files.create_text(_SETTINGS, repr(config))
+    elif files.read_text(_SETTINGS) != repr(config):
+        raise ValueError(f"{folder} was started with {files.read_text(_SETTINGS)}; other settings need a new target")
+    return folder
+
+
 def run_writers(writers: Mapping[str, DataStreamWriter], pace: Pace) -> None:
     """Run the stream for each table folder to its end. A failure or an interruption stops them all.
 

@@ -25,7 +25,7 @@ from loanloom.plans.loading.credit_changes import (
 )
 from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
 from loanloom.scratch import materialize
-from loanloom.sinks.tables import KeyedTable, StoredTable, Target, target_folder
+from loanloom.sinks.tables import KeyedTable, StoredTable, Target
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 from loanloom.streaming.runner import (
     CATCH_UP,
@@ -35,6 +35,7 @@ from loanloom.streaming.runner import (
     has_taken,
     keep_current,
     revise_totals,
+    stream_folder,
 )
 
 
@@ -42,7 +43,7 @@ def stream_month_end_par(
     spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep month-end volume and PAR per branch current as late states and corrections replace earlier ones."""
-    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_month_end_par"
+    tables, folder = open_warehouse(spark, source), stream_folder(spark, target, "live_month_end_par", config)
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "branch_id"]
     in_force = KeyedTable(spark, f"{folder}/states", key=["credit_hub_id", "month_end"], partition_by="month_end")
     branches = eligible_credits(tables.credits, config).select("credit_hub_id", "branch_id")
@@ -68,7 +69,7 @@ def stream_roll_rate_matrix(
     A state that takes over a month end changes the move into that month and the move out of it, so
     all moves of the credits in a batch are worked out anew.
     """
-    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_roll_rate_matrix"
+    tables, folder = open_warehouse(spark, source), stream_folder(spark, target, "live_roll_rate_matrix", config)
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "previous_bucket", "current_bucket"]
     in_force = KeyedTable(spark, f"{folder}/states", key=["credit_id", "month_end"])
 
@@ -93,7 +94,7 @@ def stream_daily_issuance(
     A change can also flip the status of the same customer's other credits, so these are counted anew
     with it. Changes with an unknown ``op`` are quarantined, and an old one never undoes a newer one.
     """
-    tables, folder = open_warehouse(spark, source), f"{target_folder(spark, target)}/live_daily_issuance"
+    tables, folder = open_warehouse(spark, source), stream_folder(spark, target, "live_daily_issuance", config)
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["disb_date", "branch_id", "client_status"]
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     current = stored_credits(tables.credits, folder)

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from loanloom import jobs, read_table
+from loanloom import ReportConfig, jobs, read_table
 from loanloom.sinks.tables import StoredTable
 from tests.compare import assert_same_rows, run_plain_sql, tuples
 from tests.rows import change, credit, instalment, line, state
@@ -89,6 +89,20 @@ def test_a_portfolio_refresh_resumes_and_rewrites_only_the_months_of_new_states(
     assert StoredTable(spark, mart.path).version == mart.version
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.issued_credits_refresh, "issued_credits_current"),
+        (jobs.portfolio_snapshots_refresh, "portfolio_snapshots"),
+    ],
+)
+def test_a_refresh_under_other_settings_rebuilds_its_mart(spark, warehouse, target, job, table):
+    source = warehouse(credits=[credit(1, product_id=1205)], credit_states=[state(1, "2025-07-10")])
+    job(spark, source, target=target)
+    job(spark, source, ReportConfig(excluded_products=()), target)
+    assert tuples(read_table(spark, target / table), "product_id") == [(1205,)]
+
+
 def test_a_closed_month_is_never_written_again(spark, warehouse, target):
     source = warehouse(credits=[credit(1)], credit_states=[state(1, "2025-07-10", "2025-09-01", owed=1000)])
     jobs.month_close_restatement(spark, source, target=target, close_through=date(2025, 7, 31))

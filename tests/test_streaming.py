@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from loanloom import Pace, jobs, read_table
+from loanloom import Pace, ReportConfig, jobs, read_table
 from loanloom.sinks.tables import StoredTable
 from tests.compare import assert_same_rows, run_plain_sql, tuples
 from tests.hostile import hostile_tables
@@ -77,6 +77,12 @@ def test_a_correction_that_empties_a_group_removes_its_row(spark, warehouse, tar
     assert jobs.stream_month_end_par(spark, source, target=target).isEmpty()
 
 
+def test_a_stream_refuses_to_go_on_under_other_settings(spark, warehouse, target):
+    jobs.stream_fpd_alerts(spark, warehouse(), target=target)
+    with pytest.raises(ValueError, match="need a new target"):
+        jobs.stream_fpd_alerts(spark, warehouse(), ReportConfig(excluded_products=()), target)
+
+
 def test_a_feed_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "credit_states.parquet").mkdir()
     assert jobs.stream_current_state(spark, tmp_path).isEmpty()

@@ -27,6 +27,13 @@ def test_a_stopped_write_leaves_the_old_table(spark, target):
     assert tuples(read_table(spark, target / "numbers")) == [(0,), (1,)]
 
 
+def test_notes_do_not_outlive_the_rows_that_they_describe(spark, target):
+    StoredTable(spark, str(target)).overwrite(spark.range(1), run="first")
+    assert StoredTable(spark, str(target)).notes == {"run": "first"}
+    StoredTable(spark, str(target)).overwrite(spark.range(2))
+    assert StoredTable(spark, str(target)).notes == {}
+
+
 def test_a_writer_that_missed_a_change_is_refused(spark, target):
     first, second = StoredTable(spark, str(target)), StoredTable(spark, str(target))
     first.overwrite(spark.range(1))
