@@ -1,8 +1,8 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that broadcast only what has a size bound, and stay balanced when a few keys hold most rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and gets one salt for every so many.
@@ -11,6 +11,9 @@ ROWS_PER_SALT = 2_000
 # and is joined whole in the ordinary way.
 HOT_KEY_LIMIT = 10_000
 
+# A word's number and its 64 bits.
+_BYTES_PER_FILTER_WORD = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
@@ -19,11 +22,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, byte_limit: int | None = None) -> bool:
-    """Whether Spark's size estimate is within the limit, by default ``spark.sql.autoBroadcastJoinThreshold``."""
-    if byte_limit is None:
-        byte_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= byte_limit
+    """Whether Spark's size estimate is within the limit, by default the session's."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= (byte_limit or broadcast_limit(rows.sparkSession))
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and some others, without shuffling the rows.
+
+    The keys go into a Bloom filter whose size is fixed by the session's broadcast limit, however many
+    there are. More keys only let more other rows through, so use it where those do no harm.
+    """
+    word_count = broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+    if word_count < 1:
+        return rows
+    word = F.pmod(F.xxhash64(key), word_count)
+    bits = F.expr(f"shiftleft(1L, hash(`{key}`) & 63) | shiftleft(1L, shiftright(hash(`{key}`), 6) & 63)")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def salt(rows: DataFrame, count: Column) -> Column:

@@ -10,7 +10,7 @@ from loanloom.functions.measures import DEFAULT_DAYS, clamp, is_active, overdue_
 from loanloom.operators.grids import fill_steps
 from loanloom.plans.book.credits import credits_with_status, eligible_credits
 from loanloom.plans.book.month_ends import active_book
-from loanloom.plans.book.states import balance_readings, readings
+from loanloom.plans.book.states import balance_readings, of_troubled_credits, readings
 from loanloom.sources.warehouse import Source, open_warehouse
 
 RECOVERY_MONTHS = 24
@@ -57,7 +57,7 @@ def default_survival_curve(spark: SparkSession, source: Source, config: ReportCo
         .where(F.col("disb_date") <= config.last_day)
         .withColumn("observed_to", F.greatest("disb_date", F.least("close_date", F.lit(config.last_day))))
     )
-    in_default = readings(tables.credit_states).where(overdue_beyond(DEFAULT_DAYS))
+    in_default = readings(of_troubled_credits(tables.credit_states, DEFAULT_DAYS)).where(overdue_beyond(DEFAULT_DAYS))
     while_observed = [
         F.col("credit_hub_id") == F.col("defaulter"),
         F.col("valid_from").between(F.col("disb_date"), F.col("observed_to")),
@@ -101,7 +101,7 @@ def default_recovery_curve(spark: SparkSession, source: Source, config: ReportCo
         F.lit(RECOVERY_MONTHS),
     )
     return (
-        balance_readings(tables.credit_states, config.closing_month_end)
+        balance_readings(of_troubled_credits(tables.credit_states, DEFAULT_DAYS), config.closing_month_end)
         .withColumns(
             {
                 "default": F.first(as_default, ignorenulls=True).over(in_order),

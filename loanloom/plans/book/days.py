@@ -11,15 +11,13 @@ from loanloom.functions.ranges import overlaps
 from loanloom.operators.intervals import clip
 from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.states import states_in_force, with_report_names
-from loanloom.sources.warehouse import Warehouse
 
 
-def active_stretches(tables: Warehouse, config: ReportConfig, figures: Sequence[str]) -> DataFrame:
+def active_stretches(states: DataFrame, credits: DataFrame, config: ReportConfig, figures: Sequence[str]) -> DataFrame:
     """The stretches of the period on which an eligible credit owes principal, with the credit's columns.
 
     ``figures`` names the state's columns to keep, and must include ``principal_balance``.
     """
-    in_reach = tables.credit_states.where(overlaps(F.lit(config.first_day), F.lit(config.last_day)))
+    in_reach = states.where(overlaps(F.lit(config.first_day), F.lit(config.last_day)))
     owing = states_in_force(with_report_names(in_reach), figures).where(is_active())
-    credits = eligible_credits(tables.credits, config)
-    return clip(owing, config.first_day, config.last_day).join(credits, "credit_hub_id")
+    return clip(owing, config.first_day, config.last_day).join(eligible_credits(credits, config), "credit_hub_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.config import ReportConfig
 from loanloom.functions.measures import overdue_beyond
 from loanloom.plans.book.credits import eligible_credits
-from loanloom.plans.book.states import readings
+from loanloom.plans.book.states import of_troubled_credits, readings
 from loanloom.sources.warehouse import Warehouse
 
 
@@ -39,5 +39,5 @@ def cut_episodes(credit_readings: DataFrame) -> DataFrame:
 
 def eligible_episodes(tables: Warehouse, config: ReportConfig) -> DataFrame:
     """The episodes of eligible credits over all history, with the credit's columns."""
-    episodes = cut_episodes(readings(tables.credit_states))
+    episodes = cut_episodes(readings(of_troubled_credits(tables.credit_states)))
     return episodes.join(eligible_credits(tables.credits, config), "credit_hub_id")

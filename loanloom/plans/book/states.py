@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.measures import overdue_beyond
 from loanloom.functions.ranges import holds_any_day
 from loanloom.operators.intervals import at_month_ends
+from loanloom.operators.joins import likely_among
 from loanloom.operators.picks import pick_last
 from loanloom.operators.timelines import resolve_overlaps
 
@@ -35,7 +37,15 @@ def dated_states(states: DataFrame) -> DataFrame:
 
 def arrears_postings(states: DataFrame) -> DataFrame:
     """Dated states that show arrears, including those that a correction has since replaced."""
-    return dated_states(states).where(F.col("overdue_days") > 0)
+    return dated_states(states).where(overdue_beyond(0))
+
+
+def of_troubled_credits(states: DataFrame, beyond: int = 0) -> DataFrame:
+    """All states of the credits that ever show over ``beyond`` overdue days, and of a few other credits.
+
+    Most credits never do, so a report on arrears saves most of its sorting and shuffling by starting here.
+    """
+    return likely_among(states, states.where(overdue_beyond(beyond)), "credit_hub_id")
 
 
 def state_starts(states: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from loanloom.operators.graphs import trace_roots
 from loanloom.operators.intervals import join_as_of
 from loanloom.operators.joins import lookup
 from loanloom.plans.book.credits import eligible_credits
-from loanloom.plans.book.states import readings
+from loanloom.plans.book.states import of_troubled_credits, readings
 from loanloom.scratch import materialize
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -70,7 +70,7 @@ def _with_closing_arrears(replaced: DataFrame, states: DataFrame) -> DataFrame:
         F.col("valid_from") < F.col("predecessor_closed"),
     ]
     return (
-        replaced.join(readings(states), before_closure, "left")
+        replaced.join(readings(of_troubled_credits(states)), before_closure, "left")
         .groupBy(*replaced.columns)
         .agg(is_true(F.max_by("overdue_days", "valid_from") > 0).alias("closed_in_arrears"))
     )

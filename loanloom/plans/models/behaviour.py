@@ -11,7 +11,7 @@ from loanloom.learning.scorecard import band
 from loanloom.operators.intervals import join_as_of
 from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.episodes import cut_episodes
-from loanloom.plans.book.states import arrears_postings, month_end_states, readings
+from loanloom.plans.book.states import arrears_postings, month_end_states, of_troubled_credits, readings
 from loanloom.plans.models.training import credit_features, train_and_score
 from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -79,7 +79,7 @@ def cure_propensity_model(
     data_split = F.when(months_ago == 0, "score").when(months_ago <= CURE_TEST_MONTHS, "test").otherwise("train")
     earlier = Window.partitionBy("credit_hub_id").orderBy("episode_no").rowsBetween(Window.unboundedPreceding, -1)
     episodes = (
-        cut_episodes(readings(tables.credit_states, "interest_balance", "overdue_mainsumm_days"))
+        cut_episodes(readings(of_troubled_credits(tables.credit_states), "interest_balance", "overdue_mainsumm_days"))
         .withColumn("earlier_peak", F.max("peak_overdue_days").over(earlier))
         .where(F.col("start_date") <= config.last_day)
         .join(eligible_credits(tables.credits, config), "credit_hub_id")

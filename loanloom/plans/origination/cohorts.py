@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import months_since
 from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, or_zero, overdue_beyond, ratio
+from loanloom.plans.book.states import of_troubled_credits
 from loanloom.plans.marts.issued_credits import issued_rows
 from loanloom.plans.marts.vintage import cohort_states
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
@@ -69,7 +70,7 @@ def with_overdue_months(issued: DataFrame, states: DataFrame, config: ReportConf
     Rows hold that month end's ``principal_balance`` and ``overdue_days`` as in the vintage mart, whose
     other months are never built. A credit without such a month has one row, with nulls.
     """
-    overdue = cohort_states(states, config).where(overdue_beyond(beyond))
+    overdue = cohort_states(of_troubled_credits(states, beyond), config).where(overdue_beyond(beyond))
     own_state = (F.col("credit_hub_id") == F.col("state_credit")) & (F.col("valid_from") >= F.col("disb_date"))
     return issued.join(overdue, own_state, "left").withColumn("mob", months_since("state_month_end", "disb_date"))
 

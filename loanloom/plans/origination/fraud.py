@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.measures import or_zero, overdue_beyond, ratio
+from loanloom.functions.ranges import contains
 from loanloom.functions.text import one_spelling
-from loanloom.operators.joins import join_null_safe
+from loanloom.operators.joins import join_null_safe, likely_among
 from loanloom.plans.book.credits import new_lending
 from loanloom.plans.book.month_ends import current_book
 from loanloom.plans.book.officers import month_end_officers, with_officer_name
@@ -25,8 +26,11 @@ def never_paid_watchlist(spark: SparkSession, source: Source, config: ReportConf
     Each comes with how many instalments have fallen due, who issued it and who is in charge of it now.
     """
     tables, today = open_warehouse(spark, source), config.closing_month_end
+    overdue = tables.credit_states.where(overdue_beyond(0) & contains(F.lit(today)))
+    suspects = overdue.select(F.col("credit_hub_id").alias("hub_id"))
+    officers = month_end_officers(likely_among(tables.officer_history, suspects, "hub_id"), config, [today])
     schedules = (
-        due_dates(tables.payment_schedule)
+        due_dates(likely_among(tables.payment_schedule, suspects, "hub_id"))
         .groupBy("credit_hub_id")
         .agg(F.min("pay_date").alias("first_pay_date"), F.count_if(F.col("pay_date") <= today).alias("due"))
     )
@@ -34,7 +38,7 @@ def never_paid_watchlist(spark: SparkSession, source: Source, config: ReportConf
         current_book(tables, config)
         .where(overdue_beyond(0) & (F.col("principal_balance") == F.col("disbursed_amount")))
         .join(schedules, "credit_hub_id", "left")
-        .join(month_end_officers(tables.officer_history, config, [today]).drop("month_end"), "credit_hub_id", "left")
+        .join(officers.drop("month_end"), "credit_hub_id", "left")
     )
     return with_officer_name(listed, tables.bank_users).select(
         "credit_hub_id",

@@ -26,7 +26,8 @@ def daily_credit_snapshots(
     """
     tables = open_warehouse(spark, source)
     figures = ["principal_balance", "interest_balance", "overdue_days"]
-    stretches = active_stretches(tables, config, figures).select("credit_hub_id", "valid_from", "valid_to", *figures)
+    active = active_stretches(tables.credit_states, tables.credits, config, figures)
+    stretches = active.select("credit_hub_id", "valid_from", "valid_to", *figures)
     officers = officer_spells(tables.officer_history, config, needed=(config.first_day, config.last_day))
     pieces = split_by_month(overlay(stretches, officers, "credit_hub_id"), REPORT_MONTH)
     named = with_officer_name(arrange_for_writing(pieces, REPORT_MONTH), tables.bank_users)
@@ -47,7 +48,7 @@ def daily_portfolio(spark: SparkSession, source: Source, config: ReportConfig =
     tables, cell = open_warehouse(spark, source), ["snapshot_date", "branch_id"]
     edges = F.expr("stack(2, valid_from, 1, principal_balance, valid_to, -1, -principal_balance)")
     changes = (
-        active_stretches(tables, config, ["principal_balance", "overdue_days"])
+        active_stretches(tables.credit_states, tables.credits, config, ["principal_balance", "overdue_days"])
         .select("branch_id", "overdue_days", edges.alias("snapshot_date", "credits", "principal_balance"))
         .groupBy(*cell)
         .agg(

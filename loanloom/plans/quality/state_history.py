@@ -8,7 +8,7 @@ from loanloom.functions.dates import in_period, months_since
 from loanloom.functions.measures import SERIOUS_ARREARS_DAYS
 from loanloom.operators.timelines import merge_equal_runs, uncovered
 from loanloom.plans.book.credits import eligible_credits
-from loanloom.plans.book.states import readings, states_in_force
+from loanloom.plans.book.states import of_troubled_credits, readings, states_in_force
 from loanloom.sources.warehouse import Source, open_warehouse
 
 
@@ -51,6 +51,7 @@ def overdue_counter_breaks(spark: SparkSession, source: Source, config: ReportCo
     if it rose by more than the days that passed, so the arrears were missing from earlier reports.
     """
     tables = open_warehouse(spark, source)
+    states = of_troubled_credits(tables.credit_states, SERIOUS_ARREARS_DAYS)
     figures = ["valid_from", "overdue_days", "principal_balance", "interest_balance"]
     previous = F.lag(F.struct(*figures)).over(Window.partitionBy("credit_hub_id").orderBy("valid_from"))
     days, days_before = F.col("overdue_days").cast("long"), F.col("previous.overdue_days")
@@ -62,7 +63,7 @@ def overdue_counter_breaks(spark: SparkSession, source: Source, config: ReportCo
         (days > SERIOUS_ARREARS_DAYS) & too_fast, "jumped"
     )
     return (
-        readings(tables.credit_states.where(F.col("valid_from") <= config.last_day), "interest_balance")
+        readings(states.where(F.col("valid_from") <= config.last_day), "interest_balance")
         .withColumn("previous", previous)
         .where(in_period("valid_from", config) & finding.isNotNull())
         .join(eligible_credits(tables.credits, config), "credit_hub_id")

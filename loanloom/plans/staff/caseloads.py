@@ -9,7 +9,7 @@ from loanloom.operators.timelines import merge_equal_runs, overlay
 from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.days import active_stretches
 from loanloom.plans.book.officers import month_end_officers, officer_spells, officer_tenures, with_officer_name
-from loanloom.plans.book.states import month_end_states
+from loanloom.plans.book.states import month_end_states, of_troubled_credits
 from loanloom.sources.warehouse import Source, open_warehouse
 
 
@@ -65,7 +65,8 @@ def unattended_arrears(spark: SparkSession, source: Source, config: ReportConfig
     user counts as none. Both dates are inclusive.
     """
     tables, bounds = open_warehouse(spark, source), ["credit_hub_id", "valid_from", "valid_to"]
-    overdue = active_stretches(tables, config, ["principal_balance", "overdue_days"]).where(overdue_beyond(0))
+    states, figures = of_troubled_credits(tables.credit_states), ["principal_balance", "overdue_days"]
+    overdue = active_stretches(states, tables.credits, config, figures).where(overdue_beyond(0))
     officers = officer_spells(tables.officer_history, config, needed=(config.first_day, config.last_day))
     unattended = overlay(overdue.select(*bounds, "branch_id"), officers, "credit_hub_id").where(F.isnull("user_hub_id"))
     return merge_equal_runs(unattended, "credit_hub_id", ["branch_id"]).select(

@@ -11,7 +11,7 @@ from loanloom.operators.intervals import join_as_of
 from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.episodes import eligible_episodes
 from loanloom.plans.book.officers import in_collection, officer_spells, officer_tenures
-from loanloom.plans.book.states import balance_readings
+from loanloom.plans.book.states import balance_readings, of_troubled_credits
 from loanloom.sources.warehouse import Source, open_warehouse
 
 
@@ -38,7 +38,7 @@ def collection_effectiveness(spark: SparkSession, source: Source, config: Report
             for moment, name in enumerate(("opening", "final"))
         ]
 
-    history = balance_readings(tables.credit_states, config.last_day)
+    history = balance_readings(of_troubled_credits(tables.credit_states), config.last_day)
     return (
         join_as_of(key_days, history, "credit_hub_id", "day", "valid_from")
         .groupBy(*case)

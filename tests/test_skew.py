@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanloom.operators.graphs import connected_components, trace_roots
-from loanloom.operators.joins import join_null_safe, lookup
+from loanloom.operators.joins import join_null_safe, likely_among, lookup
 from loanloom.operators.running import with_preceding
 from loanloom.scratch import materialize, temporary_steps
 from tests.compare import assert_same_rows, tuples
@@ -39,6 +39,15 @@ def test_a_salted_lookup_spreads_a_hot_key_that_comes_from_one_file(cluster, lop
     assert largest_task_share(lookup(lopsided, names, ["key"], rows_per_salt=100)) < 0.3
 
 
+@pytest.mark.parametrize("limit, most_kept", [("1m", 1100), ("8k", 2000), ("16", 100_000), ("-1", 100_000)])
+def test_the_key_filter_loses_no_wanted_row_however_small_it_is(spark, configure, limit, most_kept):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.range(-50_000, 50_000)
+    kept = likely_among(rows, rows.where("id % 100 = 0"), "id")
+    assert kept.where("id % 100 = 0").count() == 1000
+    assert kept.count() <= most_kept
+
+
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
 def test_running_aggregates_equal_a_plain_window(cluster, lopsided, configure, partitions):
     configure("spark.sql.shuffle.partitions", partitions, cluster)
