@@ -3,14 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.text import parse_as
-
 # A failed cast costs an exception inside Spark, so the pattern itself admits only days that exist.
 _COMMON_DAY = r"[0-9]{4}-(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 _LEAP_DAY = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)-02-29"
 _DAY = rf"(?!0000)(?:{_COMMON_DAY}|{_LEAP_DAY})"
-# Groups: opening bracket, lower date, upper date, closing bracket. An open bound matches no date.
-_RANGE_TEXT = rf"\A([\[(])(?:({_DAY})|-infinity)?,(?:({_DAY})|infinity)?([\])])\z"
+_RANGE_TEXT = rf"\A[\[(](?:{_DAY}|-infinity)?,(?:{_DAY}|infinity)?[\])]\z"
 
 
 def holds_any_day() -> Column:
@@ -35,19 +32,15 @@ def parse_range(text: Column) -> Column:
     Returns a struct of ``empty``, ``valid_from`` and ``valid_to``; the bounds of an empty range are
     null. The struct itself is null for malformed text, impossible dates and reversed bounds.
     """
-    written = F.struct(
-        parse_as(F.regexp_extract(text, _RANGE_TEXT, 2), "date").alias("lower"),
-        parse_as(F.regexp_extract(text, _RANGE_TEXT, 3), "date").alias("upper"),
-        text.alias("text"),
-    )
-    # Passing the bounds through a one-element array parses each once, not once per use.
-    return F.when(text.rlike(_RANGE_TEXT) | (text == "empty"), F.transform(F.array(written), _as_range)[0])
 
+    def bound(start: int, next_to_bracket: int) -> Column:
+        is_date = F.substring(text, next_to_bracket, 1).between("0", "9")
+        return F.when(is_date, F.substring(text, start, len("yyyy-MM-dd")).cast("date"))
 
-def _as_range(written: Column) -> Column:
-    lower, upper, text = written["lower"], written["upper"], written["text"]
+    lower, upper = bound(2, 2), bound(-11, -2)
     valid_from = F.date_add(lower, text.startswith("(").cast("int"))
     valid_to = F.date_add(upper, text.endswith("]").cast("int"))
     empty = F.coalesce(valid_to <= valid_from, text == "empty")
     bounds = [F.when(~empty, valid_from).alias("valid_from"), F.when(~empty, valid_to).alias("valid_to")]
-    return F.when(F.coalesce(lower <= upper, F.lit(True)), F.struct(empty.alias("empty"), *bounds))
+    if_in_order = F.when(F.coalesce(lower <= upper, F.lit(True)), F.struct(empty.alias("empty"), *bounds))
+    return F.when(text.rlike(_RANGE_TEXT) | (text == "empty"), if_in_order)

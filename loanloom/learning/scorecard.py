@@ -16,8 +16,9 @@ from loanloom.functions.measures import or_zero
 from loanloom.scratch import cached, materialize
 from loanloom.sinks.tables import StoredTable
 
-# Spark's solver takes this many coefficients. Rarer bins score 0, like those not seen in training.
-MAX_BINS = 4096
+# Each task of the solver sums a matrix of bins by bins, so only this many get points of their own.
+# Rarer bins score 0, like those not seen in training.
+MAX_BINS = 1024
 # Rounding the points removes the noise that the order of floating-point sums leaves in a fit.
 POINT_DECIMALS = 6
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanloom.operators.grids import side_by_side
 from loanloom.operators.picks import pick_last
 
 # Day numbers that stand for open bounds.
@@ -128,23 +129,22 @@ def overlay(intervals: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
 
 
 def uncovered(expected: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """The stretches of each key's one ``expected`` range that none of its ``intervals`` covers."""
-    covers = (
-        intervals.select(key, *_day_numbers())
-        .where(F.col("_start") < F.col("_end"))
-        .groupBy(key, "_start")
-        .agg(F.max("_end").alias("_end"), F.lit(False).alias("_expected"))
-    )
-    # The time before and after the expected range counts as covered, so every gap lies between two rows.
-    outside = F.array(
-        F.struct(F.lit(_ALWAYS).alias("_start"), F.col("_start").alias("_end")),
-        F.struct(F.col("_end").alias("_start"), F.lit(_NEVER).alias("_end")),
-    )
-    margins = expected.select(key, *_day_numbers()).select(key, F.inline(outside), F.lit(True).alias("_expected"))
-    before = _earlier(Window.partitionBy(key).orderBy("_start"))
+    """The longest stretches of each key's one ``expected`` range that none of its ``intervals`` covers.
+
+    A range counts +1 on its first day and -1 on the day after its last. Where one range hands over to
+    the next these cancel, so only the few days on which the cover changes are brought together by key.
+    """
+
+    def edges(ranges: DataFrame, count: str) -> DataFrame:
+        not_empty = ranges.select(key, *_day_numbers()).where(F.col("_start") < F.col("_end"))
+        return not_empty.select(key, F.expr("stack(2, _start, 1, _end, -1)").alias("_day", count))
+
+    in_order = Window.partitionBy(key).orderBy("_day")
+    is_gap = (F.sum("_expected").over(in_order) > 0) & (F.sum("_covers").over(in_order) == 0)
     return (
-        covers.unionByName(margins)
-        .withColumns({"_covered_to": F.max("_end").over(before), "_expected": F.max("_expected").over(before)})
-        .where(F.col("_expected") & (F.col("_covered_to") < F.col("_start")))
-        .select(key, *_date_bounds("_covered_to", "_start"))
+        side_by_side([key, "_day"], edges(expected, "_expected"), edges(intervals, "_covers"))
+        .where((F.col("_expected") != 0) | (F.col("_covers") != 0))
+        .withColumns({"_is_gap": is_gap, "_next_day": F.lead("_day").over(in_order)})
+        .where("_is_gap")
+        .select(key, *_date_bounds("_day", "_next_day"))
     )

@@ -1,6 +1,6 @@
 """The batch jobs, grouped by subject.
 
 A job is a function of ``(spark, source)`` that returns a DataFrame. Most also take a ``config``, and
-those that write take a ``target`` folder. The ``sql`` folder beside a job's module states the same
+those that write take a ``target`` folder. The ``.sql`` file of a job's name states the same
 result in plain SQL, which the tests compare it with.
 """

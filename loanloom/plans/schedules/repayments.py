@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.config import DEFAULTS, ReportConfig, end_of_month
 from loanloom.functions.dates import month_start
 from loanloom.functions.measures import MONEY_TOTAL, clamp, or_zero, positive_part, running_total, total
-from loanloom.operators.intervals import at_month_ends
+from loanloom.operators.intervals import join_in_force
 from loanloom.plans.book.month_ends import active_book, current_book
 from loanloom.plans.book.payments import schedule_rows
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -50,10 +50,11 @@ def schedule_arrears(spark: SparkSession, source: Source, config: ReportConfig =
     a dated schedule have no row.
     """
     tables = open_warehouse(spark, source)
+    scheduled = _scheduled_balances(tables.payment_schedule, config)
     excess = F.col("principal_balance") - F.col("scheduled_balance")
     return (
-        active_book(tables, config)
-        .join(_scheduled_balances(tables.payment_schedule, config), ["credit_hub_id", "month_end"])
+        join_in_force(active_book(tables, config), scheduled, "credit_hub_id", "month_end")
+        .where(F.col("scheduled_balance").isNotNull())
         .select(
             "credit_hub_id",
             "month_end",
@@ -68,7 +69,7 @@ def schedule_arrears(spark: SparkSession, source: Source, config: ReportConfig =
 
 
 def _scheduled_balances(payment_schedule: DataFrame, config: ReportConfig) -> DataFrame:
-    """``scheduled_balance`` and ``next_pay_date`` of every credit with a dated schedule, at every month end."""
+    """A gapless timeline of ``scheduled_balance`` and ``next_pay_date`` per credit, right at every month end."""
     # Whatever is due before the first month end, or after the last, is pooled into one month each.
     due_month = clamp(F.last_day("pay_date"), config.opening_month_end, end_of_month(config.last_day, 1))
     months = (
@@ -84,16 +85,15 @@ def _scheduled_balances(payment_schedule: DataFrame, config: ReportConfig) -> Da
         F.sum("principal").over(backwards).alias("to_come"),
         F.lag("first_due").over(backwards).isNull().alias("is_last"),
     )
-    until_due = F.struct(
-        F.col("earlier_due").alias("valid_from"), F.col("first_due").alias("valid_to"), "to_come"
-    )
+    until_due = F.struct(F.col("earlier_due").alias("valid_from"), F.col("first_due").alias("valid_to"), "to_come")
     ever_after = F.struct(
         F.col("first_due").alias("valid_from"), F.lit(None).alias("valid_to"), F.lit(None).alias("to_come")
     )
     ranges = F.when(F.col("is_last"), F.array(until_due, ever_after)).otherwise(F.array(until_due))
-    return at_month_ends(linked.select("credit_hub_id", F.inline(ranges)), config.book_month_ends).select(
+    return linked.select("credit_hub_id", F.inline(ranges)).select(
         "credit_hub_id",
-        "month_end",
+        "valid_from",
+        "valid_to",
         or_zero("to_come").cast(MONEY_TOTAL).alias("scheduled_balance"),
         F.col("valid_to").alias("next_pay_date"),
     )
