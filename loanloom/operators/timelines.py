@@ -41,21 +41,21 @@ def resolve_overlaps(intervals: DataFrame, key: str, tie_break: Sequence[str], v
     An older, longer range comes back into force when a newer one ends. Returns ``key``,
     ``valid_from``, ``valid_to`` and ``values``, one row for each stretch that a range is in force.
     """
-    # Each range has its turn from its own start to the next start. If it ends before its turn does,
-    # older ranges fill the rest; only those that outlive their direct successor can still be there.
-    in_order = Window.partitionBy(key).orderBy("_start", *tie_break)
-    this = F.struct(F.col("_end").alias("_until"), *values)
+    # The ranges of a start day have their turn until the next start. If all of them end before that,
+    # older ones fill the rest; only starts that outreach their direct successor can still have any.
+    in_order = Window.partitionBy(key).orderBy("_start")
     turns = (
-        _contenders(intervals, key, tie_break, values)
+        _by_start(intervals, key, tie_break, values)
         .withColumns(
             {
                 "_turn_end": F.lead("_start", default=_NEVER).over(in_order),
-                "_outlives": F.col("_end") > F.lead("_end").over(in_order),
+                "_left_over": F.when(F.col("_reach") > F.lead("_reach").over(in_order), F.col("_ranges")),
             }
         )
-        .withColumn("_waiting", F.collect_list(F.when(F.col("_outlives"), this)).over(_earlier(in_order)))
+        .withColumn("_waiting", F.collect_list("_left_over").over(_earlier(in_order)))
     )
-    claimants = F.when(F.col("_end") < F.col("_turn_end"), F.array_append("_waiting", this)).otherwise(F.array(this))
+    falls_short = F.col("_reach") < F.col("_turn_end")
+    claimants = F.when(falls_short, F.concat(F.flatten("_waiting"), "_ranges")).otherwise(F.col("_ranges"))
     claims = (
         turns.select(key, "_start", "_end", "_turn_end", F.posexplode(claimants).alias("_strength", "_claim"))
         .where(F.col("_claim._until") >= F.col("_end"))
@@ -71,16 +71,27 @@ def resolve_overlaps(intervals: DataFrame, key: str, tie_break: Sequence[str], v
     )
 
 
-def _contenders(intervals: DataFrame, key: str, tie_break: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The ranges that no better range with the same start covers entirely, partitioned by ``key``."""
+def _by_start(intervals: DataFrame, key: str, tie_break: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key and start day, partitioned by key.
+
+    ``_ranges`` has the best range for each end day, weakest first, so the calendar bounds its length.
+    ``_end`` is the end of the strongest and ``_reach`` that of the longest.
+    """
     ranges = intervals.select(key, *_day_numbers(), *tie_break, *values).where(F.col("_start") < F.col("_end"))
-    better = _earlier(Window.partitionBy(key, "_start").orderBy(*map(F.desc, tie_break)))
+    weakest_first = Window.partitionBy(key, "_start").orderBy(*tie_break)
+    same_start = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         pick_last(ranges, [key, "_start", "_end"], tie_break)
         .repartition(key)
-        .withColumn("_covered_to", F.max("_end").over(better))
-        .where(F.isnull("_covered_to") | (F.col("_covered_to") < F.col("_end")))
-        .drop("_covered_to")
+        .select(
+            key,
+            "_start",
+            "_end",
+            F.collect_list(F.struct(F.col("_end").alias("_until"), *values)).over(same_start).alias("_ranges"),
+            F.max("_end").over(same_start).alias("_reach"),
+            F.lead("_end").over(weakest_first).isNull().alias("_is_strongest"),
+        )
+        .where("_is_strongest")
     )
 
 

@@ -69,6 +69,18 @@ def test_resolved_overlaps_give_each_day_to_its_winner(timeline, in_force):
     assert value_by_day(timeline.collect()) == in_force
 
 
+def test_one_key_with_many_thousands_of_nested_ranges_is_resolved(spark):
+    nested = spark.range(500 * 60).selectExpr(
+        "1 AS key",
+        "date_add(DATE '2023-07-01', 2 * int(id DIV 60)) AS valid_from",
+        "int(id % 60) + 1 AS length",
+        "date_add(valid_from, length) AS valid_to",
+        "-length AS shortness",
+    )
+    stretches = resolve_overlaps(nested, "key", ["shortness"], ["length"]).groupBy("length").count()
+    assert tuples(stretches) == [(length, 500 if length <= 2 else 1) for length in range(1, 61)]
+
+
 def test_merged_runs_keep_every_day_and_cannot_be_merged_further(timeline, in_force):
     runs = merge_equal_runs(timeline, "key", ["value"]).collect()
     assert value_by_day(runs) == in_force
