@@ -169,7 +169,8 @@ class KeyedTable(StoredTable):
         folders, columns = self.folders, list(on or self.key)
         if self.partition_by and not on:
             folders = self._folders_of(row[0] for row in rows.select(self.partition_by).distinct().collect())
-        return self._newest_rows(folders).join(rows.select(*columns).distinct(), columns, "left_semi")
+        all_writes = self._read(folders).join(rows.select(*columns).distinct(), columns, "left_semi")
+        return pick_last(all_writes, self.key, [_WRITE]).drop(_WRITE)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace ``rows``, which hold each key once."""
