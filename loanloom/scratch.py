@@ -1,23 +1,26 @@
 """Intermediate results that outlive the loss of an executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.files import Location
-from loanloom.session import is_single_machine
+from loanloom.session import is_single_machine, overridden
 
 _own_steps: ContextVar[list[str]] = ContextVar("own_steps")
 
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a session that runs in one process may go without the setting. It works in the application's
+    own folder, which Spark removes when the session ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -25,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_machine(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,16 +36,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/loanloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back. The shuffle files behind them are released at once."""
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
     This cuts the lineage, fixes anything that depends on sampling, and gives the planner the true
     size of the rows in place of an estimate that compounds with every join of a loop.
+    ``lasting`` rows stay when an enclosing ``temporary_steps`` block ends.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    _own_steps.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = store(rows, path)
+    if not lasting:
+        _own_steps.get([]).append(path)
+    return stored
 
 
 @contextmanager

@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs. The results do not depend on them."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +37,10 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_override_lock = threading.Lock()
+_override_users: Counter[tuple[int, str]] = Counter()
+_overridden_values: dict[tuple[int, str], str] = {}
+
 
 def is_single_machine(master: str) -> bool:
     """Whether a master URL such as ``local[8]`` runs all tasks in one process."""
@@ -50,3 +57,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block. Of overlapping threads, the last one restores it."""
+    key = id(spark), name
+    with _override_lock:
+        _overridden_values.setdefault(key, spark.conf.get(name))
+        _override_users[key] += 1
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _override_lock:
+            _override_users[key] -= 1
+            if not _override_users[key]:
+                del _override_users[key]
+                spark.conf.set(name, _overridden_values.pop(key))
