@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.files import Location
 from loanloom.session import is_single_machine, overridden
 
-_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+# For each open ``temporary_steps`` block, innermost first, the folders that it will remove.
+_own_steps: ContextVar[tuple[list[str], ...]] = ContextVar("own_steps", default=())
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,19 +49,20 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
 
     This cuts the lineage, fixes anything that depends on sampling, and gives the planner the true
     size of the rows in place of an estimate that compounds with every join of a loop.
-    ``lasting`` rows stay when an enclosing ``temporary_steps`` block ends.
+    ``lasting`` rows are the result of the innermost ``temporary_steps`` block, and outlive it.
     """
     path = new_folder(rows.sparkSession, "step")
     stored = store(rows, path)
-    if not lasting:
-        _own_steps.get([]).append(path)
+    if owners := _own_steps.get()[1 if lasting else 0 :]:
+        owners[0].append(path)
     return stored
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the folders that ``materialize`` has created inside it, and no others."""
-    token = _own_steps.set(made_here := [])
+    made_here: list[str] = []
+    token = _own_steps.set((made_here, *_own_steps.get()))
     try:
         yield
     finally:

@@ -1,10 +1,13 @@
 """A Spark session with the settings that suit these jobs. The results do not depend on them."""
 
+import shutil
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Read when Spark starts.
@@ -37,7 +40,7 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_override_lock = threading.Lock()
+_lock = threading.Lock()
 _override_users: Counter[tuple[int, str]] = Counter()
 _overridden_values: dict[tuple[int, str], str] = {}
 
@@ -63,15 +66,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block. Of overlapping threads, the last one restores it."""
     key = id(spark), name
-    with _override_lock:
+    with _lock:
         _overridden_values.setdefault(key, spark.conf.get(name))
         _override_users[key] += 1
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _override_lock:
+        with _lock:
             _override_users[key] -= 1
             if not _override_users[key]:
                 del _override_users[key]
                 spark.conf.set(name, _overridden_values.pop(key))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application, so that Python tasks run without installing it."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "shipped", f"{package.name}-library")
+    with _lock:
+        if package.is_dir() and not archive.with_suffix(".zip").exists():
+            spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
