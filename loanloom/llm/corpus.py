@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.session import ship_library
+
 # The Spark type of ``document_key``.
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 
@@ -13,6 +15,8 @@ _HASH_RANGE = 1 << 62
 
 
 def read_corpus_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, in a session whose executors are ready to run the operators on it."""
+    ship_library(spark)
     return spark.read.parquet(f"{os.fspath(folder).rstrip('/')}/{name}.parquet")
 
 

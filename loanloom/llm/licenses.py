@@ -81,7 +81,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         found = F.filter(F.transform(short, lambda line: _digest(line)), lambda digest: digest.isin(list(notices)))
         return F.struct(_digest(lines).alias("digest"), F.array_distinct(found).alias("notices"))
 
-    scanned = docs.select("doc_id", F.inline(F.array(let(_canonical_lines(F.col("text")), digests))))
+    canonical = _canonical_lines(F.coalesce("text", F.lit("")))
+    scanned = docs.select("doc_id", F.inline(F.array(let(canonical, digests))))
     stated = F.array_append(F.transform("notices", lambda digest: license_of_notice[digest]), F.col("license_id"))
     return scanned.join(F.broadcast(known), "digest", "left").select(
         "doc_id",

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import in_fold, read_corpus_table
 from loanloom.llm.decontamination import find_contamination
+from loanloom.llm.extraction import extract_main_text, train_block_labeller
+from loanloom.llm.jaccard import Similarity, jaccard_components
+from loanloom.llm.katz import score_texts, train_katz_model
 from loanloom.llm.language import identify_language, train_language_model
 from loanloom.llm.licenses import scan_licenses
+from loanloom.llm.line_dedup import remove_repeated_lines
 from loanloom.llm.pieces import encode_pieces
 from loanloom.llm.quality import judge_quality
+from loanloom.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,11 +33,36 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model. A seventh of them is held out of training."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(7, 2)
+    model = train_katz_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, the verdict on its source, and whether it is kept."""
     return judge_quality(read_corpus_table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and its abusive clauses. The labels of a fifth of them are held out of training."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = in_fold(5, 0)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "clauses")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, where, and from which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -45,3 +75,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def line_run_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus, and those runs."""
+    return remove_repeated_lines(read_corpus_table(spark, folder, "documents"))
+
+
+def main_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = read_corpus_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, train_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard index of 0.85 on four-word shingles."""
+    return jaccard_components(read_corpus_table(spark, folder, "documents"), Similarity(shingle_words=4, threshold=0.85))
