@@ -32,6 +32,8 @@ class BiLstm:
             "output": drawn(embedding + 2 * hidden, 1),
         }
         biases = {f"{name}_bias": 0 * matrices[name][..., :1, :] for name in ("embed", "gates", "output")}
+        # The forget gates start open, so that far blocks have a say from the first step on.
+        biases["gates_bias"][..., hidden : 2 * hidden] = 2
         return cls(matrices | biases)
 
     def predict(self, inputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -124,24 +124,26 @@ def _batches(examples: list[Example], random: np.random.Generator) -> Iterator[t
 
 
 def _varied(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Example:
-    """A page as other sites might have it: with fewer landmarks, other class names, or the article alone."""
-    markup, classes, furniture, wrapped = random.random(4)
-    kept = np.ones(len(labels), bool)
-    if furniture < 0.15:
-        kept = labels
-    elif markup < 0.2 and furniture < 0.8:
+    """A page as other sites might have it: shorter, with fewer landmarks or none, and with other class names."""
+
+    def sometimes(chance: float) -> bool:
+        return random.random() < chance
+
+    unnamed = random.choice([0, CONTENT.bit_length(), len(LANDMARKS)], p=[0.5, 0.1, 0.4])
+    article_share, furniture_share = random.choice([0, 0.3, 1, 1]), random.choice([0, 0.3, 1, 1, 1])
+    kept = random.random(len(labels)) < np.where(labels, article_share, furniture_share)
+    kept[np.argmax(labels * (1 + vectors[:, _LENGTH]))] = True
+    if unnamed == len(LANDMARKS) and sometimes(0.85):
         # A plain page seldom has prose outside its article.
-        kept = labels | (vectors[:, _LINK_SHARE] > 0.5) | (vectors[:, _LENGTH] < _scaled_length(8))
-    vectors, labels = vectors[kept], labels[kept]
-    if markup < 0.35:
-        unnamed = vectors[:, : len(LANDMARKS) if markup < 0.2 else CONTENT.bit_length()]
-        vectors[unnamed.any(axis=1), list(BIT).index("div")] = wrapped < 0.7
-        unnamed[:] = 0
-    if classes < 0.5:
-        hashed = vectors[:, len(BIT) : PATH_WIDTH]
-        hashed[:] = random.permutation(hashed, axis=1)
-    return vectors, labels
+        kept &= labels | (vectors[:, _LINK_SHARE] > 0.5) | (vectors[:, _LENGTH] < _scaled_length(8))
+    vectors = vectors[kept]
+    vectors[vectors[:, :unnamed].any(axis=1), list(BIT).index("div")] = sometimes(0.7)
+    vectors[:, :unnamed] = 0
+    if sometimes(0.5):
+        classes = vectors[:, len(BIT) : PATH_WIDTH]
+        classes[:] = random.permutation(classes, axis=1) * sometimes(0.5)
+    return vectors, labels[kept]
 
 
 def _scaled_length(words: np.ndarray | int) -> np.ndarray:
-    return np.log(np.minimum(words, 200)) / 3
+    return np.log(np.clip(words, 3, 60) / 10)

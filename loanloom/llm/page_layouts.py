@@ -20,11 +20,12 @@ _TEXT_PATHS = ["p"] * 8 + ["h2", "h3", "h4", "div", "ul li", "blockquote p", "pr
 
 
 def generated_page(random: Random) -> str:
-    """A page of nonsense words whose markup says which part is the article."""
+    """A page of nonsense words, a few of them frequent as in a language, whose markup says which part is the article."""
+    language = random.getrandbits(16)
 
     def words(most: int) -> str:
         count = 1 + int(most * random.random() ** 2)
-        return " ".join(f"{random.getrandbits(random.randint(4, 32)):x}" for _ in range(count))
+        return " ".join(f"{language:x}{int(random.paretovariate(0.3)):x}" for _ in range(count))
 
     def prose(most: int) -> str:
         link = f" <a>{words(3)}</a> {words(9)}" if random.random() < 0.15 else ""
