@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 GRID_STEPS = 20
 MAX_FEATURES = 4
 RESTARTS = 20
-MAX_PASSES = 50
 # Refinement ends when no more than this share of the rows is nearer to another segment's mean.
 SETTLED_SHARE = 0.005
 
@@ -28,12 +27,12 @@ def assign_segments(rows: DataFrame, features: Sequence[str], segments: int) ->
     if len(cells) == 0:
         return rows.withColumn("segment", F.lit(0))
     segment = _nearest(features, _best_start(cells, weights, segments))
-    for _ in range(MAX_PASSES):
+    # A pass that moves rows lowers the sum of squared distances, so the passes come to an end.
+    while True:
         refined = _nearest(features, _group_means(rows, features, segment)[0])
         if rows.where(refined != segment).count() <= SETTLED_SHARE * weights.sum():
-            break
+            return rows.withColumn("segment", segment)
         segment = refined
-    return rows.withColumn("segment", segment)
 
 
 def _group_means(rows: DataFrame, features: Sequence[str], *group: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +67,11 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
+    cost = np.inf
+    while weights @ (distances := _squared_distances(points, centres)).min(axis=1) < cost:
+        nearest, cost = distances.argmin(axis=1), weights @ distances.min(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
+        centres = members @ points / members.sum(axis=1, keepdims=True)
     return centres
 
 

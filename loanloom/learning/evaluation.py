@@ -1,42 +1,36 @@
 """How good a set of probabilities is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.measures import ratio, running_total
-
-# Probabilities that agree to this many decimals count as tied, which bounds the window.
-RANKING_DECIMALS = 4
+from loanloom.functions.measures import ratio
+from loanloom.operators.running import with_preceding
 
 
 def ranking_measures(scored: DataFrame, by: str, label: str, probability: str) -> DataFrame:
-    """Per group of the labelled rows: ROC area, Gini, Kolmogorov-Smirnov distance, Brier score and means."""
+    """Per group of the labelled rows: ROC area, Gini, Kolmogorov-Smirnov distance, Brier score and means.
+
+    The ranking is exact: only equal probabilities tie.
+    """
     levels = (
         scored.where(F.col(label).isNotNull())
-        .groupBy(by, F.round(probability, RANKING_DECIMALS).alias("level"))
-        .agg(
-            F.sum(label).alias("events"),
-            F.sum(1 - F.col(label)).alias("others"),
-            F.sum(probability).alias("expected"),
-            F.sum((F.col(probability) - F.col(label)) ** 2).alias("squared_error"),
-        )
-    )
-    event_share, other_share = (
-        ratio(running_total(count, "level", by), F.sum(count).over(Window.partitionBy(by)))
-        for count in ("events", "others")
+        .groupBy(by, F.col(probability).alias("level"))
+        .agg(F.sum(label).alias("events"), F.sum(1 - F.col(label)).alias("others"))
     )
-    outranked = running_total("others", "level", by) - F.col("others") / 2
-    rows = F.sum("events") + F.sum("others")
+    level, events, others = F.col("level"), F.col("events"), F.col("others")
+    distance = F.abs(ratio("events_before", "events_total") - ratio("others_before", "others_total"))
+    outranked = F.col("others_before") + others / 2
+    rows = F.sum(events + others)
     return (
-        levels.withColumns({"outranked": outranked, "distance": F.abs(event_share - other_share)})
+        with_preceding(levels, [by], ["level"], {"events": events, "others": others})
         .groupBy(by)
         .agg(
             rows.alias("row_count"),
-            ratio(F.sum("events"), rows).alias("mean_label"),
-            ratio(F.sum("expected"), rows).alias("mean_probability"),
-            ratio(F.sum("squared_error"), rows).alias("brier_score"),
-            F.max("distance").alias("ks_distance"),
-            ratio(ratio(F.sum(F.col("events") * F.col("outranked")), F.sum("events")), F.sum("others")).alias("auc"),
+            ratio(F.sum(events), rows).alias("mean_label"),
+            ratio(F.sum((events + others) * level), rows).alias("mean_probability"),
+            ratio(F.sum(events * (1 - level) ** 2 + others * level**2), rows).alias("brier_score"),
+            F.max(distance).alias("ks_distance"),
+            ratio(ratio(F.sum(events * outranked), F.sum(events)), F.sum(others)).alias("auc"),
         )
         .withColumn("gini", 2 * F.col("auc") - 1)
     )

@@ -1,28 +1,31 @@
 """Scorecards: logistic regression on binned features, kept as a table of points that people can read."""
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.measures import or_zero
+from loanloom.functions.measures import clamp, or_zero
+from loanloom.operators.grids import union_all
+from loanloom.operators.joins import lookup
 from loanloom.scratch import cached, materialize
 from loanloom.sinks.tables import StoredTable
 
-# Each task of the solver sums a matrix of bins by bins, so only this many get points of their own.
-# Rarer bins score 0, like those not seen in training.
-MAX_BINS = 1024
+# Features with up to this many bins together are solved at once, with a matrix of bins by bins in each task.
+# Those with more, such as names, take turns with them and are solved bin by bin. Every bin is fitted either way.
+JOINT_BINS = 1024
+# The turns end when none moves a bin's points by more than this.
+SETTLED_POINTS = 0.005
 # Rounding the points removes the noise that the order of floating-point sums leaves in a fit.
 POINT_DECIMALS = 6
 
-_ALL_ROWS = ""
+_BIN_COLUMNS = ["feature", "bin", "cases", "events", "points"]
 
 
 def band(value: Column, edges: Sequence[float]) -> Column:
@@ -37,13 +40,13 @@ def band(value: Column, edges: Sequence[float]) -> Column:
 class Scorecard:
     """The log-odds of an event, as ``base_points`` plus the points of one bin of each feature.
 
-    Every value of a feature, null included, is a bin. ``bins`` has at most ``MAX_BINS`` rows, with the
-    ``bin``, the ``cases`` and ``events`` that it had in training, and its ``points``.
+    Every value of a feature, null included, is a bin, and ``bin_counts`` tells how many each feature has.
+    ``bins`` holds each ``feature`` and ``bin`` with its ``cases`` and ``events`` in training, and its ``points``.
     """
 
-    features: tuple[str, ...]
+    bin_counts: Mapping[str, int]
     base_points: float
-    bins: pa.Table
+    bins: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], prior_spread: float) -> "Scorecard":
@@ -53,56 +56,113 @@ class Scorecard:
         with few cases towards 0, and matters less the more data there is. The rows are read once:
         those with the same bins are added up, and the solver's passes go over the sums.
         """
-        sums = [F.sum(name).alias(name) for name in ("cases", "events")]
-        binned = materialize(rows.groupBy(*features).agg(*sums)).withColumn("bins", F.array(*map(_bin, features)))
-        largest_first = (
-            binned.withColumn("bin", F.explode(F.array_append("bins", _ALL_ROWS)))
-            .groupBy("bin")
-            .agg(*sums)
-            .orderBy(F.desc("cases"), "bin")
-            .limit(MAX_BINS + 1)
-            .toArrow()
-        )
-        all_rows, bins = largest_first[:1], largest_first[1:]
-        cases, events = (sum(all_rows[name].to_pylist()) for name in ("cases", "events"))
+        binned = materialize(rows.groupBy(*features).agg(*_sums()))
+        own_bins = F.array(*[F.struct(F.lit(name).alias("feature"), _bin(name).alias("bin")) for name in features])
+        each_bin = binned.select(F.inline(own_bins), "cases", "events").groupBy("feature", "bin")
+        bins = materialize(each_bin.agg(*_sums()).withColumn("points", F.lit(0.0)))
+        totals = bins.groupBy("feature").agg(F.count("*").alias("bins"), *_sums()).collect()
+        counts = dict.fromkeys(features, 0) | {row.feature: row.bins for row in totals}
+        cases, events = (totals[0].cases, totals[0].events) if totals else (0, 0)
+        base_points = math.log((events + 0.5) / (cases - events + 0.5))
         if 0 < events < cases:
-            # The solver sets the penalty against the rows' total variance.
-            penalty = 1 / (prior_spread**2 * events * (1 - events / cases))
-            base_points, points = _regress(binned, bins["bin"].to_pylist(), penalty)
-        else:
-            base_points, points = math.log((events + 0.5) / (cases - events + 0.5)), np.zeros(len(bins))
-        with_points = bins.append_column("points", pa.array(points.round(POINT_DECIMALS)))
-        return cls(tuple(features), round(base_points, POINT_DECIMALS), with_points)
+            base_points, bins = _solve(
+                cls(counts, base_points, bins), binned, prior_spread, events * (1 - events / cases)
+            )
+        return cls(
+            counts, round(base_points, POINT_DECIMALS), bins.withColumn("points", F.round("points", POINT_DECIMALS))
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
         table = StoredTable(spark, path)
-        bins = table.read().toArrow()
-        return cls(tuple(table.notes["features"]), table.notes["base_points"], bins)
+        return cls(table.notes["bin_counts"], table.notes["base_points"], table.read())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        bins = spark.createDataFrame(self.bins).coalesce(1)
-        StoredTable(spark, path).overwrite(bins, features=self.features, base_points=self.base_points)
+        StoredTable(spark, path).overwrite(self.bins, bin_counts=self.bin_counts, base_points=self.base_points)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the event's ``probability``, and ``<feature>_points`` to explain it."""
-        parts = {f"{name}_points": self._points(name) for name in self.features}
-        log_odds = sum(map(F.col, parts), F.lit(self.base_points))
-        return rows.withColumns(parts).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        """Add the event's ``probability``, and ``<feature>_points`` to explain it. An unseen bin scores 0."""
+        for name, count in self.bin_counts.items():
+            rows = _with_points(rows, name, self.bins.where(F.col("feature") == name), count)
+        return rows.withColumn("probability", _probability(self.base_points, list(self.bin_counts)))
 
-    def _points(self, feature: str) -> Column:
-        own = {row["bin"]: row["points"] for row in self.bins.to_pylist() if row["bin"].partition(": ")[0] == feature}
-        return or_zero(F.try_element_at(F.from_json(F.lit(json.dumps(own)), "map<string,double>"), _bin(feature)))
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("cases", "events")]
 
 
 def _bin(feature: str) -> Column:
     return F.concat_ws(": ", F.lit(feature), F.col(feature).cast("string"))
 
 
-def _regress(binned: DataFrame, bins: list[str], penalty: float) -> tuple[float, np.ndarray]:
-    encoder = CountVectorizerModel.from_vocabulary(bins, inputCol="bins", outputCol="features")
-    vectors = encoder.transform(binned).select("features", (F.col("events") / F.col("cases")).alias("label"), "cases")
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="cases", regParam=penalty, tol=1e-3)
-    with cached(vectors):
+def _sum_of_points(features: Sequence[str]) -> Column:
+    return sum((F.col(f"{name}_points") for name in features), F.lit(0.0))
+
+
+def _probability(base_points: float, features: Sequence[str]) -> Column:
+    return 1 / (1 + F.exp(-base_points - _sum_of_points(features)))
+
+
+def _with_points(rows: DataFrame, feature: str, bins: DataFrame, bin_count: int) -> DataFrame:
+    keyed, points = rows.withColumn("_bin", _bin(feature)), bins.select("bin", "points").toDF("_bin", "_points")
+    if bin_count <= JOINT_BINS:
+        found = keyed.join(F.broadcast(points), "_bin", "left")
+    else:
+        found = lookup(materialize(keyed), points, ["_bin"])
+    return found.withColumn(f"{feature}_points", or_zero("_points")).drop("_bin", "_points")
+
+
+def _solve(start: Scorecard, binned: DataFrame, prior_spread: float, variance: float) -> tuple[float, DataFrame]:
+    """The base points and bins of the highest posterior, by block coordinate descent."""
+    counts, base_points = start.bin_counts, start.base_points
+    by_size = sorted(counts, key=counts.get)
+    joint = [name for name, total in zip(by_size, accumulate(map(counts.get, by_size))) if total <= JOINT_BINS]
+    joint_bins = start.bins.where(F.col("feature").isin(joint))
+    wide = {name: start.bins.where(F.col("feature") == name) for name in by_size[len(joint) :]}
+    rows = binned.withColumns({f"{name}_points": F.lit(0.0) for name in wide})
+    while True:
+        if joint:
+            # The solver sets the penalty against the rows' total variance.
+            penalty = 1 / (prior_spread**2 * variance)
+            base_points, joint_bins = _regress(rows, joint, joint_bins, _sum_of_points(list(wide)), penalty)
+        for name in joint if wide else ():
+            rows = _with_points(rows, name, joint_bins, counts[name])
+        moved = 0.0
+        for name in wide:
+            stepped = materialize(_newton_step(rows, name, _probability(base_points, by_size), prior_spread))
+            # What all of a feature's bins have in common belongs to the base points, which have no prior.
+            mean, largest = stepped.agg(F.avg("points"), F.max(F.abs("step"))).first()
+            wide[name] = stepped.withColumn("points", F.col("points") - mean).select(*_BIN_COLUMNS)
+            rows = _with_points(rows, name, wide[name], counts[name])
+            base_points, moved = base_points + mean, max(moved, largest)
+        if moved <= SETTLED_POINTS:
+            return base_points, union_all([joint_bins, *wide.values()])
+        rows = materialize(rows)
+
+
+def _newton_step(rows: DataFrame, feature: str, probability: Column, prior_spread: float) -> DataFrame:
+    """A feature's bins, each moved one ``step`` towards its best points. No two share a row, so all move at once."""
+    expected, points = F.col("cases") * probability, F.max(f"{feature}_points")
+    slope = F.sum(F.col("events") - expected) - points / prior_spread**2
+    step = clamp(slope / (F.sum(expected * (1 - probability)) + 1 / prior_spread**2), -2, 2)
+    each_bin = rows.groupBy(F.lit(feature).alias("feature"), _bin(feature).alias("bin"))
+    return each_bin.agg(*_sums(), (points + step).alias("points"), step.alias("step"))
+
+
+def _regress(
+    rows: DataFrame, features: Sequence[str], bins: DataFrame, offset: Column, penalty: float
+) -> tuple[float, DataFrame]:
+    """The best base points and ``bins``, of which there are at most ``JOINT_BINS``, given the others' ``offset``."""
+    table = bins.drop("points").toArrow().sort_by("bin")
+    encoder = CountVectorizerModel.from_vocabulary(table["bin"].to_pylist(), inputCol="bins", outputCol="features")
+    label = F.col("events") / F.col("cases")
+    examples = rows.select(
+        F.array(*map(_bin, features)).alias("bins"), label.alias("label"), "cases", offset.alias("offset")
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="cases", offsetCol="offset", regParam=penalty, tol=1e-3
+    )
+    with cached(vectors := encoder.transform(examples).drop("bins")):
         model = regression.fit(vectors)
-    return model.intercept, model.coefficients.toArray()
+    fitted = table.append_column("points", pa.array(model.coefficients.toArray()))
+    return model.intercept, rows.sparkSession.createDataFrame(fitted).coalesce(1)

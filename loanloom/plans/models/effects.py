@@ -9,6 +9,7 @@ from loanloom.functions.labels import is_true
 from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, overdue_beyond, ratio
 from loanloom.learning.scorecard import Scorecard
 from loanloom.operators.transitions import month_pairs
+from loanloom.plans.book.credits import eligible_credits
 from loanloom.plans.book.month_ends import active_book
 from loanloom.scratch import materialize
 from loanloom.sources.warehouse import Source, open_warehouse
@@ -20,18 +21,22 @@ PRIOR_SPREAD = 0.5
 
 
 def vintage_age_period_cohort(
-    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, history_months: int = 36
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, history_months: int | None = None
 ) -> DataFrame:
     """Split the monthly rate of new serious arrears into the effects of age, issue cohort and calendar month.
 
     A credit is at risk in a month if it began the month active and no more than 30 days overdue. There
-    is one row per cohort and month on book, over the credits issued in the last ``history_months``.
+    is one row per cohort and month on book, over all credits, or those issued in the last ``history_months``.
     A high ``cohort_effect`` means weak underwriting in that month; a high ``period_effect`` means hard
     times for credits of every age. See ``split_effects`` for how to read them.
     """
+    tables = open_warehouse(spark, source)
+    if history_months is None:
+        age = months_since(F.lit(config.last_day), F.min("disb_date"))
+        history_months = 1 + eligible_credits(tables.credits, config).agg(F.greatest(age, F.lit(0))).first()[0]
     month_ends = [end_of_month(config.last_day, -back) for back in reversed(range(history_months))]
     book = (
-        active_book(open_warehouse(spark, source), config, month_ends=month_ends)
+        active_book(tables, config, month_ends=month_ends)
         .where(F.col("disb_date").between(month_ends[0].replace(day=1), F.col("month_end")))
         .withColumn("serious", is_true(overdue_beyond(SERIOUS_ARREARS_DAYS)))
     )

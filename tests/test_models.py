@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from loanloom import jobs, read_table
 from loanloom.config import DEFAULTS, end_of_month
+from loanloom.learning import scorecard
 from loanloom.learning.clustering import assign_segments
+from loanloom.learning.evaluation import ranking_measures
 from loanloom.learning.scorecard import Scorecard
 from loanloom.plans.models.anomalies import STEADYING_CREDITS
 from loanloom.plans.models.effects import split_effects
 from loanloom.plans.models.segments import TRAITS
 from tests.compare import run_plain_sql, tuples
 from tests.hostile import hostile_tables
-from tests.rows import credit, write_warehouse
+from tests.rows import credit, state, write_warehouse
 
 # The least area under the ROC curve that makes each score worth using.
 USEFUL_AUC = {"fpd_score_model": 0.62, "early_warning_model": 0.72, "cure_propensity_model": 0.57}
@@ -38,7 +40,7 @@ def test_scores_rank_held_out_rows_and_are_calibrated(spark, samples, target, na
     assert train[probability].mean() == pytest.approx(train.label.mean(), rel=0.01)
 
     measures = read_table(spark, target / name / "measures").where("data_split = 'test'").first()
-    assert (measures.row_count, measures.auc) == (len(test), pytest.approx(auc, abs=0.001))
+    assert (measures.row_count, measures.auc) == (len(test), pytest.approx(auc, abs=1e-12))
 
 
 def test_the_fpd_score_covers_the_mart_and_ignores_later_outcomes(spark, hostile, warehouse):
@@ -133,6 +135,32 @@ def test_a_scorecard_can_be_fitted_on_one_class(spark):
     assert Scorecard.fit(rows, ["kind"], 1.0).score(rows).first().probability == pytest.approx(0.05, abs=1e-6)
 
 
+def test_a_rare_risky_officer_among_thousands_gets_a_high_score(cluster):
+    usual = cluster.range(5000).selectExpr("id AS officer", "id % 7 AS branch", "100 AS cases", "5 AS events")
+    rows = usual.union(cluster.sql("SELECT -1, 0, 99, 90"))
+    scores = dict(tuples(Scorecard.fit(rows, ["officer", "branch"], 0.3).score(rows), "officer", "probability"))
+    assert scores.pop(-1) == pytest.approx(0.556, abs=0.005)
+    assert max(scores.values()) < 0.051
+
+
+@pytest.mark.parametrize("joint_bins", [0, 5])
+def test_solving_bin_by_bin_gives_the_joint_solution(spark, monkeypatch, joint_bins):
+    rows = spark.range(120).selectExpr("id", "id % 40 AS officer", "id % 3 AS term", "50 AS cases")
+    rows = rows.withColumn("events", F.expr("5 + officer % 9 + 2 * term + id % 2"))
+
+    def scores():
+        return dict(tuples(Scorecard.fit(rows, ["officer", "term"], 0.3).score(rows), "id", "probability"))
+
+    at_once = scores()
+    monkeypatch.setattr(scorecard, "JOINT_BINS", joint_bins)
+    assert scores() == pytest.approx(at_once, rel=0.01)
+
+
+def test_tiny_scores_are_ranked_exactly(spark):
+    scored = spark.range(40).selectExpr("'test' AS part", "int(id >= 30) AS label", "id * 1e-9 AS chance")
+    assert tuples(ranking_measures(scored, "part", "label", "chance"), "auc", "gini", "ks_distance") == [(1, 1, 1)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_each_credit_is_in_its_nearest(spark, samples, target, scale):
     credits = jobs.repayment_behaviour_segments(spark, samples / scale, target=target).toPandas()
@@ -171,6 +199,13 @@ def test_fewer_distinct_points_than_segments_is_no_problem(spark):
     assert tuples(assign_segments(points, ["x"], 6)) == [(0.0, 0), (0.0, 0), (1.0, 1)]
 
 
+def test_segments_are_refined_until_no_row_would_move(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.learning.clustering.SETTLED_SHARE", 0)
+    found = assign_segments(spark.range(300).selectExpr("pow(id / 300, 3) AS x"), ["x"], 3).toPandas()
+    distances = np.abs(found.x.to_numpy()[:, None] - found.groupby("segment").x.mean().to_numpy())
+    assert (distances.argmin(axis=1) == found.segment).all()
+
+
 def test_a_weak_cohort_is_told_from_a_hard_month(spark):
     def cell(cohort, age):
         odds = 0.01 * (2 if cohort == 4 else 1) * (3 if cohort + age == 9 else 1)
@@ -208,6 +243,11 @@ def test_the_effects_rest_on_credits_that_began_the_month_performing(spark, host
     assert tuples(found, "disb_month", "month_end", "at_risk_count", "new_arrears_count") == expected
 
 
+def test_the_effects_reach_back_to_the_oldest_cohort(spark, warehouse):
+    source = warehouse(credits=[credit(1, "2021-03-05")], credit_states=[state(1, "2021-03-05", "2021-04-10")])
+    assert tuples(jobs.vintage_age_period_cohort(spark, source), "disb_month", "mob") == [("2021-03-01", 1)]
+
+
 def test_only_a_departure_from_both_history_and_peers_is_an_anomaly(spark, warehouse):
     def closes_at_once(office, month, number):
         always_high, bad_everywhere, out_of_line = office == 1, month == 3, (office, month) == (2, 7)
