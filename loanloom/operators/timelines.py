@@ -1,8 +1,8 @@
 """Turn overlapping date ranges into a timeline with at most one row per key and day.
 
-The work follows the number of ranges, not their length: nothing is expanded to days. Ranges with
-equal bounds are reduced to one before any window, so what a key brings into a task is bounded by
-the calendar however often it was posted.
+The work follows the number of ranges, not their length: nothing is expanded to days. Ranges are
+reduced before any window, so a key brings at most one row per day into a task, however often it
+was posted.
 """
 
 from collections.abc import Sequence
@@ -40,58 +40,61 @@ def resolve_overlaps(intervals: DataFrame, key: str, tie_break: Sequence[str], v
 
     An older, longer range comes back into force when a newer one ends. Returns ``key``,
     ``valid_from``, ``valid_to`` and ``values``, one row for each stretch that a range is in force.
+    Ranges without a key are left out.
+
+    The ranges of each start day compete on their own, so a key with very many is spread over many
+    tasks. Between start days, all that matters is how far each one's longest range reaches.
     """
-    # The ranges of a start day have their turn until the next start. If all of them end before that,
-    # older ones fill the rest; only starts that outreach their direct successor can still have any.
-    in_order = Window.partitionBy(key).orderBy("_start")
-    turns = (
-        _by_start(intervals, key, tie_break, values)
-        .withColumns(
-            {
-                "_turn_end": F.lead("_start", default=_NEVER).over(in_order),
-                "_left_over": F.when(F.col("_reach") > F.lead("_reach").over(in_order), F.col("_ranges")),
-            }
-        )
-        .withColumn("_waiting", F.collect_list("_left_over").over(_earlier(in_order)))
-    )
-    falls_short = F.col("_reach") < F.col("_turn_end")
-    claimants = F.when(falls_short, F.concat(F.flatten("_waiting"), "_ranges")).otherwise(F.col("_ranges"))
-    claims = (
-        turns.select(key, "_start", "_end", "_turn_end", F.posexplode(claimants).alias("_strength", "_claim"))
-        .where(F.col("_claim._until") >= F.col("_end"))
-        .select(key, "_start", "_strength", F.least("_claim._until", "_turn_end").alias("_to"), "_claim.*")
+    ranges = intervals.select(key, *_day_numbers(), *tie_break, *values)
+    distinct = pick_last(
+        ranges.where(F.isnotnull(key) & (F.col("_start") < F.col("_end"))), [key, "_start", "_end"], tie_break
     )
+    strongest_first = Window.partitionBy(key, "_start").orderBy(*map(F.desc, tie_break), F.desc("_end"))
+    pieces = distinct.withColumn("_from", F.greatest("_start", F.max("_end").over(_earlier(strongest_first))))
 
-    # Within a turn, a claim starts where the stronger ones leave off.
-    stronger = _earlier(Window.partitionBy(key).orderBy("_start", F.desc("_strength")))
+    # A range without a row in the join is never interrupted, and its null bounds cut nothing.
     return (
-        claims.withColumn("_from", F.greatest("_start", F.max("_to").over(stronger)))
-        .where(F.col("_from") < F.col("_to"))
-        .select(key, *_date_bounds("_from", "_to"), *values)
+        pieces.join(_turns(pieces.where(F.col("_from") < F.col("_end")), key), [key, "_start"], "left")
+        .withColumn("_turn", F.explode_outer("_turns"))
+        .withColumns({"_from": F.greatest("_from", "_turn._start"), "_end": F.least("_end", "_turn._end")})
+        .where(F.col("_from") < F.col("_end"))
+        .select(key, *_date_bounds("_from", "_end"), *values)
     )
 
 
-def _by_start(intervals: DataFrame, key: str, tie_break: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key and start day, partitioned by key.
+def _turns(ranges: DataFrame, key: str) -> DataFrame:
+    """For each start day that a later one interrupts, its ``_turns``: the stretches that no later one covers."""
+    starts = ranges.groupBy(key, "_start").agg(F.max("_end").alias("_end"))
+    in_order = Window.partitionBy(key).orderBy("_start")
+    span, following = F.struct("_start", "_end"), F.col("_following")
 
-    ``_ranges`` has the best range for each end day, weakest first, so the calendar bounds its length.
-    ``_end`` is the end of the strongest and ``_reach`` that of the longest.
-    """
-    ranges = intervals.select(key, *_day_numbers(), *tie_break, *values).where(F.col("_start") < F.col("_end"))
-    weakest_first = Window.partitionBy(key, "_start").orderBy(*tie_break)
-    same_start = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("_start"), end.alias("_end"))
+
+    def sweep(swept: Column, later: Column) -> Column:
+        """Note the gap before a later span, and move on to the end of what is covered."""
+        has_gap = (later["_start"] > swept["covered"]) & (swept["covered"] < F.col("_end"))
+        gaps = F.when(has_gap, F.array_append(swept["gaps"], stretch(swept["covered"], later["_start"])))
+        return F.struct(
+            F.greatest(swept["covered"], later["_end"]).alias("covered"), gaps.otherwise(swept["gaps"]).alias("gaps")
+        )
+
+    first_turn = F.array(stretch(F.col("_start"), following["_start"]))
+    all_turns = F.aggregate(
+        F.filter("_spans", lambda other: other["_start"] > following["_start"]),
+        F.struct(following["_end"], first_turn).cast(
+            "struct<covered: int, gaps: array<struct<_start: int, _end: int>>>"
+        ),
+        sweep,
+        lambda swept: F.array_append(swept["gaps"], stretch(swept["covered"], F.col("_end"))),
+    )
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        pick_last(ranges, [key, "_start", "_end"], tie_break)
-        .repartition(key)
+        starts.withColumns({"_following": F.lead(span).over(in_order), "_spans": F.collect_list(span).over(whole_key)})
+        .where(following["_start"] < F.col("_end"))
         .select(
-            key,
-            "_start",
-            "_end",
-            F.collect_list(F.struct(F.col("_end").alias("_until"), *values)).over(same_start).alias("_ranges"),
-            F.max("_end").over(same_start).alias("_reach"),
-            F.lead("_end").over(weakest_first).isNull().alias("_is_strongest"),
+            key, "_start", F.when(F.col("_end") > following["_end"], all_turns).otherwise(first_turn).alias("_turns")
         )
-        .where("_is_strongest")
     )
 
 

@@ -3,8 +3,10 @@
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from loanloom.operators.intervals import (
     at_month_ends,
@@ -17,6 +19,7 @@ from loanloom.operators.intervals import (
     split_by_month,
 )
 from loanloom.operators.timelines import merge_equal_runs, overlay, resolve_overlaps, uncovered
+from loanloom.scratch import materialize
 from tests.compare import tuples
 
 KEYS = range(40)
@@ -81,6 +84,25 @@ def test_one_key_with_many_thousands_of_nested_ranges_is_resolved(spark):
     assert tuples(stretches) == [(length, 500 if length <= 2 else 1) for length in range(1, 61)]
 
 
+def test_long_ranges_that_keep_coming_back_are_resolved_in_many_tasks(cluster):
+    nested = cluster.range(400 * 400).selectExpr(
+        "int(id DIV 400) AS first", "int(1300 - first - id % 400) AS after", "id"
+    )
+    short = cluster.range(400).selectExpr("int(400 + 2 * id) AS first", "first + 1 AS after", "-1 - id")
+    spans = nested.union(short)
+    expected = np.full(1300, None)
+    for first, after, number in sorted(spans.collect(), key=lambda row: (row.first, row.id)):
+        expected[first:after] = number
+
+    bounds = [F.date_from_unix_date("first").alias("valid_from"), F.date_from_unix_date("after").alias("valid_to")]
+    ranges = materialize(spans.select(F.lit(1).alias("key"), *bounds, "id", F.col("id").alias("rank")))
+    resolved = resolve_overlaps(ranges, "key", ["rank"], ["id"])
+    found = resolved.select(F.unix_date("valid_from"), F.unix_date("valid_to"), "id", F.spark_partition_id()).collect()
+    by_day = sorted((day, number) for first, after, number, _ in found for day in range(first, after))
+    assert by_day == list(enumerate(expected))
+    assert len({task for *_, task in found}) > 4
+
+
 def test_merged_runs_keep_every_day_and_cannot_be_merged_further(timeline, in_force):
     runs = merge_equal_runs(timeline, "key", ["value"]).collect()
     assert value_by_day(runs) == in_force
