@@ -1,7 +1,7 @@
 """The report period and the bank's business rules, shared by all jobs."""
 
 import calendar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 # Product codes that the bank leaves out of risk reporting.
@@ -52,6 +52,10 @@ class ReportConfig:
         if len(edges) < 2 or list(edges) != sorted(set(edges)):
             raise ValueError(f"bucket_edges must be positive and rising: {self.bucket_edges}")
 
+    def with_lead_in(self, months: int) -> "ReportConfig":
+        """The same settings for a period that starts so many months earlier, for measures that look back."""
+        return replace(self, first_day=end_of_month(self.first_day, -months).replace(day=1))
+
     @property
     def month_ends(self) -> list[date]:
         """The last day of every month that the period touches."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.dates import month_number
 from loanloom.functions.measures import or_zero, ratio, total
 from loanloom.operators.transitions import month_pairs
 from loanloom.plans.book.month_ends import active_book
@@ -35,14 +36,16 @@ def bucket_flows_with_exits(spark: SparkSession, source: Source, config: ReportC
 
 
 def roll_rate_backtest(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
-    """Forecast each month's buckets per product from the earlier months' moves, and compare with what happened.
+    """Forecast each month's buckets per product from the moves of the year before, and compare with what happened.
 
-    It tells how far ``bucket_forecast`` can be trusted: a ``forecast_error`` that keeps its sign means
-    that the product's roll rates are drifting. Credits that enter in a month are on neither side.
+    Each forecast pools as many months as the period has, like ``bucket_forecast``, and so tells how far
+    that can be trusted: a ``forecast_error`` that keeps its sign means that the product's roll rates are
+    drifting. Credits that enter in a month are on neither side.
     """
+    pooled_months = len(config.month_ends)
     goals = F.explode(F.lit(chain_states(config)))
     moves = (
-        bucket_flows_with_exits(spark, source, config)
+        bucket_flows_with_exits(spark, source, config.with_lead_in(pooled_months))
         .where(F.col("from_state") != "entry")
         .withColumn("forecast_state", goals)
         .groupBy("month_end", "product_id", "from_state", "forecast_state")
@@ -53,14 +56,14 @@ def roll_rate_backtest(spark: SparkSession, source: Source, config: ReportConfig
     )
     earlier = (
         Window.partitionBy("product_id", "from_state", "forecast_state")
-        .orderBy("month_end")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .orderBy(month_number("month_end"))
+        .rangeBetween(-pooled_months, -1)
     )
     stays = (F.col("from_state") == F.col("forecast_state")).cast("double")
     chance = F.coalesce(ratio(F.sum("moved").over(earlier), F.sum("starting").over(earlier)), stays)
     return (
         moves.withColumn("expected", F.col("starting") * chance)
-        .where(F.col("month_end") > config.month_ends[0])
+        .where(F.col("month_end") > config.opening_month_end)
         .groupBy("month_end", "product_id", "forecast_state")
         .agg(F.sum("expected").alias("expected_credits"), F.sum("moved").alias("actual_credits"))
         .withColumn("forecast_error", F.col("actual_credits") - F.col("expected_credits"))

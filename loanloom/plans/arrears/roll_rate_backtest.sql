@@ -1,8 +1,11 @@
--- uses: credit_month_pairs
+-- uses: two_year_book
 WITH moves AS (
-    SELECT month_end, product_id, opening_bucket, coalesce(closing_bucket, 'exit') AS goal
-    FROM credit_month_pairs
-    WHERE opening_bucket IS NOT NULL
+    SELECT
+        last_day(was.month_end + 1) AS month_end, was.product_id, was.bucket AS opening_bucket,
+        coalesce(now.bucket, 'exit') AS goal
+    FROM two_year_book AS was
+    LEFT JOIN two_year_book AS now
+        ON now.credit_hub_id = was.credit_hub_id AND now.month_end = last_day(was.month_end + 1)
 ),
 guesses AS (
     SELECT
@@ -10,10 +13,11 @@ guesses AS (
         (
             SELECT avg((goal = forecast_state)::INT)
             FROM moves
-            WHERE product_id = this.product_id AND opening_bucket = this.opening_bucket AND month_end < this.month_end
+            WHERE product_id = this.product_id AND opening_bucket = this.opening_bucket
+                AND date_diff('month', month_end, this.month_end) BETWEEN 1 AND 12
         ) AS chance
     FROM (SELECT *, unnest(['0', '1-30', '31-60', '61-90', '90+', 'exit']) AS forecast_state FROM moves) AS this
-    WHERE month_end >= '2025-08-01'
+    WHERE month_end BETWEEN '2025-07-01' AND '2026-06-30'
 )
 SELECT
     month_end, product_id, forecast_state,

@@ -1,7 +1,12 @@
--- uses: active_book
+-- uses: two_year_book
 WITH branches AS (
-    SELECT month_end, branch_id, sum(principal_balance) AS owed, sum(over_30) AS over_30, sum(over_90) AS over_90
-    FROM active_book
+    SELECT
+        month_end,
+        branch_id,
+        sum(principal_balance) AS owed,
+        sum(if(overdue_days > 30, principal_balance, 0)) AS over_30,
+        sum(if(overdue_days > 90, principal_balance, 0)) AS over_90
+    FROM two_year_book
     GROUP BY ALL
 )
 SELECT
@@ -14,4 +19,5 @@ SELECT
     max(now.over_90 / was.owed) FILTER (date_diff('month', was.month_end, now.month_end) = 4) AS lagged_par90
 FROM branches AS now
 JOIN branches AS was ON was.branch_id IS NOT DISTINCT FROM now.branch_id
+WHERE now.month_end >= '2025-06-30'
 GROUP BY ALL

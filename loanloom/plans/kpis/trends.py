@@ -19,16 +19,18 @@ def lagged_portfolio_at_risk(spark: SparkSession, source: Source, config: Report
     """PAR 30 and PAR 90 per branch, also against the book of two and four months earlier.
 
     New credits cannot be far overdue yet, so fast growth lowers the ordinary PAR while quality falls.
-    The lagged rates divide by the book that the arrears came from; they are null until that is known.
+    The lagged rates divide by the book that the arrears came from; they are null if there was none.
     """
-    branches = at_risk(month_end_book(open_warehouse(spark, source), config), by=["branch_id"])
+    book = month_end_book(open_warehouse(spark, source), config.with_lead_in(max(LAG_MONTHS.values())))
+    branches = at_risk(book, by=["branch_id"])
     by_month = Window.partitionBy("branch_id").orderBy(month_number("month_end"))
 
     def lagged(level: str) -> Column:
         book_then = F.sum("principal_balance").over(by_month.rangeBetween(-LAG_MONTHS[level], -LAG_MONTHS[level]))
         return ratio(f"{level}_balance", book_then).alias(f"lagged_{level}")
 
-    return branches.select("month_end", "branch_id", "principal_balance", *LAG_MONTHS, *map(lagged, LAG_MONTHS))
+    rates = branches.select("month_end", "branch_id", "principal_balance", *LAG_MONTHS, *map(lagged, LAG_MONTHS))
+    return rates.where(F.col("month_end") >= config.opening_month_end)
 
 
 def par_change_attribution(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:
