@@ -7,7 +7,7 @@ Every job takes a session and the location of the warehouse tables and returns a
 from loanloom.config import ReportConfig
 from loanloom.plans.marts.catalog import register_marts
 from loanloom.session import build_session
-from loanloom.sinks.tables import read_table
+from loanloom.sinks.tables import read_table, superseded_folders
 from loanloom.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from loanloom.streaming.runner import Pace
 
@@ -20,4 +20,5 @@ __all__ = [
     "build_session",
     "read_table",
     "register_marts",
+    "superseded_folders",
 ]

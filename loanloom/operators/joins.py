@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 # A key with more rows than this is hot, and gets one salt for every so many.
 ROWS_PER_SALT = 2_000
@@ -11,8 +12,12 @@ ROWS_PER_SALT = 2_000
 # and is joined whole in the ordinary way.
 HOT_KEY_LIMIT = 10_000
 
+# Up to this many wanted keys are handed to a scan one by one; of more, only the lowest and the highest.
+PUSHED_KEY_LIMIT = 1_000
+
 # A word's number and its 64 bits.
 _BYTES_PER_FILTER_WORD = 16
+_SALT_COLUMNS = 5
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,12 +54,30 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that share the columns ``on`` with any of ``wanted``, which should be cheap to read again.
+
+    The wanted values of the first column also filter the scan, so files that are sorted by it are mostly
+    skipped. Null matches null.
+    """
+    first = F.col(on[0])
+    values = [row[0] for row in wanted.select(first).distinct().take(PUSHED_KEY_LIMIT + 1)]
+    if len(values) > PUSHED_KEY_LIMIT:
+        possible = first.between(*wanted.agg(F.min(first), F.max(first)).first()) | first.isNull()
+    else:
+        possible = first.isin([value for value in values if value is not None]) | first.isNull() & F.lit(None in values)
+    return join_null_safe(rows.where(possible), wanted.select(*on).distinct(), on, "left_semi")
+
+
 def salt(rows: DataFrame, count: Column) -> Column:
     """A number below ``count`` that spreads the rows evenly.
 
     The input partition separates even exact copies. Nothing is random, so a retried task salts alike.
+    Only a few narrow columns go into it, so that the others can still be pruned from the scan.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), count).cast("int")
+    narrow = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, DateType))]
+    hashed = [f"`{name}`" for name in narrow[:_SALT_COLUMNS]]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), count).cast("int")
 
 
 def lookup(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.files import Location
-from loanloom.operators.joins import salt
+from loanloom.operators.joins import among, salt
 from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, new_folder
 
@@ -41,6 +41,22 @@ def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     return (KeyedTable(spark, table.path, table.key) if table.key else table).read()
 
 
+def superseded_folders(spark: SparkSession, path: str | os.PathLike) -> list[str]:
+    """The folders of a stored table that its current version no longer reads, for a retention job to expire.
+
+    The library leaves that to their owner, since a reader that opened an earlier version may still need
+    them. A write in progress is never listed.
+    """
+    table = StoredTable(spark, os.fspath(path))
+    data, in_use, unused = f"{table.path}/data", {folder.partition("/")[0] for folder in table.folders}, []
+    for write in Location(spark, data).names(f"{_WRITE}=*"):
+        if write in in_use:
+            unused += [f"{write}/{name}" for name in Location(spark, f"{data}/{write}").names("*=*")]
+        elif write < _write_name(table.version + 1):
+            unused.append(write)
+    return [f"{data}/{folder}" for folder in unused if folder not in table.folders]
+
+
 def arrange_for_writing(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather each partition into a few even slices, which Spark splits further until they are file-sized."""
     sliced = rows.withColumn("_slice", salt(rows, F.lit(_SLICES_PER_PARTITION)))
@@ -113,7 +129,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
         number = self.version + 1
-        written = self._write(rows, f"{_WRITE}=v{number:010d}-{uuid.uuid4().hex}")
+        written = self._write(rows, f"{_write_name(number)}-{uuid.uuid4().hex}")
         version = _Version(number, rows.schema.jsonValue(), self.key, [*kept, *written], notes)
         self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version), indent=1))
         self._version = version
@@ -121,9 +137,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         path = f"{self.path}/data/{folder}"
         if self.partition_by is None:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(path)
             return [folder]
         arranged = rows if self.arranged else arrange_for_writing(rows, self.partition_by)
+        if self.key:
+            arranged = arranged.sortWithinPartitions(self.partition_by, *self.key)
         arranged.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Location(self.spark, path).names(f"{self.partition_by}=*")]
 
@@ -140,6 +158,7 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, whose upserts write what they change, not what it holds.
 
+    Files are sorted by key, so a search for a few keys skips most of them.
     An upsert adds a layer of files that readers lay over the older rows. A partition on which more
     than ``max_layers`` have piled up is rewritten as one; a key must always fall in the same partition.
     A row whose optional ``is_deleted`` column is true hides its key from readers but stays stored, so
@@ -162,29 +181,37 @@ class KeyedTable(StoredTable):
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, deleted ones included, that share their key or the columns ``on`` with ``rows``.
+        """The stored rows, deleted ones included, that share their key, or its columns ``on``, with ``rows``.
 
-        A search by key opens only the partitions that occur in ``rows``.
+        A search by key opens only the partitions that occur in ``rows``, which are read several times.
         """
-        folders, columns = self.folders, list(on or self.key)
+        folders = self.folders
         if self.partition_by and not on:
             folders = self._folders_of(row[0] for row in rows.select(self.partition_by).distinct().collect())
-        all_writes = self._read(folders).join(rows.select(*columns).distinct(), columns, "left_semi")
-        return pick_last(all_writes, self.key, [_WRITE]).drop(_WRITE)
+        return pick_last(among(self._read(folders), rows, on or self.key), self.key, [_WRITE]).drop(_WRITE)
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Insert or replace ``rows``, which hold each key once."""
+    def upsert(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key once, and return them as written."""
+        earlier = self.folders
         self.append(rows, **notes)
+        written = self._read(self._folders_except(earlier)).drop(_WRITE)
         crowded = [folder for pile in _piles(self.folders) if len(pile) > self.max_layers for folder in pile]
         if crowded:
             self._commit(self._newest_rows(crowded), self._folders_except(crowded), notes)
+        return written
 
     def merge(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Like ``upsert``, but a stored row stays if it is higher by ``order`` than the new one."""
-        if self.exists:
-            arrived = materialize(rows)
-            rows = pick_last(arrived.unionByName(self.matching(arrived)), self.key, order).select(*rows.columns)
-        self.upsert(rows)
+        """Like ``upsert``, but a stored row stays unless the new one is higher by ``order``."""
+        self.upsert(self.newer_rows(rows, order))
+
+    def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Those of ``rows``, which hold each key once, that are new or higher by ``order`` than the stored row."""
+        if not self.exists:
+            return rows
+        arrived = materialize(rows)
+        stored = self.matching(arrived).select(*self.key, F.struct(*order).alias("_stored"))
+        is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
+        return arrived.join(stored, self.key, "left").where(is_newer).select(*rows.columns)
 
     def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
         piles = _piles(folders)
@@ -197,6 +224,10 @@ class KeyedTable(StoredTable):
         return rows.drop(_WRITE)
 
 
+def _write_name(version: int) -> str:
+    return f"{_WRITE}=v{version:010d}"
+
+
 def _piles(folders: Sequence[str]) -> list[list[str]]:
     """The folders of each partition, oldest first."""
     by_partition: dict[str, list[str]] = {}

@@ -1,10 +1,11 @@
 """Stored tables change in one step and write no more than they must."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from loanloom import read_table
+from loanloom import read_table, superseded_folders
 from loanloom.sinks.tables import KeyedTable, StoredTable
 from tests.compare import tuples
 from tests.stops import stopped_at
@@ -64,3 +65,13 @@ def test_a_merge_lets_no_older_row_replace_or_revive_a_newer_one(spark, target,
     table.merge(rows((1, JULY, 5, False), (2, JULY, 5, True), (3, JULY, 5, False)), order=["value"])
     table.merge(rows((1, JULY, 4, False), (2, JULY, 4, False), (3, JULY, 6, False), (4, AUGUST, 1, False)), ["value"])
     assert tuples(table.read(), "key", "value") == [(1, 5), (3, 6), (4, 1)]
+
+
+def test_superseded_folders_are_all_those_that_the_table_no_longer_reads(spark, target, rows):
+    table = StoredTable(spark, str(target), partition_by="month")
+    for value in (1, 2):
+        table.overwrite(rows((1, JULY, value, False), (2, AUGUST, value, False)))
+    table.replace_partitions(rows((2, AUGUST, 3, False)), [AUGUST])
+    superseded = {file for folder in superseded_folders(spark, target) for file in Path(folder).rglob("*.parquet")}
+    in_use = {Path(file.removeprefix("file://")) for file in table.read().inputFiles()}
+    assert len(superseded) == 3 and superseded == set(target.rglob("*.parquet")) - in_use
