@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.concurrency import run_together
 from loanloom.operators.joins import lookup
 from loanloom.operators.picks import pick_last
-from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target, target_folder
+from loanloom.sinks.tables import DELETED, KeyedTable, Target, target_folder
 from loanloom.sources.schemas import CREDITS
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -68,18 +68,23 @@ def stored_credits(credits: DataFrame, folder: str) -> KeyedTable:
     return table
 
 
+def unapplied_versions(credits: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The deciding version of each credit in ``changes``, if it is newer than the one in ``stored_credits``."""
+    return credits.newer_rows(newest_versions(change_versions(changes)), VERSION_ORDER)
+
+
 def credit_changes_merge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply the feed's inserts, updates and deletes to the stored credits, and return those left.
 
-    Changes with any other ``op`` go to ``credit_changes_quarantine``. A change that is older than
-    the one last applied to its credit has no effect, also in a later run.
+    Changes with any other ``op`` join those of earlier feeds in ``credit_changes_quarantine``. A change
+    that is older than the one last applied to its credit has no effect, also in a later run.
     """
     tables, folder = open_warehouse(spark, source), target_folder(spark, target)
-    quarantine = StoredTable(spark, f"{folder}/credit_changes_quarantine")
+    quarantine = KeyedTable(spark, f"{folder}/credit_changes_quarantine", key=["change_id"])
     table, _ = run_together(
         spark,
         partial(stored_credits, tables.credits, folder),
-        partial(quarantine.overwrite, tables.credit_changes.where(~has_known_op())),
+        partial(quarantine.upsert, tables.credit_changes.where(~has_known_op()).distinct()),
     )
     table.merge(newest_versions(change_versions(tables.credit_changes)), VERSION_ORDER)
     return table.read().drop("changed_at")

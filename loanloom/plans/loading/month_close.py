@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.measures import SERIOUS_ARREARS_DAYS, total
+from loanloom.operators.grids import union_all
 from loanloom.operators.intervals import at_month_ends
 from loanloom.operators.picks import pick_last
 from loanloom.plans.book.credits import eligible_credits
@@ -32,20 +33,32 @@ def month_close_restatement(
     """Close the open months, and show per branch how late and corrected states have restated them.
 
     Closing appends each credit's figures, as known three days after the month end, to the table
-    ``closed_months``; a closed month is never written again. ``close_through`` leaves later month
-    ends open and out of the result.
+    ``closed_months``; a closed month is never written again. A month is closed once a state has been
+    loaded after that cut-off; until then it is reported on what is known so far, and not stored.
+    ``close_through`` instead closes the month ends up to that day at once, and leaves out later ones.
+    Closed months cannot be compared under other excluded products, so those need a new target.
     """
     tables = open_warehouse(spark, source)
     due = [day for day in config.book_month_ends if close_through is None or day <= close_through]
     if not due:
         raise ValueError(f"no month of the period has ended by {close_through}")
     closed = StoredTable(spark, f"{target_folder(spark, target)}/closed_months", partition_by="month_end")
+    excluded = sorted(config.excluded_products)
+    if closed.notes.get("excluded_products", excluded) != excluded:
+        raise ValueError(f"{closed.path} was closed without the products {closed.notes['excluded_products']}")
+
     done = closed.notes.get("month_ends", [])
-    still_open = [day for day in due if day.isoformat() not in done]
-    if still_open:
-        closed.append(_as_reported(tables, config, still_open), month_ends=[*done, *map(str, still_open)])
+    last_ripe = close_through or _last_month_past_cutoff(tables.credit_states)
+    pending = [day for day in due if day.isoformat() not in done]
+    if ripe := [day for day in pending if day <= last_ripe]:
+        closed.append(
+            _as_reported(tables, config, ripe), month_ends=[*done, *map(str, ripe)], excluded_products=excluded
+        )
+    views = [closed.read().where(F.col("month_end").isin(due))] if closed.exists else []
+    if still_open := pending[len(ripe) :]:
+        views.append(_as_reported(tables, config, still_open))
 
-    reported = _view(closed.read().where(F.col("month_end").isin(due)), "reported")
+    reported = _view(union_all(views), "reported")
     final = _view(month_end_book(tables, config, month_ends=due), "final")
     branch = F.when(F.isnull("final"), F.col("reported_branch")).otherwise(F.col("final_branch"))
     return (
@@ -61,6 +74,11 @@ def month_close_restatement(
     )
 
 
+def _last_month_past_cutoff(states: DataFrame) -> date:
+    """Month ends up to this day have a state that was loaded after their closing day."""
+    return states.agg(F.date_sub(F.to_date(F.max("loaded_at")), CLOSING_DAY + 1)).first()[0] or date.min
+
+
 def _as_reported(tables: Warehouse, config: ReportConfig, month_ends: list[date]) -> DataFrame:
     span = [day for day in config.book_month_ends if month_ends[0] <= day <= month_ends[-1]]
     in_time = F.to_date("loaded_at") <= F.date_add("month_end", CLOSING_DAY)

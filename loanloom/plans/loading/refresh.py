@@ -4,23 +4,24 @@ A mart remembers the settings that it was built with, and is built anew if they
 """
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import datetime, time
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
-from loanloom.functions.dates import in_period, month_start, wall_clock
+from loanloom.functions.dates import wall_clock
 from loanloom.functions.labels import is_true
 from loanloom.functions.measures import total
-from loanloom.functions.ranges import holds_any_day
 from loanloom.operators.grids import side_by_side
 from loanloom.plans.book.credits import credits_with_status, issued_in_period
 from loanloom.plans.loading.credit_changes import (
     apply_versions,
     change_versions,
     credits_in_reach,
-    newest_versions,
+    stored_credits,
+    unapplied_versions,
 )
 from loanloom.plans.marts.issued_credits import ISSUED_CREDITS
 from loanloom.plans.marts.mart import REPORT_MONTH
@@ -31,7 +32,7 @@ from loanloom.plans.marts.portfolio_snapshots import (
     snapshot_states,
 )
 from loanloom.scratch import cached, materialize
-from loanloom.sinks.tables import DELETED, KeyedTable, Target, target_folder
+from loanloom.sinks.tables import StoredTable, Target, target_folder
 from loanloom.sources.warehouse import Source, open_warehouse
 
 _SNAPSHOT_KEY = ["credit_id", "snapshot_date"]
@@ -43,9 +44,19 @@ def _old_and_new(before: DataFrame, after: DataFrame, key: Sequence[str], how: s
     return before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, how)
 
 
+def _apply(differences: DataFrame, mart: StoredTable, key: list[str], **notes: Any) -> None:
+    """Put the ``new`` rows in the place of the ``old`` ones, rewriting only the months that have any."""
+    both_months = F.explode(F.array(f"old.{REPORT_MONTH}", f"new.{REPORT_MONTH}"))
+    months = [month for (month,) in differences.select(both_months).distinct().collect() if month]
+    if months or mart.notes != notes:
+        stored = mart.read()
+        kept = stored.where(F.col(REPORT_MONTH).isin(months)).join(differences, key, "left_anti")
+        added = differences.where(F.isnotnull("new")).select(*key, "new.*")
+        mart.replace_partitions(kept.unionByName(added).select(*stored.columns), months, **notes)
+
+
 def _issued_by_hub_id(credits: DataFrame, config: ReportConfig) -> DataFrame:
-    issued = issued_in_period(credits_with_status(credits, config), config)
-    return issued.select("credit_hub_id", *ISSUED_CREDITS.columns)
+    return ISSUED_CREDITS.as_stored(issued_in_period(credits_with_status(credits, config), config), "credit_hub_id")
 
 
 def issued_credits_refresh(
@@ -53,29 +64,35 @@ def issued_credits_refresh(
 ) -> DataFrame:
     """Apply the credit change feed to the stored issued-credits mart, and return the rows that changed.
 
-    A backdated, moved or deleted credit can flip the client status of credits that have no change of
-    their own, so the rows of all customers that the feed touches are worked out anew, and no others.
-    The first run stores the mart, keyed by ``credit_hub_id``, as ``issued_credits_current``. A
-    repeated refresh finds nothing to change.
+    The feed is merged into the same stored ``credits`` as by ``credit_changes_merge``, so earlier feeds
+    stay applied. A backdated, moved or deleted credit can flip the client status of credits that have no
+    change of their own, so the rows of all customers that the feed touches are worked out anew, and only
+    months with a changed row are rewritten. A repeated refresh finds nothing to change.
+
+    The mart gains the column ``credit_hub_id``, and records which version of the credits it shows. If
+    they have moved on without it, after a stop or through another job, all of its rows are compared.
     """
-    tables, folder = open_warehouse(spark, source), target_folder(spark, target)
-    mart = KeyedTable(spark, f"{folder}/issued_credits_current", key=["credit_hub_id"])
-    settings = repr(config)
+    tables, folder, settings = open_warehouse(spark, source), target_folder(spark, target), repr(config)
+    credits, mart = stored_credits(tables.credits, folder), ISSUED_CREDITS.table(spark, folder)
     if mart.notes.get("settings") != settings:
-        mart.overwrite(_issued_by_hub_id(tables.credits, config).withColumn(DELETED, F.lit(False)), settings=settings)
-
-    versions = change_versions(tables.credit_changes)
-    changed = versions.select("credit_hub_id", F.lit(True).alias("directly_changed")).distinct()
-    in_reach = materialize(apply_versions(credits_in_reach(tables.credits, versions), newest_versions(versions)))
-    revisited = in_reach.select("credit_hub_id").union(changed.select("credit_hub_id"))
-    before = mart.read().join(revisited, "credit_hub_id", "left_semi")
-    compared = _old_and_new(before, _issued_by_hub_id(in_reach, config), ["credit_hub_id"], "full")
+        mart.overwrite(_issued_by_hub_id(credits.read(), config), settings=settings, credits_version=credits.version)
+
+    versions = materialize(unapplied_versions(credits, tables.credit_changes))
+    if mart.notes["credits_version"] == credits.version:
+        after = materialize(apply_versions(credits_in_reach(credits.read(), versions), versions))
+        revisited = after.select("credit_hub_id").union(versions.select("credit_hub_id"))
+        before = mart.read().join(revisited, "credit_hub_id", "left_semi")
+    else:
+        before, after = mart.read(), apply_versions(credits.read(), versions)
+    compared = _old_and_new(before, _issued_by_hub_id(after, config), ["credit_hub_id"], "full")
     differences = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
 
-    if not differences.isEmpty():
-        mart.upsert(differences.select("credit_hub_id", "new.*", F.isnull("new").alias(DELETED)), settings=settings)
+    if not versions.isEmpty():
+        credits.upsert(versions)
+    _apply(differences, mart, ["credit_hub_id"], settings=settings, credits_version=credits.version)
+    changed = change_versions(tables.credit_changes).select("credit_hub_id", F.lit(True).alias("directly_changed"))
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return differences.join(changed, "credit_hub_id", "left").select(
+    return differences.join(changed.distinct(), "credit_hub_id", "left").select(
         "credit_hub_id",
         action.alias("refresh_action"),
         F.col("old.client_status").alias("old_status"),
@@ -95,10 +112,13 @@ def portfolio_snapshots_refresh(
 ) -> DataFrame:
     """Take newly loaded states into the stored portfolio mart, and report per month what that changed.
 
-    The mart records up to when states have been taken in. If it has no such record yet, it is first
-    built from the states loaded before ``first_load_before``, by default the start of the period's
-    last month. Only months in which a new state starts are rewritten. Stored rows keep the credit and
-    officer that they were written with; changes to those take a rebuild with ``portfolio_snapshots``.
+    The mart records the latest load time that it has seen. The next refresh starts at that very time,
+    since more states may follow with it. A new target is first filled with the states loaded before
+    ``first_load_before``, by default the start of the period's last month; a mart that was stored in
+    another way is compared with all states. Only months with a new or changed row are rewritten.
+
+    Stored rows keep the credit and officer that they were written with; changes to those take a rebuild
+    with ``portfolio_snapshots``.
     """
     tables, settings = open_warehouse(spark, source), repr(config)
     mart = PORTFOLIO_SNAPSHOTS.table(spark, target_folder(spark, target))
@@ -108,24 +128,25 @@ def portfolio_snapshots_refresh(
         return PORTFOLIO_SNAPSHOTS.as_stored(describe_snapshots(snapshot_states(states, config), credits, officers))
 
     with cached(credits, officers):
-        if mart.notes.get("settings") != settings:
+        if not mart.exists:
             cutoff = first_load_before or datetime.combine(config.last_day.replace(day=1), time())
             early = tables.credit_states.where(F.col("loaded_at") < wall_clock(cutoff))
             mart.overwrite(mart_rows(early), settings=settings, loaded_before=cutoff.isoformat())
-        mark = datetime.fromisoformat(mart.notes["loaded_before"])
-        arrived = tables.credit_states.where(F.col("loaded_at") >= wall_clock(mark))
-        # A new state was loaded after every stored one, so it wins its day without a look at the old states.
-        fresh = materialize(mart_rows(arrived))
-
-    start_month = F.when(in_period("valid_from", config) & holds_any_day(), month_start("valid_from"))
-    newest, months = arrived.agg(F.max("loaded_at"), F.collect_set(start_month)).first()
-    before = mart.read()
-    touched = before.where(F.col(REPORT_MONTH).isin(months))
-    if newest is not None:
-        rows = fresh.unionByName(touched.join(fresh, _SNAPSHOT_KEY, "left_anti"))
-        next_mark = newest + timedelta(microseconds=1)
-        mart.replace_partitions(rows, months, settings=settings, loaded_before=next_mark.isoformat())
-    return _monthly_changes(before, mart.read(), _old_and_new(touched, fresh, _SNAPSHOT_KEY, "right"))
+        before, arrived, mark = mart.read(), tables.credit_states, datetime.min
+        if mart.notes.get("settings") == settings:
+            mark = datetime.fromisoformat(mart.notes["loaded_before"])
+            arrived = arrived.where(F.col("loaded_at") >= wall_clock(mark))
+            # No other state was loaded as late as these, so they win their days without a look at the others.
+            fresh = materialize(mart_rows(arrived))
+            months = [month for (month,) in fresh.select(REPORT_MONTH).distinct().collect()]
+            compared = _old_and_new(before.where(F.col(REPORT_MONTH).isin(months)), fresh, _SNAPSHOT_KEY, "right")
+        else:
+            compared = _old_and_new(before, mart_rows(arrived), _SNAPSHOT_KEY, "full")
+        differences = materialize(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
+
+    newest = arrived.agg(F.max("loaded_at")).first()[0] or mark
+    _apply(differences, mart, _SNAPSHOT_KEY, settings=settings, loaded_before=newest.isoformat())
+    return _monthly_changes(before, mart.read(), differences.where(F.isnotnull("new")))
 
 
 def _monthly_changes(before: DataFrame, after: DataFrame, rewritten: DataFrame) -> DataFrame:

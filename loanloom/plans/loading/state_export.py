@@ -15,16 +15,19 @@ from loanloom.sources.state_lines import (
     parse_state_lines,
     rejected_lines,
 )
-from loanloom.sources.warehouse import Source, open_warehouse
+from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
 def load_lines(lines: DataFrame, folder: str) -> list[DataFrame]:
-    """Write the tables ``state_lines`` and ``state_lines_quarantine``, and return both as written."""
+    """Write the table ``state_lines``, add to ``state_lines_quarantine``, and return these lines as written to each.
+
+    The quarantine keeps the rejects of earlier files.
+    """
     spark, parsed = lines.sparkSession, parse_state_lines(lines)
+    typed = StoredTable(spark, f"{folder}/state_lines")
+    quarantine = KeyedTable(spark, f"{folder}/state_lines_quarantine", key=["line_id", "file_name"])
     return run_together(
-        spark,
-        partial(StoredTable(spark, f"{folder}/state_lines").overwrite, accepted_lines(parsed)),
-        partial(StoredTable(spark, f"{folder}/state_lines_quarantine").overwrite, rejected_lines(parsed)),
+        spark, partial(typed.overwrite, accepted_lines(parsed)), partial(quarantine.upsert, rejected_lines(parsed))
     )
 
 
@@ -45,15 +48,19 @@ def state_export_merge(spark: SparkSession, source: Source, target: Target = Non
     last usable line for a state decides it, and only those states are written. Returns the merged
     table; ``merge_action`` tells how each state relates to the warehouse's.
     """
-    tables, folder = open_warehouse(spark, source), target_folder(spark, target)
-    history = KeyedTable(spark, f"{folder}/credit_states", key=["state_id"])
+    return merge_state_lines(open_warehouse(spark, source), target_folder(spark, target)).drop("loaded_at")
+
+
+def merge_state_lines(tables: Warehouse, folder: str) -> DataFrame:
+    """The work of ``state_export_merge``. A merged state has the time of its export as ``loaded_at``."""
+    history = KeyedTable(tables.spark, f"{folder}/credit_states", key=["state_id"])
 
     def store_history() -> None:
         if not history.exists:
             untouched = {"merge_action": F.lit("kept"), DELETED: F.lit(False)}
             history.overwrite(tables.credit_states.distinct().withColumns(untouched))
 
-    (accepted, _), _ = run_together(spark, partial(load_lines, tables.state_export, folder), store_history)
+    (accepted, _), _ = run_together(tables.spark, partial(load_lines, tables.state_export, folder), store_history)
     from_warehouse = history.matching(accepted).where(F.col("merge_action") != "inserted")
     known = from_warehouse.select("state_id", F.lit("updated").alias("merge_action"))
     deciding = pick_last(accepted.drop("file_name"), ["state_id"], ["exported_at", "line_id"])
@@ -65,4 +72,4 @@ def state_export_merge(spark: SparkSession, source: Source, target: Target = Non
             (F.col("line_status") == "empty").alias(DELETED),
         )
     )
-    return history.read().drop("loaded_at")
+    return history.read()
