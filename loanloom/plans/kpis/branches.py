@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
 from loanloom.functions.dates import date_array
-from loanloom.functions.measures import book_size, par_balances, par_shares, ratio, total
+from loanloom.functions.measures import book_size, is_active, par_balances, par_shares, ratio, total
 from loanloom.operators.grids import each_with, side_by_side
+from loanloom.operators.picks import pick_last
 from loanloom.plans.book.credits import eligible_credits, new_lending
-from loanloom.plans.book.month_ends import active_book
 from loanloom.plans.book.reserves import credit_month_reserves, whole_reserve
+from loanloom.plans.book.states import STATE_ORDER
 from loanloom.plans.marts.first_payment_default import with_fpd
-from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
+from loanloom.plans.marts.roll_rate import bucket_moves, month_end_candidates, of_eligible_credits, strongest_candidates
+from loanloom.scratch import materialize
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -55,10 +57,17 @@ def monthly_figures(tables: Warehouse, config: ReportConfig, unit: str) -> DataF
         .groupBy(*cell)
         .agg(total("reserve").alias("reserve_total"))
     )
-    book = active_book(tables, config, month_ends=config.month_ends).groupBy(*cell).agg(*book_size(), *par_balances())
+    candidates = materialize(strongest_candidates(month_end_candidates(tables.credit_states, config, "overdue_days")))
+    book = (
+        pick_last(candidates, ["credit_hub_id", "month_end"], STATE_ORDER, ["principal_balance", "overdue_days"])
+        .where(is_active() & (F.col("month_end") > config.opening_month_end))
+        .join(credits, "credit_hub_id")
+        .groupBy(*cell)
+        .agg(*book_size(), *par_balances())
+    )
     performing = config.buckets[0]
     rolls = (
-        bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config, unit), config)
+        bucket_moves(of_eligible_credits(candidates, tables.credits, config, unit), config)
         .where(F.col("previous_bucket") == performing)
         .groupBy(*cell)
         .agg(

@@ -13,7 +13,7 @@ from loanloom.plans.kpis import measures
 from loanloom.plans.marts.first_payment_default import fpd_rows
 from loanloom.plans.marts.issued_credits import issued_rows
 from loanloom.plans.marts.loan_loss_reserves import reported_reserves
-from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
+from loanloom.plans.marts.roll_rate import roll_rate_rows
 from loanloom.plans.marts.vintage import vintage_rows
 from loanloom.sources.warehouse import Source, open_warehouse
 
@@ -63,7 +63,7 @@ def roll_rate_matrix(spark: SparkSession, source: Source, config: ReportConfig =
     It shows how much of each bucket cures, stays or worsens. Credits that left the book are not in it.
     """
     tables = open_warehouse(spark, source)
-    return measures.roll_matrix(bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config), config))
+    return measures.roll_matrix(roll_rate_rows(tables, config, described_by=()))
 
 
 def vintage_curve(spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS) -> DataFrame:

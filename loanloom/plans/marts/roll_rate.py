@@ -1,52 +1,87 @@
 """The roll-rate mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.dates import date_array
 from loanloom.functions.labels import delinquency_bucket
 from loanloom.operators.intervals import at_month_ends
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import fits_broadcast
 from loanloom.operators.picks import pick_last
-from loanloom.operators.transitions import with_previous_month
 from loanloom.plans.book.credits import credits_with_status, eligible_credits
 from loanloom.plans.book.states import STATE_ORDER, with_report_names
 from loanloom.plans.marts.mart import Mart
+from loanloom.scratch import materialize
 from loanloom.sinks.tables import Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
+DIMENSIONS = ("product_id", "branch_id", "office_id", "client_status")
 
-def numbered_month_ends(states: DataFrame, credits: DataFrame, config: ReportConfig, *described_by: str) -> DataFrame:
-    """The winning state of eligible credits for each business number (``credit_id``) and month end.
+_FIGURES = [*STATE_ORDER, "principal_balance", "overdue_mainsumm_days"]
 
-    The number is the one on the state. Nothing stops a credit from having many numbers, or many credits
-    from sharing one, so states meet their credits in a salted join and compete afterwards.
-    ``described_by`` names the columns to add from the winner's credit, and may include ``client_status``.
-    """
-    figures = ["principal_balance", "overdue_mainsumm_days", *STATE_ORDER]
-    candidates = at_month_ends(with_report_names(states), config.book_month_ends).select(
-        "credit_hub_id", "credit_id", "month_end", *figures
-    )
+
+def month_end_candidates(states: DataFrame, config: ReportConfig, *extras: str) -> DataFrame:
+    """Each state, with its figures and ``extras``, at each of the book's month ends that it holds."""
+    candidates = at_month_ends(with_report_names(states), config.book_month_ends)
+    return candidates.select("credit_hub_id", "credit_id", "month_end", *_FIGURES, *extras)
+
+
+def strongest_candidates(candidates: DataFrame) -> DataFrame:
+    """The only candidates that can win, whether states compete by credit or by business number."""
+    return pick_last(candidates, ["credit_hub_id", "credit_id", "month_end"], STATE_ORDER)
+
+
+def of_eligible_credits(
+    candidates: DataFrame, credits: DataFrame, config: ReportConfig, *described_by: str
+) -> DataFrame:
+    """The candidates of eligible credits, with the credit's columns ``described_by``, such as ``client_status``."""
     prepare = credits_with_status if "client_status" in described_by else eligible_credits
     eligible = prepare(credits, config).select("credit_hub_id", *described_by)
-    described = lookup(candidates, eligible, ["credit_hub_id"], "inner", sized_like=credits)
-    return pick_last(described, ["credit_id", "month_end"], STATE_ORDER, [*figures, *described_by])
+    if fits_broadcast(credits):
+        joined = candidates.join(F.broadcast(eligible), "credit_hub_id")
+    else:
+        # With both sides straight from a shuffle, adaptive execution splits a credit that has very many numbers.
+        joined = strongest_candidates(candidates).join(materialize(eligible), "credit_hub_id")
+    return joined.select("credit_id", "month_end", *_FIGURES, *described_by)
 
 
-def bucket_moves(month_ends: DataFrame, config: ReportConfig) -> DataFrame:
-    """Those of the ``numbered_month_ends`` that follow another, with ``previous_bucket`` and ``current_bucket``."""
-    buckets = month_ends.withColumn("bucket", delinquency_bucket(F.col("overdue_mainsumm_days"), config))
+def bucket_moves(candidates: DataFrame, config: ReportConfig) -> DataFrame:
+    """The winning candidates that follow another, with ``previous_bucket`` and ``current_bucket``.
+
+    States compete by the business number (``credit_id``) on them. One aggregation finds a number's
+    winners of all month ends side by side, so a single shuffle does, and even the hottest number
+    sends it one row from each task.
+    """
+    values = [name for name in candidates.columns if name not in ("credit_id", "month_end", *STATE_ORDER)]
+    winners = [F.max(F.when(F.col("month_end") == day, F.col("state"))) for day in config.book_month_ends]
+    numbers = candidates.withColumn("state", F.struct(*STATE_ORDER, *values)).groupBy("credit_id")
+    months = len(config.month_ends)
+    pairs = F.arrays_zip(
+        date_array(config.month_ends).alias("month_end"),
+        F.slice("winners", 1, months).alias("before"),
+        F.slice("winners", 2, months).alias("now"),
+    )
     return (
-        with_previous_month(buckets, "credit_id", ["bucket"])
-        .where(F.col("previous_bucket").isNotNull())
-        .withColumnRenamed("bucket", "current_bucket")
+        numbers.agg(F.array(*winners).alias("winners"))
+        .select("credit_id", F.inline(pairs))
+        .where(F.isnotnull("before") & F.isnotnull("now"))
+        .select(
+            "credit_id",
+            "month_end",
+            delinquency_bucket(F.col("before.overdue_mainsumm_days"), config).alias("previous_bucket"),
+            delinquency_bucket(F.col("now.overdue_mainsumm_days"), config).alias("current_bucket"),
+            *[f"now.{name}" for name in values],
+        )
     )
 
 
-def roll_rate_rows(tables: Warehouse, config: ReportConfig) -> DataFrame:
+def roll_rate_rows(tables: Warehouse, config: ReportConfig, described_by: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The moves of all eligible credits, each described by the credit of its current state."""
-    described_by = ("product_id", "branch_id", "office_id", "client_status")
-    return bucket_moves(numbered_month_ends(tables.credit_states, tables.credits, config, *described_by), config)
+    candidates = month_end_candidates(tables.credit_states, config)
+    return bucket_moves(of_eligible_credits(candidates, tables.credits, config, *described_by), config)
 
 
 ROLL_RATE = Mart(

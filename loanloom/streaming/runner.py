@@ -90,17 +90,15 @@ def has_taken(table: StoredTable, batch_id: int) -> bool:
     return "batch" in table.notes and table.notes["batch"] >= batch_id
 
 
-def before_and_after(
-    table: KeyedTable, batch: DataFrame, order: Sequence[str], within: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a batch touches, and what takes their place if the highest by ``order`` wins.
+def before_and_after(table: KeyedTable, batch: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with a batch's keys, and what takes their place if the highest by ``order`` wins.
 
-    The batch holds each key once. It touches the rows with its keys, or with its values of ``within``.
+    The batch holds each key once.
     """
     arrived = materialize(batch)
     if not table.exists:
         return arrived.limit(0), arrived
-    before = materialize(table.matching(arrived, within))
+    before = materialize(table.matching(arrived))
     return before, pick_last(arrived.unionByName(before), table.key, order).select(*arrived.columns)
 
 

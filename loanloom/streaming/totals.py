@@ -5,27 +5,22 @@ what they contributed out of the totals and puts in what their successors do. Th
 before the rows, so that a batch which is run again after a stop still finds what it replaces.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.dates import month_end_after
 from loanloom.functions.measures import PAR_DAYS, par_shares, total
 from loanloom.functions.ranges import overlaps
+from loanloom.operators.joins import among, lookup
+from loanloom.operators.picks import pick_last
 from loanloom.plans.book.credits import credits_with_status, eligible_credits
 from loanloom.plans.book.states import STATE_ORDER, month_end_states
 from loanloom.plans.kpis.measures import at_risk, roll_counts
-from loanloom.plans.loading.credit_changes import (
-    VERSION_ORDER,
-    apply_versions,
-    change_versions,
-    credits_in_reach,
-    has_known_op,
-    newest_versions,
-    stored_credits,
-)
-from loanloom.plans.marts.roll_rate import bucket_moves, numbered_month_ends
+from loanloom.plans.loading.credit_changes import apply_versions, has_known_op, stored_credits, unapplied_versions
+from loanloom.plans.marts.roll_rate import bucket_moves, month_end_candidates, of_eligible_credits
 from loanloom.scratch import materialize
-from loanloom.sinks.tables import KeyedTable, StoredTable, Target
+from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 from loanloom.streaming.runner import (
     CATCH_UP,
@@ -66,21 +61,25 @@ def stream_roll_rate_matrix(
 ) -> DataFrame:
     """Keep the roll-rate matrix current as late states and corrections replace earlier ones.
 
-    A state that takes over a month end changes the move into that month and the move out of it, so
-    all moves of the credits in a batch are worked out anew.
+    A state that takes over a month end changes the move into that month and the move out of it. So a
+    batch reads its credits' stored rows of those three months, and writes only the month ends that it wins.
     """
     tables, folder = open_warehouse(spark, source), stream_folder(spark, target, "live_roll_rate_matrix", config)
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["month_end", "previous_bucket", "current_bucket"]
-    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_id", "month_end"])
+    in_force = KeyedTable(spark, f"{folder}/states", key=["credit_id", "month_end"], partition_by="month_end")
 
     def contribution(month_ends: DataFrame) -> DataFrame:
         return roll_counts(bucket_moves(month_ends, config))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        arrived = numbered_month_ends(batch, tables.credits, config)
-        before, after = before_and_after(in_force, arrived, STATE_ORDER, within=["credit_id"])
-        revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
-        in_force.upsert(after)
+        candidates = materialize(month_end_candidates(batch, config))
+        arrived = of_eligible_credits(candidates, among(tables.credits, candidates, ["credit_hub_id"]), config)
+        won = materialize(in_force.newer_rows(pick_last(arrived, in_force.key, STATE_ORDER), STATE_ORDER))
+        around = F.explode(F.array(*[month_end_after("month_end", months) for months in (-1, 0, 1)]))
+        neighbours = won.withColumn("month_end", around)
+        before = materialize(in_force.matching(neighbours)) if in_force.exists else won.limit(0)
+        revise_totals(totals, batch_id, cell, added=contribution(before.unionByName(won)), removed=contribution(before))
+        in_force.upsert(won)
 
     states = _states_in_reach(tables, config, pace, "credit_id", "overdue_mainsumm_days")
     return keep_current(totals, states, take_in, pace)
@@ -93,11 +92,15 @@ def stream_daily_issuance(
 
     A change can also flip the status of the same customer's other credits, so these are counted anew
     with it. Changes with an unknown ``op`` are quarantined, and an old one never undoes a newer one.
+    The credits are stored by their key, beside an index by customer, so a batch reads little of either.
     """
     tables, folder = open_warehouse(spark, source), stream_folder(spark, target, "live_daily_issuance", config)
     totals, cell = StoredTable(spark, f"{folder}/totals"), ["disb_date", "branch_id", "client_status"]
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     current = stored_credits(tables.credits, folder)
+    holders = KeyedTable(spark, f"{folder}/holders", key=["holder", "credit_hub_id"])
+    if not holders.exists:
+        holders.overwrite(_holdings(current.read()))
 
     def contribution(credits: DataFrame) -> DataFrame:
         return (
@@ -110,17 +113,30 @@ def stream_daily_issuance(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         if not has_taken(quarantine, batch_id):
             quarantine.append(batch.where(~has_known_op()), batch=batch_id)
-        _, versions = before_and_after(current, newest_versions(change_versions(batch)), VERSION_ORDER)
-        versions = materialize(versions)
-        before = materialize(credits_in_reach(current.read(), versions))
+        versions = materialize(unapplied_versions(current, batch))
+        losing, gaining = (_holdings(rows.where(~F.col(DELETED))) for rows in (current.matching(versions), versions))
+        touched = materialize(losing.union(gaining))
+        ever_held = materialize(holders.matching(touched, on=["holder"]))
+        held = current.matching(ever_held).where(~F.col(DELETED)).withColumn("holder", _holder())
+        before = materialize(lookup(held, touched.select("holder").distinct(), ["holder"], "left_semi"))
         after = apply_versions(before, versions)
         revise_totals(totals, batch_id, cell, added=contribution(after), removed=contribution(before))
+        holders.upsert(gaining)
         current.upsert(versions)
 
     revise_totals(totals, SETUP_BATCH, cell, added=contribution(current.read()))
     return keep_current(totals, tables.stream("credit_changes", pace.files_per_batch), take_in, pace)
 
 
+def _holder() -> Column:
+    """The customer as a key that is never null. Customers who share one are merely counted anew together."""
+    return F.coalesce("customer_hub_id", F.lit(-1))
+
+
+def _holdings(credits: DataFrame) -> DataFrame:
+    return credits.select(_holder().alias("holder"), "credit_hub_id")
+
+
 def _states_in_reach(tables: Warehouse, config: ReportConfig, pace: Pace, *extras: str) -> DataFrame:
     """Nothing done to a micro-batch reaches the scan, so rows and columns are narrowed on the stream itself."""
     return (

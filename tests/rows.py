@@ -71,7 +71,8 @@ def write_warehouse(folder: Path, **tables: list[Row]) -> Path:
             table_folder.mkdir(parents=True, exist_ok=True)
             schema, rows = to_arrow_schema(layout), tables.get(name, [])
             columns = [[_typed(row.get(field.name), field.type) for row in rows] for field in schema]
-            pq.write_table(pa.table(columns, schema=schema), table_folder / f"{uuid.uuid4().hex}.parquet")
+            file = table_folder / f"{uuid.uuid4().hex}.parquet"
+            pq.write_table(pa.table(columns, schema=schema), file, row_group_size=1000)
     return folder
 
 

@@ -1,6 +1,7 @@
 """The operators that split hot keys: their results stay whole, and their work is really spread."""
 
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,11 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loanloom import ParquetWarehouse, jobs
+from loanloom.config import DEFAULTS
 from loanloom.operators.graphs import connected_components, trace_roots
 from loanloom.operators.joins import join_null_safe, likely_among, lookup
 from loanloom.operators.running import with_preceding
+from loanloom.plans.marts.loan_loss_reserves import reserve_rows
 from loanloom.scratch import materialize, temporary_steps
 from tests.compare import assert_same_rows, tuples
+from tests.plans import plan_of, recorded_plans
 
 
 @pytest.fixture
@@ -86,3 +91,15 @@ def test_intermediate_results_lie_in_the_shared_folder_and_only_temporary_ones_a
         temporary = stored_step()
     assert earlier.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert earlier.exists() and not temporary.exists()
+
+
+@pytest.mark.parametrize("job, scans", [(jobs.roll_rate, 1), (jobs.branch_monthly_scorecard, 2)])
+def test_the_states_are_not_scanned_again_and_again(cluster, hostile, job, scans):
+    with recorded_plans() as plans:
+        job(cluster, hostile).collect()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*valid_to", "".join(plans[None]))) == scans
+
+
+def test_the_salt_lets_unused_columns_be_pruned(cluster, hostile):
+    amounts = reserve_rows(ParquetWarehouse(cluster, hostile), DEFAULTS).select("reserve_principal")
+    assert "_salt" in plan_of(amounts) and "reserve_reason" not in plan_of(amounts)

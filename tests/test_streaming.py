@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from contextlib import contextmanager
 
 import pytest
 
@@ -77,6 +78,49 @@ def test_a_correction_that_empties_a_group_removes_its_row(spark, warehouse, tar
     assert jobs.stream_month_end_par(spark, source, target=target).isEmpty()
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Afterwards holds the number of rows that each stage inside the block has read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
+@pytest.mark.parametrize(
+    "name, table, arrival",
+    [
+        (
+            "stream_roll_rate_matrix",
+            "live_roll_rate_matrix/states",
+            {"credit_states": [state(7, "2026-06-20", days=9)]},
+        ),
+        (
+            "stream_daily_issuance",
+            "live_daily_issuance/credits",
+            {"credit_changes": [change("D", "2026-08-01", credit(7))]},
+        ),
+    ],
+)
+def test_a_batch_of_one_row_reads_little_of_a_large_table_and_writes_one_row(
+    spark, warehouse, target, name, table, arrival
+):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "100")
+    keys = range(40_000)
+    source = warehouse(credits=[credit(key) for key in keys], credit_states=[state(key, "2026-04-01") for key in keys])
+    jobs.JOBS[name](session, source, target=target)
+    warehouse(**arrival)
+    with rows_scanned(session) as counts:
+        result = jobs.JOBS[name](session, source, target=target)
+    assert 0 < sum(counts) < len(keys) / 10
+    stored = StoredTable(session, f"{target}/{table}")
+    assert session.read.parquet(f"{stored.path}/data/{stored.folders[-1].partition('/')[0]}").count() == 1
+    assert_same_rows(result, run_plain_sql(name, source))
+
+
 def test_a_stream_refuses_to_go_on_under_other_settings(spark, warehouse, target):
     jobs.stream_fpd_alerts(spark, warehouse(), target=target)
     with pytest.raises(ValueError, match="need a new target"):
