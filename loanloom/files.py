@@ -17,6 +17,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def size_and_age(self) -> str:
         """Total size and modification time as text, to tell whether the path has changed."""
         size = self._files.getContentSummary(self._path).getLength()
@@ -50,6 +53,13 @@ class Location:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was created by another writer")
 
+    def move_to(self, path: str) -> None:
+        """Rename to a path that does not exist yet."""
+        goal = self._hadoop_path(path)
+        self._files.mkdirs(goal.getParent())
+        if self._files.exists(goal) or not self._files.rename(self._path, goal):
+            raise FileExistsError(f"{path} was created by another writer")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

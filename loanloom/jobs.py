@@ -8,12 +8,15 @@ from loanloom.plans.arrears.defaults import annual_default_rate, default_recover
 from loanloom.plans.arrears.episodes import cure_and_relapse, delinquency_episodes
 from loanloom.plans.arrears.flows import bucket_flows_with_exits, roll_rate_backtest
 from loanloom.plans.arrears.forecasts import bucket_forecast, lifetime_default_probability
+from loanloom.plans.arrears.tail_risk import portfolio_tail_risk
 from loanloom.plans.borrowers.exposure import borrower_concentration, cross_default_exposure, largest_exposures
 from loanloom.plans.borrowers.history import customer_credit_sequence, repeat_borrowing_cohorts
 from loanloom.plans.borrowers.identity import borrower_identity_groups
 from loanloom.plans.borrowers.refinancing import refinancing_chains
-from loanloom.plans.delivery.dashboard import dashboard_export_ru, issued_credits_ru
-from loanloom.plans.delivery.publish import publish_all_marts
+from loanloom.plans.delivery.cycle import dashboard_refresh_cycle
+from loanloom.plans.delivery.dashboard import dashboard_export_ru, dashboard_tables_ru, issued_credits_ru
+from loanloom.plans.delivery.dimensions import dashboard_dimensions
+from loanloom.plans.delivery.publish import minimal_warehouse_marts, publish_all_marts
 from loanloom.plans.kpis.branches import branch_monthly_scorecard
 from loanloom.plans.kpis.cube import dashboard_kpi_cube
 from loanloom.plans.kpis.reports import (
@@ -27,6 +30,7 @@ from loanloom.plans.kpis.reports import (
 )
 from loanloom.plans.kpis.trends import lagged_portfolio_at_risk, par_change_attribution
 from loanloom.plans.loading.credit_changes import credit_changes_merge
+from loanloom.plans.loading.credit_history import credit_version_history
 from loanloom.plans.loading.month_close import month_close_restatement
 from loanloom.plans.loading.refresh import issued_credits_refresh, portfolio_snapshots_refresh
 from loanloom.plans.loading.state_export import state_export_load, state_export_merge
@@ -74,6 +78,10 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Delivery": (
         publish_all_marts,
+        minimal_warehouse_marts,
+        dashboard_refresh_cycle,
+        dashboard_dimensions,
+        dashboard_tables_ru,
         dashboard_export_ru,
         issued_credits_ru,
     ),
@@ -81,6 +89,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         state_export_load,
         state_export_merge,
         credit_changes_merge,
+        credit_version_history,
         issued_credits_refresh,
         portfolio_snapshots_refresh,
         month_close_restatement,
@@ -141,6 +150,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         bucket_forecast,
         lifetime_default_probability,
         roll_rate_backtest,
+        portfolio_tail_risk,
     ),
     "Reserves": (
         reserve_reconciliation,

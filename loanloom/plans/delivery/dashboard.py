@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
 from loanloom.config import DEFAULTS, ReportConfig
+from loanloom.functions.measures import total
 from loanloom.operators.grids import union_all
 from loanloom.plans.book.credits import credits_with_status
 from loanloom.plans.delivery.russian import in_russian, label_columns
@@ -15,6 +16,7 @@ from loanloom.plans.marts.issued_credits import ISSUED_CREDITS
 from loanloom.plans.marts.mart import Mart
 from loanloom.scratch import cached
 from loanloom.sinks.delimited import read_delimited, write_delimited
+from loanloom.sinks.folders import replace_folder
 from loanloom.sinks.tables import StoredTable, Target, target_folder
 from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
 
@@ -26,9 +28,24 @@ def issued_credits_ru(
 
     Returns the table as read back, under the English column names.
     """
-    rows = in_russian(ISSUED_CREDITS.build(open_warehouse(spark, source), config), ISSUED_CREDITS.name)
-    table = StoredTable(spark, f"{target_folder(spark, target)}/issued_credits_ru")
-    return table.overwrite(rows).toDF(*ISSUED_CREDITS.columns)
+    written = _write_table(ISSUED_CREDITS, open_warehouse(spark, source), config, target_folder(spark, target))
+    return written.toDF(*ISSUED_CREDITS.columns)
+
+
+def dashboard_tables_ru(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None
+) -> DataFrame:
+    """Write all marts as typed tables in Russian, offer them as views, and return a control total per column.
+
+    Table and temporary view are both called ``<mart>_ru``. The totals come from the tables as read back:
+    the sum of the numbers, of the dates as days since 1970, or of the lengths of the texts.
+    """
+    tables, folder = open_warehouse(spark, source), target_folder(spark, target)
+    with cached(credits_with_status(tables.credits, config)):
+        written = run_together(spark, *[partial(_write_table, mart, tables, config, folder) for mart in MARTS])
+    for mart, rows in zip(MARTS, written):
+        rows.createOrReplaceTempView(f"{mart.name}_ru")
+    return union_all([_column_totals(rows, mart.name) for mart, rows in zip(MARTS, written)])
 
 
 def dashboard_export_ru(
@@ -36,8 +53,9 @@ def dashboard_export_ru(
 ) -> DataFrame:
     """Export all marts as delimited files in Russian, and count the labels in the files as read back.
 
-    Each mart gets a new folder in ``target``; an earlier export is never overwritten. Per mart and
-    column the counts add up to the mart's rows, which shows that no free text has broken a line.
+    Each mart has a fixed folder in ``target``, which is replaced as a whole, so an export can be repeated
+    or run again after a stop. Per mart and column the counts add up to the mart's rows, which shows that
+    no free text has broken a line.
     """
     tables, folder = open_warehouse(spark, source), target_folder(spark, target)
     with cached(credits_with_status(tables.credits, config)):
@@ -53,5 +71,29 @@ def dashboard_export_ru(
 
 def _export(mart: Mart, tables: Warehouse, config: ReportConfig, folder: str) -> DataFrame:
     rows, path = in_russian(mart.build(tables, config), mart.name), f"{folder}/{mart.name}"
-    write_delimited(rows, path)
+    replace_folder(tables.spark, path, partial(write_delimited, rows))
     return read_delimited(tables.spark, path, rows.schema).toDF(*mart.columns)
+
+
+def _write_table(mart: Mart, tables: Warehouse, config: ReportConfig, folder: str) -> DataFrame:
+    rows = in_russian(mart.build(tables, config), mart.name)
+    return StoredTable(tables.spark, f"{folder}/{mart.name}_ru").overwrite(rows)
+
+
+def _column_totals(rows: DataFrame, mart_name: str) -> DataFrame:
+    summaries = []
+    for number, (heading, kind) in enumerate(rows.dtypes, start=1):
+        name = f"`{heading}`"
+        summand = {"date": F.unix_date, "string": F.length}.get(kind, F.col)(name)
+        summaries.append(
+            F.struct(
+                F.lit(mart_name).alias("mart"),
+                F.lit(heading).alias("heading"),
+                F.lit(number).alias("column_no"),
+                F.lit(kind).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(name)).alias("null_count"),
+                total(summand.cast("decimal(21,2)")).alias("control_total"),
+            )
+        )
+    return rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,17 @@ from loanloom.functions.measures import total
 from loanloom.operators.grids import union_all
 from loanloom.plans.book.credits import credits_with_status
 from loanloom.plans.marts.catalog import MARTS
-from loanloom.plans.marts.mart import REPORT_MONTH
+from loanloom.plans.marts.mart import REPORT_MONTH, Mart
 from loanloom.scratch import cached
 from loanloom.sinks.tables import StoredTable, Target, target_folder
 from loanloom.sources.schemas import MART_SOURCES
 from loanloom.sources.validation import check_credit_keys, check_schemas
-from loanloom.sources.warehouse import Source, Warehouse, open_warehouse
+from loanloom.sources.warehouse import AmendedWarehouse, Source, Warehouse, open_warehouse, with_date_bounds
+
+# Columns that no mart shows. The first two only settle which of two states with the same start counts.
+DISPENSABLE_COLUMNS = ("state_id", "loaded_at", "main_summ", "percents_summ")
+# Without them, the state that is highest by these columns counts.
+FIGURE_ORDER = ("som_balance", "overdue_days", "overdue_mainsumm_days", "percents_som", "credit_hub_id")
 
 
 def publish_all_marts(
@@ -45,10 +51,31 @@ def publish_all_marts(
 
     manifest = StoredTable(spark, f"{folder}/manifest")
     if pending or manifest.notes.get("run") != run:
-        manifest.overwrite(_control_totals(spark, folder), run=run)
+        manifest.overwrite(control_totals({mart: mart.table(spark, folder).read() for mart in MARTS}), run=run)
     return manifest.read()
 
 
+def minimal_warehouse_marts(
+    spark: SparkSession, source: Source, config: ReportConfig = DEFAULTS, target: Target = None
+) -> DataFrame:
+    """Write all six marts from a warehouse without state keys, load times or instalment amounts.
+
+    A state's bounds may be two dates or ``date_range`` text. Nothing tells which of two states with the
+    same start is the correction, so the one that owes most counts, and then the one most overdue. If a
+    needed column is missing, the job names it and writes nothing. Returns the marts' control totals.
+    """
+    given, folder = open_warehouse(spark, source), target_folder(spark, target)
+    states, schedule = with_date_bounds(given.as_stored("credit_states")), given.as_stored("payment_schedule")
+    check_schemas(AmendedWarehouse(given, credit_states=states), MART_SOURCES, ignored=DISPENSABLE_COLUMNS)
+    check_credit_keys(given.credits)
+
+    ranked = states.withColumns({"loaded_at": F.lit(None).cast("timestamp_ntz"), "state_id": F.struct(*FIGURE_ORDER)})
+    tables = AmendedWarehouse(given, credit_states=ranked, payment_schedule=schedule.select("hub_id", "pay_date"))
+    with cached(credits_with_status(tables.credits, config)):
+        written = run_together(spark, *[partial(mart.write, tables, config, folder) for mart in MARTS])
+    return control_totals(dict(zip(MARTS, written)))
+
+
 def _run_stamp(tables: Warehouse, config: ReportConfig, run_id: str | None) -> str:
     sources = [run_id] if run_id else [tables.fingerprint(name) for name in MART_SOURCES]
     if not all(sources):
@@ -56,15 +83,13 @@ def _run_stamp(tables: Warehouse, config: ReportConfig, run_id: str | None) -> s
     return hashlib.sha256(json.dumps([repr(config), sources]).encode()).hexdigest()
 
 
-def _control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and sums per mart and month, taken from the stored tables rather than from their plans."""
+def control_totals(written: Mapping[Mart, DataFrame]) -> DataFrame:
+    """Counts and sums per mart and month. Pass the marts as read back, rather than their plans."""
     stored = [
-        mart.table(spark, folder)
-        .read()
-        .select(
+        mart.as_stored(rows).select(
             F.lit(mart.name).alias("mart"), REPORT_MONTH, "credit_id", F.expr(mart.control_amount).alias("amount")
         )
-        for mart in MARTS
+        for mart, rows in written.items()
     ]
     return (
         union_all(stored)

@@ -1,6 +1,6 @@
 """Checks that stop a job before it writes anything from sources that it cannot trust."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,17 @@ class SourceError(ValueError):
     """A source table breaks an assumption that the jobs rely on."""
 
 
-def check_schemas(tables: Warehouse, names: Iterable[str]) -> None:
-    """Fail, naming every fault, if a declared column is absent or of another type.
+def check_schemas(tables: Warehouse, names: Iterable[str], ignored: Container[str] = ()) -> None:
+    """Fail, naming every fault, if a declared column that is not ``ignored`` is absent or of another type.
 
     Reading alone would not notice: Parquet returns nulls for a column that a file lacks.
     """
     faults = []
     for name in names:
-        stored = {field.name: field.dataType.simpleString() for field in tables.stored_schema(name)}
+        stored = dict(tables.as_stored(name).dtypes)
         for field in SCHEMAS[name]:
             expected, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != expected:
+            if found != expected and field.name not in ignored:
                 faults.append(f"{name}.{field.name} should be {expected} but is {found}")
     if faults:
         raise SourceError("; ".join(faults))

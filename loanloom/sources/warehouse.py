@@ -30,8 +30,8 @@ class Warehouse(ABC):
         """Read the rows that a table has and gains as a stream, under its declared schema."""
 
     @abstractmethod
-    def stored_schema(self, name: str) -> StructType:
-        """The schema that the table really has."""
+    def as_stored(self, name: str) -> DataFrame:
+        """Read a table with the columns that it really has."""
 
     def fingerprint(self, name: str) -> list[str]:
         """Values that change when the table's files do."""
@@ -94,8 +94,8 @@ class ParquetWarehouse(Warehouse):
             path = f"{self.folder}/{{{name}.parquet}}"
         return self._stream_reader(files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
-    def stored_schema(self, name: str) -> StructType:
-        return self.spark.read.parquet(self._path(name)).schema
+    def as_stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))
 
     def fingerprint(self, name: str) -> list[str]:
         return [*super().fingerprint(name), Location(self.spark, self._path(name)).size_and_age()]
@@ -118,16 +118,36 @@ class CatalogWarehouse(Warehouse):
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return _conform(self._stream_reader(files_per_batch).table(self.names[name]), SCHEMAS[name])
 
-    def stored_schema(self, name: str) -> StructType:
-        return _with_date_bounds(self.spark.table(self.names[name])).schema
+    def as_stored(self, name: str) -> DataFrame:
+        return with_date_bounds(self.spark.table(self.names[name]))
 
 
-def _with_date_bounds(rows: DataFrame) -> DataFrame:
+class AmendedWarehouse(Warehouse):
+    """Another warehouse with some of its tables replaced by DataFrames, such as tables with a feed merged in."""
+
+    def __init__(self, base: Warehouse, **replaced: DataFrame) -> None:
+        super().__init__(base.spark)
+        self.base, self.replaced = base, replaced
+
+    def table(self, name: str) -> DataFrame:
+        return self.replaced[name] if name in self.replaced else self.base.table(name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        if name in self.replaced:
+            raise ValueError(f"{name} was replaced by fixed rows, and cannot be read as a stream")
+        return self.base.stream(name, files_per_batch)
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.replaced[name] if name in self.replaced else self.base.as_stored(name)
+
+
+def with_date_bounds(rows: DataFrame) -> DataFrame:
+    """Rows with ``valid_from`` and ``valid_to`` in the place of any ``date_range`` text."""
     return normalize_ranges(rows, "date_range") if "date_range" in rows.columns else rows
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return _with_date_bounds(rows).select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return with_date_bounds(rows).select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
 Source = str | os.PathLike | Warehouse

@@ -14,7 +14,7 @@ from loanloom.plans.marts.catalog import MARTS
 from loanloom.sinks.delimited import read_delimited
 from loanloom.sources.validation import SourceError
 from tests.compare import assert_same_rows, run_plain_sql, tuples
-from tests.rows import credit
+from tests.rows import change, credit, instalment, line, state
 from tests.stops import stopped_at
 
 
@@ -90,3 +90,86 @@ def test_the_russian_table_translates_headings_and_labels_but_not_names(spark, w
         "ID филиала": 1,
         "ID отделения": 101,
     }
+
+
+def test_an_export_can_be_repeated_on_its_target(spark, warehouse, target):
+    for key in (1, 2):
+        counts = jobs.dashboard_export_ru(spark, warehouse(credits=[credit(key)]), target=target)
+        assert tuples(counts.where("mart = 'issued_credits'"), "label", "row_count") == [("Нет", key), ("Новый", key)]
+
+
+def test_all_marts_have_russian_views_and_control_totals(spark, warehouse, target):
+    source = warehouse(credits=[credit(1, officer_fullname=" Ия "), credit(2, "2026-06-30", branch_id=None)])
+    totals = jobs.dashboard_tables_ru(spark, source, target=target).where("mart = 'issued_credits'").drop("mart")
+    assert set(tuples(totals)) > {
+        ("Срок кредита (мес.)", 5, "int", 2, 0, 24),
+        ("Дата выдачи", 6, "date", 2, 0, 20279 + 20634),
+        ("Статус клиента", 8, "string", 2, 0, 10),
+        ("Кредитный специалист", 9, "string", 2, 1, 4),
+        ("ID филиала", 10, "int", 2, 1, 1),
+    }
+    assert [spark.table(f"{mart.name}_ru").count() for mart in MARTS] == [2, 0, 0, 0, 13, 0]
+
+
+def test_the_marts_need_only_the_columns_that_they_show(spark, warehouse, target):
+    def rewrite(name, table):
+        pq.write_table(table, next((source / f"{name}.parquet").iterdir()))
+
+    rivals = [state(1, None, owed=900, days=5), state(1, None, owed=900, days=45), state(1, None, owed=None, days=99)]
+    source = warehouse(credits=[credit(1)], credit_states=rivals, payment_schedule=[instalment(1, "2025-07-15")])
+    states = pq.read_table(source / "credit_states.parquet").drop_columns(
+        ["state_id", "loaded_at", "valid_from", "valid_to"]
+    )
+    rewrite("payment_schedule", pq.read_table(source / "payment_schedule.parquet", columns=["hub_id", "pay_date"]))
+    rewrite("credit_states", states)
+    with pytest.raises(SourceError, match="credit_states.valid_from"):
+        jobs.minimal_warehouse_marts(spark, source, target=target)
+    assert not target.exists()
+
+    rewrite("credit_states", states.append_column("date_range", [["(2025-07-19,2025-08-31]"] * 3]))
+    totals = jobs.minimal_warehouse_marts(spark, source, target=target)
+    assert tuples(totals.where("control_total > 0"), "mart", "report_month", "control_total") == [
+        ("first_payment_default", "2025-07-01", 1),
+        ("issued_credits", "2025-07-01", 1000),
+        ("portfolio_snapshots", "2025-07-01", 900),
+        ("roll_rate", "2025-08-01", 900),
+        ("vintage", "2025-07-01", 900),
+        ("vintage", "2025-08-01", 900),
+    ]
+    assert tuples(read_table(spark, target / "roll_rate"), "current_bucket") == [("31-60",)]
+
+
+def test_the_fixed_folders_follow_the_feeds_across_a_stop_and_a_repeat(spark, warehouse, target):
+    source = warehouse(
+        credits=[credit(1), credit(2, "2025-08-10")],
+        credit_states=[state(2, "2026-06-10", "2026-06-11", owed=500, state_id=1)],
+        credit_changes=[change("I", "2026-08-07", credit(3, "2026-07-31")), change("D", "2026-08-08", credit(3))],
+        state_export=[line("1;2;2;[2026-07-01,2026-07-02);400;0;0;0", "2026-08-02")],
+    )
+    with stopped_at("runs", version=3):
+        jobs.dashboard_refresh_cycle(spark, source, target=target)
+    for _ in range(2):
+        totals = jobs.dashboard_refresh_cycle(spark, source, target=target).where("mart != 'vintage'")
+        assert tuples(totals, "run_no", "mart", "report_month", "control_total") == [
+            (1, "issued_credits", "2025-07-01", 1000),
+            (1, "issued_credits", "2025-08-01", 1000),
+            (1, "portfolio_snapshots", "2026-06-01", 500),
+            (2, "issued_credits", "2025-08-01", 1000),
+            (2, "issued_credits", "2026-07-01", 1000),
+            (2, "portfolio_snapshots", "2026-07-01", 400),
+            (3, "issued_credits", "2025-08-01", 1000),
+            (3, "portfolio_snapshots", "2026-07-01", 400),
+        ]
+        assert pq.read_table(target / "marts" / "issued_credits")["credit_id"].to_pylist() == [2]
+
+
+def test_an_office_under_two_branches_is_listed_for_review(spark, warehouse, target):
+    credits = [credit(1, "2026-06-30"), credit(2, "2026-05-01", branch_id=2), credit(3, branch_id=None)]
+    jobs.dashboard_dimensions(spark, warehouse(credits=credits), target=target)
+    assert tuples(read_table(spark, target / "dimensions" / "ambiguous_members")) == [
+        ("office", 101, 2, 2, 2, 2 + 3 + 13)
+    ]
+    last_day = read_table(spark, target / "dimensions" / "day").where("member_id = 20260630")
+    assert tuples(last_day, "row_count", "date", "month", "quarter", "year") == [
+        (4, "2026-06-30", "2026-06-01", 2, 2026)
+    ]

@@ -1,13 +1,14 @@
 """The loading jobs can be repeated and resumed, and leave the tables that a rebuild would."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from loanloom import ReportConfig, jobs, read_table
+from loanloom.plans.loading.credit_history import credits_as_of
 from loanloom.sinks.tables import StoredTable
 from tests.compare import assert_same_rows, run_plain_sql, tuples
-from tests.rows import change, credit, instalment, line, state
+from tests.rows import change, credit, instalment, line, state, write_warehouse
 from tests.stops import stopped_at
 
 
@@ -57,17 +58,94 @@ def test_a_backdated_credit_flips_the_status_of_an_untouched_one(spark, warehous
         (2, "delete", True),
     ]
     assert jobs.issued_credits_refresh(spark, source, target=target).isEmpty()
-    mart = read_table(spark, target / "issued_credits_current")
+    mart = read_table(spark, target / "issued_credits")
     assert tuples(mart, "credit_id", "client_status") == [(1, "repeat"), (3, "new")]
 
 
 def test_the_refreshed_issued_credits_equal_a_rebuild(spark, hostile, warehouse, target):
     jobs.issued_credits_refresh(spark, hostile, target=target)
     rebuilt = warehouse(credits=run_plain_sql("credit_changes_merge", hostile).to_pylist())
-    mart = read_table(spark, target / "issued_credits_current").drop("credit_hub_id")
+    mart = read_table(spark, target / "issued_credits").drop("credit_hub_id", "report_month")
     assert_same_rows(mart, run_plain_sql("issued_credits", rebuilt))
 
 
+def test_a_later_feed_builds_on_the_earlier_one_also_after_a_stop(spark, tmp_path, target):
+    def night(name, new_credit):
+        return write_warehouse(
+            tmp_path / name, credits=[credit(1)], credit_changes=[change("I", "2026-08-01", new_credit)]
+        )
+
+    first = night("first", credit(2, "2025-07-01", customer_hub_id=1))
+    jobs.issued_credits(spark, first, target=target)
+    with stopped_at("issued_credits", version=3):
+        jobs.issued_credits_refresh(spark, first, target=target)
+    jobs.issued_credits_refresh(spark, first, target=target)
+    changed = jobs.issued_credits_refresh(
+        spark, night("second", credit(3, "2026-01-05", customer_hub_id=1)), target=target
+    )
+    assert tuples(changed, "credit_hub_id", "refresh_action") == [(3, "insert")]
+    mart = read_table(spark, target / "issued_credits")
+    assert tuples(mart, "credit_id", "client_status") == [(1, "repeat"), (2, "new"), (3, "repeat")]
+
+
+def test_quarantines_keep_the_rejects_of_earlier_feeds(spark, tmp_path, target):
+    for name in ("first", "second", "second"):
+        # The broken lines and operations are made up for the test.
+        source = tmp_path / name
+        if not source.exists():
+            write_warehouse(source, credit_changes=[change(name, "2026-08-01", credit(1))], state_export=[line(name)])
+        jobs.credit_changes_merge(spark, source, target)
+        assert jobs.state_export_load(spark, source, target).count() == 1
+    assert tuples(read_table(spark, target / "credit_changes_quarantine"), "op") == [("first",), ("second",)]
+    assert tuples(read_table(spark, target / "state_lines_quarantine"), "raw_line") == [("first",), ("second",)]
+
+
+def test_a_late_change_is_slotted_into_the_stored_history(spark, tmp_path, target):
+    def history(name, *changes):
+        source = write_warehouse(tmp_path / name, credits=[credit(1), credit(2)], credit_changes=changes)
+        return jobs.credit_version_history(spark, source, target)
+
+    moved = credit(1, branch_id=7)
+    history(
+        "first",
+        change("U", "2026-08-05", moved),
+        change("D", "2026-08-03", credit(2)),
+        change("I", "2026-08-06", credit(2)),
+    )
+    found = history("second", change("U", "2026-08-02", moved), change("U", "2026-08-03", credit(2)))
+    second = datetime(2026, 8, 2)
+    assert tuples(found, "credit_hub_id", "version_no", "effective_from", "effective_to", "branch_id") == [
+        (1, 1, None, second, 1),
+        (1, 2, second, None, 7),
+        (2, 1, None, None, 1),
+    ]
+    assert tuples(credits_as_of(found, second), "credit_id", "branch_id") == [(1, 7), (2, 1)]
+
+
+def test_a_later_file_with_the_same_load_time_is_not_lost(spark, warehouse, target):
+    for start in ("2026-06-10", "2026-05-10"):
+        source = warehouse(
+            credit_states=[state(1, start, loaded_at="2026-06-11")], credits=[credit(1)] * (start > "2026-06")
+        )
+        jobs.portfolio_snapshots_refresh(spark, source, target=target)
+    assert tuples(read_table(spark, target / "portfolio_snapshots"), "snapshot_date") == [
+        ("2026-05-10",),
+        ("2026-06-10",),
+    ]
+
+
+def test_a_refresh_never_takes_a_published_mart_back_to_an_older_cut(spark, warehouse, target):
+    source = warehouse(credits=[credit(1)], credit_states=[state(1, "2025-07-10"), state(1, "2026-06-10")])
+    jobs.portfolio_snapshots(spark, source, target=target)
+    warehouse(credit_states=[state(1, "2026-06-20")])
+    with stopped_at("portfolio_snapshots", version=2):
+        jobs.portfolio_snapshots_refresh(spark, source, target=target)
+    assert read_table(spark, target / "portfolio_snapshots").count() == 2
+    jobs.portfolio_snapshots_refresh(spark, source, target=target)
+    mart = StoredTable(spark, f"{target}/portfolio_snapshots")
+    assert (mart.version, mart.read().count()) == (2, 3)
+
+
 def test_a_portfolio_refresh_resumes_and_rewrites_only_the_months_of_new_states(spark, warehouse, target):
     source = warehouse(
         credits=[credit(1)],
@@ -92,7 +170,7 @@ def test_a_portfolio_refresh_resumes_and_rewrites_only_the_months_of_new_states(
 @pytest.mark.parametrize(
     "job, table",
     [
-        (jobs.issued_credits_refresh, "issued_credits_current"),
+        (jobs.issued_credits_refresh, "issued_credits"),
         (jobs.portfolio_snapshots_refresh, "portfolio_snapshots"),
     ],
 )
@@ -115,6 +193,22 @@ def test_a_closed_month_is_never_written_again(spark, warehouse, target):
     ]
 
 
+def test_a_month_is_closed_only_once_loading_has_passed_its_cutoff(spark, warehouse, target):
+    def october():
+        report = jobs.month_close_restatement(spark, warehouse(), target=target).where("month_end = '2025-10-31'")
+        last_closed = StoredTable(spark, f"{target}/closed_months").notes["month_ends"][-1]
+        return last_closed, *tuples(report, "reported_balance", "final_balance", "restated_credits")[0]
+
+    warehouse(credits=[credit(1)], credit_states=[state(1, "2025-07-10", owed=1000)])
+    assert october() == ("2025-06-30", 1000, 1000, 0)
+    warehouse(credit_states=[state(1, "2025-10-10", owed=400, loaded_at="2025-11-03 23:59")])
+    assert october() == ("2025-09-30", 400, 400, 0)
+    warehouse(credit_states=[state(1, "2025-10-20", owed=300, loaded_at="2025-11-04")])
+    assert october() == ("2025-10-31", 400, 300, 1)
+    with pytest.raises(ValueError, match="was closed without the products"):
+        jobs.month_close_restatement(spark, warehouse(), ReportConfig(excluded_products=()), target)
+
+
 def test_failing_source_rows_are_quarantined_with_all_their_checks(spark, warehouse, target):
     schedule = [instalment(1, "2025-07-01")] * 3 + [instalment(1, "2025-08-10"), instalment(2, None)]
     report = jobs.source_quality_report(spark, warehouse(credits=[credit(1)], payment_schedule=schedule), target)
