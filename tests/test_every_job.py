@@ -6,19 +6,27 @@ import pytest
 
 from loanloom.jobs import JOBS
 from loanloom.plain_sql import has_plain_sql
+from loanloom.scratch import materialize
 from tests.compare import assert_same_rows, run_plain_sql
+from tests.plans import JOB_NAME, faults, recorded_plans
 from tests.rows import write_warehouse
 
 EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
 
 # Reports that list a fixed set of rows whatever the tables hold.
-FIXED_ROW_COUNTS = {"bucket_distribution": 65, "source_quality_report": 22}
+FIXED_ROW_COUNTS = {
+    "bucket_distribution": 65,
+    "dashboard_dimensions": 365,
+    "dashboard_tables_ru": 69,
+    "source_quality_report": 22,
+}
 
 
 def run_selected_jobs(request, spark, source):
     """Each job's future result and rows. Several run at a time, as on small tables one leaves most cores idle."""
 
     def run(name):
+        spark.sparkContext.setLocalProperty(JOB_NAME, name)
         result = JOBS[name](spark, source)
         return result, result.toArrow()
 
@@ -33,7 +41,13 @@ def on_sample(request, spark, sample):
 
 
 @pytest.fixture(scope="module")
-def on_hostile(request, cluster, hostile):
+def plans():
+    with recorded_plans() as by_job:
+        yield by_job
+
+
+@pytest.fixture(scope="module")
+def on_hostile(request, cluster, hostile, plans):
     return run_selected_jobs(request, cluster, hostile)
 
 
@@ -56,11 +70,16 @@ def test_matches_plain_sql_on_hostile_rows(on_hostile, hostile, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_result_needs_no_join_of_all_pairs_and_no_python_worker(on_hostile, capsys, name):
-    result, _ = on_hostile[name].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+def test_no_step_needs_a_join_of_all_pairs_or_a_python_worker(on_hostile, plans, name):
+    on_hostile[name].result()
+    assert any("Exchange" in plan or "FileScan" in plan for plan in plans[name])
+    assert not faults(plans[name])
+
+
+def test_a_cross_join_behind_a_stored_step_is_noticed(cluster):
+    with recorded_plans() as plans:
+        materialize(cluster.range(2).crossJoin(cluster.range(2).toDF("other"))).toArrow()
+    assert faults(plans[None]) == {"CartesianProduct"}
 
 
 @pytest.mark.parametrize("name", JOBS)
