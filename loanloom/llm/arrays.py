@@ -26,7 +26,9 @@ ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range(
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
-    mixed = (values ^ (values >> 30)) * _MIXERS[0]
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= _MIXERS[0]
     mixed ^= mixed >> 27
     mixed *= _MIXERS[1]
     mixed ^= mixed >> 31

@@ -6,6 +6,7 @@ A block sums up its own n-grams and sends each shard one row, with a compressed
 frequent n-gram thus reaches its shard once per block, however often it occurs: there are no hot keys.
 """
 
+import io
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -28,24 +29,44 @@ BLOCK_BYTES = 1 << 23
 # ``part`` keeps apart the kinds of key that one block sends, such as n-grams of different lengths.
 CELL_SCHEMA = "part int, shard int, cell binary"
 
+_WORTH_A_DICTIONARY = 1 << 16
+
 
 def pack(columns: Columns) -> bytes:
-    header = json.dumps([(name, values.dtype.str, len(values)) for name, values in columns.items()]).encode()
-    pieces = [header, b"\n"]
+    """Compress each column as whole hashes and as byte planes of small numbers.
+
+    Keys become gaps. A long column of other hashes becomes the distinct ones and their numbers.
+    """
+    header, planes = [], []
     for name, values in columns.items():
-        stored = np.diff(values, prepend=np.uint64(0)) if name == "keys" else np.ascontiguousarray(values)
-        pieces.append(stored.view(np.uint8).reshape(-1, stored.itemsize).tobytes(_byte_order(name, stored.dtype)))
-    return zstandard.compress(b"".join(pieces), 1)
-
-
-def unpack(cell: bytes | pa.Scalar) -> Columns:
-    data = zstandard.decompress(cell if isinstance(cell, bytes) else cell.as_buffer())
-    columns, start = {}, data.index(b"\n") + 1
-    for name, type_name, length in json.loads(data[:start]):
-        kind = np.dtype(type_name)
-        stored = np.frombuffer(data, np.uint8, length * kind.itemsize, start)
-        values = stored.reshape((length, kind.itemsize), order=_byte_order(name, kind)).flatten().view(kind)
-        columns[name], start = np.cumsum(values) if name == "keys" else values, start + len(stored)
+        hashes, numbers = values[:0], values
+        if name == "keys":
+            numbers = np.diff(values, prepend=np.uint64(0))
+        elif values.dtype == np.uint64 and len(values) >= _WORTH_A_DICTIONARY:
+            encoded = pa.array(values).dictionary_encode()
+            hashes, numbers = encoded.dictionary.to_numpy(), narrow(encoded.indices.to_numpy())
+        elif values.dtype == np.uint64:
+            hashes, numbers = values, values[:0]
+        header.append((name, len(hashes), numbers.dtype.str, len(numbers)))
+        planes += [hashes, *np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T]
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    pieces = [stream.compress(f"{json.dumps(header)}\n".encode())]
+    for plane in filter(len, planes):
+        pieces += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, stream.flush()])
+
+
+def unpack(cell: pa.Scalar) -> Columns:
+    data = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(cell.as_buffer()))
+    columns = {}
+    for name, n_hashes, type_name, n_numbers in json.loads(data.readline()):
+        kind, hashes = np.dtype(type_name), np.frombuffer(data.read(8 * n_hashes), np.uint64)
+        planes = np.frombuffer(data.read(n_numbers * kind.itemsize), np.uint8).reshape(kind.itemsize, n_numbers)
+        numbers = planes.T.flatten().view(kind)
+        if n_hashes:
+            columns[name] = hashes[numbers] if n_numbers else hashes
+        else:
+            columns[name] = np.cumsum(numbers) if name == "keys" else numbers
     return columns
 
 
@@ -117,24 +138,16 @@ def hashed_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterat
 
 
 def store_word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Store ``id`` and ``text`` as rows of a ``block`` number, its ``ids`` and a ``cell`` for ``words_of``."""
+    """Store ``id`` and ``text`` as rows of a ``block`` number, its ``ids``, and a ``cell`` with its words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in hashed_blocks(batches, block_bytes):
-            encoded = pa.array(block["words"]).dictionary_encode()
-            vocabulary, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            cell = pack({"vocabulary": vocabulary, "numbers": numbers, "lengths": block["lengths"]})
-            yield pa.record_batch({"ids": as_lists(rows["id"].combine_chunks(), [0, len(rows)]), "cell": [cell]})
+            yield pa.record_batch({"ids": as_lists(rows["id"].combine_chunks(), [0, len(rows)]), "cell": [pack(block)]})
 
     schema = f"ids array<{docs.schema['id'].dataType.simpleString()}>, cell binary"
     return materialize(docs.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
-def words_of(block: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of a stored block, and the number of words of each text."""
-    return block["vocabulary"][block["numbers"]], block["lengths"]
-
-
 def ask(blocks: DataFrame, questions_of: Callable[[Columns], Mapping[int, Columns]], shards: int) -> DataFrame:
     """The cells in which each block asks the shards about its keys, for each part."""
 
@@ -160,18 +173,17 @@ def with_answers(
     finish: Callable[[pa.Table, Columns, dict[int, Columns]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``finish`` with each block's row, its cell, and the answers to its questions by part."""
+    """Call ``finish`` with each block's row, its cell, and the answers to its questions by part.
+
+    Store the answers first: that frees the disk of the much larger questions before the blocks are shuffled.
+    """
 
     def finished(row: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by([("part", "ascending"), ("shard", "ascending")])
         parts = replies["part"].to_numpy()
-        by_part = {int(parts[start]): unpack_all(replies["cell"][start:end]) for start, end in pairwise(run_offsets(parts))}
+        by_part = {
+            int(parts[start]): unpack_all(replies["cell"][start:end]) for start, end in pairwise(run_offsets(parts))
+        }
         return finish(row, unpack(row["cell"][0]), by_part)
 
-    # Storing the answers frees the disk of the much larger questions.
-    return blocks.groupBy("block").cogroup(materialize(answers).groupBy("block")).applyInArrow(finished, schema)
-
-
-def _byte_order(name: str, kind: np.dtype) -> str:
-    """Repeated hashes compress best whole; small numbers and gaps with all their first bytes first."""
-    return "C" if kind == np.uint64 and name != "keys" else "F"
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finished, schema)

@@ -68,7 +68,9 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     connected are not compared further, so a huge group of near copies costs about as much as reading it.
     """
     key, first = F.col("key"), F.col("first")
-    return _components(docs, similarity).select(id_of(key).alias("doc_id"), "n_shingles", id_of(first).alias("component_id"))
+    return _components(docs, similarity).select(
+        id_of(key).alias("doc_id"), "n_shingles", id_of(first).alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -120,7 +122,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_steps(docs.sparkSession):
         rows, sets = _shingle_sets(docs, similarity)
         labels = connected_components(_spanning_links(sets, similarity)).withColumnRenamed("node", "set")
-        labelled = sets.join(labels, "set", "left").select("digest", "first", F.coalesce("component", "set").alias("group"))
+        labelled = sets.join(labels, "set", "left").select(
+            "digest", "first", F.coalesce("component", "set").alias("group")
+        )
         labelled = materialize(labelled)
         firsts = labelled.groupBy("group").agg(F.min("first").alias("first"))
         by_digest = materialize(lookup(labelled.drop("first"), firsts, ["group"]))
@@ -149,7 +153,9 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         merged, bounds = cells.concatenate(asked), offsets_of([len(one["keys"]) for one in asked])
         number = np.unique(merged["keys"], return_inverse=True)[1]
         holders = np.bincount(number, merged["holders"])[number]
-        return cells.reply(questions, ({"holders": cells.narrow(holders[start:end])} for start, end in pairwise(bounds)))
+        return cells.reply(
+            questions, ({"holders": cells.narrow(holders[start:end])} for start, end in pairwise(bounds))
+        )
 
     def describe(row: pa.Table, block: Columns, answers: dict[int, Columns]) -> pa.Table:
         shingles, offsets = _shingles(block, similarity.shingle_words)
@@ -159,17 +165,19 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     with temporary_steps(docs.sparkSession):
         blocks = cells.store_word_blocks(docs.select(document_key().alias("id"), "text"), similarity.block_bytes)
         questions = cells.ask(blocks, count_in_block, shards)
-        answers = questions.groupBy("shard").applyInArrow(count_in_corpus, questions.schema)
+        answers = materialize(questions.groupBy("shard").applyInArrow(count_in_corpus, questions.schema))
         schema = f"key {KEY_TYPE}, digest binary, size long, n_shared long, shared binary, prefix array<long>"
         described = materialize(cells.with_answers(blocks, answers, describe, schema), lasting=True)
     same_for_copies = [F.first(name).alias(name) for name in ("size", "n_shared", "shared", "prefix")]
     sets = described.where(F.size("prefix") > 0).groupBy("digest").agg(F.min("key").alias("first"), *same_for_copies)
-    return described.select("key", "digest", "size"), materialize(sets.withColumn("set", F.monotonically_increasing_id()))
+    return described.select("key", "digest", "size"), materialize(
+        sets.withColumn("set", F.monotonically_increasing_id())
+    )
 
 
 def _shingles(block: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text of a block in ascending order, and their offsets."""
-    words, lengths = cells.words_of(block)
+    words, lengths = block["words"], block["lengths"]
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     words, lengths = np.insert(words, np.repeat(offsets_of(lengths)[1:], missing), 0), lengths + missing
     hashes = words
@@ -208,7 +216,9 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     """Rows of ``leader``, ``set`` and ``weight``. Any two sets with a common prefix shingle have a common leader."""
     oddness = F.shiftleft(F.col("size") - F.col("n_shared"), 32) + F.hash("digest")
     weight = F.col("n_shared") + _SET_WEIGHT
-    postings = sets.select("set", oddness.alias("oddness"), weight.alias("weight"), F.explode("prefix").alias("shingle"))
+    postings = sets.select(
+        "set", oddness.alias("oddness"), weight.alias("weight"), F.explode("prefix").alias("shingle")
+    )
     leaders = postings.groupBy("shingle").agg(F.min_by("set", "oddness").alias("leader"), F.count("*").alias("holders"))
     leaders = materialize(leaders.where(F.col("holders") > 1).drop("holders"))
     led = lookup(postings.drop("oddness"), leaders, ["shingle"], "inner")
@@ -226,13 +236,17 @@ def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     large = materialize(counts.where(F.col("slices") > 1))
     slices = F.coalesce("slices", F.lit(1))
     own = F.when(F.col("set") == F.col("leader"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice(slices)))
-    alone = lookup(members, large, ["leader"]).withColumn("slice", F.explode(own)).withColumn("partners", F.array("slice"))
+    alone = lookup(members, large, ["leader"]).withColumn("slice", F.explode(own)).withColumn(
+        "partners", F.array("slice")
+    )
     links = materialize(_traverse(alone, sets, similarity, spanning=True))
     if large.isEmpty():
         return links
 
     with_leader = links.where(F.col("b") == F.col("leader")).select("leader", F.col("a").alias("set"), "b")
-    crowded = lookup(members, large.select("leader"), ["leader"], "left_semi").join(with_leader, ["leader", "set"], "left")
+    crowded = lookup(members, large.select("leader"), ["leader"], "left_semi").join(
+        with_leader, ["leader", "set"], "left"
+    )
     crowded = materialize(crowded.withColumn("settled", F.col("b").isNotNull() | (F.col("set") == F.col("leader"))))
     return links.unionByName(_traverse(_slice_pairs(crowded, similarity), sets, similarity, spanning=True))
 
@@ -270,7 +284,9 @@ def _traverse(members: DataFrame, sets: DataFrame, similarity: Similarity, spann
     def links_of(tile: pa.RecordBatch) -> np.ndarray:
         leader, numbers = tile["leader"][0].as_py(), tile["set"].to_numpy()
         found = _pairs_in(tile, similarity.ratio)
-        a, b, overlap = _stars(found, numbers == leader) if spanning else np.hstack([np.zeros((3, 0), np.int64), *found])
+        a, b, overlap = _stars(found, numbers == leader) if spanning else np.hstack(
+            [np.zeros((3, 0), np.int64), *found]
+        )
         return np.array([np.full(len(a), leader), numbers[a], numbers[b], overlap])
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

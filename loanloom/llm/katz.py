@@ -10,8 +10,9 @@ Tokens are the words of a text, with A-Z in lower case, and then an end mark. N-
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ from loanloom.files import Location
 from loanloom.llm import cells
 from loanloom.llm.arrays import combine, offsets_of, piece_sums, run_offsets
 from loanloom.llm.cells import BLOCK_BYTES, CELL_SCHEMA, Columns
+from loanloom.operators.grids import union_all
 from loanloom.scratch import materialize, new_folder, store, temporary_steps
 
 _END = 0
+_TOKENS_AT_ONCE = 1 << 16
 _SUMMARY_FILE = "model.json"
 # What the tables know about a sequence of tokens: as an n-gram, and as the context of a longer one.
 _FACTS = {"count": np.int8, "total": np.int8, "backoff": np.float64}
@@ -92,18 +95,9 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
     rows knows only the unknown word, so all scores are 0. The lookups run when this is called.
     """
 
-    def keys_of(block: Columns) -> Iterator[np.ndarray]:
-        """For each length from 0: the sequence that ends at each token, then the one before a text begins."""
-        yield np.array([_start(1)])
-        for length, ngrams in enumerate(_ngrams(*cells.words_of(block), model.order), 1):
-            yield np.append(_key(ngrams), _start(length + 1))
-
-    def questions_of(block: Columns) -> dict[int, Columns]:
-        return {length: {"keys": _distinct(keys)} for length, keys in enumerate(keys_of(block))}
-
     def finish(row: pa.Table, block: Columns, answers: dict[int, Columns]) -> pa.Table:
         offsets = offsets_of(block["lengths"] + 1)
-        entries = [np.unique(keys, return_inverse=True)[1].astype(np.int32) for keys in keys_of(block)]
+        entries = [_numbered(_sequences(block, length)) for length in range(model.order + 1)]
         begins_text = np.zeros(offsets[-1], bool)
         begins_text[offsets[:-1]] = True
 
@@ -119,7 +113,10 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
             result[unseen] = backoff * probability(tokens[unseen], length - 1)
             return result
 
-        score = piece_sums(np.log10(probability(np.arange(offsets[-1]), model.order)), offsets, np.float64)
+        batches = np.array_split(np.arange(offsets[-1], dtype=np.int32), offsets[-1] // _TOKENS_AT_ONCE + 1)
+        score = piece_sums(
+            np.concatenate([np.log10(probability(some, model.order)) for some in batches]), offsets, float
+        )
         counts = answers[1]["count"][entries[1][:-1]]
         add_one = np.log10((counts + 1.0) / (model.train_tokens + model.vocabulary_size + 1))
         return pa.table(
@@ -134,7 +131,7 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
         )
 
     blocks = cells.store_word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), block_bytes)
-    answers = _look_up(cells.ask(blocks, questions_of, model.shards), model)
+    answers = _look_up(blocks, _sequences, range(model.order + 1), model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, perplexity double"
     return cells.with_answers(blocks, answers, finish, schema)
@@ -154,23 +151,31 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[Columns]:
-    """For each length, the n-gram ending at each token.
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the ``_distinct`` ones."""
+    return np.unique(keys, return_inverse=True)[1].astype(np.int32)
+
+
+def _ngrams(block: Columns, length: int) -> Columns:
+    """The n-gram of this length that ends at each token.
 
     It is given by its ``context`` (all but its last token), its ``shorter`` form (all but its first)
     and the context of that.
     """
-    offsets = offsets_of(lengths)
-    shorter, firsts = np.insert(words, offsets[1:], _END), offsets[:-1] + np.arange(len(lengths))
-    context = np.full(len(shorter), _start(1))
-    ngrams = {"context": context, "shorter": shorter, "shorter_context": context}
-    yield ngrams
-    for length in range(2, order + 1):
-        shorter = _key(ngrams)
-        context = np.roll(shorter, 1)
-        context[firsts] = _start(length)
-        ngrams = {"context": context, "shorter": shorter, "shorter_context": ngrams["context"]}
-        yield ngrams
+    if length == 1:
+        tokens = np.insert(block["words"], offsets_of(block["lengths"])[1:], _END)
+        context = np.broadcast_to(_start(1), len(tokens))
+        return {"context": context, "shorter": tokens, "shorter_context": context}
+    shorter = _ngrams(block, length - 1)
+    keys = _key(shorter)
+    context = np.roll(keys, 1)
+    context[offsets_of(block["lengths"] + 1)[:-1]] = _start(length)
+    return {"context": context, "shorter": keys, "shorter_context": shorter["context"]}
+
+
+def _sequences(block: Columns, length: int) -> np.ndarray:
+    """The key of the sequence that ends at each token, and then of the one that comes before any text."""
+    return np.append(_key(_ngrams(block, length)), _start(length + 1)) if length else np.array([_start(1)])
 
 
 def _count_ngrams(texts: DataFrame, length: int, shards: int, block_bytes: int) -> DataFrame:
@@ -182,7 +187,7 @@ def _count_ngrams(texts: DataFrame, length: int, shards: int, block_bytes: int)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in cells.hashed_blocks(batches, block_bytes):
-            *_, ngrams = _ngrams(block["words"], block["lengths"], length)
+            ngrams = _ngrams(block, length)
             once = np.ones(len(ngrams["context"]), np.int8)
             yield cells.scatter(counted(ngrams, once), shards, length, with_keys=False)
 
@@ -245,11 +250,8 @@ def _contexts(ngrams: DataFrame, model: KatzModel) -> DataFrame:
             for counted in map(cells.unpack, batch["cell"]):
                 yield partial_sums(counted, np.zeros(len(counted["count"])))
 
-    def questions_of(counted: Columns) -> dict[int, Columns]:
-        return {part: {"keys": _distinct(counted[name])} for part, name in asked.items()}
-
     def finish(_: pa.Table, counted: Columns, answers: dict[int, Columns]) -> pa.Table:
-        shorter, context = (np.unique(counted[name], return_inverse=True)[1] for name in asked.values())
+        shorter, context = (_numbered(counted[name]) for name in asked.values())
         count, total = answers[length - 1]["count"][shorter], answers[length - 2]["total"][context]
         return pa.table(partial_sums(counted, model.discounted(length - 1, count) / total))
 
@@ -262,12 +264,17 @@ def _contexts(ngrams: DataFrame, model: KatzModel) -> DataFrame:
 
     if length == 1:
         return cells.merge_shards(ngrams.mapInArrow(of_unigrams, CELL_SCHEMA), normalise)
-    answers = _look_up(cells.ask(ngrams, questions_of, model.shards), model)
+    answers = _look_up(ngrams, lambda counted, part: counted[asked[part]], list(asked), model)
     return cells.merge_shards(cells.with_answers(ngrams, answers, finish, CELL_SCHEMA), normalise)
 
 
-def _look_up(questions: DataFrame, model: KatzModel) -> DataFrame:
-    """Answer with all ``_FACTS`` about each key, 0 where the tables do not have it."""
+def _look_up(
+    blocks: DataFrame, keys_of: Callable[[Columns, int], np.ndarray], lengths: Sequence[int], model: KatzModel
+) -> DataFrame:
+    """All ``_FACTS`` about each block's distinct keys of these lengths; 0 where the tables do not have them.
+
+    The largest table is asked first and on its own, so that only one length's questions are on disk at a time.
+    """
 
     def answer_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
         tables = [cells.unpack(cell) for cell in stored["cell"]] if len(asked) else []
@@ -282,6 +289,16 @@ def _look_up(questions: DataFrame, model: KatzModel) -> DataFrame:
 
         return cells.reply(asked, (answer(cells.unpack(cell)["keys"]) for cell in asked["cell"]))
 
-    tables = questions.sparkSession.read.schema(CELL_SCHEMA).parquet(f"{model.path}/tables")
-    by_shard = questions.groupBy("part", "shard").cogroup(tables.groupBy("part", "shard"))
-    return by_shard.applyInArrow(answer_shard, questions.schema)
+    def answers(some: list[int]) -> DataFrame:
+        questions = cells.ask(
+            blocks, lambda block: {n: {"keys": _distinct(keys_of(block, n))} for n in some}, model.shards
+        )
+        tables = blocks.sparkSession.read.schema(CELL_SCHEMA).parquet(f"{model.path}/tables").where(
+            F.col("part").isin(some)
+        )
+        by_shard = questions.groupBy("part", "shard").cogroup(tables.groupBy("part", "shard"))
+        return materialize(by_shard.applyInArrow(answer_shard, questions.schema))
+
+    # The empty sequence is a single key, and goes along with the words.
+    passes = groupby(sorted(lengths, reverse=True), lambda length: max(length, 1))
+    return union_all([answers(list(some)) for _, some in passes])
