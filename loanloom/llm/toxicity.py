@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, as_struct, chunks, owners, padded, piece_sums, text_function
+from loanloom.llm.arrays import Words, as_lists, as_struct, chunks, combine, owners, padded, piece_sums, text_function
 from loanloom.llm.corpus import bounded_sample
 from loanloom.llm.grammar import Grammar, Symbol, Transducer
+from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, temporary_steps
 
 # The words that stand for each symbol before anything is learned: English, then German, French and Spanish.
@@ -41,6 +43,7 @@ SEED_WORDS = {
 # Ends a learned term that stands for all words beginning with it.
 STEM_MARK = "-"
 _STEM_LENGTHS = (4, 5, 6, 7)
+_ANCHORS = [Symbol.INSULT, Symbol.HARM, Symbol.DOOM]
 _SCORES = "score double, clause_score double, n_words long, clauses array<struct<text: string, weight: double>>"
 
 
@@ -64,12 +67,16 @@ class ToxicityModel:
         stops = np.flatnonzero(symbols == Symbol.STOP)
         # Every match holds one of these words, so the other clauses score 0 without being run.
         suspect = np.unique(np.searchsorted(stops, np.flatnonzero(np.isin(symbols, _ANCHORS))))
-        spans = zip(np.append(0, stops + 1)[suspect].tolist(), stops[suspect].tolist())
-        matched = [(a, b, weight) for a, b in spans if (weight := self._machine.score(symbols[a:b].tolist()))]
-
-        weights = np.array([weight for _, _, weight in matched], np.float64)
-        wording = pa.array([" ".join(vocabulary.take(tokens[a:b]).to_pylist()) for a, b, _ in matched], pa.string())
-        clause_offsets = np.searchsorted([start for start, _, _ in matched], offsets)
+        starts = np.append(0, stops + 1)[suspect]
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        matched = {
+            (row, " ".join(vocabulary.take(tokens[start:stop]).to_pylist())): weight
+            for row, start, stop in zip(rows.tolist(), starts.tolist(), stops[suspect].tolist())
+            if (weight := self._machine.score(symbols[start:stop].tolist()))
+        }
+
+        weights, wording = np.array([*matched.values()], float), pa.array([text for _, text in matched], pa.string())
+        clause_offsets = np.searchsorted([row for row, _ in matched], np.arange(len(offsets)))
         clause_score = piece_sums(weights, clause_offsets, np.float64)
         n_words = piece_sums(symbols < Symbol.QUOTE, offsets)
         return as_struct(
@@ -88,18 +95,14 @@ class ToxicityModel:
         return symbols
 
 
-_ANCHORS = [Symbol.INSULT, Symbol.HARM, Symbol.DOOM]
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """For each row ``doc_id``, the ``score`` of its ``text`` from 0 to 1, and the evidence for it.
 
-    That is ``clause_score``, ``n_words`` and the matched ``clauses`` with their weights. A null or empty
-    text scores as any text without a match. Without a model, the seed lexicon is used as it is.
+    That is ``clause_score``, ``n_words`` and the matched ``clauses`` with their weights. A clause that a
+    text repeats counts once. A null or empty text scores as any text without a match. Without a model,
+    the seed lexicon is used as it is.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model or ToxicityModel())
-    score = text_function(lambda texts: shared.value.score(texts), _SCORES)
-    return docs.select("doc_id", score("text").alias("found")).select("doc_id", "found.*")
+    return _scored(docs, "doc_id", model or ToxicityModel())
 
 
 def train_toxicity_model(
@@ -113,15 +116,18 @@ def train_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). A word, or the beginning of words, becomes an insult
     if ``min_precision`` of its uses are in toxic documents and chance does not explain that. Null labels
-    and texts are ignored, copies of a text count once, and conflicting labels count as toxic. Without
-    examples of both kinds the ``start`` model is returned.
+    and texts are ignored, and an id with both labels counts as toxic. Copies and most near copies count
+    once, or all their rare words would look like insults. Without examples of both kinds the ``start``
+    model is returned.
     """
     model = start or ToxicityModel()
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic")
+    )
     chosen = F.broadcast(bounded_sample(known, max_labelled, "doc_id"))
     labelled = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
     with temporary_steps(docs.sparkSession):
-        examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        examples = materialize(_without_copies(labelled))
         sizes = [row["count"] for row in examples.groupBy(F.col("toxic") > 0).count().collect()]
         if len(sizes) < 2:
             return model
@@ -129,12 +135,33 @@ def train_toxicity_model(
             examples = materialize(bounded_sample(examples, max_labelled, "text"))
         learned = dict.fromkeys(_insulting_terms(examples, min_precision), Symbol.INSULT)
         model = replace(model, lexicon={**learned, **model.lexicon})
-        scored = score_toxicity(examples.withColumnRenamed("toxic", "doc_id"), model)
-        toxic, clause_score, n_words = scored.select("doc_id", "clause_score", "n_words").toArrow().columns
+        scored = _scored(examples, "toxic", model).select("toxic", "clause_score", "n_words")
+        toxic, clause_score, n_words = scored.toArrow().columns
     evidence = _evidence(clause_score.to_numpy(), n_words.to_numpy())
     return replace(model, calibration=_calibrate(evidence, toxic.to_numpy() > 0, np.array(model.calibration)))
 
 
+def _scored(docs: DataFrame, beside: str, model: ToxicityModel) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    score = text_function(lambda texts: shared.value.score(texts), _SCORES)
+    return docs.select(beside, score("text").alias("found")).select(beside, "found.*")
+
+
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One of the texts that have the same label and the same lowest, or highest, hash of three words in a row."""
+
+    def extremes(texts: pa.Array) -> pa.StructArray:
+        words = Words.split(padded(texts, after=" . . ."))
+        hashes = words.hashes()
+        triples = combine(combine(hashes[:-2], hashes[1:-1]), hashes[2:]).view(np.int64)
+        own = [triples[start : end - 2] for start, end in pairwise(words.offsets)]
+        return as_struct(**{pick.__name__: np.array([*map(pick, own)], np.int64) for pick in (np.min, np.max)})
+
+    signed = labelled.withColumn("hashes", text_function(extremes, "min long, max long")("text"))
+    once = pick_last(signed.select("*", "hashes.*"), ["toxic", "min"], ["text"], ["text", "max"])
+    return pick_last(once, ["toxic", "max"], ["text"], ["text"]).drop("max")
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words and marks of some texts, the number of each token, and the texts' offsets.
 
@@ -163,7 +190,9 @@ def _insulting_terms(examples: DataFrame, min_precision: float) -> list[str]:
         for batch in batches:
             for part in chunks(batch["text"], 1 << 22):
                 vocabulary, tokens, offsets = _tokens(batch["text"][part])
-                rows, words = np.divmod(np.unique(owners(offsets) * np.int64(len(vocabulary)) + tokens), len(vocabulary))
+                rows, words = np.divmod(
+                    np.unique(owners(offsets) * np.int64(len(vocabulary)) + tokens), len(vocabulary)
+                )
                 toxic = batch["toxic"][part].to_numpy()[rows] > 0
                 for forms in _terms(vocabulary):
                     terms = forms.dictionary_encode(null_encoding="encode")
@@ -178,10 +207,15 @@ def _insulting_terms(examples: DataFrame, min_precision: float) -> list[str]:
     uses, toxic_uses = F.col("uses"), F.col("toxic_uses")
     tested, by_chance = terms.agg(F.count_if(uses > 1), (F.sum(toxic_uses) + 1) / (F.sum(uses) + 2)).first()
     # The log-likelihood ratio of the wanted precision against chance must outweigh the number of terms tried.
-    precision = (1 + min_precision) / 2.01
-    support = toxic_uses * math.log(precision / by_chance) + (uses - toxic_uses) * math.log((1 - precision) / (1 - by_chance))
-    insulting = (toxic_uses >= min_precision * uses) & (F.col("toxic_docs") > 1) & (support > math.log(tested + 1))
-    return sorted(row.term for row in terms.where(insulting & F.col("term").rlike(r"\p{L}")).select("term").collect())
+    precision = min((1 + min_precision) / 2, 0.99)
+    in_favour, against = math.log(precision / by_chance), math.log((1 - by_chance) / (1 - precision))
+    is_certain = toxic_uses * in_favour - (uses - toxic_uses) * against > math.log(tested + 1)
+    insulting = is_certain & (toxic_uses >= min_precision * uses) & (F.col("toxic_docs") > 1)
+    found = dict(terms.where(insulting & F.col("term").rlike(r"\p{L}")).select("term", "uses").collect())
+    # The stem of a single word says nothing about other words: "pathetic" must not condemn "paths".
+    words = [term for term in found if not term.endswith(STEM_MARK)]
+    single = {(word[:length] + STEM_MARK, found[word]) for word in words for length in _STEM_LENGTHS}
+    return sorted(term for term, _ in found.items() - single)
 
 
 def _evidence(clause_score: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -194,7 +228,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a unit Gaussian prior. The steps use an upper bound of the curvature, so they converge."""
+    """Logistic regression with a unit Gaussian prior. Steps by an upper bound of the curvature always converge."""
     weights, inverse = prior, np.linalg.inv(evidence.T @ evidence / 4 + np.eye(len(prior)))
     while True:
         step = inverse @ (evidence.T @ (toxic - _logistic(evidence @ weights)) - (weights - prior))
