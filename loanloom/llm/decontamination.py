@@ -11,11 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import ALPHANUMERIC, Words, as_lists, as_struct, offsets_of, ranges, text_function
-from loanloom.llm.corpus import boxed, let, with_text
+from loanloom.llm.corpus import boxed, with_text
 from loanloom.llm.fm_index import FmIndex
 from loanloom.scratch import materialize
 
@@ -23,7 +24,8 @@ from loanloom.scratch import materialize
 _DOCUMENT_END, _OTHER_WORD, _FIRST_WORD = 1, 2, 3
 _FINDINGS = (
     "n_words long, item_ids array<string>, "
-    "spans array<struct<first_word: long, n_words: long, start_byte: long, end_byte: long>>"
+    "spans array<struct<first_word: long, n_words: long, start_byte: long, end_byte: long>>, "
+    "cut_text string, rejoins boolean"
 )
 
 
@@ -50,7 +52,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
     ``clean_text`` (the text without them). A null text has no words and stays null. An item with a null
     id causes hits but is not listed.
     """
-    found = _search(boxed(docs.select("doc_id", "text")), F.col("row.text"), benchmark, settings)
+    found = _search(docs.select("doc_id", "text"), _blocks(benchmark, settings), settings)
     spans = F.col("found.spans")
     return found.select(
         "row.doc_id",
@@ -58,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
         _words_in(spans).alias("n_hit"),
         F.sort_array(F.array_distinct("found.item_ids")).alias("item_ids"),
         spans,
-        _without(F.col("row.text"), spans).alias("clean_text"),
+        F.coalesce("found.cut_text", "row.text").alias("clean_text"),
     )
 
 
@@ -68,14 +70,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: SearchSetting
     A contaminated document is dropped if no word of it is left, or if the words around a cut join up to
     another benchmark window. Clean documents, also null and empty ones, are left as they are.
     """
-    spans = F.col("found.spans")
-    cut = (
-        _search(boxed(docs), F.col("row.text"), benchmark, settings)
-        .where((F.size(spans) == 0) | (_words_in(spans) < F.col("found.n_words")))
-        .select("row", F.when(F.size(spans) > 0, _without(F.col("row.text"), spans)).alias("cut_text"))
-    )
-    clean = _search(cut, F.col("cut_text"), benchmark, settings).where(F.size(spans) == 0)
-    return with_text(clean, F.coalesce("cut_text", "row.text"))
+    blocks, n_hit = _blocks(benchmark, settings), _words_in(F.col("found.spans"))
+    has_words_left = (n_hit == 0) | (n_hit < F.col("found.n_words"))
+    kept = _search(docs, blocks, settings).where(has_words_left & ~F.col("found.rejoins"))
+    # Only the last block has seen the texts as they are finally cut.
+    for block in blocks[:-1]:
+        rejoins = text_function(lambda texts, shared=_shared(block, settings): shared.value.occur_in(texts), "boolean")
+        kept = materialize(kept).where(~rejoins("found.cut_text"))
+    return with_text(kept, F.coalesce("found.cut_text", "row.text"))
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,13 @@ class _Phrases:
         return cls(encoded.dictionary, windows, item_offsets, by_window, benchmark["item_id"].combine_chunks())
 
     def find(self, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
-        """Search one shard, and add what ``earlier`` blocks of the benchmark have found in it."""
-        words = Words.split(texts, ALPHANUMERIC)
-        known = pc.index_in(words.strings(), self.vocabulary).fill_null(_OTHER_WORD - _FIRST_WORD)
-        symbols = np.insert(known.to_numpy() + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END)
-        windows, positions = FmIndex(symbols, len(self.vocabulary) + _FIRST_WORD).search(self.windows)
+        """Search one shard, and add what ``earlier`` blocks of the benchmark have found in it.
 
-        rows = np.searchsorted(words.offsets + np.arange(len(texts) + 1), positions, side="right") - 1
-        firsts, lengths = positions - rows, np.count_nonzero(self.windows[windows], axis=1)
+        ``cut_text`` is what is left of a text with any span, and ``rejoins`` whether that has a window again.
+        """
+        words = Words.split(texts, ALPHANUMERIC)
+        windows, rows, firsts = self._occurrences(words)
+        lengths = np.count_nonzero(self.windows[windows], axis=1)
         item_rows, item_ids = self._items_of(rows, windows)
         if earlier is not None:
             spans, listed = earlier.field("spans"), earlier.field("item_ids")
@@ -119,12 +120,28 @@ class _Phrases:
             item_rows = np.append(item_rows, np.repeat(np.arange(len(texts)), listed.value_lengths()))
             item_ids = pa.concat_arrays([item_ids, listed.flatten()])
         item_offsets = offsets_of(np.bincount(item_rows, minlength=len(texts)))
+        spans = _merged_spans(words, firsts, lengths)
+        cut_text = _without(texts, spans)
         return as_struct(
             n_words=np.diff(words.offsets),
             item_ids=as_lists(item_ids.take(np.argsort(item_rows)), item_offsets),
-            spans=_merged_spans(words, firsts, lengths),
+            spans=spans,
+            cut_text=cut_text,
+            rejoins=self.occur_in(cut_text),
         )
 
+    def occur_in(self, texts: pa.Array) -> pa.BooleanArray:
+        _, rows, _ = self._occurrences(Words.split(texts, ALPHANUMERIC))
+        return pa.array(np.bincount(rows, minlength=len(texts)) > 0)
+
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The window, the text and the first word of each occurrence."""
+        known = pc.index_in(words.strings(), self.vocabulary).fill_null(_OTHER_WORD - _FIRST_WORD)
+        symbols = np.insert(known.to_numpy() + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END)
+        windows, positions = FmIndex(symbols, len(self.vocabulary) + _FIRST_WORD).search(self.windows)
+        rows = np.searchsorted(words.offsets + np.arange(len(words.offsets)), positions, side="right") - 1
+        return windows, rows, positions - rows
+
     def _items_of(self, rows: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         rows, windows = np.unique([rows, windows], axis=1)
         counts = self.item_offsets[windows + 1] - self.item_offsets[windows]
@@ -151,31 +168,39 @@ def _merged_spans(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.L
     return as_lists(spans, np.searchsorted(rows, np.arange(len(words.offsets))))
 
 
-def _search(rows: DataFrame, text: Column, benchmark: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Add the struct ``found``, in one pass over the rows for each block of the benchmark."""
+def _without(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """What is left of each text that has spans; null for the others."""
+    rests = [None] * len(texts)
+    for row in np.flatnonzero(spans.value_lengths()).tolist():
+        data, own = texts[row].as_buffer().to_pybytes(), spans[row].values
+        kept = zip([0, *own.field("end_byte").to_pylist()], [*own.field("start_byte").to_pylist(), None])
+        rests[row] = b"".join(data[start:end] for start, end in kept)
+    return pa.array(rests, pa.string())
+
+
+def _blocks(benchmark: DataFrame, settings: SearchSettings) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    blocks = math.ceil(size / settings.benchmark_block_bytes)
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = rows.sparkSession.sparkContext.broadcast(_Phrases.of(some.toArrow(), settings.window))
+    count = math.ceil(size / settings.benchmark_block_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
+
+def _shared(block: DataFrame, settings: SearchSettings) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_Phrases.of(block.toArrow(), settings.window))
+
+
+def _search(docs: DataFrame, blocks: list[DataFrame], settings: SearchSettings) -> DataFrame:
+    """Each ``row`` with what is ``found`` in it, in one pass for each block of the benchmark."""
+    rows = boxed(docs)
+    for number, block in enumerate(blocks):
+        shared = _shared(block, settings)
         find = text_function(lambda *shard, phrases=shared: phrases.value.find(*shard), _FINDINGS, settings.shard_bytes)
-        rows = rows.withColumn("found", find(text, "found") if block else find(text))
-        if block < blocks - 1:
-            rows = materialize(rows)
-            shared.destroy()
+        if number:
+            rows = materialize(rows).withColumn("found", find("row.text", "found"))
+        else:
+            rows = rows.withColumn("found", find("row.text"))
     return rows
 
 
 def _words_in(spans: Column) -> Column:
     return F.aggregate(spans["n_words"], F.lit(0).cast("long"), lambda total, count: total + count)
-
-
-def _without(text: Column, spans: Column) -> Column:
-    def rest(data: Column) -> Column:
-        starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("long"))
-        ends = F.array_append(spans["start_byte"], F.octet_length(data).cast("long"))
-        kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-        return F.array_join(kept, "")
-
-    return F.when(F.size(spans) > 0, let(text.cast("binary"), rest)).otherwise(text)
