@@ -70,7 +70,9 @@ class BiLstm:
 
         d_embed = (d_read[:, :size] + (d_gates @ weights["gates"].mT).sum(axis=0)) * (1 - embedded**2)
         gradients = {"recurrent": states_before.mT @ d_gates}
-        for name, before, after in (("embed", inputs, d_embed), ("gates", embedded, d_gates), ("output", read, d_output)):
+        for name, before, after in (
+            ("embed", inputs, d_embed), ("gates", embedded, d_gates), ("output", read, d_output)
+        ):
             gradients[name], gradients[f"{name}_bias"] = before.T @ after, after.sum(axis=-2, keepdims=True)
         return gradients
 

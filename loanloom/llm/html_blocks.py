@@ -15,9 +15,18 @@ INLINE_TAGS = frozenset(
 # Elements without content or end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as text of the page.
-HIDDEN_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+HIDDEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that end where the next of their kind begins, unless one of these containers has opened since.
-SIBLING_CONTAINERS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",)}
+SIBLING_CONTAINERS = {
+    "li": ("ul", "ol"),
+    "dt": ("dl",),
+    "dd": ("dl",),
+    "td": ("table",),
+    "th": ("table",),
+    "tr": ("table",),
+}
 
 # What a part of a page is for, and the tags, roles and words in classes or ids that say so.
 LANDMARKS = {

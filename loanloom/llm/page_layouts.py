@@ -4,7 +4,15 @@ from random import Random
 
 # The ways in which sites wrap each part of a page. The attributes of an opening tag follow its name.
 WRAPPERS = {
-    "article": ["article", "article", "article class=post", "main", "div id=content", "div class=story", "section class=entry"],
+    "article": [
+        "article",
+        "article",
+        "article class=post",
+        "main",
+        "div id=content",
+        "div class=story",
+        "section class=entry",
+    ],
     "menu": ["nav", "div class=menu", "div class=breadcrumb", "nav class=main-nav"],
     "header": ["header", "div class=masthead"],
     "footer": ["footer", "div id=footer"],
@@ -16,11 +24,23 @@ WRAPPERS = {
     "plain": ["div", "section", "div class=row", "div class=inner", "div class=wide-box", "center"],
 }
 # The elements around one block of text, outermost first.
-_TEXT_PATHS = ["p"] * 8 + ["h2", "h3", "h4", "div", "ul li", "blockquote p", "pre", "table tr td", "p b", "p em", "figure figcaption"]
+_TEXT_PATHS = ["p"] * 8 + [
+    "h2",
+    "h3",
+    "h4",
+    "div",
+    "ul li",
+    "blockquote p",
+    "pre",
+    "table tr td",
+    "p b",
+    "p em",
+    "figure figcaption",
+]
 
 
 def generated_page(random: Random) -> str:
-    """A page of nonsense words, a few of them frequent as in a language, whose markup says which part is the article."""
+    """A page of nonsense words, a few of them frequent, whose markup says which part is the article."""
     language = random.getrandbits(16)
 
     def words(most: int) -> str:

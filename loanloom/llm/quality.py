@@ -57,7 +57,10 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host_col
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = _judged(docs, rules, host_column).where(~F.col("kept")).select("key", "host")
     row = F.col("row")
-    same = [document_key(row["doc_id"], row["text"]) == F.col("key"), host_of(row[host_column]).eqNullSafe(F.col("host"))]
+    same = [
+        document_key(row["doc_id"], row["text"]) == F.col("key"),
+        host_of(row[host_column]).eqNullSafe(F.col("host")),
+    ]
     return boxed(docs).join(rejected, same, "left_anti").select("row.*")
 
 

@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, where, and from which items."""
+    """How many words of each document lie in ten-word windows of the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -73,7 +73,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
     )
 
 
@@ -91,4 +90,6 @@ def main_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard index of 0.85 on four-word shingles."""
-    return jaccard_components(read_corpus_table(spark, folder, "documents"), Similarity(shingle_words=4, threshold=0.85))
+    return jaccard_components(
+        read_corpus_table(spark, folder, "documents"), Similarity(shingle_words=4, threshold=0.85)
+    )

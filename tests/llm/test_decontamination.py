@@ -36,7 +36,9 @@ def test_findings_match_a_sliding_window(spark, settings):
     random = Random(1)
 
     def text(most):
-        return "".join(random.choice("abcAé") + random.choice([" ", ", ", "_", "\n"]) for _ in range(random.randrange(most)))
+        return "".join(
+            random.choice("abcAé") + random.choice([" ", ", ", "_", "\n"]) for _ in range(random.randrange(most))
+        )
 
     items = [(number, f"b é c {text(8)}") for number in range(7, 20)]
     items += [(9, "c c c"), (9, "c c c"), (None, "é é"), (3, None), (4, "?!"), (5, "SAME row"), (6, "absent")]
@@ -68,5 +70,6 @@ def test_passages_are_cut_and_clean_documents_left_alone(spark):
 
 
 def test_empty_tables(spark):
-    assert bag(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])), "n_words", "n_hit") == {(2, 0): 1}
+    found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert bag(found, "n_words", "n_hit") == {(2, 0): 1}
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []

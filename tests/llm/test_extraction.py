@@ -83,7 +83,11 @@ def test_the_article_is_extracted_from_whole_pages(spark, labeller):
         (1, NEWS_PAGE, f"Bridge to be repaired\n{STORY}\nTom & Jerry <3 it!\nSteel\nStone"),
         (2, f"<nav>Home</nav><article>{f'<p>{STORY}' * 20_000}</article><footer>Bye", "\n".join([STORY] * 20_000)),
         (3, f"{'<div>' * 20_000}<article><p>{STORY}", STORY),
-        (4, f"<div><a>Home</a></div><div><a>News</a></div><div><p>{STORY}<p>{STORY}</div><a>Top</a>", f"{STORY}\n{STORY}"),
+        (
+            4,
+            f"<div><a>Home</a></div><div><a>News</a></div><div><p>{STORY}<p>{STORY}</div><a>Top</a>",
+            f"{STORY}\n{STORY}",
+        ),
         (5, f"<p>{STORY}</p>", STORY),
         (5, f"<p>{STORY}</p>", STORY),
         (6, "<nav><a>Only a menu</a></nav>", ""),

@@ -41,7 +41,9 @@ def mutated_rows(seed):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20), Fraction(1)])
 def test_dual_traversal_finds_each_pair_once(threshold):
     random = Random(1)
-    sets = [set(random.sample(range(base, base + 14), random.randint(8, 14))) for base in random.choices(range(150), k=300)]
+    sets = [
+        set(random.sample(range(base, base + 14), random.randint(8, 14))) for base in random.choices(range(150), k=300)
+    ]
     sizes = np.array(list(map(len, sets)))
     bitmaps = token_bitmaps(np.array([token for one in sets for token in one]), offsets_of(sizes))
     left, right = (SignatureTree.build(side, bitmaps, sizes) for side in np.split(np.arange(300), [111]))

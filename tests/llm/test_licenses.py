@@ -22,11 +22,11 @@ def test_every_known_text_is_found_under_other_formatting(spark):
 
 
 def test_spelling_and_wrapping_do_not_matter_but_one_word_does(spark):
-    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-2-Clause"]
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-2-Clause"].replace("1.", "(a)").replace("2.", "*")
     texts = {
         "The MIT Licence\n\n© 2020 Nobody\n" + mit.replace("sublicense", "sub-licence").replace('"', "”"): "MIT",
         mit.replace("above copyright", "above\ncopyright").replace("software and", "software &"): "MIT",
-        bsd.replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR").replace("1.", "(a)").replace("2.", "*"): "BSD-2-Clause",
+        bsd.replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR"): "BSD-2-Clause",
         mit.replace("free of charge", "not free of charge"): None,
         mit + "The Software shall be used for Good.": None,
         mit[:-40]: None,
@@ -57,4 +57,6 @@ def test_odd_rows_and_empty_tables(spark):
 def test_a_folder_of_texts_serves_as_the_catalogue(spark, tmp_path):
     for name in ("House-2.0.txt", "House-1.0.txt"):
         (tmp_path / name).write_text("Use it\nas you like.\n")
-    assert scanned(spark, ["USE IT AS YOU LIKE"], read_catalogue(spark, str(tmp_path))) == [("House-1.0", ["House-1.0"])]
+    assert scanned(spark, ["USE IT AS YOU LIKE"], read_catalogue(spark, str(tmp_path))) == [
+        ("House-1.0", ["House-1.0"])
+    ]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from loanloom.llm.line_dedup import RunRules, dedup_lines, remove_repeated_lines
-from loanloom.llm.suffixes import longest_earlier_matches, sort_suffixes
+from loanloom.llm.suffixes import longest_earlier_matches, repeated_stretches, sort_suffixes
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
 
@@ -23,7 +23,7 @@ def all_suffixes(sequences):
 def test_slots_are_the_order_of_the_suffixes(spark):
     sequences = ["banana", "ananab", "nab", "a"]
     suffixes = all_suffixes(sequences)
-    assert bag(sort_suffixes(as_rows(spark, sequences)), "doc", "place", "slot") == Counter(
+    assert bag(sort_suffixes(repeated_stretches(as_rows(spark, sequences))), "doc", "place", "slot") == Counter(
         (doc, place, sum(other < suffix and other[0] == suffix[0] for _, _, other in suffixes))
         for doc, place, suffix in suffixes
     )

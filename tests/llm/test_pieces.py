@@ -16,7 +16,9 @@ from tests.llm.corpora import ODD_ROWS, bag, documents
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_NAME))
+    return sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_NAME)
+    )
 
 
 @pytest.fixture(scope="module")

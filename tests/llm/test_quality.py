@@ -38,7 +38,12 @@ def test_measures_match_plain_python(spark):
 def test_a_junk_site_loses_its_clean_pages_and_a_tiny_one_is_spared(cluster):
     random = Random(2)
     sites = {f"site{number}.example": (20, 1 + number % 4) for number in range(12)}
-    sites |= {"junk.example": (2, 20), "HTTPS://www.Junk.example:80/a?b": (2, 20), "tiny.example": (1, 2), None: (2, 30)}
+    sites |= {
+        "junk.example": (2, 20),
+        "HTTPS://www.Junk.example:80/a?b": (2, 20),
+        "tiny.example": (1, 2),
+        None: (2, 30),
+    }
     texts = [
         (text, source)
         for source, (clean, bad) in sites.items()

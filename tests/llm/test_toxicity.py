@@ -61,7 +61,13 @@ def test_labels_teach_new_insults_and_their_unseen_forms(cluster):
         return f"{prose(random, 60, 300)} {' '.join(f'grok{random.getrandbits(30):x}' for _ in range(5 * toxic))}"
 
     docs = documents(cluster, [(number, text(number % 5 == 0)) for number in range(150)] + ODD_ROWS)
-    labels = [(number, int(number % 5 == 0)) for number in range(100)] + [(0, 1), (1, None), (None, 1), (9001, 1), (9004, 0)]
+    labels = [(number, int(number % 5 == 0)) for number in range(100)] + [
+        (0, 1),
+        (1, None),
+        (None, 1),
+        (9001, 1),
+        (9004, 0),
+    ]
     model = train_toxicity_model(docs, cluster.createDataFrame(labels, "doc_id long, toxic int"), max_labelled=80)
     assert model.lexicon["grok-"] == Symbol.INSULT
     found = score_toxicity(docs, model).collect()
