@@ -33,26 +33,43 @@ def longest_earlier_matches(symbols: DataFrame, group_limit: int = GROUP_LIMIT)
 
     Positions are ordered by ``doc``, then ``place``. Those without a match are left out.
     """
-    suffixes = sort_suffixes(symbols, group_limit)
+    stretches = materialize(repeated_stretches(symbols))
+    suffixes = sort_suffixes(_first_copies(stretches), group_limit)
     leaves = materialize(
         suffixes.groupBy(*_RANK, "ties", "split_at")
         .agg(F.min(F.struct(*_POSITION)).alias("first"))
         .select(*_RANK, "ties", "split_at", "first.*")
     )
     of_leaves = _matches_in_intervals(with_common_prefixes(leaves, suffixes), leaves, group_limit)
-    # A suffix that is not the first of its ties is an earlier one all over again.
-    matches = suffixes.join(of_leaves, _POSITION, "left").withColumn("length", F.coalesce("length", "remaining"))
-    return matches.where(F.col("length") > 0).select(*_POSITION, "length")
+    # Any other suffix is an earlier one all over again.
+    matches = _suffixes_of(stretches).join(of_leaves, _POSITION, "left")
+    return matches.select(*_POSITION, F.coalesce("length", "remaining").alias("length")).where(F.col("length") > 0)
 
 
-def sort_suffixes(symbols: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+def repeated_stretches(symbols: DataFrame) -> DataFrame:
+    """The unbroken stretches of repeated symbols: ``doc``, ``start``, and the ``symbols`` with their ``counts``."""
+    counts = symbols.groupBy("symbol").count().where(F.col("count") > 1)
+    repeated = lookup(symbols, materialize(counts), ["symbol"], "inner").distinct()
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))
+    return (
+        repeated.withColumn("stretch", stretch)
+        .groupBy("doc", "stretch")
+        .agg(
+            F.min("place").alias("start"),
+            F.sort_array(F.collect_list(F.struct("place", "symbol", "count"))).alias("all"),
+        )
+        .select("doc", "start", F.col("all.symbol").alias("symbols"), F.col("all.count").alias("counts"))
+    )
+
+
+def sort_suffixes(stretches: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Sort by prefix doubling: suffixes that tie on ``depth`` symbols are ordered by the rank ``depth`` places on.
 
-    Returns each repeated symbol's row with its ``slot``, the number of ``ties`` there, its ``remaining``
+    Returns each suffix of the ``stretches`` with its ``slot``, the number of ``ties`` there, its ``remaining``
     length, and the depth ``split_at`` which it parted from the suffix before it. A pass stores only the
     suffixes that still tied, so the passes shrink, and a lost executor costs one of them.
     """
-    latest, depth, finished = materialize(_repeated_symbols(symbols)), 1, []
+    latest, depth, finished = materialize(_suffixes_of(stretches)), 1, []
     while True:
         is_open = (F.col("ties") > 1) & (F.col("remaining") >= depth)
         everything = union_all([*finished, latest])
@@ -95,11 +112,15 @@ def with_common_prefixes(leaves: DataFrame, suffixes: DataFrame) -> DataFrame:
         return F.struct((F.col("place") + shift).alias("a"), "other_doc", (F.col("other_place") + shift).alias("b"))
 
     leads = ~F.lag(pair(1)).over(in_doc).eqNullSafe(pair(0))
-    pairs = materialize(leaves.join(before, _RANK).withColumn("lead", F.max(F.when(leads, F.col("place"))).over(in_doc)))
+    pairs = materialize(
+        leaves.join(before, _RANK).withColumn("lead", F.max(F.when(leads, F.col("place"))).over(in_doc))
+    )
 
     steps = F.explode(F.sequence("split_at", 2 * F.col("split_at") - 1))
     probes = pairs.where(F.col("lead") == F.col("place")).withColumn("step", steps)
-    probes = probes.select("doc", "lead", "other_doc", *[(F.col(n) + F.col("step")).alias(n) for n in ("place", "other_place")])
+    probes = probes.select(
+        "doc", "lead", "other_doc", *[(F.col(n) + F.col("step")).alias(n) for n in ("place", "other_place")]
+    )
     own = suffixes.select(*_POSITION, "symbol")
     ends = (
         probes.join(own, _POSITION, "left")
@@ -107,25 +128,30 @@ def with_common_prefixes(leaves: DataFrame, suffixes: DataFrame) -> DataFrame:
         .groupBy("doc", "lead")
         .agg(F.min("place").alias("end"))
     )
-    measured = pairs.join(ends, ["doc", "lead"]).select(*_RANK, *_POSITION, (F.col("end") - F.col("place")).alias("lcp"))
+    measured = pairs.join(ends, ["doc", "lead"]).select(
+        *_RANK, *_POSITION, (F.col("end") - F.col("place")).alias("lcp")
+    )
     return measured.unionByName(leaves.where(F.col("slot") == 0).select(*_RANK, *_POSITION, F.lit(0).alias("lcp")))
 
 
-def _repeated_symbols(symbols: DataFrame) -> DataFrame:
-    """The suffixes sorted by one symbol, with the length of their unbroken stretch ``behind`` and ``remaining``."""
-    counts = symbols.groupBy("symbol").agg(F.count("*").alias("ties")).where(F.col("ties") > 1)
-    repeated = lookup(symbols, materialize(counts), ["symbol"], "inner").distinct()
-    stretch = Window.partitionBy("doc", "stretch")
-    return repeated.withColumn(
-        "stretch", F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))
-    ).select(
-        *_POSITION,
-        "symbol",
+def _first_copies(stretches: DataFrame) -> DataFrame:
+    """One of each set of equal stretches. Whole copies are the longest ties, and would take the most passes."""
+    first = F.min(F.struct(*stretches.columns)).alias("first")
+    return stretches.groupBy(F.sha2(F.to_json("symbols"), 256)).agg(first).select("first.*")
+
+
+def _suffixes_of(stretches: DataFrame) -> DataFrame:
+    """Each suffix as sorted by one symbol, with an upper bound of its ``ties`` and the places ``behind`` it."""
+    entries = F.posexplode(F.arrays_zip("symbols", "counts")).alias("behind", "entry")
+    return stretches.withColumn("size", F.size("symbols")).select("doc", "start", "size", entries).select(
+        "doc",
+        (F.col("start") + F.col("behind")).alias("place"),
+        F.col("entry.symbols").alias("symbol"),
         F.lit(0).cast("long").alias("slot"),
-        "ties",
+        F.col("entry.counts").alias("ties"),
         F.lit(0).alias("split_at"),
-        (F.col("place") - F.min("place").over(stretch)).alias("behind"),
-        (F.max("place").over(stretch) - F.col("place") + 1).alias("remaining"),
+        "behind",
+        (F.col("size") - F.col("behind")).alias("remaining"),
     )
 
 
