@@ -156,8 +156,11 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
 def text_function(compute: Callable[..., pa.Array], returns: str, size: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that applies ``compute`` to chunks of a text column and the same rows of any others."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in chunks(columns[0], size)])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in chunks(columns[0], size):
+                yield compute(*[column[part] for column in columns])
 
     # The result is deterministic. The mark keeps Spark from copying the call into a filter, and so running it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()

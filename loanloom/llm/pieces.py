@@ -43,7 +43,6 @@ _PIECE_BITS, _PLACE_BITS = 20, 20
 _NO_ENTRY = 1 << 62
 # Stretches up to these lengths run their agendas side by side in a matrix; longer ones each get a heap.
 _MATRIX_WIDTHS = (2, 3, 4, 5, 7, 9, 12, 16, 24, 48)
-_CHUNK_BYTES = 1 << 21
 _DECODE_ROWS = 256
 
 
@@ -139,7 +138,7 @@ class PieceVocabulary:
         salts: np.ndarray,
         skip_below: np.uint64,
     ) -> None:
-        """Run the agendas of short stretches in place. Each is a column, and each turn takes the best of every column."""
+        """Run the agendas of short stretches in place. Each is a column; a turn takes the best of every column."""
         count = len(starts)
         places = np.arange(width + 1)[:, None]
         inside = places < lengths
@@ -185,7 +184,8 @@ class PieceVocabulary:
         while agenda:
             _, place, piece, pair = heapq.heappop(agenda)
             right = following[place]
-            if _pair(cells[place], cells[right]) == pair and mix(salt + (place << _PIECE_BITS | piece))[0] >= skip_below:
+            is_current = _pair(cells[place], cells[right]) == pair
+            if is_current and mix(salt + (place << _PIECE_BITS | piece))[0] >= skip_below:
                 cells[place], cells[right] = piece, _ABSORBED
                 following[place], preceding[following[right]] = following[right], place
                 propose(place)
@@ -233,7 +233,7 @@ def encode_pieces(
 
     returns = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("string"))
-    encoded = text_function(encode, returns, _CHUNK_BYTES)("text", key)
+    encoded = text_function(encode, returns)("text", key)
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
