@@ -32,6 +32,8 @@ from loanloom.scratch import materialize, temporary_steps
 
 # A set weighs this many shingles more than it has, which bounds the number of sets in a slice.
 _SET_WEIGHT = 256
+# The bits of a member's kind. Two members that have one in common need not be compared.
+_OUTSIDE_CORE, _WITH_LEADER, _KINDS = 1, 2, 4
 _TILE = ["leader", "low_slice", "high_slice"]
 _TILES_PER_BATCH = 16
 
@@ -65,12 +67,11 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     That includes the row's own id, and is null only where all those ids are. Rows that share an id but
     not a text are different documents. The work is done when this is called. Sets that are known to be
-    connected are not compared further, so a huge group of near copies costs about as much as reading it.
+    connected are not compared further, so the cost of a group of near copies follows its size; only members
+    that narrowly miss the rest are compared with all of it, in many tasks.
     """
-    key, first = F.col("key"), F.col("first")
-    return _components(docs, similarity).select(
-        id_of(key).alias("doc_id"), "n_shingles", id_of(first).alias("component_id")
-    )
+    own_id, first_id = id_of(F.col("key")), id_of(F.col("first"))
+    return _components(docs, similarity).select(own_id.alias("doc_id"), "n_shingles", first_id.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -99,7 +100,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> tupl
     """
     with temporary_steps(docs.sparkSession):
         rows, sets = _shingle_sets(docs, similarity)
-        members = _neighbourhoods(sets).withColumn("settled", F.lit(False))
+        members = _neighbourhoods(sets, similarity.ratio)
         links = _traverse(_slice_pairs(members, similarity), sets, similarity, spanning=False).drop("leader")
         for end in ("a", "b"):
             links = links.join(sets.select(F.col("set").alias(end), F.struct("first", "size").alias(f"set_{end}")), end)
@@ -122,10 +123,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_steps(docs.sparkSession):
         rows, sets = _shingle_sets(docs, similarity)
         labels = connected_components(_spanning_links(sets, similarity)).withColumnRenamed("node", "set")
-        labelled = sets.join(labels, "set", "left").select(
-            "digest", "first", F.coalesce("component", "set").alias("group")
-        )
-        labelled = materialize(labelled)
+        group = F.coalesce("component", "set").alias("group")
+        labelled = materialize(sets.join(labels, "set", "left").select("digest", "first", group))
         firsts = labelled.groupBy("group").agg(F.min("first").alias("first"))
         by_digest = materialize(lookup(labelled.drop("first"), firsts, ["group"]))
         return materialize(_with_first(rows, by_digest), lasting=True)
@@ -170,9 +169,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         described = materialize(cells.with_answers(blocks, answers, describe, schema), lasting=True)
     same_for_copies = [F.first(name).alias(name) for name in ("size", "n_shared", "shared", "prefix")]
     sets = described.where(F.size("prefix") > 0).groupBy("digest").agg(F.min("key").alias("first"), *same_for_copies)
-    return described.select("key", "digest", "size"), materialize(
-        sets.withColumn("set", F.monotonically_increasing_id())
-    )
+    numbered_sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()))
+    return described.select("key", "digest", "size"), numbered_sets
 
 
 def _shingles(block: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +193,7 @@ def _shingles(block: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _described_sets(shingles: np.ndarray, offsets: np.ndarray, holders: np.ndarray, threshold: Fraction) -> pa.Table:
     sizes, owner = np.diff(offsets), owners(offsets)
     n_shared = np.bincount(owner[holders > 1], minlength=len(sizes))
-    # A link needs an overlap of the threshold's share of the set, and so one shingle outside that many less one.
+    # A link needs k = ceil(threshold * size) common shingles, so one of them is not among the k - 1 most frequent.
     n_prefix = np.maximum(n_shared - np.maximum(-(-sizes * threshold.numerator // threshold.denominator), 1) + 1, 0)
     wanted = np.flatnonzero((holders > 1) & (n_prefix > 0)[owner])
     shared = shingles[wanted[np.lexsort((holders[wanted], owner[wanted]))]]
@@ -212,17 +210,27 @@ def _described_sets(shingles: np.ndarray, offsets: np.ndarray, holders: np.ndarr
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Rows of ``leader``, ``set`` and ``weight``. Any two sets with a common prefix shingle have a common leader."""
+def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``leader``, ``set``, ``weight`` and ``kind``. Any two linked sets have a common leader.
+
+    The smaller set of a link has their rarest common shingle in the *core* of its prefix, from where
+    enough shingles remain to link it with a set of its own size (Xiao and others, 2008).
+    """
+    top, bottom = threshold.numerator, threshold.denominator
+    postings = sets.select("set", "size", "n_shared", "digest", F.posexplode("prefix").alias("place", "shingle"))
+    in_core = (top + bottom) * (F.col("n_shared") - F.col("place")) >= 2 * top * F.col("size")
     oddness = F.shiftleft(F.col("size") - F.col("n_shared"), 32) + F.hash("digest")
-    weight = F.col("n_shared") + _SET_WEIGHT
-    postings = sets.select(
-        "set", oddness.alias("oddness"), weight.alias("weight"), F.explode("prefix").alias("shingle")
+    leaders = materialize(
+        postings.groupBy("shingle")
+        .agg(F.min_by("set", oddness).alias("leader"), (F.bool_or(in_core) & (F.count("*") > 1)).alias("can_link"))
+        .where("can_link")
+        .drop("can_link")
+    )
+    return materialize(
+        lookup(postings, leaders, ["shingle"], "inner")
+        .groupBy("leader", "set", (F.col("n_shared") + _SET_WEIGHT).alias("weight"))
+        .agg(F.when(F.bool_or(in_core), 0).otherwise(_OUTSIDE_CORE).alias("kind"))
     )
-    leaders = postings.groupBy("shingle").agg(F.min_by("set", "oddness").alias("leader"), F.count("*").alias("holders"))
-    leaders = materialize(leaders.where(F.col("holders") > 1).drop("holders"))
-    led = lookup(postings.drop("oddness"), leaders, ["shingle"], "inner")
-    return materialize(led.select("leader", "set", "weight").distinct())
 
 
 def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -231,40 +239,38 @@ def _spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Each slice is first traversed with only its leader added. In a group of near copies that connects
     nearly every set with the leader, and only the others still have to meet the other slices.
     """
-    members = _neighbourhoods(sets)
+    members, is_leader = _neighbourhoods(sets, similarity.ratio), F.col("set") == F.col("leader")
     counts = members.groupBy("leader").agg(_slices(F.col("weight"), similarity).alias("slices"))
-    large = materialize(counts.where(F.col("slices") > 1))
-    slices = F.coalesce("slices", F.lit(1))
-    own = F.when(F.col("set") == F.col("leader"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice(slices)))
-    alone = lookup(members, large, ["leader"]).withColumn("slice", F.explode(own)).withColumn(
-        "partners", F.array("slice")
-    )
-    links = materialize(_traverse(alone, sets, similarity, spanning=True))
+    large, slices = materialize(counts.where(F.col("slices") > 1)), F.coalesce("slices", F.lit(1))
+    own_slices = F.when(is_leader, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice(slices)))
+    sliced = lookup(members, large, ["leader"]).withColumn("slice", F.explode(own_slices))
+    links = materialize(_traverse(sliced.withColumn("partners", F.array("slice")), sets, similarity, spanning=True))
     if large.isEmpty():
         return links
 
     with_leader = links.where(F.col("b") == F.col("leader")).select("leader", F.col("a").alias("set"), "b")
-    crowded = lookup(members, large.select("leader"), ["leader"], "left_semi").join(
-        with_leader, ["leader", "set"], "left"
+    crowded = materialize(
+        lookup(members, large.select("leader"), ["leader"], "left_semi")
+        .join(with_leader, ["leader", "set"], "left")
+        .withColumn("kind", F.col("kind") + F.when(F.isnotnull("b") | is_leader, _WITH_LEADER).otherwise(0))
     )
-    crowded = materialize(crowded.withColumn("settled", F.col("b").isNotNull() | (F.col("set") == F.col("leader"))))
     return links.unionByName(_traverse(_slice_pairs(crowded, similarity), sets, similarity, spanning=True))
 
 
 def _slice_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each member a ``slice`` and the ``partners`` to meet. ``settled`` members need not meet each other."""
-    settled, weight = F.col("settled"), F.col("weight")
-    counts = members.groupBy("leader").agg(
-        _slices(F.when(settled, 0).otherwise(weight), similarity).alias("open"),
-        _slices(F.when(settled, weight).otherwise(0), similarity).alias("closed"),
-    )
-    n_open, n_closed = F.col("open"), F.col("closed")
-    return lookup(members, counts.where(n_open > 0), ["leader"], "inner").withColumns(
-        {
-            "slice": F.when(settled, n_open + _slice(n_closed)).otherwise(_slice(n_open)),
-            "partners": F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_closed) - 1),
-        }
+    """Give each member a ``slice`` of its kind and the ``partners`` to meet. A slice's lowest bits are its kind."""
+    kind = F.col("kind")
+    counts = [_slices(F.when(kind == each, F.col("weight")).otherwise(0), similarity) for each in range(_KINDS)]
+    slices_of = F.transform(
+        "counts", lambda count, each: F.when(each.bitwiseAND(kind) == 0, _numbers(each, count)).otherwise(F.array())
     )
+    counted = lookup(members, members.groupBy("leader").agg(F.array(*counts).alias("counts")), ["leader"], "inner")
+    placed = {"slice": _KINDS * _slice(F.get("counts", kind)) + kind, "partners": F.flatten(slices_of)}
+    return counted.withColumns(placed).where(F.size("partners") > 0)
+
+
+def _numbers(kind: Column, count: Column) -> Column:
+    return F.transform(F.array_repeat(kind, count), lambda same, number: _KINDS * number + same)
 
 
 def _slices(weight: Column, similarity: Similarity) -> Column:

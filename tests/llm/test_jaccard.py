@@ -84,6 +84,17 @@ def test_the_join_loses_no_link_between_different_texts(spark):
     )
 
 
+def test_pages_of_one_template_link_only_if_little_of_them_is_their_own(spark):
+    random = Random(4)
+    template = prose(random, 100, 10**9)
+    own_words = [number % 30 for number in range(600)]
+    docs = documents(spark, enumerate(f"{template} {prose(random, count, 10**9)}" for count in own_words))
+    # With 25 words of its own a page has 100 of 125 in common with the bare template, and no other link.
+    found = jaccard_components(docs, Similarity(1, 0.8, slice_shingles=10_000))
+    expected = [(number, 0 if count <= 25 else number) for number, count in enumerate(own_words)]
+    assert bag(found, "doc_id", "component_id") == Counter(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     random = Random(3)
     long = prose(random, 150_000)
