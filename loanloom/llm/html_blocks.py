@@ -68,8 +68,8 @@ class Block(NamedTuple):
 def page_blocks(html: str | None) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed. ``<br>`` ends a block."""
     parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
+    # Closing the parser would retry a tag or comment that never ends from every "<" on. Browsers drop it.
+    parser.feed(f"{html or ''}<br>")
     parser.end_block()
     return parser.blocks
 

@@ -44,6 +44,7 @@ _NO_ENTRY = 1 << 62
 # Stretches up to these lengths run their agendas side by side in a matrix; longer ones each get a heap.
 _MATRIX_WIDTHS = (2, 3, 4, 5, 7, 9, 12, 16, 24, 48)
 _DECODE_ROWS = 256
+_PROBE = "Uncharacteristically,  the 12 ﬁnalists disagreed."
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,10 @@ class PieceVocabulary:
         merged = np.array(list(merges.values()), np.int64)
         entries = np.append(ranks[merged] << (_PLACE_BITS + _PIECE_BITS) | merged, _NO_ENTRY)
         indexes = pd.Index(sorted(neighbours)), pd.Index(list(merges))
-        return cls(pa.array(piece_bytes, pa.binary()), piece_of_character, piece_of_byte, *indexes, entries)
+        vocabulary = cls(pa.array(piece_bytes, pa.binary()), piece_of_character, piece_of_byte, *indexes, entries)
+        if vocabulary.encode(pa.array([_PROBE]), np.zeros(1, np.uint64), 0.0)[0].as_py() != model.encode(_PROBE):
+            raise ValueError(f"{path} is not a merge-type model that only adds a leading space")
+        return vocabulary
 
     def entries(self, left: np.ndarray, right: np.ndarray, places: np.ndarray | int) -> np.ndarray:
         """The agenda entries for merging these symbols; ``_NO_ENTRY`` or more where they make no piece."""

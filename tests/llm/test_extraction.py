@@ -39,6 +39,8 @@ def labeller(spark):
         ("a<!-- b --></div><![bogus[ c ]]><p hidden>d</p><div style='display: none'>e</div> f", ["a f"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<svg><title>a</title></svg><noscript><p>b</p></noscript>c<br/>d<script>e", ["c", "d"]),
+        ("cut off &amp", ["cut off &"]),
+        pytest.param("cut off" + "<a <!--" * 50_000, ["cut off"], id="endless tag"),
     ],
 )
 def test_blocks_of_careless_markup(html, texts):
