@@ -20,10 +20,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def size_and_age(self) -> str:
         """Total size and modification time as text, to tell whether the path has changed."""
-        size = self._files.getContentSummary(self._path).getLength()
-        return f"{size}@{self._files.getFileStatus(self._path).getModificationTime()}"
+        return f"{self.size()}@{self._files.getFileStatus(self._path).getModificationTime()}"
 
     def names(self, pattern: str) -> list[str]:
         """Sorted names of this folder's entries that match a glob pattern."""

@@ -17,6 +17,8 @@ PUSHED_KEY_LIMIT = 1_000
 
 # A word's number and its 64 bits.
 _BYTES_PER_FILTER_WORD = 16
+# At about a kilobyte of stored rows for each wanted key, this many set nearly all bits of a word.
+_ROW_BYTES_PER_FILTER_WORD = 1 << 16
 _SALT_COLUMNS = 5
 
 
@@ -42,10 +44,11 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``wanted``, and some others, without shuffling the rows.
 
     The keys go into a Bloom filter whose size is fixed by the session's broadcast limit, however many
-    there are. More keys only let more other rows through, so use it where those do no harm.
+    there are. More keys only let more other rows through, so use it where those do no harm. Rows so
+    large that their keys would fill the filter are all returned, which saves building it.
     """
     word_count = broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD
-    if word_count < 1:
+    if word_count < 1 or not fits_broadcast(rows, word_count * _ROW_BYTES_PER_FILTER_WORD):
         return rows
     word = F.pmod(F.xxhash64(key), word_count)
     bits = F.expr(f"shiftleft(1L, hash(`{key}`) & 63) | shiftleft(1L, shiftright(hash(`{key}`), 6) & 63)")

@@ -46,9 +46,8 @@ def resolve_overlaps(intervals: DataFrame, key: str, tie_break: Sequence[str], v
     tasks. Between start days, all that matters is how far each one's longest range reaches.
     """
     ranges = intervals.select(key, *_day_numbers(), *tie_break, *values)
-    distinct = pick_last(
-        ranges.where(F.isnotnull(key) & (F.col("_start") < F.col("_end"))), [key, "_start", "_end"], tie_break
-    )
+    usable = ranges.where(F.isnotnull(key) & (F.col("_start") < F.col("_end")))
+    distinct = pick_last(usable, [key, "_start", "_end"], tie_break)
     strongest_first = Window.partitionBy(key, "_start").orderBy(*map(F.desc, tie_break), F.desc("_end"))
     pieces = distinct.withColumn("_from", F.greatest("_start", F.max("_end").over(_earlier(strongest_first))))
 
@@ -71,30 +70,28 @@ def _turns(ranges: DataFrame, key: str) -> DataFrame:
     def stretch(start: Column, end: Column) -> Column:
         return F.struct(start.alias("_start"), end.alias("_end"))
 
+    def progress(covered: Column, gaps: Column) -> Column:
+        return F.struct(covered.alias("covered"), gaps.alias("gaps"))
+
     def sweep(swept: Column, later: Column) -> Column:
         """Note the gap before a later span, and move on to the end of what is covered."""
         has_gap = (later["_start"] > swept["covered"]) & (swept["covered"] < F.col("_end"))
         gaps = F.when(has_gap, F.array_append(swept["gaps"], stretch(swept["covered"], later["_start"])))
-        return F.struct(
-            F.greatest(swept["covered"], later["_end"]).alias("covered"), gaps.otherwise(swept["gaps"]).alias("gaps")
-        )
+        return progress(F.greatest(swept["covered"], later["_end"]), gaps.otherwise(swept["gaps"]))
 
     first_turn = F.array(stretch(F.col("_start"), following["_start"]))
     all_turns = F.aggregate(
         F.filter("_spans", lambda other: other["_start"] > following["_start"]),
-        F.struct(following["_end"], first_turn).cast(
-            "struct<covered: int, gaps: array<struct<_start: int, _end: int>>>"
-        ),
+        progress(following["_end"], first_turn),
         sweep,
         lambda swept: F.array_append(swept["gaps"], stretch(swept["covered"], F.col("_end"))),
     )
+    can_come_back = F.col("_end") > following["_end"]
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         starts.withColumns({"_following": F.lead(span).over(in_order), "_spans": F.collect_list(span).over(whole_key)})
         .where(following["_start"] < F.col("_end"))
-        .select(
-            key, "_start", F.when(F.col("_end") > following["_end"], all_turns).otherwise(first_turn).alias("_turns")
-        )
+        .select(key, "_start", F.when(can_come_back, all_turns).otherwise(first_turn).alias("_turns"))
     )
 
 

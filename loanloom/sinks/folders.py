@@ -8,17 +8,16 @@ from pyspark.sql import SparkSession
 from loanloom.files import Location
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str | None:
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a draft, and then put it in the place of the folder ``path``.
 
     A reader finds all the old files or all the new ones, or for an instant no folder; never a mix. That
     takes a file system that renames folders in one step. The old files are kept under ``_superseded``
-    next to the folder, and their new path is returned.
+    next to the folder, for their owner to expire.
     """
     parent, _, name = path.rpartition("/")
     draft, aside = (f"{parent}/{place}/{name}-{uuid.uuid4().hex}" for place in ("_drafts", "_superseded"))
     write(draft)
-    if replaced := Location(spark, path).exists():
+    if Location(spark, path).exists():
         Location(spark, path).move_to(aside)
     Location(spark, draft).move_to(path)
-    return aside if replaced else None

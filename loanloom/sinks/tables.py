@@ -158,9 +158,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, whose upserts write what they change, not what it holds.
 
-    Files are sorted by key, so a search for a few keys skips most of them.
-    An upsert adds a layer of files that readers lay over the older rows. A partition on which more
-    than ``max_layers`` have piled up is rewritten as one; a key must always fall in the same partition.
+    Files are sorted by key, so a search for a few keys skips most of them. An upsert adds a layer of
+    files that readers lay over the older rows; a key must always fall in the same partition. More than
+    ``max_layers`` are merged into one, and into the oldest rows once they are half as large as those.
     A row whose optional ``is_deleted`` column is true hides its key from readers but stays stored, so
     that a late, older change can be told from a new one.
     """
@@ -195,8 +195,7 @@ class KeyedTable(StoredTable):
         earlier = self.folders
         self.append(rows, **notes)
         written = self._read(self._folders_except(earlier)).drop(_WRITE)
-        crowded = [folder for pile in _piles(self.folders) if len(pile) > self.max_layers for folder in pile]
-        if crowded:
+        if crowded := [folder for pile in _piles(self.folders) for folder in self._due_for_merging(pile)]:
             self._commit(self._newest_rows(crowded), self._folders_except(crowded), notes)
         return written
 
@@ -213,6 +212,12 @@ class KeyedTable(StoredTable):
         is_newer = F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))
         return arrived.join(stored, self.key, "left").where(is_newer).select(*rows.columns)
 
+    def _due_for_merging(self, pile: list[str]) -> list[str]:
+        if len(pile) <= self.max_layers:
+            return []
+        base, *layers = [Location(self.spark, f"{self.path}/data/{folder}").size() for folder in pile]
+        return pile if 2 * sum(layers) >= base else pile[1:]
+
     def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
         piles = _piles(folders)
         rows = self._read([pile[0] for pile in piles])

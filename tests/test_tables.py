@@ -60,6 +60,16 @@ def test_upserts_replace_and_delete_and_only_crowded_partitions_are_rewritten(sp
     assert len(table.folders) == 2 and july_folder in table.folders
 
 
+def test_small_layers_are_merged_without_rewriting_a_large_table(spark, target):
+    table = KeyedTable(spark, str(target), ["id"], max_layers=2)
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS value"))
+    (base,) = table.folders
+    for value in (1, 2, 3):
+        table.upsert(spark.range(value, value + 2, numPartitions=1).selectExpr("id", f"{value} AS value"))
+    assert table.folders[:-1] == [base]
+    assert tuples(table.read().where("id <= 5")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]
+
+
 def test_a_merge_lets_no_older_row_replace_or_revive_a_newer_one(spark, target, rows):
     table = KeyedTable(spark, str(target), ["key"], partition_by="month")
     table.merge(rows((1, JULY, 5, False), (2, JULY, 5, True), (3, JULY, 5, False)), order=["value"])
