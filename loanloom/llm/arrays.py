@@ -72,6 +72,19 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_offsets(ordered)[:-1]]
+
+
+def numbered(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the ``distinct`` ones, in half the memory that ``np.unique`` takes."""
+    order = np.argsort(values)
+    ordered, numbers = values[order], np.zeros(len(values), np.int32)
+    numbers[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+    return numbers
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=nulls)
 

@@ -25,7 +25,7 @@ from loanloom.scratch import materialize
 Columns = dict[str, np.ndarray]
 
 # Text in a block, and text for which there is one shard. A task needs about twenty times as much memory.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 6_000_000
 # ``part`` keeps apart the kinds of key that one block sends, such as n-grams of different lengths.
 CELL_SCHEMA = "part int, shard int, cell binary"
 

@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm import cells
-from loanloom.llm.arrays import as_lists, as_strings, combine, offsets_of, owners, ranges, sorted_groups, utf8_bytes
+from loanloom.llm.arrays import (
+    as_lists,
+    as_strings,
+    combine,
+    numbered,
+    offsets_of,
+    owners,
+    ranges,
+    sorted_groups,
+    utf8_bytes,
+)
 from loanloom.llm.cells import BLOCK_BYTES, Columns
 from loanloom.llm.corpus import KEY_TYPE, boxed, document_key, id_of
 from loanloom.llm.signature_tree import SignatureTree, similar_pairs, token_bitmaps
@@ -150,7 +160,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     def count_in_corpus(questions: pa.Table) -> pa.Table:
         asked = [cells.unpack(cell) for cell in questions["cell"]]
         merged, bounds = cells.concatenate(asked), offsets_of([len(one["keys"]) for one in asked])
-        number = np.unique(merged["keys"], return_inverse=True)[1]
+        number = numbered(merged["keys"])
         holders = np.bincount(number, merged["holders"])[number]
         return cells.reply(
             questions, ({"holders": cells.narrow(holders[start:end])} for start, end in pairwise(bounds))
@@ -158,7 +168,7 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
 
     def describe(row: pa.Table, block: Columns, answers: dict[int, Columns]) -> pa.Table:
         shingles, offsets = _shingles(block, similarity.shingle_words)
-        holders = answers[0]["holders"][np.unique(shingles, return_inverse=True)[1]] if answers else np.zeros(0)
+        holders = answers[0]["holders"][numbered(shingles)] if answers else np.zeros(0)
         return _described_sets(shingles, offsets, holders, similarity.ratio).add_column(0, "key", row["ids"][0].values)
 
     with temporary_steps(docs.sparkSession):

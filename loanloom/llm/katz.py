@@ -10,7 +10,7 @@ Tokens are the words of a text, with A-Z in lower case, and then an end mark. N-
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.files import Location
 from loanloom.llm import cells
-from loanloom.llm.arrays import combine, offsets_of, piece_sums, run_offsets
+from loanloom.llm.arrays import combine, distinct, numbered, offsets_of, piece_sums
 from loanloom.llm.cells import BLOCK_BYTES, CELL_SCHEMA, Columns
 from loanloom.operators.grids import union_all
 from loanloom.scratch import materialize, new_folder, store, temporary_steps
@@ -97,7 +97,7 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
 
     def finish(row: pa.Table, block: Columns, answers: dict[int, Columns]) -> pa.Table:
         offsets = offsets_of(block["lengths"] + 1)
-        entries = [_numbered(_sequences(block, length)) for length in range(model.order + 1)]
+        entries = [numbered(_sequences(block, length)) for length in range(model.order + 1)]
         begins_text = np.zeros(offsets[-1], bool)
         begins_text[offsets[:-1]] = True
 
@@ -114,9 +114,8 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
             return result
 
         batches = np.array_split(np.arange(offsets[-1], dtype=np.int32), offsets[-1] // _TOKENS_AT_ONCE + 1)
-        score = piece_sums(
-            np.concatenate([np.log10(probability(some, model.order)) for some in batches]), offsets, float
-        )
+        per_token = np.concatenate([np.log10(probability(some, model.order)) for some in batches])
+        score = piece_sums(per_token, offsets, np.float64)
         counts = answers[1]["count"][entries[1][:-1]]
         add_one = np.log10((counts + 1.0) / (model.train_tokens + model.vocabulary_size + 1))
         return pa.table(
@@ -131,7 +130,7 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
         )
 
     blocks = cells.store_word_blocks(docs.select(F.col("doc_id").alias("id"), "text"), block_bytes)
-    answers = _look_up(blocks, _sequences, range(model.order + 1), model)
+    answers = _look_up(blocks, _sequences, dict.fromkeys(range(model.order), _FACTS) | {model.order: ["count"]}, model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, perplexity double"
     return cells.with_answers(blocks, answers, finish, schema)
@@ -146,16 +145,6 @@ def _key(ngrams: Columns) -> np.ndarray:
     return combine(ngrams["context"], ngrams["shorter"])
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    ordered = np.sort(keys)
-    return ordered[run_offsets(ordered)[:-1]]
-
-
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the ``_distinct`` ones."""
-    return np.unique(keys, return_inverse=True)[1].astype(np.int32)
-
-
 def _ngrams(block: Columns, length: int) -> Columns:
     """The n-gram of this length that ends at each token.
 
@@ -182,8 +171,8 @@ def _count_ngrams(texts: DataFrame, length: int, shards: int, block_bytes: int)
     """One block for each shard, with its distinct n-grams and the ``count`` of each."""
 
     def counted(ngrams: Columns, counts: np.ndarray) -> Columns:
-        distinct = cells.reduce_by_key(_key(ngrams), {"count": counts}, ngrams)
-        return distinct | {"count": cells.narrow(distinct["count"])}
+        summed = cells.reduce_by_key(_key(ngrams), {"count": counts}, ngrams)
+        return summed | {"count": cells.narrow(summed["count"])}
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in cells.hashed_blocks(batches, block_bytes):
@@ -251,7 +240,7 @@ def _contexts(ngrams: DataFrame, model: KatzModel) -> DataFrame:
                 yield partial_sums(counted, np.zeros(len(counted["count"])))
 
     def finish(_: pa.Table, counted: Columns, answers: dict[int, Columns]) -> pa.Table:
-        shorter, context = (_numbered(counted[name]) for name in asked.values())
+        shorter, context = (numbered(counted[name]) for name in asked.values())
         count, total = answers[length - 1]["count"][shorter], answers[length - 2]["total"][context]
         return pa.table(partial_sums(counted, model.discounted(length - 1, count) / total))
 
@@ -264,14 +253,18 @@ def _contexts(ngrams: DataFrame, model: KatzModel) -> DataFrame:
 
     if length == 1:
         return cells.merge_shards(ngrams.mapInArrow(of_unigrams, CELL_SCHEMA), normalise)
-    answers = _look_up(ngrams, lambda counted, part: counted[asked[part]], list(asked), model)
+    wanted = {length - 1: ["count"], length - 2: ["total"]}
+    answers = _look_up(ngrams, lambda counted, part: counted[asked[part]], wanted, model)
     return cells.merge_shards(cells.with_answers(ngrams, answers, finish, CELL_SCHEMA), normalise)
 
 
 def _look_up(
-    blocks: DataFrame, keys_of: Callable[[Columns, int], np.ndarray], lengths: Sequence[int], model: KatzModel
+    blocks: DataFrame,
+    keys_of: Callable[[Columns, int], np.ndarray],
+    wanted: Mapping[int, Iterable[str]],
+    model: KatzModel,
 ) -> DataFrame:
-    """All ``_FACTS`` about each block's distinct keys of these lengths; 0 where the tables do not have them.
+    """The wanted ``_FACTS`` about each block's distinct keys of each length; 0 where the tables lack them.
 
     The largest table is asked first and on its own, so that only one length's questions are on disk at a time.
     """
@@ -280,25 +273,24 @@ def _look_up(
         tables = [cells.unpack(cell) for cell in stored["cell"]] if len(asked) else []
 
         def answer(keys: np.ndarray) -> Columns:
-            facts = {name: np.zeros(len(keys), kind) for name, kind in _FACTS.items()}
+            facts = {name: np.zeros(len(keys), _FACTS[name]) for name in wanted[asked["part"][0].as_py()]}
             for table in tables:
                 at = np.minimum(np.searchsorted(table["keys"], keys), len(table["keys"]) - 1)
                 found = table["keys"][at] == keys
-                facts |= {name: table[name][at] * found for name in _FACTS if name in table}
+                facts |= {name: table[name][at] * found for name in facts if name in table}
             return facts
 
         return cells.reply(asked, (answer(cells.unpack(cell)["keys"]) for cell in asked["cell"]))
 
     def answers(some: list[int]) -> DataFrame:
         questions = cells.ask(
-            blocks, lambda block: {n: {"keys": _distinct(keys_of(block, n))} for n in some}, model.shards
-        )
-        tables = blocks.sparkSession.read.schema(CELL_SCHEMA).parquet(f"{model.path}/tables").where(
-            F.col("part").isin(some)
+            blocks, lambda block: {n: {"keys": distinct(keys_of(block, n))} for n in some}, model.shards
         )
+        tables = all_tables.where(F.col("part").isin(some))
         by_shard = questions.groupBy("part", "shard").cogroup(tables.groupBy("part", "shard"))
         return materialize(by_shard.applyInArrow(answer_shard, questions.schema))
 
+    all_tables = blocks.sparkSession.read.schema(CELL_SCHEMA).parquet(f"{model.path}/tables")
     # The empty sequence is a single key, and goes along with the words.
-    passes = groupby(sorted(lengths, reverse=True), lambda length: max(length, 1))
+    passes = groupby(sorted(wanted, reverse=True), lambda length: max(length, 1))
     return union_all([answers(list(some)) for _, some in passes])
