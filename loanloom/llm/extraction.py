@@ -22,6 +22,7 @@ from loanloom.llm.page_layouts import generated_page
 _WORD_BUCKETS = 32
 _WORD_COLUMNS = slice(PATH_WIDTH, PATH_WIDTH + _WORD_BUCKETS)
 _LENGTH, _LINK_SHARE, _ENDS_SENTENCE, _INPUTS = range(_WORD_COLUMNS.stop, _WORD_COLUMNS.stop + 4)
+_PAGE_MAXIMA = 3
 _EMBEDDING, _HIDDEN = 32, 16
 _PAGES_PER_STEP = 32
 _LEARNING_RATE = 0.02
@@ -40,7 +41,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.StructArray:
         parsed = [page_blocks(html) for html in htmls.to_pylist()]
         offsets = offsets_of([len(blocks) for blocks in parsed])
-        keep = (shared.value.predict(block_vectors([b for blocks in parsed for b in blocks]), offsets) >= 0.5).tolist()
+        vectors = block_vectors([block for blocks in parsed for block in blocks])
+        keep = (shared.value.predict(with_page_maxima(vectors, offsets), offsets) >= 0.5).tolist()
         kept = [list(compress(blocks, keep[start:end])) for blocks, (start, end) in zip(parsed, pairwise(offsets))]
         return as_struct(
             text=pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string()),
@@ -57,7 +59,7 @@ def train_block_labeller(
     max_pages: int = 256,
     max_blocks: int = 64,
     generated_pages: int = 512,
-    steps: int = 500,
+    steps: int = 800,
     seed: int = 0,
 ) -> BiLstm:
     """Fit on generated layouts and on a sample of ``html``: at most ``max_blocks`` blocks of ``max_pages`` pages.
@@ -81,25 +83,36 @@ def train_block_labeller(
     layouts, random = Random(seed), np.random.default_rng(seed)
     examples += [_example(generated_page(layouts), max_blocks) for _ in range(generated_pages)]
     batches = _batches([example for example in examples if len(example[1])], random)
-    return BiLstm.initial(_INPUTS, _EMBEDDING, _HIDDEN, random).fitted(batches, np.linspace(_LEARNING_RATE, 0, steps))
+    untrained = BiLstm.initial(_INPUTS + _PAGE_MAXIMA, _EMBEDDING, _HIDDEN, random)
+    return untrained.fitted(batches, np.linspace(_LEARNING_RATE, 0, steps))
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """A row for each block: its tag path, the shares of its hashed words, its length, link share and ending."""
     paths = np.array([block.path for block in blocks], np.int64)
     words = Words.split(pa.array([block.text for block in blocks], pa.string()))
-    counts = np.maximum(np.diff(words.offsets), 1)
+    counts = np.diff(words.offsets)
     cells = owners(words.offsets) * np.int64(_WORD_BUCKETS) + (words.hashes() % _WORD_BUCKETS).astype(np.int64)
     hashed = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     vectors = np.empty((len(blocks), _INPUTS), np.float32)
     vectors[:, :PATH_WIDTH] = paths[:, None] >> np.arange(PATH_WIDTH) & 1
-    vectors[:, _WORD_COLUMNS] = hashed / counts[:, None]
+    vectors[:, _WORD_COLUMNS] = (hashed + 1) / (counts[:, None] + _WORD_BUCKETS)
     vectors[:, _LENGTH] = _scaled_length(counts)
     vectors[:, _LINK_SHARE] = [block.link_share for block in blocks]
     vectors[:, _ENDS_SENTENCE] = [block.text[-1] in ".!?…。" for block in blocks]
     return vectors
 
 
+def with_page_maxima(vectors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The labeller's inputs: each block's vector, whether its page names content or furniture, and its longest text."""
+    content, furniture = np.split(vectors[:, : len(LANDMARKS)], [CONTENT.bit_length()], axis=1)
+    is_plain = ~furniture.any(axis=1) & (vectors[:, _LINK_SHARE] < 0.5)
+    length = np.where(is_plain, vectors[:, _LENGTH], _scaled_length(1))
+    own, sizes = np.column_stack([content.any(axis=1), furniture.any(axis=1), length]), np.diff(offsets)
+    maxima = np.maximum.reduceat(own, offsets[:-1][sizes > 0])
+    return np.hstack([vectors, np.repeat(maxima, sizes[sizes > 0], axis=0)], dtype=np.float32)
+
+
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     """Which blocks the markup itself puts in the article, or failing that in the main content; maybe none."""
     paths = np.array([block.path for block in blocks], np.int64)
@@ -120,11 +133,12 @@ def _batches(examples: list[Example], random: np.random.Generator) -> Iterator[t
     while examples:
         drawn = random.integers(len(examples), size=_PAGES_PER_STEP)
         vectors, labels = zip(*[_varied(*examples[number], random) for number in drawn])
-        yield np.concatenate(vectors), offsets_of([len(some) for some in labels]), np.concatenate(labels)
+        offsets = offsets_of([len(some) for some in labels])
+        yield with_page_maxima(np.concatenate(vectors), offsets), offsets, np.concatenate(labels)
 
 
 def _varied(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> Example:
-    """A page as other sites might have it: shorter, with fewer landmarks or none, and with other class names."""
+    """A page as other sites might have it: terser, with fewer landmarks or none, and with other class names."""
 
     def sometimes(chance: float) -> bool:
         return random.random() < chance
@@ -132,11 +146,14 @@ def _varied(vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator
     unnamed = random.choice([0, CONTENT.bit_length(), len(LANDMARKS)], p=[0.5, 0.1, 0.4])
     article_share, furniture_share = random.choice([0, 0.3, 1, 1]), random.choice([0, 0.3, 1, 1, 1])
     kept = random.random(len(labels)) < np.where(labels, article_share, furniture_share)
-    kept[np.argmax(labels * (1 + vectors[:, _LENGTH]))] = True
-    if unnamed == len(LANDMARKS) and sometimes(0.85):
+    kept[np.argmax(labels * (1 + random.random(len(labels)) + (vectors[:, _LENGTH] > 0)))] = True
+    if unnamed == len(LANDMARKS) and sometimes(0.9):
         # A plain page seldom has prose outside its article.
         kept &= labels | (vectors[:, _LINK_SHARE] > 0.5) | (vectors[:, _LENGTH] < _scaled_length(8))
     vectors = vectors[kept]
+    if not furniture_share and sometimes(0.4):
+        vectors[:, _LENGTH] = _scaled_length(random.integers(1, 9, len(vectors)))
+        vectors[:, _ENDS_SENTENCE] *= sometimes(0.5)
     vectors[vectors[:, :unnamed].any(axis=1), list(BIT).index("div")] = sometimes(0.7)
     vectors[:, :unnamed] = 0
     if sometimes(0.5):

@@ -3,8 +3,9 @@
 import re
 import zlib
 from collections import Counter
-from functools import lru_cache
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from operator import and_
 from typing import NamedTuple
 
 # Elements that flow within a line; any other begins and ends a block.
@@ -53,7 +54,9 @@ FURNITURE = sum(BIT[name] for name in LANDMARKS) - CONTENT
 _BIT_OF_WORD = {word: BIT[name] for name, words in LANDMARKS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" tells about an element's surroundings, and one such as "tag-search" about its topic.
-_MODIFIERS = frozenset("and category has no tag with without".split())
+_MODIFIERS = frozenset("and category closed enabled has no open tag with without".split())
+# The id of a heading is an anchor made of its words.
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,7 +74,16 @@ def page_blocks(html: str | None) -> list[Block]:
     # Closing the parser would retry a tag or comment that never ends from every "<" on. Browsers drop it.
     parser.feed(f"{html or ''}<br>")
     parser.end_block()
-    return parser.blocks
+    return _unwrapped(parser.blocks)
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """If a whole page seems to be furniture, that around its article is a layout wrapper or was left unclosed."""
+    if not all(block.path & FURNITURE for block in blocks):
+        return blocks
+    article = BIT["article"]
+    around = reduce(and_, [block.path for block in blocks if block.path & article], FURNITURE & ~BIT["comments"])
+    return [block._replace(path=block.path & ~around) if block.path & article else block for block in blocks]
 
 
 class _BlockParser(HTMLParser):
@@ -89,7 +101,7 @@ class _BlockParser(HTMLParser):
         _, path, hidden = self._open[-1]
         path, hidden = path | _tag_bits(tag), hidden or tag in HIDDEN_TAGS
         for name, value in attrs if tag not in ("html", "body") else ():
-            if name in ("class", "id", "role", "itemprop"):
+            if name in ("class", "role", "itemprop") or name == "id" and tag not in _HEADINGS:
                 path |= _name_bits(value or "")
             elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
                 hidden = True

@@ -24,19 +24,7 @@ WRAPPERS = {
     "plain": ["div", "section", "div class=row", "div class=inner", "div class=wide-box", "center"],
 }
 # The elements around one block of text, outermost first.
-_TEXT_PATHS = ["p"] * 8 + [
-    "h2",
-    "h3",
-    "h4",
-    "div",
-    "ul li",
-    "blockquote p",
-    "pre",
-    "table tr td",
-    "p b",
-    "p em",
-    "figure figcaption",
-]
+_TEXT_PATHS = ["p"] * 8 + "h2,h3,h4,div,ul li,blockquote p,pre,table tr td,p b,p em,figure figcaption".split(",")
 
 
 def generated_page(random: Random) -> str:
@@ -81,7 +69,7 @@ def generated_page(random: Random) -> str:
     body = texts(random.randint(1, 12), random.choice([20, 120, 120, 240]))
     for extra in some(0.15, "advert", "sidebar", "form", "notice", "menu"):
         body.insert(random.randint(0, len(body)), extra)
-    headline = [inside(random.choice(["h1", "h1", "header h1"]), words(12))] if random.random() < 0.85 else []
+    headline = [inside(random.choice(["h1", "h1", "header h1"]), words(12))] if random.random() < 0.6 else []
     middle = [wrapped("article", "".join(headline + body + some(0.2, "footer", "comments")))]
     page = "".join(
         some(0.6, "notice", "header", "menu", "advert")

@@ -121,9 +121,7 @@ def train_toxicity_model(
     model is returned.
     """
     model = start or ToxicityModel()
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic")
-    )
+    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     chosen = F.broadcast(bounded_sample(known, max_labelled, "doc_id"))
     labelled = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
     with temporary_steps(docs.sparkSession):

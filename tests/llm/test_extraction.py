@@ -8,7 +8,13 @@ import pytest
 
 from loanloom.llm.arrays import offsets_of
 from loanloom.llm.bilstm import BiLstm
-from loanloom.llm.extraction import block_vectors, extract_main_text, markup_labels, train_block_labeller
+from loanloom.llm.extraction import (
+    block_vectors,
+    extract_main_text,
+    markup_labels,
+    train_block_labeller,
+    with_page_maxima,
+)
 from loanloom.llm.html_blocks import BIT, LANDMARKS, page_blocks
 from loanloom.llm.page_layouts import generated_page
 from tests.llm.corpora import bag, documents
@@ -76,7 +82,8 @@ def test_accuracy_on_held_out_layouts(labeller, with_landmarks, accuracy):
     vectors = block_vectors([block for blocks in parsed for block in blocks])
     if not with_landmarks:
         vectors[:, : len(LANDMARKS)], vectors[:, list(BIT).index("div")] = 0, 1
-    kept = labeller.predict(vectors, offsets_of(list(map(len, parsed)))) >= 0.5
+    offsets = offsets_of(list(map(len, parsed)))
+    kept = labeller.predict(with_page_maxima(vectors, offsets), offsets) >= 0.5
     assert (kept == np.concatenate(list(map(markup_labels, parsed)))).mean() >= accuracy
 
 
@@ -94,6 +101,8 @@ def test_the_article_is_extracted_from_whole_pages(spark, labeller):
         (5, f"<p>{STORY}</p>", STORY),
         (6, "<nav><a>Only a menu</a></nav>", ""),
         (7, "", ""),
+        (7, "<p>Hello &amp; welcome</p><p>Bye</p>", "Hello & welcome\nBye"),
+        (8, f"<div class=content-sidebar-wrap><article><p>{STORY}</article><aside>More</aside></div>", STORY),
         (None, None, ""),
     ]
     found = extract_main_text(pages(spark, [case[:2] for case in cases]), labeller)
