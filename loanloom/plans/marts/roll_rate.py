@@ -56,7 +56,7 @@ def bucket_moves(candidates: DataFrame, config: ReportConfig) -> DataFrame:
     sends it one row from each task.
     """
     values = [name for name in candidates.columns if name not in ("credit_id", "month_end", *STATE_ORDER)]
-    winners = [F.max(F.when(F.col("month_end") == day, F.col("state"))) for day in config.book_month_ends]
+    winners = ", ".join(f"max(state) FILTER (WHERE month_end = DATE '{day}')" for day in config.book_month_ends)
     numbers = candidates.withColumn("state", F.struct(*STATE_ORDER, *values)).groupBy("credit_id")
     months = len(config.month_ends)
     pairs = F.arrays_zip(
@@ -65,7 +65,7 @@ def bucket_moves(candidates: DataFrame, config: ReportConfig) -> DataFrame:
         F.slice("winners", 2, months).alias("now"),
     )
     return (
-        numbers.agg(F.array(*winners).alias("winners"))
+        numbers.agg(F.expr(f"array({winners})").alias("winners"))
         .select("credit_id", F.inline(pairs))
         .where(F.isnotnull("before") & F.isnotnull("now"))
         .select(
