@@ -1,4 +1,4 @@
-"""Piece encoding against the SentencePiece library and a plain agenda, and exact round trips."""
+"""Piece encoding against the SentencePiece library, and exact round trips."""
 
 import os
 from random import Random
