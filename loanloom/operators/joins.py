@@ -34,10 +34,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame, byte_limit: int | None = None) -> bool:
     """Whether Spark's size estimate is within the limit, by default the session's."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= (byte_limit or broadcast_limit(rows.sparkSession))
+    return estimated_bytes(rows) <= (byte_limit or broadcast_limit(rows.sparkSession))
 
 
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -47,14 +51,41 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     there are. More keys only let more other rows through, so use it where those do no harm. Rows so
     large that their keys would fill the filter are all returned, which saves building it.
     """
+    return split_by_keys(rows, wanted, key)[0]
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``likely_among`` the wanted, and all the rest, whose ``key`` is certainly not wanted."""
     word_count = broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD
     if word_count < 1 or not fits_broadcast(rows, word_count * _ROW_BYTES_PER_FILTER_WORD):
-        return rows
+        return rows, rows.limit(0)
     word = F.pmod(F.xxhash64(key), word_count)
     bits = F.expr(f"shiftleft(1L, hash(`{key}`) & 63) | shiftleft(1L, shiftright(hash(`{key}`), 6) & 63)")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join that, once the keys outgrow a broadcast, shuffles only the rows that are likely to match."""
+    keys = unwanted.select(*on)
+    if fits_broadcast(keys):
+        return rows.join(keys, list(on), "left_anti").select(*rows.columns)
+    likely, others = split_by_keys(rows, keys, on[0])
+    return others.unionByName(likely.join(keys, list(on), "left_anti"))
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``distinct``, but shuffles only the ``key`` of all rows, and whole rows where it is likely to repeat."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    likely, others = split_by_keys(rows, repeated, key)
+    return others.unionByName(likely.distinct())
+
+
+def split_by_heat(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all the rest. Only the keys' counts are shuffled."""
+    hot_keys = F.broadcast(_hot_keys(rows, on, ROWS_PER_SALT).select(*on))
+    return join_null_safe(rows, hot_keys, on, "left_semi"), join_null_safe(rows, hot_keys, on, "left_anti")
 
 
 def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from loanloom.concurrency import run_together
 from loanloom.config import DEFAULTS, ReportConfig, end_of_month
 from loanloom.functions.dates import wall_clock
-from loanloom.plans.book.credits import credits_with_status
 from loanloom.plans.delivery.publish import control_totals
 from loanloom.plans.loading.credit_changes import credit_changes_merge
 from loanloom.plans.loading.state_export import merge_state_lines
 from loanloom.plans.marts.catalog import MARTS
+from loanloom.plans.marts.gathering import gathered_by_credit
 from loanloom.plans.marts.mart import Mart
-from loanloom.scratch import cached, temporary_steps
+from loanloom.scratch import temporary_steps
 from loanloom.sinks.folders import replace_folder
 from loanloom.sinks.tables import StoredTable, Target, target_folder
 from loanloom.sources.schemas import CREDIT_STATES, CREDITS
@@ -57,8 +57,7 @@ def refresh_dashboard(
         partial(merged, partial(credit_changes_merge, spark), CREDITS.names),
         partial(merged, merge_state_lines, CREDIT_STATES.names),
     )
-    tables = AmendedWarehouse(fed, credits=credits, credit_states=states)
-    with cached(credits, credits_with_status(credits, config)):
+    with gathered_by_credit(AmendedWarehouse(fed, credits=credits, credit_states=states), config) as tables:
         published = run_together(spark, *[partial(_publish, mart, tables, config, folder) for mart in MARTS])
     runs.append(control_totals(dict(zip(MARTS, published))).select(F.lit(run_no).alias("run_no"), "*"), last_run=run_no)
     return runs.read()
@@ -94,6 +93,7 @@ def dashboard_refresh_cycle(
 
 
 def _publish(mart: Mart, tables: Warehouse, config: ReportConfig, folder: str) -> DataFrame:
-    rows, path = mart.build(tables, config), f"{folder}/marts/{mart.name}"
-    replace_folder(tables.spark, path, rows.hint("rebalance").write.parquet)
+    with temporary_steps(tables.spark):
+        rows, path = mart.build(tables, config), f"{folder}/marts/{mart.name}"
+        replace_folder(tables.spark, path, rows.write.parquet)
     return tables.spark.read.schema(rows.schema).parquet(path)

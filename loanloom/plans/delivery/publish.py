@@ -91,12 +91,26 @@ def control_totals(written: Mapping[Mart, DataFrame]) -> DataFrame:
         )
         for mart, rows in written.items()
     ]
+    rows, by = union_all(stored), ["mart", REPORT_MONTH]
     return (
-        union_all(stored)
-        .groupBy("mart", REPORT_MONTH)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("credit_id").alias("credit_count"),
-            total("amount").alias("control_total"),
-        )
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("row_count"), total("amount").alias("control_total"))
+        .join(_credit_counts(rows), by, "left")
+        .select(*by, "row_count", F.coalesce("credit_count", F.lit(0)).alias("credit_count"), "control_total")
+    )
+
+
+def _credit_counts(rows: DataFrame) -> DataFrame:
+    """Distinct credits per mart and month. A credit's months are shuffled as the bits of one number, 64 at a time."""
+    bit = F.col("_bit")
+    return (
+        rows.withColumn("_bit", F.pmod(F.year(REPORT_MONTH) * 12 + F.month(REPORT_MONTH), 64))
+        .groupBy("mart", "credit_id", F.add_months(REPORT_MONTH, -bit).alias("_first_month"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_months"))
+        .groupBy("mart", "_first_month", "_months")
+        .agg(F.count("credit_id").alias("_credits"))
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("_months", bit) == 1)
+        .groupBy("mart", F.add_months("_first_month", bit).alias(REPORT_MONTH))
+        .agg(F.sum("_credits").alias("credit_count"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.concurrency import run_together
+from loanloom.operators.joins import without_copies
 from loanloom.operators.picks import pick_last
 from loanloom.sinks.tables import DELETED, KeyedTable, StoredTable, Target, target_folder
 from loanloom.sources.state_lines import (
@@ -58,7 +59,7 @@ def merge_state_lines(tables: Warehouse, folder: str) -> DataFrame:
     def store_history() -> None:
         if not history.exists:
             untouched = {"merge_action": F.lit("kept"), DELETED: F.lit(False)}
-            history.overwrite(tables.credit_states.distinct().withColumns(untouched))
+            history.overwrite(without_copies(tables.credit_states, "state_id").withColumns(untouched))
 
     (accepted, _), _ = run_together(tables.spark, partial(load_lines, tables.state_export, folder), store_history)
     from_warehouse = history.matching(accepted).where(F.col("merge_action") != "inserted")

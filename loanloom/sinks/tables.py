@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.files import Location
-from loanloom.operators.joins import among, salt
+from loanloom.operators.joins import among, salt, without_keys
 from loanloom.operators.picks import pick_last
 from loanloom.scratch import materialize, new_folder
 
@@ -224,8 +224,7 @@ class KeyedTable(StoredTable):
         layers = [folder for pile in piles for folder in pile[1:]]
         if layers:
             changed = self._read(layers)
-            untouched = rows.join(changed, self.key, "left_anti").select(*rows.columns)
-            rows = untouched.unionByName(pick_last(changed, self.key, [_WRITE]))
+            rows = without_keys(rows, changed, self.key).unionByName(pick_last(changed, self.key, [_WRITE]))
         return rows.drop(_WRITE)
 
 

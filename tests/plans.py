@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 # A thread's Spark property under which its plans are filed. Threads and streams that it starts inherit it.
@@ -41,3 +41,14 @@ def recorded_plans() -> Iterator[dict[str | None, list[str]]]:
             for name in names:
                 patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
         yield plans
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards holds the number of rows that each stage inside the block has written to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]

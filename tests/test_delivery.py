@@ -1,7 +1,8 @@
 """Publishing the marts and exporting them for the dashboard."""
 
 import csv
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,11 +10,14 @@ import pytest
 
 from loanloom import ParquetWarehouse, ReportConfig, jobs, read_table
 from loanloom.config import DEFAULTS
+from loanloom.plans.delivery.cycle import refresh_dashboard
 from loanloom.plans.delivery.russian import in_russian
 from loanloom.plans.marts.catalog import MARTS
+from loanloom.plans.marts.gathering import mart_states
 from loanloom.sinks.delimited import read_delimited
 from loanloom.sources.validation import SourceError
 from tests.compare import assert_same_rows, run_plain_sql, tuples
+from tests.plans import rows_shuffled
 from tests.rows import change, credit, instalment, line, state
 from tests.stops import stopped_at
 
@@ -163,6 +167,39 @@ def test_the_fixed_folders_follow_the_feeds_across_a_stop_and_a_repeat(spark, wa
         assert pq.read_table(target / "marts" / "issued_credits")["credit_id"].to_pylist() == [2]
 
 
+def test_a_refresh_shuffles_the_states_once_for_all_marts(spark, warehouse, target):
+    days = [date(2025, 7, 10) + timedelta(days=number) for number in range(301)]
+    states = [state(key, start, end) for key in range(100) for start, end in zip(days, days[1:])]
+    tables = ParquetWarehouse(spark, warehouse(credits=[credit(key) for key in range(100)], credit_states=states))
+    jobs.state_export_merge(spark, tables, target=target / "sources")
+    with rows_shuffled(spark) as counts:
+        refresh_dashboard(spark, tables, tables.credit_changes, tables.state_export, DEFAULTS, target, run_no=1)
+    assert sum(counts) < 1.2 * len(states)
+    assert pq.read_table(target / "marts" / "portfolio_snapshots").num_rows == len(states)
+
+
+def test_thinning_the_states_of_hot_credits_changes_no_mart(spark, warehouse, target):
+    pick = random.Random(1).choice
+    days = [None, "2025-05-20", "2025-06-30", "2025-07-20", "2025-07-31", "2025-08-01", "2025-08-31", "2026-07-05"]
+
+    def any_state(key):
+        overdue = 45 if pick(range(10)) == 0 else pick([None, 0])
+        order = {"credit_id": pick([key, 9]), "loaded_at": pick(days[1:])}
+        return state(key, pick(days), pick(days), owed=pick(range(1000)), days=overdue, **order)
+
+    due = {1: "2025-05-15", 2: "2025-07-15", 3: "2026-07-01"}
+    source = warehouse(
+        credits=[credit(key) for key in due],
+        credit_states=[any_state(key) for key in due for _ in range(6000)],
+        payment_schedule=[instalment(key, day) for key, day in due.items()],
+    )
+    tables = ParquetWarehouse(spark, source)
+    assert mart_states(tables.credit_states, DEFAULTS).count() < 400
+    refresh_dashboard(spark, tables, tables.credit_changes, tables.state_export, DEFAULTS, target, run_no=1)
+    for mart in MARTS:
+        assert_same_rows(spark.read.parquet(f"{target}/marts/{mart.name}"), run_plain_sql(mart.name, source))
+
+
 def test_an_office_under_two_branches_is_listed_for_review(spark, warehouse, target):
     credits = [credit(1, "2026-06-30"), credit(2, "2026-05-01", branch_id=2), credit(3, branch_id=None)]
     jobs.dashboard_dimensions(spark, warehouse(credits=credits), target=target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanloom import ParquetWarehouse, jobs
 from loanloom.config import DEFAULTS
 from loanloom.operators.graphs import connected_components, trace_roots
-from loanloom.operators.joins import join_null_safe, likely_among, lookup
+from loanloom.operators.joins import join_null_safe, likely_among, lookup, without_copies, without_keys
 from loanloom.operators.running import with_preceding
 from loanloom.plans.marts.loan_loss_reserves import reserve_rows
 from loanloom.scratch import materialize, temporary_steps
@@ -53,6 +53,16 @@ def test_the_key_filter_loses_no_wanted_row_however_small_it_is(spark, configure
     assert kept.count() <= most_kept
 
 
+@pytest.mark.parametrize("limit", ["1m", "1k", "64", "-1"])
+def test_copies_and_unwanted_keys_are_dropped_exactly_however_small_the_filter_is(spark, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.range(3000).selectExpr("id % 2900 AS value", "nullif(id % 2900 % 2800, 7) AS key")
+    unwanted = rows.where("value % 7 = 0")
+    assert_same_rows(without_copies(rows, "key"), rows.distinct())
+    for on in (["key"], ["key", "value"]):
+        assert_same_rows(without_keys(rows, unwanted, on), rows.join(unwanted, on, "left_anti").select(*rows.columns))
+
+
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
 def test_running_aggregates_equal_a_plain_window(cluster, lopsided, configure, partitions):
     configure("spark.sql.shuffle.partitions", partitions, cluster)

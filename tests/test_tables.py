@@ -8,6 +8,7 @@ import pytest
 from loanloom import read_table, superseded_folders
 from loanloom.sinks.tables import KeyedTable, StoredTable
 from tests.compare import tuples
+from tests.plans import rows_shuffled
 from tests.stops import stopped_at
 
 JULY, AUGUST = date(2025, 7, 1), date(2025, 8, 1)
@@ -70,6 +71,16 @@ def test_small_layers_are_merged_without_rewriting_a_large_table(spark, target):
     assert tuples(table.read().where("id <= 5")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]
 
 
+def test_changes_too_large_to_broadcast_are_read_without_shuffling_the_table(spark, configure, target):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    table = KeyedTable(spark, str(target), ["id"])
+    table.upsert(spark.range(200_000).selectExpr("xxhash64(id) AS id", "0 AS value"))
+    table.upsert(spark.range(5000).selectExpr("xxhash64(id) AS id", "1 AS value"))
+    with rows_shuffled(spark) as counts:
+        assert tuples(table.read().groupBy("value").count()) == [(0, 195_000), (1, 5000)]
+    assert sum(counts) < 50_000
+
+
 def test_a_merge_lets_no_older_row_replace_or_revive_a_newer_one(spark, target, rows):
     table = KeyedTable(spark, str(target), ["key"], partition_by="month")
     table.merge(rows((1, JULY, 5, False), (2, JULY, 5, True), (3, JULY, 5, False)), order=["value"])
